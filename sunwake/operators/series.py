@@ -44,6 +44,11 @@ class Scan:
     summary: str
     merge: str = "coalesce({local}, {carried})"
 
+    @property
+    def slice_frame(self) -> str:
+        """The frame over slices. A row's own slice has later rows too, so "so far" must leave it out."""
+        return BEFORE if self.frame == SO_FAR else self.frame
+
 
 _LAST = "max_by({value}, if(({value}) IS NULL, null, {order}))"
 _FIRST = "min_by({value}, if(({value}) IS NULL, null, {order}))"
@@ -204,7 +209,8 @@ class Series:
             for index, scan in enumerate(scans)
         }
         carried = [
-            f"{scan.window.format(value=summary)} {_over(self.group, [SLICE], scan.frame)} AS _carried{index}"
+            f"{scan.window.format(value=summary)} {_over(self.group, [SLICE], scan.slice_frame)} "
+            f"AS _carried{index}"
             for index, (summary, scan) in enumerate(zip(summaries, scans))
         ]
         per_slice = self.cut_rows(rows).groupBy(*self.partition).agg(*named(**summaries))
