@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from sunwake.catalog import Catalog
 from sunwake.functions import bitsets
-from sunwake.functions.signals import above_range, as_doubles, below_range, has_value, name_at
+from sunwake.functions.signals import above_range, below_range, has_value, name_at
 from sunwake.functions.sql import array, finite, is_finite, literal, named
 from sunwake.operators.readings import in_arrival_order, keyed
 from sunwake.operators.series import POSITION
-from sunwake.operators.slots import for_every_slot
+from sunwake.operators.slots import for_every_slot, per_member, slot_values
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -19,8 +19,7 @@ QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 def signal_profile(records: DataFrame, catalog: Catalog) -> DataFrame:
     """How often each signal is supplied, and its extremes, mean and spread. Flags count as 0 and 1."""
     profile = (
-        records.selectExpr(f"posexplode({as_doubles(catalog)}) AS (slot, value)")
-        .where("value IS NOT NULL")
+        slot_values(records, catalog)
         .selectExpr("slot", f"{finite('value')} AS value")
         .groupBy("slot")
         .agg(
@@ -47,7 +46,7 @@ def signal_quantiles(
     signals = catalog.analogue
     estimates = f"percentile_approx(value, {literal(list(quantiles.values()))}, {round(1 / rank_error)})"
     summaries = (
-        records.selectExpr(f"posexplode({as_doubles(signals)}) AS (slot, value)")
+        slot_values(records, signals)
         .where(is_finite("value"))
         .groupBy("slot")
         .agg(*named(value_count="count(*)", estimates=estimates))
@@ -69,19 +68,17 @@ def subsystem_coverage(records: DataFrame, catalog: Catalog) -> DataFrame:
     signals = f"{literal([len(slots) for slots in members.values()])}[part]"
     return (
         keyed(records, _supplied(catalog))
-        .groupBy("device_id", "supplied")
-        .count()
-        .selectExpr("device_id", "count", f"posexplode({filled}) AS (part, filled)")
+        .selectExpr("device_id", f"posexplode({filled}) AS (part, filled)")
         .groupBy("device_id", "part")
         .agg(
             *named(
                 category=f"{literal(list(members))}[part][0]",
                 subsystem=f"{literal(list(members))}[part][1]",
                 signals=signals,
-                records="sum(count)",
-                silent_records="sum(if(filled = 0, count, 0))",
-                complete_records=f"sum(if(filled = {signals}, count, 0))",
-                coverage=f"sum(filled * count) / ({signals} * sum(count))",
+                records="count(*)",
+                silent_records="count_if(filled = 0)",
+                complete_records=f"count_if(filled = {signals})",
+                coverage=f"sum(filled) / ({signals} * count(*))",
             )
         )
         .drop("part")
@@ -91,20 +88,17 @@ def subsystem_coverage(records: DataFrame, catalog: Catalog) -> DataFrame:
 def signal_staleness(records: DataFrame, catalog: Catalog) -> DataFrame:
     """For each device and signal, when its value in the latest state was supplied and how much came since."""
     numbered = in_arrival_order(records).scan(keyed(records, "received_at", _supplied(catalog)), position=POSITION)
-    patterns = numbered.groupBy("device_id", "supplied").agg(
-        *named(seq="max(seq)", position="max(position)", received_at="max_by(received_at, seq)")
-    )
-    supplied_at = "max_by(received_at, if(has_signal, seq, null))"
+    newest = {"seq": "max(seq)", "position": "max(position)", "received_at": "max_by(received_at, seq)"}
+    supplied_at = "max_by(received_at, if(supplied, seq, null))"
     return (
-        patterns.selectExpr("*", f"explode(sequence(0, {len(catalog) - 1})) AS slot")
-        .selectExpr("*", f"{bitsets.contains('supplied', 'slot')} AS has_signal")
+        per_member(numbered, ["supplied"], len(catalog), newest)
         .groupBy("device_id", "slot")
         .agg(
             *named(
                 signal_name=name_at(catalog),
-                last_seq="max(if(has_signal, seq, null))",
+                last_seq="max(if(supplied, seq, null))",
                 supplied_at=supplied_at,
-                records_since="max(position) - max(if(has_signal, position, -1))",
+                records_since="max(position) - max(if(supplied, position, -1))",
                 age_ms=f"unix_millis(max_by(received_at, seq)) - unix_millis({supplied_at})",
             )
         )
@@ -117,18 +111,17 @@ def nominal_range_audit(records: DataFrame, catalog: Catalog) -> DataFrame:
     signals = [signal for signal in catalog if signal.has_range]
     tests = {"checked": has_value, "below": below_range, "above": above_range}
     verdicts = (f"{bitsets.pack([test(signal) for signal in signals])} AS {name}" for name, test in tests.items())
-    patterns = keyed(records, *verdicts).groupBy("device_id", *tests).agg(*named(n="count(*)", seq="min(seq)"))
-    below, above = bitsets.contains("below", "slot"), bitsets.contains("above", "slot")
     return (
-        patterns.selectExpr("*", f"explode({bitsets.positions('checked', len(signals))}) AS slot")
+        per_member(keyed(records, *verdicts), list(tests), len(signals), {"n": "count(*)", "seq": "min(seq)"})
+        .where("checked")
         .groupBy("device_id", "slot")
         .agg(
             *named(
                 signal_name=name_at(signals),
                 checked="sum(n)",
-                below=f"sum(if({below}, n, 0))",
-                above=f"sum(if({above}, n, 0))",
-                first_seq=f"min(if({below} OR {above}, seq, null))",
+                below="sum(if(below, n, 0))",
+                above="sum(if(above, n, 0))",
+                first_seq="min(if(below OR above, seq, null))",
             )
         )
         .where("first_seq IS NOT NULL")
@@ -137,5 +130,4 @@ def nominal_range_audit(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _supplied(catalog: Catalog) -> str:
-    """The set of signals in a record. A device uses few such sets, so they are counted before anything else."""
     return f"{bitsets.pack([f'{signal.sql} IS NOT NULL' for signal in catalog])} AS supplied"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sunwake.functions.sql import finite, is_finite, literal, named, quoted
+from sunwake.functions.sql import is_finite, literal, named, quoted
 from sunwake.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
 from sunwake.layout import LOGGING_GAP_MS
 from sunwake.operators.blocks import in_blocks, over_block, trailing

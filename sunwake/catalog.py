@@ -1,5 +1,6 @@
 """The signal catalog: the one source of signal names, types, units and nominal ranges."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -27,6 +28,9 @@ ENTRY_FIELDS = ("num_bytes", "data_type", "unit", "nominal_min", "nominal_max",
 FAULT_WORDS = ("fault", "failsafe")
 ALIVE_WORDS = ("heartbeat", "enabled", "contactor")
 
+# The columns that records, the latest state and history have besides their signals.
+BOOKKEEPING_COLUMNS = frozenset({"id", "seq", "device_id", "timestamp", "received_at", "created_at", "updated_at"})
+
 MAX_SIGNALS = 10_000
 
 
@@ -45,6 +49,8 @@ class Signal:
     def __post_init__(self) -> None:
         if self.data_type not in STORED_TYPES:
             raise ValueError(f"signal {self.name!r} is malformed or of unknown type {self.data_type!r}")
+        if not re.fullmatch(r"[a-z][a-z0-9_]*", self.column) or self.column in BOOKKEEPING_COLUMNS:
+            raise ValueError(f"{self.name!r} cannot be the name of a signal's column")
 
     @property
     def column(self) -> str:

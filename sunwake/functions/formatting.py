@@ -6,7 +6,7 @@ start from the shortest decimal spelling (2.675 becomes 2.68) or send ties to ev
 
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType
 
-from sunwake.functions.sql import is_finite
+from sunwake.functions.sql import bind, is_finite
 
 DEFAULT_DECIMALS = 2
 MAX_DECIMALS = 9
@@ -17,33 +17,37 @@ def cell_text(value: str, data_type: DataType, decimals: int = DEFAULT_DECIMALS)
     if not 1 <= decimals <= MAX_DECIMALS:
         raise ValueError(f"decimals must be from 1 to {MAX_DECIMALS}, not {decimals}")
     if isinstance(data_type, FloatType):
-        return _number_text(value, _float_decimals(value, decimals), _huge_float_digits(value))
+        return _number_text(value, _float_decimals(value, decimals), _huge_float_digits("rare"))
     if isinstance(data_type, DoubleType):
-        return _number_text(value, _double_decimals(value, decimals), f"format_string('%.0f', abs({value}))")
+        return _number_text(value, _double_decimals(value, decimals), "format_string('%.0f', abs(rare))")
     if isinstance(data_type, BooleanType):
         return f"CASE WHEN {value} THEN '1' WHEN NOT {value} THEN '0' END"
     return f"string({value})"
 
 
 def _number_text(value: str, fractional: str, huge: str) -> str:
-    sign = f"if({value} < 0, '-', '')"
+    """The ``rare`` values are left to a lambda, which keeps them out of the code generated for each column."""
+    rare = f"if({is_finite('rare')}, concat(if(rare < 0, '-', ''), {huge}), string(rare))"
     return f"""CASE
         WHEN {value} IS NULL THEN null
-        WHEN {value} != rint({value}) THEN concat({sign}, {fractional})
-        WHEN abs({value}) < {2**63}D THEN string(bigint({value}))
-        WHEN {is_finite(value)} THEN concat({sign}, {huge})
-        ELSE string({value})
+        WHEN {value} != rint({value}) THEN concat(if({value} < 0, '-', ''), {fractional})
+        WHEN abs({value}) < {2**63}F THEN string(bigint({value}))
+        ELSE {bind("rare", value, rare)}
     END"""
 
 
-def _with_point(whole: str, units: str, decimals: int) -> str:
+def _point_and_decimals(units: str, decimals: int) -> str:
     scale = 10**decimals
-    return f"concat({whole} + {units} div {scale}, '.', lpad(string({units} % {scale}), {decimals}, '0'))"
+    if decimals > DEFAULT_DECIMALS:
+        return f"'.', lpad(string({units} % {scale}), {decimals}, '0')"
+    endings = " ".join(f".{number:0{decimals}d}" for number in range(scale))
+    return f"get(split('{endings}', ' '), int({units} % {scale}))"
 
 
 def _float_decimals(value: str, decimals: int) -> str:
     """A float has 24 significant bits, so scaling it in double precision is exact."""
-    return _with_point("0", f"bigint(abs(double({value})) * {10**decimals} + 0.5D)", decimals)
+    units = f"bigint(abs(double({value})) * {10**decimals} + 0.5D)"
+    return f"{units} div {10**decimals}, {_point_and_decimals(units, decimals)}"
 
 
 def _double_decimals(value: str, decimals: int) -> str:
@@ -55,7 +59,8 @@ def _double_decimals(value: str, decimals: int) -> str:
     high = f"({spread} - ({spread} - {fraction}))"
     error = f"(({high} * {scale} - {scaled}) + ({fraction} - {high}) * {scale})"
     goes_up = f"{scaled} % 1 > 0.5D OR ({scaled} % 1 = 0.5D AND {error} >= 0)"
-    return _with_point(f"bigint(abs({value}))", f"(bigint({scaled}) + int({goes_up}))", decimals)
+    units = f"(bigint({scaled}) + int({goes_up}))"
+    return f"bigint(abs({value})) + {units} div {scale}, {_point_and_decimals(units, decimals)}"
 
 
 def _huge_float_digits(value: str) -> str:

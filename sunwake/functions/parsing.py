@@ -10,6 +10,8 @@ BLANKS = (
     "\u2028\u2029\u202f\u205f\u3000\ufeff"
 )
 NUMBER_PREFIX = rf"^[{BLANKS}]*([+-]?(?:Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))"
+# Casts also take hexadecimal numbers, any spelling of inf and nan, and control characters as padding.
+_MISLEADS_CAST = "[xXnN" + "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in BLANKS) + "]"
 
 _INTEGER_BITS = {FloatType(): 0, BooleanType(): 1, ShortType(): 16, IntegerType(): 32, LongType(): 64}
 
@@ -18,12 +20,18 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {literal(BLANKS)})"
 
 
-def leading_number(text: str) -> str:
+def is_castable(line: str) -> str:
+    """Whether a cast of any cell of this line gives its leading number, if it succeeds at all."""
+    return f"NOT regexp_like({line}, {literal(_MISLEADS_CAST)})"
+
+
+def leading_number(text: str, castable: str = "false") -> str:
     """The longest numeric prefix of a cell as a double, or null: ``12.5V`` is 12.5 and ``0x10`` is 0.
 
-    A plain cast would refuse units after the number and accept ``inf`` and ``NaN``.
+    A cast is several times faster than the pattern, so it is tried first where the line `is_castable`.
     """
-    return f"try_cast(regexp_extract({text}, {literal(NUMBER_PREFIX)}) AS double)"
+    prefix = f"nullif(regexp_extract({text}, {literal(NUMBER_PREFIX)}), '')"
+    return f"coalesce(if({castable} AND {text} != '', try_cast({text} AS double), null), double({prefix}))"
 
 
 def integer_bits(data_type: DataType) -> int:

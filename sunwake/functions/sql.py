@@ -36,6 +36,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def place_among(name: str, names: Iterable[str]) -> str:
+    """The position of a text among names without commas, or -1. It is much faster than ``array_position``."""
+    return f"(find_in_set({name}, {literal(','.join(names))}) - 1)"
+
+
 def is_finite(value: str) -> str:
     """True for ordinary numbers. Spark sorts NaN above infinity, so one comparison rules out both."""
     return f"(abs({value}) < {INFINITY})"

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from sunwake.catalog import Catalog
+from sunwake.catalog import BOOKKEEPING_COLUMNS, Catalog
 from sunwake.functions.sql import array, quoted
 
 # The key of a sender that gives no id.
@@ -62,8 +62,6 @@ HISTORY_SCHEMA = StructType(
     ]
 )
 
-_BOOKKEEPING = frozenset({"id", "seq", "device_id", "timestamp", "received_at", "created_at", "updated_at"})
-
 
 def latest_schema(catalog: Catalog) -> StructType:
     key = StructField("id", StringType(), nullable=False)
@@ -76,7 +74,7 @@ def device_key(column: str = "device_id") -> str:
 
 def signal_fields(fields: Iterable[StructField]) -> list[StructField]:
     """The fields of a record, state or history schema that are signals."""
-    return [field for field in fields if field.name not in _BOOKKEEPING]
+    return [field for field in fields if field.name not in BOOKKEEPING_COLUMNS]
 
 
 def pack_signals(rows: DataFrame, *keep: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sunwake.catalog import ENTRY_FIELDS, Catalog
 from sunwake.functions import json
-from sunwake.functions.sql import array, bind, literal
+from sunwake.functions.sql import array, literal, place_among
 
 _NUMERIC_FIELDS = ("num_bytes", "nominal_min", "nominal_max")
 
@@ -19,13 +19,18 @@ def _item(field: str) -> str:
     return read(f"get(items, {ENTRY_FIELDS.index(field)})")
 
 
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """Replace ``body`` with its ``members``, which are null unless it is one valid JSON object."""
+    return documents.selectExpr("* EXCEPT (body)", f"{json.members('body')} AS members")
+
+
 def catalog_entries(documents: DataFrame) -> DataFrame:
-    """One row per document in ``body`` and signal, in file order, keeping the other columns.
+    """One row per parsed document and signal, in file order, keeping the other columns.
 
     An entry of the wrong shape has ``well_formed`` false and only its name and ordinal. A document that
-    is unreadable gives no rows; see `unreadable_documents`.
+    is unreadable gives no rows.
     """
-    keep = [column for column in documents.columns if column != "body"]
+    keep = [column for column in documents.columns if column != "members"]
     complete = " AND ".join(f"{field} IS NOT NULL" for field in ENTRY_FIELDS)
     well_formed = f"size(items) = {len(ENTRY_FIELDS)} AND {complete} AND try_cast(num_bytes AS int) = num_bytes"
     values = {
@@ -35,7 +40,7 @@ def catalog_entries(documents: DataFrame) -> DataFrame:
         "subsystem": "get(split(group_label, ';', 2), 1)",
     }
     return (
-        documents.selectExpr(*keep, f"posexplode({json.members('body')}) AS (ordinal, entry)")
+        documents.selectExpr(*keep, "posexplode(members) AS (ordinal, entry)")
         .selectExpr(*keep, "entry.name AS signal_name", "ordinal", f"{json.as_items('entry.token')} AS items")
         .selectExpr("*", *(f"{_item(field)} AS {field}" for field in ENTRY_FIELDS))
         .selectExpr("*", f"nvl({well_formed}, false) AS well_formed")
@@ -49,19 +54,14 @@ def catalog_entries(documents: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """The rows whose ``body`` is null or not one valid JSON object."""
-    return documents.where(f"{json.members('body')} IS NULL")
-
-
 def catalog_drift(documents: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per document, ``signal_name`` and ``difference`` from the catalog, keeping the other columns.
+    """One row per parsed document, ``signal_name`` and ``difference`` from the catalog, keeping the other columns.
 
     A difference is ``missing``, ``extra``, ``malformed``, the name of a field, or ``unreadable`` for the
     whole document. Order and layout don't count.
     """
-    keep = [column for column in documents.columns if column != "body"]
-    names = literal([signal.name for signal in catalog])
+    keep = [column for column in documents.columns if column != "members"]
+    names = [signal.name for signal in catalog]
 
     def expected(field: str) -> str:
         values = [getattr(signal, field) for signal in catalog]
@@ -71,7 +71,7 @@ def catalog_drift(documents: DataFrame, catalog: Catalog) -> DataFrame:
         return f"transform({names_sql}, name -> struct(name AS name, '' AS token, '{verdict}' AS verdict))"
 
     listed = "transform(members, entry -> struct(entry.name, entry.token, string(null) AS verdict))"
-    missing = entries(f"array_except({names}, members.name)", "missing")
+    missing = entries(f"array_except({literal(names)}, members.name)", "missing")
     candidates = f"nvl(concat({listed}, {missing}), {entries(literal(['']), 'unreadable')})"
     changed = array(f"if({_item(field)} <=> {expected(field)}, null, '{field}')" for field in ENTRY_FIELDS)
     differences = f"""CASE
@@ -81,7 +81,7 @@ def catalog_drift(documents: DataFrame, catalog: Catalog) -> DataFrame:
         ELSE array_compact({changed})
     END"""
     return (
-        documents.selectExpr(*keep, f"inline({bind('members', json.members('body'), candidates)})")
-        .selectExpr("*", f"int(array_position({names}, name)) - 1 AS slot", f"{json.as_items('token')} AS items")
+        documents.selectExpr(*keep, f"inline({candidates})")
+        .selectExpr("*", f"{place_among('name', names)} AS slot", f"{json.as_items('token')} AS items")
         .selectExpr(*keep, "name AS signal_name", f"explode({differences}) AS difference")
     )

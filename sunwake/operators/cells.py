@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sunwake.catalog import Catalog
-from sunwake.functions.parsing import leading_number, trimmed
+from sunwake.functions.parsing import is_castable, leading_number, trimmed
 from sunwake.functions.sql import bind, literal, named, quoted
+from sunwake.session import task_count
 
 # A long log is joined with its header in stretches of lines, dealt out over a fixed number of salts.
 _STRETCH_LINES = 4_096
@@ -32,10 +33,11 @@ def header_names(header: str) -> str:
 
 def header_layout(header: str, columns: Sequence[str]) -> str:
     """The header's ``width`` and, for each wanted column, the ``places`` of its cell or null."""
-    place = "int(size(backwards) - nullif(array_position(backwards, wanted), 0))"
-    places = f"transform(cast({literal(list(columns))} AS array<string>), wanted -> {place})"
-    layout = f"struct(size(backwards) AS width, {places} AS places)"
-    return bind("backwards", f"reverse({header_names(header)})", layout)
+    place = "size(names) - find_in_set(wanted, backwards)"
+    found = f"transform(cast({literal(list(columns))} AS array<string>), wanted -> {place})"
+    places = f"transform({found}, place -> if(place < size(names), place, null))"
+    layout = bind("backwards", "array_join(reverse(names), ',')", f"struct(size(names) AS width, {places} AS places)")
+    return bind("names", header_names(header), layout)
 
 
 def headers(archive: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def with_header(archive: DataFrame, from_header: str) -> DataFrame:
     salted = archive.selectExpr("file_id", "line_no", "line_text", _SALT)
     firsts = salted.groupBy("file_id", "salt").agg(*named(first="min(struct(line_no, line_text))"))
     per_salt = (
-        firsts.selectExpr("file_id", "salt", "min(first) OVER (PARTITION BY file_id) AS first")
+        firsts.repartition(task_count(archive.sparkSession), "file_id")
+        .selectExpr("file_id", "salt", "min(first) OVER (PARTITION BY file_id) AS first")
         .selectExpr("file_id", "salt", "first.line_no AS header_no", "first.line_text AS header")
         .selectExpr("file_id", "salt", "header_no", from_header)
     )
@@ -83,12 +86,13 @@ def text_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def parse_numbers(lines: DataFrame) -> DataFrame:
     """For every cell of every record, its leading number in ``numbers`` or else its text in ``leftovers``."""
+    numbers = f"transform(cells, cell -> {leading_number('cell', 'castable')})"
     return (
         lines.where("NOT is_header")
-        .selectExpr("* EXCEPT (line_text, is_header, layout)", "split(line_text, ',') AS cells")
-        .selectExpr("*", f"transform(cells, cell -> {leading_number('cell')}) AS numbers")
+        .selectExpr("*", "split(line_text, ',') AS cells")
+        .selectExpr("*", f"{bind('castable', is_castable('line_text'), numbers)} AS numbers")
         .selectExpr(
-            "* EXCEPT (cells)",
+            "* EXCEPT (line_text, is_header, layout, cells)",
             "zip_with(cells, numbers, (cell, number) -> if(number IS NULL, cell, null)) AS leftovers",
         )
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from sunwake.functions.parsing import integer_bits, leading_number, misfit, trimmed
+from sunwake.functions.parsing import integer_bits, is_castable, leading_number, misfit, trimmed
 from sunwake.functions.sql import INFINITY, NAN, bind, literal, quoted
 from sunwake.operators.cells import wanted_cells
 
@@ -34,12 +34,17 @@ class LogFormat:
             WHEN {self._bits}[slot] = 1 AND word IN ('true', 'false') THEN double(word = 'true')
             ELSE {NAN}
         END"""
-        number = f"if(cell != '', coalesce({leading_number('cell')}, {bind('word', trimmed('cell'), word)}), null)"
-        numbers = f"if(is_header, null, transform({wanted_cells()}, (cell, slot) -> {number}))"
-        bad = f"filter(numbers, (number, slot) -> {self._reason} IS NOT NULL)"
+        cell = "get(cells, place)"
+        number = f"coalesce({leading_number(cell, 'castable')}, {bind('word', trimmed(cell), word)})"
+        numbers = f"transform(layout.places, (place, slot) -> if(place IS NOT NULL AND {cell} != '', {number}, null))"
+        numbers = bind("cells", "split(line_text, ',')", bind("castable", is_castable("line_text"), numbers))
+        plainly_good = f"if({self._bits}[slot] = 0, abs(number) < 1e38, number = 0 OR number = 1)"
+        is_bad = f"number IS NOT NULL AND NOT {plainly_good} AND {self._reason} IS NOT NULL"
+        absent = (f"int(numbers[{slot}] IS NULL)" for slot, field in enumerate(self.fields) if not field.nullable)
+        bad_cells = " + ".join([f"array_size(filter(numbers, (number, slot) -> {is_bad}))", *absent])
         return (
-            lines.selectExpr("*", f"{numbers} AS numbers")
-            .selectExpr("*", f"array_size({bad}) AS bad_cells")
+            lines.selectExpr("*", f"if(is_header, null, {numbers}) AS numbers")
+            .selectExpr("*", f"{bad_cells} AS bad_cells")
             .selectExpr(
                 "* EXCEPT (line_text, layout)",
                 "if(bad_cells = 0, null, line_text) AS line_text",
@@ -50,9 +55,10 @@ class LogFormat:
     def typed(self, parsed: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` expressions and one typed column per field, in which bad cells are null."""
         usable = f"if(abs(number) < {INFINITY} AND {self._reason} IS NULL, number, null)"
+        all_usable = f"bad_cells = 0 AND array_max(numbers) < {INFINITY} AND array_min(numbers) > -{INFINITY}"
         return (
             parsed.where("NOT is_header")
-            .selectExpr("*", f"transform(numbers, (number, slot) -> {usable}) AS usable")
+            .selectExpr("*", f"if({all_usable}, numbers, transform(numbers, (number, slot) -> {usable})) AS usable")
             .selectExpr(
                 *keep,
                 *(

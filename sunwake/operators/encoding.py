@@ -68,7 +68,7 @@ def precision_loss(before: DataFrame, after: DataFrame, signals: Sequence[Signal
     pairs = (
         before.selectExpr("seq", f"{values} AS olds")
         .join(after.selectExpr("seq", f"{values} AS news"), "seq")
-        .selectExpr("posexplode(olds) AS (slot, old)", "news")
+        .selectExpr("posexplode_outer(olds) AS (slot, old)", "news")
         .where(is_finite("old"))
         .groupBy("slot", "old", *named(new="news[slot]"))
         .count()

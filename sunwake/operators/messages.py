@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 from sunwake.catalog import Catalog
 from sunwake.functions import json
 from sunwake.functions.parsing import integer_bits, misfit
-from sunwake.functions.sql import NAN, bind, literal, named
+from sunwake.functions.sql import NAN, bind, literal, named, place_among
 from sunwake.layout import DEFAULT_DEVICE
 
 _MEMBERS = json.members("body", ignore_case=True)
@@ -26,7 +26,8 @@ def parse_requests(messages: DataFrame, fields: Sequence[StructField]) -> DataFr
     """
     names = literal([field.name for field in fields])
     bits = f"{literal([integer_bits(field.dataType) for field in fields])}[member.slot]"
-    slotted = f"struct(int(array_position({names}, member.name)) - 1 AS slot, member.token AS token)"
+    slot = place_among("member.name", (field.name for field in fields))
+    slotted = f"struct({slot} AS slot, member.token AS token)"
     known = f"filter(transform(members, member -> {slotted}), member -> member.slot >= 0)"
     truth = f"if({bits} = 1, double({json.as_truth('member.token')}), null)"
     number = f"if(member.token IS NULL, null, coalesce({json.as_number('member.token')}, {truth}, {NAN}))"

@@ -1,10 +1,43 @@
 """Reports with one row per signal. A *slot* is a signal's position in the list that a job works on."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunwake.catalog import Signal
+from sunwake.functions.bitsets import WORD_BITS
+from sunwake.functions.signals import as_doubles
+from sunwake.functions.sql import named
+
+_CHUNK_BITS = WORD_BITS // 3
+
+
+def slot_values(records: DataFrame, signals: Iterable[Signal]) -> DataFrame:
+    """The ``slot`` and, as a double, the ``value`` of everything that the records supply.
+
+    The array is built in a step of its own: Spark generates no code for an explode that reads a wide row.
+    """
+    packed = records.selectExpr(f"{as_doubles(signals)} AS packed")
+    return packed.selectExpr("posexplode_outer(packed) AS (slot, value)").where("value IS NOT NULL")
+
+
+def per_member(rows: DataFrame, sets: Sequence[str], slots: int, aggregates: Mapping[str, str]) -> DataFrame:
+    """Partial ``aggregates`` for each device and ``slot``, with each bit set as "is the slot in it".
+
+    Whole sets vary from record to record, but a short chunk of them takes few values. Aggregating per value
+    of a chunk first leaves few rows to turn into one per slot.
+    """
+    word, shift = f"int(first_slot div {WORD_BITS})", f"first_slot % {WORD_BITS}"
+    chunks = {name: f"shiftright({name}[{word}], {shift}) & {2**_CHUNK_BITS - 1}" for name in sets}
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, {slots - 1}, {_CHUNK_BITS})) AS first_slot")
+        .groupBy("device_id", "first_slot", *named(**chunks))
+        .agg(*named(**aggregates))
+        .selectExpr("*", f"explode(sequence(first_slot, least(first_slot + {_CHUNK_BITS}, {slots}) - 1)) AS slot")
+        .selectExpr("device_id", "slot", *aggregates, *(f"getbit({n}, slot - first_slot) = 1 AS {n}" for n in sets))
+    )
+
 
 def for_every_slot(per_slot: DataFrame, slots: int, counts: Sequence[str]) -> DataFrame:
     """Add the slots that had no value to a report of at most one row each; their ``counts`` are 0."""

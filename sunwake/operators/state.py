@@ -1,16 +1,20 @@
 """The latest state: per device, the last supplied value of every column.
 
-Arrival order decides, never event time, and a record changes only the columns that it supplies. Every fold
-is an aggregation, so a busy device is reduced to one row per task before anything is shuffled.
+Arrival order decides, never event time, and a record changes only the columns that it supplies.
+
+Updates are folded as *cells*: an ``id``, the ``slot`` of a field, and its value as a double in ``number`` or,
+where a double is too narrow, in ``whole`` (microseconds for a timestamp). A cell with neither clears the field,
+which a wide row cannot express. The fold is a small aggregation that stays within whole-stage code generation,
+and it reduces a busy device to one cell per slot and task before anything is shuffled.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import LongType, StructField, TimestampType
 
-from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, named, quoted
+from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, bind, named, quoted
 from sunwake.layout import HISTORY_SIGNALS, conformed, device_key, signal_fields
 from sunwake.operators.series import POSITION, Series, latest, max_before
 
@@ -26,30 +30,20 @@ def as_updates(records: DataFrame, state: DataFrame | None = None) -> DataFrame:
 
 def latest_state(records: DataFrame) -> DataFrame:
     """The state that a log of partial records leaves behind. Null means "not supplied"."""
-    return _fold(as_updates(records))
+    updates = as_updates(records)
+    fields = _state_fields(updates)
+    changes = _by_slot(last_cells(_supplied_cells(updates, fields), ["seq"]), fields)
+    return changes.selectExpr("id", *(f"{_new_value(slot, f)} AS {quoted(f.name)}" for slot, f in enumerate(fields)))
 
 
 def upsert(state: DataFrame, records: DataFrame) -> DataFrame:
     """The state after the records. Applying them again, or in two halves, gives the same rows."""
-    return _fold(_after(state, as_updates(records, state)))
-
-
-def _after(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored rows as updates that precede all others."""
-    return updates.unionByName(state.selectExpr(f"{MIN_BIGINT} AS seq", "*"))
-
-
-def _fold(updates: DataFrame) -> DataFrame:
-    last_supplied = {
-        column: f"max_by({quoted(column)}, if({quoted(column)} IS NULL, null, seq))"
-        for column in updates.columns
-        if column not in ("id", "seq")
-    }
-    return updates.groupBy("id").agg(*named(**last_supplied))
+    fields = _state_fields(state)
+    return upsert_cells(state, last_cells(_supplied_cells(as_updates(records, state), fields), ["seq"]), fields)
 
 
 def last_cells(cells: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The last ``number`` and ``whole`` of each ``id`` and ``slot``.
+    """The last cell of each ``id`` and ``slot``.
 
     It takes one aggregation per order column, innermost first: ordering by a struct would force a sort.
     """
@@ -60,30 +54,58 @@ def last_cells(cells: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def upsert_cells(state: DataFrame, cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """The state after updates that can also clear a column, which a wide row cannot express.
-
-    ``cells`` has at most one row per ``id`` and ``slot``, a position in ``fields``. Its value is in ``whole``
-    if that is not null, and otherwise in ``number``; a timestamp is given in microseconds.
-    """
-    changes = cells.groupBy("id").agg(
-        *named(changed="map_from_entries(collect_list(struct(slot, struct(number, whole))))")
-    )
-    by_slot = changes.selectExpr("id", f"transform(sequence(0, {len(fields) - 1}), slot -> changed[slot]) AS _new")
+    """The state after the `last_cells` of some updates."""
     merged = {column: quoted(column) for column in state.columns}
     for slot, field in enumerate(fields):
-        merged[field.name] = f"if(_new[{slot}] IS NULL, {quoted(field.name)}, {_cell_value(slot, field)})"
-    return state.join(by_slot, "id", "full").selectExpr(
+        merged[field.name] = f"if(_places[{slot}] >= 0, {_new_value(slot, field)}, {quoted(field.name)})"
+    return state.join(_by_slot(cells, fields), "id", "full").selectExpr(
         *(f"{value} AS {quoted(column)}" for column, value in merged.items())
     )
 
 
-def _cell_value(slot: int, field: StructField) -> str:
-    stored_type = field.dataType.simpleString()
-    if stored_type == "timestamp":
-        return f"timestamp_micros(_new[{slot}].whole)"
-    if stored_type == "bigint":
-        return f"coalesce(_new[{slot}].whole, bigint(_new[{slot}].number))"
-    return f"cast(_new[{slot}].number AS {stored_type})"
+def _state_fields(rows: DataFrame) -> list[StructField]:
+    return [field for field in rows.schema if field.name not in ("id", "seq")]
+
+
+def _supplied_cells(updates: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """The non-null values of wide updates as cells."""
+    values = [
+        f"unix_micros({quoted(field.name)})" if field.dataType == TimestampType() else quoted(field.name)
+        for field in fields
+    ]
+    wide = [slot for slot, field in enumerate(fields) if field.dataType in (LongType(), TimestampType())]
+    whole = f"CASE slot {' '.join(f'WHEN {slot} THEN whole{slot}' for slot in wide)} END"
+    return (
+        updates.selectExpr(
+            "id",
+            "seq",
+            f"{array(f'double({value})' for value in values)} AS numbers",
+            *(f"{values[slot]} AS whole{slot}" for slot in wide),
+        )
+        .selectExpr("*", "posexplode_outer(numbers) AS (slot, number)")
+        .where("number IS NOT NULL")
+        .selectExpr("id", "seq", "slot", "number", f"{whole} AS whole")
+    )
+
+
+def _by_slot(cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """One row per id with its ``_numbers`` and ``_wholes``, and for each slot the ``_places`` of its cell."""
+    listed = cells.groupBy("id").agg(*named(cells="collect_list(struct(slot, number, whole))"))
+    search = bind(
+        "slots",
+        "array_join(cast(cells.slot AS array<string>), ',')",
+        f"transform(cast(sequence(0, {len(fields) - 1}) AS array<string>), slot -> find_in_set(slot, slots) - 1)",
+    )
+    return listed.selectExpr("id", "cells.number AS _numbers", "cells.whole AS _wholes", f"{search} AS _places")
+
+
+def _new_value(slot: int, field: StructField) -> str:
+    number, whole = (f"get({values}, _places[{slot}])" for values in ("_numbers", "_wholes"))
+    if field.dataType == TimestampType():
+        return f"timestamp_micros({whole})"
+    if field.dataType == LongType():
+        return f"coalesce({whole}, bigint({number}))"
+    return f"cast({number} AS {field.dataType.simpleString()})"
 
 
 def insert_if_absent(state: DataFrame, offers: DataFrame, now: Column | None = None) -> DataFrame:
@@ -108,8 +130,9 @@ def change_rows(state: DataFrame, records: DataFrame) -> DataFrame:
     columns = [column for column in updates.columns if column not in ("id", "seq")]
     series = Series.measure(updates, ["id"], ["seq"])
     running = {column: latest(quoted(column)) for column in columns}
+    stored_first = updates.unionByName(state.selectExpr(f"{MIN_BIGINT} AS seq", "*"))
     return (
-        series.scan(_after(state, updates), _position=POSITION, **running)
+        series.scan(stored_first, _position=POSITION, **running)
         .where(f"seq > {MIN_BIGINT}")
         .selectExpr("seq", "if(_position = 0, 'INSERT', 'UPDATE') AS change_type", "id", *map(quoted, columns))
     )

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from sunwake.operators import catalogs
 from sunwake.operators.messages import field_audit
 from sunwake.sources.dataset import read_catalog, read_spread, read_table
+from sunwake.sources.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
 
 def signal_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per catalog copy and signal, in file order. Unreadable copies are reported in the log."""
-    copies = read_spread(spark, data_dir, "format_copies").select("copy_id", "body")
-    count, first = catalogs.unreadable_documents(copies).selectExpr("count(*)", "min(copy_id)").first()
+    copies = checkpointed(_parsed_copies(spark, data_dir).drop("holder"))
+    count, first = copies.where("members IS NULL").selectExpr("count(*)", "min(copy_id)").first()
     if count:
         logger.warning("%d catalog copies are unreadable; the first is copy %d", count, first)
     return catalogs.catalog_entries(copies).drop("group_label")
@@ -22,10 +23,14 @@ def signal_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every difference between a catalog copy and the catalog in force."""
-    drift = catalogs.catalog_drift(read_spread(spark, data_dir, "format_copies"), read_catalog(spark, data_dir))
+    drift = catalogs.catalog_drift(_parsed_copies(spark, data_dir), read_catalog(spark, data_dir))
     return drift.select("copy_id", "signal_name", "difference", "holder")
 
 
 def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and kinds of value that senders put in their requests."""
     return field_audit(read_table(spark, data_dir, "upsert_messages"), read_catalog(spark, data_dir))
+
+
+def _parsed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogs.parse_documents(read_spread(spark, data_dir, "format_copies"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.analytics import coverage, delivery, faults, sensors
-from sunwake.sources.dataset import read_catalog, read_history, read_records
+from sunwake.sources.dataset import read_catalog, read_history, read_records, read_spread
 from sunwake.sources.store import Store
 
 
@@ -14,7 +14,7 @@ def signal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual operating range of each analogue signal, to hold against its nominal range."""
-    return coverage.signal_quantiles(read_records(spark, data_dir), read_catalog(spark, data_dir))
+    return coverage.signal_quantiles(read_spread(spark, data_dir, "sensor_records"), read_catalog(spark, data_dir))
 
 
 def subsystem_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

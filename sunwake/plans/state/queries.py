@@ -9,7 +9,7 @@ from sunwake.analytics import coverage, faults
 from sunwake.jobs.state import merge_records, seed
 from sunwake.layout import STATE_COLUMNS, pack_signals
 from sunwake.operators import state
-from sunwake.sources.dataset import read_catalog, read_latest, read_records, read_table
+from sunwake.sources.dataset import read_catalog, read_latest, read_records, read_spread, read_table
 from sunwake.sources.store import Store
 
 SEEDING_TIME = datetime(2025, 7, 1, tzinfo=UTC)
@@ -17,14 +17,14 @@ SEEDING_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every vehicle: the last value that it supplied for each signal."""
-    return pack_signals(state.latest_state(read_records(spark, data_dir)), *STATE_COLUMNS)
+    return pack_signals(state.latest_state(read_spread(spark, data_dir, "sensor_records")), *STATE_COLUMNS)
 
 
 def latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state after all the records have been merged into it."""
     store = Store.scratch(spark)
     store.latest.replace(read_latest(spark, data_dir))
-    merge_records(read_records(spark, data_dir), store)
+    merge_records(read_spread(spark, data_dir, "sensor_records"), store)
     return pack_signals(store.latest.read(), *STATE_COLUMNS)
 
 

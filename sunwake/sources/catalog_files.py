@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.catalog import Catalog
-from sunwake.operators.catalogs import catalog_entries, unreadable_documents
+from sunwake.operators.catalogs import catalog_entries, parse_documents
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -13,7 +13,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def load_catalog(spark: SparkSession, path: str) -> Catalog:
     """The catalog in one JSON file, which must be readable and well formed throughout."""
-    document = read_documents(spark, path)
-    if not unreadable_documents(document).isEmpty():
+    document = parse_documents(read_documents(spark, path))
+    if not document.where("members IS NULL").isEmpty():
         raise ValueError(f"{path} is not a JSON object")
     return Catalog.from_specs(catalog_entries(document))

@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from sunwake.catalog import Catalog
 from sunwake.sources.folders import Folder
 
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -38,14 +36,15 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for costly work per row, dealt out to all cores if it is too small to occupy them itself.
+    """A table for costly work per row, dealt out to all cores if its scan would leave most of them idle.
 
-    Parquet splits only between row groups, so one task would otherwise do all the parsing or formatting
-    of a modest table. A large table is not shuffled.
+    Parquet splits only between row groups, so one task would otherwise do all the parsing or formatting of
+    a modest table. A large table is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if 2 * len(rows.inputFiles()) > cores:
+    if 2 * len(rows.inputFiles()) >= cores:
         return rows
-    row_groups = 1 + Folder(spark, f"{data_dir}/{name}.parquet").size() // _ROW_GROUP_BYTES
-    return rows if 2 * row_groups > cores else rows.repartition(cores)
+    scans = rows.selectExpr("spark_partition_id() AS task")
+    busy_tasks = scans.selectExpr("size(collect_set(task))").first()[0]
+    return rows if 2 * busy_tasks >= cores else rows.repartition(cores)

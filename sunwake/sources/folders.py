@@ -39,7 +39,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

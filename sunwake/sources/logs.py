@@ -24,6 +24,7 @@ DEVICES_TABLE = "_devices"
 # The ``file_id`` of a restored log, from its name.
 ARCHIVE_FILE_ID = "bigint(substr(log_name, length('log-') + 1))"
 
+_TASK_BYTES = 64 * 2**20
 _STEM = r"[/=]([^/=.]+)\.\d+\.csv(/[^/]*)?$"
 # A restored part of an archived log: its name, and the line number that its header stands for.
 _PART = r"[/=](log--?\d+)\.from-(-?\d+)\.csv(/[^/]*)?$"
@@ -77,9 +78,12 @@ class LogFolder:
     def lines(self, columns: Sequence[str]) -> DataFrame:
         """The lines of all logs, each with its ``log_name``, laid out for the wanted columns."""
         is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
+        size = self.folder.size()
         whole = self.spark.read.text(self.folder.path, wholetext=True, recursiveFileLookup=True)
-        lines = _whole_file_lines(whole.where(is_small).selectExpr(*_FILE, "value"), columns)
-        if self.folder.size() <= WHOLE_FILE_BYTES:
+        # Spark counts every file as at least 4 MB, which makes far too many tasks of short logs.
+        tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+        lines = _whole_file_lines(whole.where(is_small).selectExpr(*_FILE, "value").coalesce(tasks), columns)
+        if size <= WHOLE_FILE_BYTES:
             return lines
         splits = self.spark.read.text(self.folder.path, lineSep="\n", recursiveFileLookup=True)
         return lines.unionByName(split_lines(splits.where(f"NOT {is_small}").selectExpr(*_SPLIT_LINES), columns))
