@@ -39,7 +39,7 @@ def export_csv(
     columns = log_columns(catalog)
     series = in_arrival_order(records)
     rows = series.sliced(keyed(records, *(quoted(name) for name in columns if name in records.columns)))
-    part = f"nvl({SLICE}, 0)" if series.cuts else "0"
+    part = f"greatest({SLICE}, 0)" if series.cuts else "0"
     lines = checkpointed(
         rows.repartition(task_count(records.sparkSession), *series.partition).selectExpr(
             f"concat({_STEM}, '.', lpad({part}, 5, '0'), '.csv') AS file",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from sunwake.functions import bitsets
 from sunwake.functions.sql import array
 from sunwake.operators.series import BEFORE, Series, previous
+from sunwake.sources.scratch import checkpointed
 
 
 def packed_flags(conditions: Sequence[str]) -> list[str]:
@@ -39,13 +40,15 @@ def flag_events(series: Series, packed: DataFrame, flags: int, *, every_true: bo
     pairs = [(f"_on{index}", f"_off{index}") for index in range(bitsets.word_count(flags))]
     wanted = array(f"{on if every_true else news(on, off)} | {news(off, on)}" for on, off in pairs)
     words = ", ".join(word for pair in pairs for word in pair)
-    return (
+    events = (
         series.sliced(packed)
         .selectExpr(f"* EXCEPT ({words})", f"{array(on for on, _ in pairs)} AS _on", f"{wanted} AS _wanted")
         .where("array_max(_wanted) > 0")
         .selectExpr("* EXCEPT (_wanted)", f"explode({bitsets.positions('_wanted', flags)}) AS slot")
         .selectExpr("* EXCEPT (_on)", f"{bitsets.contains('_on', 'slot')} AS flag")
     )
+    # Each scan over cut keys reads its input twice, and the events are far fewer than the records.
+    return checkpointed(events) if series.cuts else events
 
 
 def flag_changes(series: Series, events: DataFrame) -> DataFrame:

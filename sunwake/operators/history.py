@@ -10,7 +10,7 @@ from sunwake.functions.sql import named, quoted
 from sunwake.functions.times import DAY_MS, floor_to
 from sunwake.layout import HISTORY_SIGNALS, device_key, signal_fields
 from sunwake.operators.joins import join_lookup
-from sunwake.operators.readings import READING, history_readings, last_copies, record_readings, timed
+from sunwake.operators.readings import READING, history_readings, record_readings, timed
 from sunwake.operators.series import POSITION, Series
 
 # Numbering has no key to spread the work by, so even a modest load is cut into slices.
@@ -45,15 +45,17 @@ def assign_ids(
 def missing_readings(records: DataFrame, history: DataFrame) -> DataFrame:
     """The last record of each reading that history lacks."""
     columns = [column for column in records.columns if column not in (*READING, "seq")]
-    return record_readings(records, *columns).join(history.select(*READING).distinct(), READING, "anti")
+    stored = history.select("timestamp", "device_id").distinct()
+    return record_readings(records, *columns).join(stored, stored.columns, "anti")
 
 
 def compact(history: DataFrame) -> DataFrame:
     """The last row of each reading, with its number of ``copies`` and whether they were ``conflicting``."""
     signals = [quoted(field.name) for field in signal_fields(history.schema)]
     differs = " OR ".join(f"count({name}) NOT IN (0, count(*)) OR min({name}) != max({name})" for name in signals)
-    readings = last_copies(
-        history, "id", _payload(history), copies="count(*)", conflicting=f"nvl({differs}, false)"
+    last = {column: f"max_by({quoted(column)}, id)" for column in _payload(history)}
+    readings = history.groupBy(*READING).agg(
+        *named(id="max(id)", **last, copies="count(*)", conflicting=f"nvl({differs}, false)")
     )
     return readings.selectExpr(*map(quoted, history.columns), "copies", "conflicting")
 

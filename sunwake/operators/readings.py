@@ -1,14 +1,12 @@
 """From records and history rows to readings: one row per device and timestamp, the last arrival winning.
 
-Copies are merged by aggregation and not by a ranking window, so they collapse before the shuffle and a
-reading that was sent a billion times costs no task more than any other.
+Spark applies a rank limit before the window's shuffle as well as after it, so copies collapse within each task
+and a reading that was sent a billion times costs no task more than any other.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from sunwake.functions.sql import named, quoted
+from sunwake.functions.sql import quoted
 from sunwake.layout import device_key
 from sunwake.operators.series import POSITION, Series
 
@@ -25,18 +23,23 @@ def timed(records: DataFrame, *expressions: str) -> DataFrame:
     return keyed(records.where("timestamp IS NOT NULL"), "timestamp", *expressions)
 
 
-def last_copies(rows: DataFrame, arrival: str, columns: Sequence[str], **extra: str) -> DataFrame:
-    """Per reading, the ``columns`` of the row with the greatest ``arrival``, and any ``extra`` aggregates."""
-    winners = {column: f"max_by({quoted(column)}, {arrival})" for column in columns}
-    return rows.groupBy(*READING).agg(*named(**{arrival: f"max({arrival})"}, **winners, **extra))
+def one_per_reading(rows: DataFrame, preference: str) -> DataFrame:
+    """Each reading's first row in the sort order ``preference``.
+
+    The timestamp leads the key because Spark sorts by a prefix of the first column, and device ids share theirs.
+    """
+    rank = f"row_number() OVER (PARTITION BY timestamp, device_id ORDER BY {preference}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def history_readings(history: DataFrame, *columns: str) -> DataFrame:
-    return last_copies(history, "id", columns)
+    """``id``, ``device_id``, ``timestamp`` and the given columns of each reading's last row."""
+    return one_per_reading(history.select("id", *READING, *columns), "id DESC")
 
 
 def record_readings(records: DataFrame, *columns: str) -> DataFrame:
-    return last_copies(timed(records, *map(quoted, columns)), "seq", columns)
+    """``device_id``, ``seq``, ``timestamp`` and the given columns of each reading's last record."""
+    return one_per_reading(timed(records, *map(quoted, columns)), "seq DESC")
 
 
 def in_arrival_order(records: DataFrame) -> Series:

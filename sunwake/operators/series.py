@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunwake.functions.sql import array, named, quoted
+from sunwake.functions.sql import named, quoted
 from sunwake.session import task_count
 
 MIN_SLICE_ROWS_SETTING = "spark.sunwake.minSliceRows"
@@ -143,16 +143,27 @@ class Series:
         return [*self.group, SLICE] if self.cuts else self.group
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, found by binary search. It is null for keys that are not cut."""
+        """Add the slice number: how many cuts the row has reached, or -1 if its key is not cut.
+
+        It is a binary search with one projection per step, which unlike a lambda is compiled to code.
+        """
         if not self.cuts or SLICE in rows.columns:
             return rows
-        cut_keys = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self.cuts}))
-        cuts = f"from_json('{[list(cut) for cut in self.cuts]}', 'array<array<bigint>>')"
-        place = array(f"bigint({column})" for column in (self._key_hash, *self.order))
-        steps = array(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        advance = f"(passed, step) -> if(get({cuts}, passed + step - 1) <= {place}, passed + step, passed)"
-        search = f"aggregate({steps}, 0, {advance})"
-        return rows.selectExpr("*", f"if({self._key_hash} IN ({cut_keys}), {search}, null) AS {SLICE}")
+        place = ["_key_hash", *self.order]
+        tables = [f"_cuts{depth}" for depth in range(len(place))]
+        rows = rows.selectExpr(
+            "*",
+            f"{self._key_hash} AS _key_hash",
+            f"if({self._is_cut}, 0, -1) AS {SLICE}",
+            *(f"from_json('{list(part)}', 'array<bigint>') AS {name}" for part, name in zip(zip(*self.cuts), tables)),
+        )
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            reached = "true"
+            for column, table in reversed(list(zip(place, tables))):
+                cut = f"get({table}, {SLICE} + {2**bit - 1})"
+                reached = f"({cut} < {column} OR ({cut} = {column} AND {reached}))"
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({SLICE} >= 0 AND {reached}, {2**bit}, 0)"))
+        return rows.drop("_key_hash", *tables)
 
     def over(self, frame: str = "") -> str:
         """The window clause for one slice."""
@@ -196,7 +207,7 @@ class Series:
 
     def cut_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""
-        return self.sliced(rows).where(f"{SLICE} IS NOT NULL")
+        return self.sliced(rows).where(self._is_cut)
 
     def join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Attach one row per slice. Without a subkey `MAX_SLICES` bounds these, so they are broadcast."""
@@ -220,6 +231,10 @@ class Series:
     def _key_hash(self) -> str:
         return f"xxhash64({', '.join(self.key)})" if self.key else "0L"
 
+    @property
+    def _is_cut(self) -> str:
+        return f"{self._key_hash} IN ({', '.join(sorted({f'{cut[0]}L' for cut in self.cuts}))})"
+
 
 def _over(partition: Sequence[str], order: Sequence[str], frame: str) -> str:
     partition_by = f"PARTITION BY {', '.join(partition)} " if partition else ""

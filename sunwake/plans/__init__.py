@@ -4,3 +4,21 @@ Each is a function of ``(spark, data_dir)`` that wires the dataset's tables to o
 writes does so to a new store under ``spark.checkpoint.dir`` and never changes the dataset. Where SQL can state
 a query's result, the statement lies beside it in a file of the same name; see `sunwake.plans.statements`.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of each topic's ``queries`` module, by name."""
+    topics = [topic.name for topic in pkgutil.iter_modules(__path__) if topic.ispkg]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{topic}.queries") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

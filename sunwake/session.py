@@ -9,8 +9,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
-    # Micro-batches run the same plans again and again; the default cache of 100 classes would recompile them.
+    # The JVM never compiles a longer method, and a stage over dozens of signals easily generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Micro-batches and restarted streams run the same plans again; let them share the compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A month of daily partitions is listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # Recording the Python call site of every column operation dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sunwake.functions.sql import named, quoted
+from sunwake.functions.sql import quoted
 from sunwake.jobs.history import append_records
 from sunwake.operators.history import project
-from sunwake.operators.readings import READING, keyed
+from sunwake.operators.readings import READING, keyed, one_per_reading
 from sunwake.sources.store import EVENT_DATE, Store, by_date, on_days_of
 from sunwake.sources.tables import Table
 from sunwake.streaming.runs import Run
@@ -27,12 +27,11 @@ def drop_resends(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
     kept = _kept(store)
     narrow = project(records)
     payload = [column for column in narrow.columns if column not in (*READING, "seq")]
-    earliest = named(seq="min(seq)", **{column: f"min_by({quoted(column)}, seq)" for column in payload})
 
     def handle(batch: DataFrame, label: str) -> None:
-        firsts = batch.where("timestamp IS NOT NULL").groupBy(*READING).agg(*earliest)
+        firsts = one_per_reading(batch.where("timestamp IS NOT NULL"), "seq")
         if kept.exists():
-            firsts = firsts.join(on_days_of(kept, batch), READING, "anti")
+            firsts = firsts.join(on_days_of(kept, batch), ["timestamp", "device_id"], "anti")
         kept.append(by_date(batch.where("timestamp IS NULL").unionByName(firsts)), label)
 
     return run.start(keyed(narrow, "timestamp", *map(quoted, payload)), handle)

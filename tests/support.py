@@ -1,13 +1,18 @@
 """Helpers for building inputs and comparing results."""
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import astuple
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sunwake import Catalog, Signal
 from tests.awkward import TABLES
@@ -25,6 +30,28 @@ SMALL_CATALOG = Catalog(
 )
 
 
+def write_catalog(folder: Path) -> Path:
+    path = folder / "catalog.json"
+    path.write_text(json.dumps({signal.name: astuple(signal)[1:] for signal in SMALL_CATALOG}, indent=1))
+    return path
+
+
+def records_of(spark: SparkSession, *supplied: dict) -> DataFrame:
+    """Records with the signals of `SMALL_CATALOG` that arrive a second apart, each from its supplied fields."""
+    schema = StructType([*StructType.fromDDL("seq long, device_id string, timestamp long"), *SMALL_CATALOG.fields])
+    records = spark.createDataFrame([{"seq": seq, **fields} for seq, fields in enumerate(supplied)], schema)
+    return records.selectExpr("*", "timestamp_seconds(seq) AS received_at")
+
+
+def files_below(folder: Path) -> set[Path]:
+    return set(folder.rglob("*"))
+
+
+def columns_of(rows: DataFrame, *names: str) -> list[np.ndarray]:
+    """Columns as doubles, with NaN for null."""
+    return [column.to_numpy().astype(np.float64) for column in rows.select(*names).toArrow().columns]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
