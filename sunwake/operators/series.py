@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunwake.functions.sql import named, quoted
+from sunwake.functions.sql import bind, literal, named, quoted
 from sunwake.session import task_count
 
 MIN_SLICE_ROWS_SETTING = "spark.sunwake.minSliceRows"
@@ -143,27 +143,17 @@ class Series:
         return [*self.group, SLICE] if self.cuts else self.group
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number: how many cuts the row has reached, or -1 if its key is not cut.
-
-        It is a binary search with one projection per step, which unlike a lambda is compiled to code.
-        """
+        """Add the slice number: how many cuts the row has reached, by binary search, or -1 if its key has none."""
         if not self.cuts or SLICE in rows.columns:
             return rows
-        place = ["_key_hash", *self.order]
-        tables = [f"_cuts{depth}" for depth in range(len(place))]
-        rows = rows.selectExpr(
-            "*",
-            f"{self._key_hash} AS _key_hash",
-            f"if({self._is_cut}, 0, -1) AS {SLICE}",
-            *(f"from_json('{list(part)}', 'array<bigint>') AS {name}" for part, name in zip(zip(*self.cuts), tables)),
-        )
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            reached = "true"
-            for column, table in reversed(list(zip(place, tables))):
-                cut = f"get({table}, {SLICE} + {2**bit - 1})"
-                reached = f"({cut} < {column} OR ({cut} = {column} AND {reached}))"
-            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({SLICE} >= 0 AND {reached}, {2**bit}, 0)"))
-        return rows.drop("_key_hash", *tables)
+        reached = "true"
+        for column, values in reversed(list(zip(["key_hash", *self.order], zip(*self.cuts)))):
+            cut = f"get(from_json('{[0, *values]}', 'array<bigint>'), passed | step)"
+            reached = f"if({cut} = {column}, {reached}, {cut} < {column})"
+        steps = literal([2**bit for bit in reversed(range(len(self.cuts).bit_length()))])
+        search = f"aggregate({steps}, 0, (passed, step) -> if({reached}, passed | step, passed))"
+        number = f"if({self._is_cut}, {bind('key_hash', self._key_hash, search)}, null)"
+        return rows.selectExpr("*", f"coalesce({number}, -1) AS {SLICE}")
 
     def over(self, frame: str = "") -> str:
         """The window clause for one slice."""

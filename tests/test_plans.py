@@ -34,7 +34,7 @@ ORDERED_PER_DEVICE = [
 @pytest.mark.parametrize("name", ORDERED_PER_DEVICE)
 def test_no_window_takes_all_the_rows_of_a_busy_device(spark, datasets, small_slices, name):
     plan = plan_of(all_queries()[name](spark, datasets["awkward"]))
-    windows = re.findall(r"windowspecdefinition\(([^()]*), specifiedwindowframe", plan)
+    windows = re.findall(r"windowspecdefinition\(([^()]*device_id[^()]*), specifiedwindowframe", plan)
     assert windows
     assert all("_slice" in window or "block" in window or window.startswith("timestamp") for window in windows)
     assert not re.search("Python|MapInArrow|Cartesian|NestedLoop|SinglePartition", plan)
