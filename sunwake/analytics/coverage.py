@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from sunwake.catalog import Catalog
 from sunwake.functions import bitsets
 from sunwake.functions.signals import above_range, below_range, has_value, name_at
-from sunwake.functions.sql import array, finite, is_finite, literal, named
+from sunwake.functions.sql import array, finite, is_finite, literal, named, varies
 from sunwake.operators.readings import in_arrival_order, keyed
 from sunwake.operators.series import POSITION
 from sunwake.operators.slots import for_every_slot, per_member, slot_values
@@ -29,7 +29,7 @@ def signal_profile(records: DataFrame, catalog: Catalog) -> DataFrame:
                 min_value="min(value)",
                 max_value="max(value)",
                 mean_value="avg(value)",
-                std_dev="stddev_samp(value)",
+                std_dev=f"stddev_samp(value) * int({varies('value')})",
             )
         )
     )

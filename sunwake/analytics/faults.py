@@ -7,16 +7,18 @@ from sunwake.catalog import Catalog
 from sunwake.functions import bitsets
 from sunwake.functions.signals import name_at
 from sunwake.functions.sql import array, named
-from sunwake.layout import LOGGING_GAP_MS
+from sunwake.layout import LOGGING_GAP_MS, no_rows
 from sunwake.operators.blocks import trailing
 from sunwake.operators.flags import flag_changes, flag_events, packed_flags
-from sunwake.operators.measures import ROWS, Measure
+from sunwake.operators.measures import ROWS, Measure, mean, mean_parts
 from sunwake.operators.readings import in_arrival_order, in_time_order, keyed, record_readings, timed
 from sunwake.operators.series import following, previous
 from sunwake.sources.scratch import checkpointed
 
 LEAD_UP_MS = 30_000
 
+_UPTIMES = "device_id string, signal_name string, up_ms bigint, down_ms bigint, drops bigint, uptime double"
+
 
 def flag_change_log(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Each value that a flag has had in a device's latest state, and the period in which it was in force."""
@@ -69,11 +71,10 @@ def fault_lead_up(records: DataFrame, span_ms: int = LEAD_UP_MS) -> DataFrame:
         "max_pack_current": Measure.of_finite("max", "pack_current"),
         "min_pack_voltage": Measure.of_finite("min", "pack_voltage"),
     }
-    speed = {"speed_sum": Measure.of_finite("sum", "speed"), "speed_count": Measure.of_finite("count", "speed")}
     return (
-        trailing(near_a_trip, span_ms, measures | speed, inclusive=False)
+        trailing(near_a_trip, span_ms, measures | mean_parts("speed"), inclusive=False)
         .where("trips")
-        .selectExpr("seq", "device_id", "timestamp", *measures, "try_divide(speed_sum, speed_count) AS mean_speed")
+        .selectExpr("seq", "device_id", "timestamp", *measures, mean("speed"))
     )
 
 
@@ -120,7 +121,7 @@ def heartbeat_uptime(records: DataFrame, catalog: Catalog) -> DataFrame:
     """How long each board was up and down. A value lasts until the next, but not through a logging gap."""
     beats = [flag for flag in catalog.flags if "heartbeat" in flag.column]
     if not beats:
-        raise ValueError("the catalog has no heartbeat")
+        return no_rows(records.sparkSession, _UPTIMES)
     scans, totals = {}, []
     for slot, beat in enumerate(beats):
         was, since = f"was{slot}", f"since{slot}"

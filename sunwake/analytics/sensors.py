@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from sunwake.catalog import Catalog
 from sunwake.functions.signals import name_at
 from sunwake.functions.sql import array, finite, is_finite, literal, named
+from sunwake.layout import no_rows
 from sunwake.operators.moments import pairwise_moments
 from sunwake.operators.readings import history_readings, in_time_order, record_readings
 from sunwake.operators.series import latest, previous, sum_before
 
 SPIKE_SIGNALS = ("speed", "soc", "pack_voltage", "pack_current")
 
+_RUNS = "device_id string, signal_name string, start_ms bigint, end_ms bigint, readings bigint, stuck_value float"
+
 
 def stuck_sensors(records: DataFrame, catalog: Catalog, min_readings: int = 20, unit: str = "degC") -> DataFrame:
     """The runs of at least ``min_readings`` equal values in the signals with that unit.
@@ -20,9 +23,9 @@ def stuck_sensors(records: DataFrame, catalog: Catalog, min_readings: int = 20,
     All signals are followed side by side in the wide row. Only a reading that is already deep into a run
     becomes a row of its own.
     """
-    signals = [signal for signal in catalog if signal.unit == unit]
+    signals = [signal for signal in catalog if signal.unit == unit and not signal.is_flag]
     if not signals:
-        raise ValueError(f"the catalog has no signal in {unit}")
+        return no_rows(records.sparkSession, _RUNS)
     series = in_time_order(records)
     context, run_starts, runs = {}, {}, []
     for slot, signal in enumerate(signals):

@@ -8,7 +8,7 @@ from sunwake.functions.sql import is_finite, literal, named, quoted
 from sunwake.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
 from sunwake.layout import LOGGING_GAP_MS
 from sunwake.operators.blocks import in_blocks, over_block, trailing
-from sunwake.operators.measures import ROWS, Measure
+from sunwake.operators.measures import ROWS, Measure, mean, mean_parts, measured, merged
 from sunwake.operators.readings import history_readings
 from sunwake.operators.series import SO_FAR
 
@@ -17,16 +17,12 @@ CONTINUOUS_SIGNALS = ("speed", "soc", "pack_voltage", "pack_current", "pack_powe
 
 _SPEED_AND_POWER = {
     "readings": ROWS,
-    "speed_sum": Measure.of_finite("sum", "speed"),
-    "speed_count": Measure.of_finite("count", "speed"),
+    **mean_parts("speed"),
     "max_speed": Measure.of_finite("max", "speed"),
-    "power_sum": Measure.of_finite("sum", "pack_power"),
-    "power_count": Measure.of_finite("count", "pack_power"),
+    **mean_parts("pack_power"),
     "min_pack_power": Measure.of_finite("min", "pack_power"),
     "max_pack_power": Measure.of_finite("max", "pack_power"),
 }
-_MEAN_SPEED = "try_divide(speed_sum, speed_count) AS mean_speed"
-_MEAN_POWER = "try_divide(power_sum, power_count) AS mean_pack_power"
 
 # Smoothing, in time constants: how long a block is, and how far back a reading can still affect a double.
 _BLOCK_CONSTANTS = 900
@@ -40,7 +36,7 @@ def rollups(history: DataFrame) -> DataFrame:
         history_readings(history, "speed", "pack_power", "soc")
         .groupBy("device_id", *named(minute_ms=floor_to("timestamp", MINUTE_MS)))
         .agg(
-            *named(**{name: measure.sql for name, measure in _SPEED_AND_POWER.items()}),
+            *measured(_SPEED_AND_POWER),
             *named(first_soc=f"min_by(soc, {soc_ms})", last_soc=f"max_by(soc, {soc_ms})"),
         )
     )
@@ -49,7 +45,7 @@ def rollups(history: DataFrame) -> DataFrame:
         minutes.selectExpr("*", f"posexplode({literal(list(GRAINS.values()))}) AS (level, grain_ms)")
         .groupBy("level", "device_id", *named(bucket_ms=floor_to("minute_ms", "grain_ms")))
         .agg(
-            *named(**{name: measure.merge(name) for name, measure in _SPEED_AND_POWER.items()}),
+            *merged(_SPEED_AND_POWER),
             *named(first_soc=f"min_by(first_soc, {soc_minute})", last_soc=f"max_by(last_soc, {soc_minute})"),
         )
         .selectExpr(
@@ -57,10 +53,10 @@ def rollups(history: DataFrame) -> DataFrame:
             "device_id",
             "bucket_ms",
             "readings",
-            _MEAN_SPEED,
+            mean("speed"),
             "max_speed",
             "min_pack_power",
-            _MEAN_POWER,
+            mean("pack_power"),
             "max_pack_power",
             "first_soc",
             "last_soc",
@@ -71,7 +67,7 @@ def rollups(history: DataFrame) -> DataFrame:
 def rolling_power(history: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     """For each reading, the mean speed and the mean and peak power over the ``span_ms`` that end with it."""
     return trailing(history_readings(history, "speed", "pack_power"), span_ms, _SPEED_AND_POWER).selectExpr(
-        "id", "device_id", "timestamp", "readings", _MEAN_SPEED, _MEAN_POWER, "max_pack_power"
+        "id", "device_id", "timestamp", "readings", mean("speed"), mean("pack_power"), "max_pack_power"
     )
 
 

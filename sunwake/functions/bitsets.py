@@ -4,6 +4,7 @@ Many questions need one bit per signal: is it supplied, raised, out of range? Pa
 the scan lets a few words cross the shuffle in place of the whole wide row.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from sunwake.functions.sql import array
@@ -12,7 +13,7 @@ WORD_BITS = 63
 
 
 def word_count(size: int) -> int:
-    return max(1, -(-size // WORD_BITS))
+    return max(1, math.ceil(size / WORD_BITS))
 
 
 def words(conditions: Sequence[str]) -> list[str]:

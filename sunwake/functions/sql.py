@@ -55,6 +55,11 @@ def finite(value: str) -> str:
     return f"if({is_finite(value)}, {value}, null)"
 
 
+def varies(value: str) -> str:
+    """An aggregate: whether the values differ. Merging the variances of equal values need not give exactly 0."""
+    return f"(min({value}) < max({value}))"
+
+
 def bind(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and let ``body`` refer to it as ``name``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from sunwake.catalog import Catalog
-from sunwake.functions.sql import literal, quoted
+from sunwake.functions.sql import quoted
 from sunwake.layout import REQUIRED_TIMESTAMP
 from sunwake.operators.cells import log_columns
 from sunwake.operators.conform import LogFormat
@@ -20,7 +20,6 @@ from sunwake.operators.series import SLICE
 from sunwake.operators.synthetic import DEFAULT_RECORDS, synthesize
 from sunwake.session import task_count
 from sunwake.sources.logs import DEVICES_TABLE, LogFolder
-from sunwake.sources.scratch import checkpointed
 from sunwake.sources.tables import Commits
 from sunwake.sources.text_files import write_files
 
@@ -28,41 +27,47 @@ from sunwake.sources.text_files import write_files
 _STEM = "concat('log_', regexp_replace(left(device_id, 40), '[^A-Za-z0-9-]', '_'), '_', md5(device_id))"
 
 
-def export_csv(
-    records: DataFrame, catalog: Catalog, path: str, decimals: Mapping[str, int] | None = None
-) -> DataFrame:
-    """Write each device's records, in ``seq`` order, as logs with a header in the catalog's spelling.
+def export_csv(records: DataFrame, catalog: Catalog, path: str, decimals: Mapping[str, int] | None = None) -> None:
+    """Write each device's records, in ``seq`` order, as logs with a header in the catalog's spelling."""
+    write_logs(log_lines(records, catalog, decimals), catalog, path)
+
 
-    A busy device gets several files, whose names sort in order. Returns the ``seq``, ``device_id`` and
-    ``line_text`` of what was written.
+def log_lines(records: DataFrame, catalog: Catalog, decimals: Mapping[str, int] | None = None) -> DataFrame:
+    """Each record's ``seq``, ``device_id``, ``text`` and ``file``, with the lines of a file in one partition.
+
+    A busy device gets several files, whose names sort in order.
     """
     columns = log_columns(catalog)
     series = in_arrival_order(records)
-    rows = series.sliced(keyed(records, *(quoted(name) for name in columns if name in records.columns)))
+    present = {column.lower() for column in records.columns}
+    rows = series.sliced(keyed(records, *(quoted(column) for column in columns if column in present)))
     part = f"greatest({SLICE}, 0)" if series.cuts else "0"
-    lines = checkpointed(
-        rows.repartition(task_count(records.sparkSession), *series.partition).selectExpr(
-            f"concat({_STEM}, '.', lpad({part}, 5, '0'), '.csv') AS file",
-            "seq",
-            "device_id",
-            f"{csv_line(rows, columns, decimals)} AS text",
-        )
+    return rows.repartition(task_count(records.sparkSession), *series.partition).selectExpr(
+        "seq",
+        "device_id",
+        f"{csv_line(rows, columns, decimals)} AS text",
+        f"concat({_STEM}, '.', lpad({part}, 5, '0'), '.csv') AS file",
     )
 
+
+def write_logs(lines: DataFrame, catalog: Catalog, path: str) -> None:
+    """Publish `log_lines`, together with a table that tells an upload the device of each file."""
+
     def write(folder: str) -> None:
         write_files(lines, "seq", folder, header=",".join(["timestamp", *(signal.name for signal in catalog)]))
-        devices = keyed(records).select("device_id").distinct().selectExpr(f"{_STEM} AS stem", "device_id")
+        devices = lines.select("device_id").distinct().selectExpr(f"{_STEM} AS stem", "device_id")
         devices.write.parquet(f"{folder}/{DEVICES_TABLE}")
 
-    Commits(records.sparkSession, path).publish(write, "replace")
-    return lines.selectExpr("seq", "device_id", "text AS line_text")
+    Commits(lines.sparkSession, path).publish(write, "replace")
+
+
+def export_json(records: DataFrame, catalog: Catalog, path: str) -> None:
+    """Write each record as an upsert request, one per line."""
+    write_payloads(json_payloads(records, catalog), path)
 
 
-def export_json(records: DataFrame, catalog: Catalog, path: str) -> DataFrame:
-    """Write the `json_payloads` of the records, one per line, and return them."""
-    payloads = checkpointed(json_payloads(records, catalog))
-    Commits(records.sparkSession, path).publish(payloads.select("payload").write.text, "replace")
-    return payloads
+def write_payloads(payloads: DataFrame, path: str) -> None:
+    Commits(payloads.sparkSession, path).publish(payloads.select("payload").write.text, "replace")
 
 
 def generate_logs(
@@ -76,8 +81,8 @@ def generate_logs(
     export_csv(generated.withColumnRenamed("position", "seq"), catalog, path)
     logs = LogFolder(fleet.sparkSession, path)
     log_format = LogFormat([REQUIRED_TIMESTAMP, *catalog.fields])
-    loads = f"assert_true(bad_cells = 0, concat({literal('a generated record is bad in ')}, log_name)) IS NULL"
-    typed = log_format.typed(log_format.parse(logs.lines(log_format.columns)), f"if({loads}, log_name, null) AS log_name")
+    loadable = "if(bad_cells = 0, log_name, raise_error(concat('a bad record in ', log_name))) AS log_name"
+    typed = log_format.typed(log_format.parse(logs.lines(log_format.columns)), loadable)
     return logs.with_devices(typed).drop("log_name")
 
 

@@ -5,10 +5,9 @@ from pyspark.sql.types import StructType
 
 from sunwake.catalog import Catalog
 from sunwake.functions.sql import array, literal, quoted
-from sunwake.layout import DEFAULT_DEVICE, HISTORY_SCHEMA, conformed, latest_schema
+from sunwake.layout import DEFAULT_DEVICE, HISTORY_SCHEMA, conformed, latest_schema, no_rows
 from sunwake.operators.inspection import table_status
 from sunwake.sources.store import Store
-from sunwake.sources.tables import no_rows
 
 # The row that apps show until the first record arrives: a full pack at rest.
 SEED_ROW = {"id": DEFAULT_DEVICE, "timestamp": 0, "speed": 0, "soc": 100, "pack_voltage": 105}
@@ -57,7 +56,7 @@ def _describe(name: str, rows: DataFrame, schema: StructType) -> DataFrame:
 def status(store: Store) -> DataFrame:
     """The size and last write of both tables. A missing one is reported with nulls."""
     tables = {
-        "latest": store.latest.read() if store.latest.exists() else None,
+        "latest": store.latest.read_if_exists(),
         "history": store.history.read() if store.history.table.exists() else None,
     }
     return table_status(store.spark, tables)

@@ -4,7 +4,6 @@ A bad record never stops an upload: it goes to the store's ``rejected_lines`` wi
 """
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -41,20 +40,16 @@ def upload(
     chosen = f"nvl(upload_mode, {literal(mode)})" if "upload_mode" in files.columns else literal(mode)
     files = checkpointed(files.selectExpr("*", f"if({chosen} = 'batch', 'history', 'latest') AS target"))
     for_history, for_latest = (files.where(f"target = '{target}'") for target in ("history", "latest"))
-    streams = not for_latest.isEmpty()
-    if streams and catalog is None:
+    if for_latest.isEmpty():
+        outcomes = load_history(source, destination, for_history)
+    elif catalog is None:
         raise ValueError("stream mode needs a catalog")
-
-    outcomes = []
-    if not for_history.isEmpty():
-        outcomes.append(load_history(source, destination, for_history))
-    if streams:
-        lines = source.lines([signal.column for signal in catalog])
-        outcomes.append(merge_latest(lines, for_latest, destination, catalog))
-    nothing = file_outcomes(files.limit(0), files.limit(0).selectExpr("file_id", "0 AS bad_cells"))
-    return reduce(DataFrame.unionByName, outcomes, nothing).selectExpr(
-        "file_id", "log_name", "target", "if(found, 'done', 'missing') AS status", *RECORD_COUNTS
-    )
+    else:
+        outcomes = merge_latest(source.lines([signal.column for signal in catalog]), for_latest, destination, catalog)
+        if not for_history.isEmpty():
+            outcomes = outcomes.unionByName(load_history(source, destination, for_history))
+    status = "if(found, 'done', 'missing') AS status"
+    return outcomes.selectExpr("file_id", "log_name", "target", status, *RECORD_COUNTS)
 
 
 def load_history(source: LogFolder, store: Store, files: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PAIRS = "a bigint, b bigint, n double, mean_a double, mean_b double, squares_a double, squares_b double, products double"
+PAIRS = "a long, b long, n double, mean_a double, mean_b double, squares_a double, squares_b double, products double"
 
 # Below this share of the raw sum of squares, a centred sum has lost too many digits and is computed anew.
 _CANCELLATION = 1e-4

@@ -7,7 +7,7 @@ device. *History* has one row per loaded record. A *reading* is a pair of device
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     FloatType,
@@ -102,3 +102,9 @@ def conformed(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
         return f"cast({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
     return rows.selectExpr(*map(column, fields))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return conformed(spark.range(1).drop("id"), fields).limit(0)

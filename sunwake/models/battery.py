@@ -5,7 +5,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from sunwake.functions.sql import all_finite, is_finite, literal, named
+from sunwake.functions.sql import all_finite, is_finite, literal, named, varies
 from sunwake.layout import CELL_VOLTAGES
 from sunwake.models.linear import LinearModel, least_squares
 from sunwake.operators.blocks import at_least_apart, in_blocks, over_block
@@ -31,15 +31,17 @@ def pack_voltage_model(history: DataFrame, min_readings: int = 30) -> DataFrame:
     signals = {"s": "soc", "c": "pack_current", "v": "pack_voltage"}
     means = {f"mean_{letter}": f"avg({signal})" for letter, signal in signals.items()}
     covariances = {a + b: f"covar_pop({signals[a]}, {signals[b]})" for a, b in ("ss", "sc", "cc", "sv", "cv", "vv")}
-    separable = f"ss > 0 AND cc > 0 AND abs(sc) <= {_MAX_CORRELATION}D * sqrt(ss * cc)"
+    both_vary = f"{varies('soc')} AND {varies('pack_current')}"
+    separable = f"both_vary AND abs(sc) <= {_MAX_CORRELATION}D * sqrt(ss * cc)"
     return (
         history_readings(history, *signals.values())
         .where(usable)
         .groupBy("device_id")
-        .agg(*named(readings="count(*)", **means, **covariances))
+        .agg(*named(readings="count(*)", both_vary=both_vary, **means, **covariances))
         .where(f"readings >= {min_readings}")
         .selectExpr("*", f"if({separable}, ss * cc - sc * sc, null) AS determinant")
-        .selectExpr("*", "(sv * cc - cv * sc) / determinant AS volts_per_soc", "(sv * sc - cv * ss) / determinant AS ohms")
+        .selectExpr("*", "(sv * cc - cv * sc) / determinant AS volts_per_soc")
+        .selectExpr("*", "(sv * sc - cv * ss) / determinant AS ohms")
         .selectExpr("*", "vv - volts_per_soc * sv + ohms * cv AS unexplained")
         .selectExpr(
             "device_id",
@@ -68,7 +70,8 @@ def soc_forecast(
         .selectExpr("id", "soc", "future_soc", "pack_power", f"timestamp < {train_before_ms} AS is_training")
     )
     change = least_squares(examples.where("is_training"), ["pack_power"], "double(future_soc) - soc")
-    return examples.where("NOT is_training").selectExpr("id", "soc", "future_soc", f"soc + {change.sql} AS forecast_soc")
+    later = examples.where("NOT is_training")
+    return later.selectExpr("id", "soc", "future_soc", f"soc + {change.sql} AS forecast_soc")
 
 
 def fault_risk(records: DataFrame, train_before_ms: int, horizon_ms: int = HORIZON_MS) -> DataFrame:
@@ -118,4 +121,5 @@ def cell_anomaly_scores(records: DataFrame) -> DataFrame:
     offsets = [f"({column} - {literal(centre)})" for column, centre in zip(CELL_VOLTAGES, mean.tolist())]
     along = " + ".join(f"{offset} * {literal(step)}" for offset, step in zip(offsets, axis))
     squares = " + ".join(f"power({offset} - along * {literal(step)}, 2)" for offset, step in zip(offsets, axis))
-    return keyed(points, *CELL_VOLTAGES, f"{along} AS along").selectExpr("seq", "device_id", f"sqrt({squares}) AS score")
+    projected = keyed(points, *CELL_VOLTAGES, f"{along} AS along")
+    return projected.selectExpr("seq", "device_id", f"sqrt({squares}) AS score")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from sunwake.functions.sql import array, literal
+from sunwake.functions.sql import array, literal, varies
 
 
 class LinearModel(NamedTuple):
@@ -33,7 +33,7 @@ def least_squares(examples: DataFrame, features: Sequence[str], target: str) ->
         .selectExpr(
             "count(*)",
             array(f"avg({name})" for name in columns),
-            array(array(f"covar_pop({row}, {name})" for name in columns) for row in columns[:-1]),
+            array(array(_covariance(row, name) for name in columns) for row in columns[:-1]),
         )
         .first()
     )
@@ -45,3 +45,7 @@ def least_squares(examples: DataFrame, features: Sequence[str], target: str) ->
     correlations = covariances[:, :-1] / np.outer(spread, spread)
     weights = np.linalg.lstsq(correlations, covariances[:, -1] / spread, rcond=1e-12)[0] / spread
     return LinearModel(means[-1] - weights @ means[:-1], dict(zip(features, weights)))
+
+
+def _covariance(first: str, second: str) -> str:
+    return f"if({varies(first)} AND {varies(second)}, covar_pop({first}, {second}), 0)"

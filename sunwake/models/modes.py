@@ -5,10 +5,12 @@ Here they come from a sample chosen by hash, which also saves most of the passes
 algorithm then runs on all the records, one aggregation per pass.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 
-from sunwake.functions.sql import all_finite, array, literal, named
+from sunwake.functions.sql import all_finite, array, literal, named, varies
 from sunwake.sources.scratch import checkpointed
 
 MODE_SIGNALS = ("speed", "accelerator_pedal", "regen_brake", "motor_power")
@@ -20,6 +22,12 @@ _MAX_PASSES = 100
 _SETTLED = 0.005
 
 
+class _Step(NamedTuple):
+    means: np.ndarray
+    moved: int
+    all_occupied: bool
+
+
 def driving_modes(records: DataFrame, modes: int = 4, seed: int = 0) -> DataFrame:
     """The ``mode_no`` of each record with all four signals, numbered from 0 by rising mean speed."""
     usable = records.where(f"speed >= 0 AND speed <= 100 AND {all_finite(MODE_SIGNALS)}")
@@ -27,19 +35,20 @@ def driving_modes(records: DataFrame, modes: int = 4, seed: int = 0) -> DataFram
     if not count:
         return points.selectExpr("seq", "0 AS mode_no")
     centres = _first_centres(points, count, modes, seed)
-    means, _ = _lloyd_pass(points, centres, centres)
+    step = _lloyd_pass(points, centres, centres)
     for _ in range(_MAX_PASSES):
-        next_means, moved = _lloyd_pass(points, means, centres)
-        if moved <= _SETTLED * count:
+        next_step = _lloyd_pass(points, step.means, centres)
+        if step.all_occupied and next_step.moved <= _SETTLED * count:
             break
-        centres, means = means, next_means
-    numbers = np.argsort(np.lexsort(means.T[::-1])).tolist()
+        centres, step = step.means, next_step
+    numbers = np.argsort(np.lexsort(step.means.T[::-1])).tolist()
     return points.selectExpr("seq", f"{literal(numbers)}[{_nearest(centres)}] AS mode_no")
 
 
 def _standardised(rows: DataFrame) -> tuple[DataFrame, int]:
     """The signals with mean 0 and standard deviation 1, and the number of rows. A constant signal becomes 0."""
-    count, *moments = rows.selectExpr("count(*)", *(f"array(avg({s}), stddev_pop({s}))" for s in MODE_SIGNALS)).first()
+    statistics = (f"array(avg({signal}), if({varies(signal)}, stddev_pop({signal}), 0))" for signal in MODE_SIGNALS)
+    count, *moments = rows.selectExpr("count(*)", *statistics).first()
     scaled = [
         f"({signal} - {literal(mean)}) / {literal(deviation)} AS {signal}" if deviation else f"0D AS {signal}"
         for signal, (mean, deviation) in zip(MODE_SIGNALS, moments)
@@ -59,7 +68,7 @@ def _nearest(centres: np.ndarray) -> str:
     return f"(int(array_position({distances}, array_min({distances}))) - 1)"
 
 
-def _lloyd_pass(points: DataFrame, centres: np.ndarray, old_centres: np.ndarray) -> tuple[np.ndarray, float]:
+def _lloyd_pass(points: DataFrame, centres: np.ndarray, old_centres: np.ndarray) -> _Step:
     """The mean of the points nearest to each centre, and how many had another of the ``old_centres``.
 
     A centre without points is moved to the farthest point.
@@ -74,7 +83,7 @@ def _lloyd_pass(points: DataFrame, centres: np.ndarray, old_centres: np.ndarray)
     means = np.array([found[mode].mean if mode in found else centre for mode, centre in enumerate(centres)])
     for mode in set(range(len(centres))) - set(found):
         means[mode] = _farthest(points, means) or means[mode]
-    return means, sum(group.moved for group in found.values())
+    return _Step(means, sum(group.moved for group in found.values()), len(found) == len(centres))
 
 
 def _farthest(points: DataFrame, centres: np.ndarray) -> list[float] | None:

@@ -18,10 +18,10 @@ from sunwake.sources.scratch import checkpointed
 def packed_flags(conditions: Sequence[str]) -> list[str]:
     """The columns that `flag_events` reads. A condition that is null says nothing about its flag."""
     on = bitsets.words(conditions)
-    off = bitsets.words([f"NOT ({condition})" for condition in conditions])
+    known = bitsets.words([f"({condition}) IS NOT NULL" for condition in conditions])
     return [
         *(f"{word} AS _on{index}" for index, word in enumerate(on)),
-        *(f"{word} AS _off{index}" for index, word in enumerate(off)),
+        *(f"{word} & ~{on[index]} AS _off{index}" for index, word in enumerate(known)),
     ]
 
 

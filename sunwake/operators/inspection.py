@@ -3,7 +3,10 @@
 from collections.abc import Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sunwake.functions.sql import literal
 
@@ -29,17 +32,22 @@ def table_status(spark: SparkSession, tables: Mapping[str, DataFrame | None]) ->
     return reduce(DataFrame.unionByName, (status(name, table) for name, table in tables.items()))
 
 
-def peek(tables: Mapping[str, DataFrame], rows: int = 1) -> DataFrame:
-    """Up to ``rows`` arbitrary rows of each table, which shows that it can be read."""
-    samples = (
+def peek(spark: SparkSession, tables: Mapping[str, DataFrame], rows: int = 1) -> DataFrame:
+    """Up to ``rows`` arbitrary rows of each table, which shows that it can be read.
+
+    They are fetched at once, which stops at the first file with rows. A lazy limit would open every file.
+    """
+    samples = [
         table.selectExpr(
             f"{literal(name)} AS table_name",
             "string(id) AS row_id",
             "timestamp",
-            f"{_write_time(table)} AS written_at",
+            f"unix_micros({_write_time(table)}) AS written_at",
             "speed",
             "soc",
-        ).limit(rows)
+        )
         for name, table in tables.items()
-    )
-    return reduce(DataFrame.unionByName, samples)
+    ]
+    fetched = [row.asDict() for sample in samples for row in sample.take(rows)]
+    shown = spark.createDataFrame(pa.Table.from_pylist(fetched, to_arrow_schema(samples[0].schema)))
+    return shown.withColumn("written_at", F.timestamp_micros("written_at"))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from sunwake.functions.sql import finite, named
 
@@ -44,6 +44,25 @@ class Measure(NamedTuple):
 ROWS = Measure("count", "1")
 
 
+def measured(measures: Mapping[str, Measure]) -> list[Column]:
+    """The aggregates that compute the measures from rows."""
+    return named(**{name: measure.sql for name, measure in measures.items()})
+
+
+def merged(measures: Mapping[str, Measure]) -> list[Column]:
+    """The aggregates that compute the measures from partial results with the same names."""
+    return named(**{name: measure.merge(name) for name, measure in measures.items()})
+
+
+def mean_parts(column: str) -> dict[str, Measure]:
+    """The measures behind the `mean` of a column's finite values."""
+    return {f"{column}_sum": Measure.of_finite("sum", column), f"{column}_count": Measure.of_finite("count", column)}
+
+
+def mean(column: str) -> str:
+    return f"try_divide({column}_sum, {column}_count) AS mean_{column}"
+
+
 def with_group_totals(
     rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
@@ -52,7 +71,7 @@ def with_group_totals(
     Groups are salted by the ``spread_by`` columns. Only the subtotals of a group's salts meet in one task.
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {_SALTS}) AS _salt")
-    subtotals = salted.groupBy(*group, "_salt").agg(*named(**{name: m.sql for name, m in measures.items()}))
+    subtotals = salted.groupBy(*group, "_salt").agg(*measured(measures))
     over_group = f"OVER (PARTITION BY {', '.join(group)})"
     totals = subtotals.selectExpr(
         *group, "_salt", *(f"{measure.merge(name)} {over_group} AS {name}" for name, measure in measures.items())

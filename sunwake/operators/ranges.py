@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, named
 from sunwake.layout import device_key
-from sunwake.operators.measures import ROWS, Measure
+from sunwake.operators.measures import ROWS, Measure, mean, mean_parts, measured, merged
 
-# A bucket is 2**width milliseconds long: one instant, about a second, a minute, an hour, three days and so on.
-_WIDTHS = (0, 10, 16, 22, 28, 34, 42, 52, 63)
+# A bucket is 2**width milliseconds long: an instant, four seconds, four minutes, five hours, twelve days and so on.
+_WIDTHS = (0, 12, 18, 24, 30, 40, 51, 63)
 _LEVELS = list(zip(_WIDTHS, _WIDTHS[1:]))
 
 
@@ -23,41 +23,37 @@ def range_totals(requests: DataFrame, history: DataFrame, measures: Mapping[str,
 
     A null bound is open.
     """
-    merged = named(**{name: measure.merge(name) for name, measure in measures.items()})
-    probes = _probes(requests).alias("probe")
-    buckets = _buckets(history, measures).alias("bucket")
+    probes, buckets = _probes(requests), _buckets(history, measures)
     family = [probes[column] == buckets[column] for column in ("device_id", "width", "parent")]
     covered = [probes.first_ms <= buckets.from_ms, buckets.to_ms <= probes.last_ms]
-    matches = probes.join(buckets, family + covered, "left")
-    return matches.select("request_id", *(f"bucket.{name}" for name in measures)).groupBy("request_id").agg(*merged)
+    return probes.join(buckets, family + covered, "left").groupBy("request_id").agg(*merged(measures))
 
 
 def _levels(levels: list[tuple[int, int]]) -> str:
     return f"inline({array(f'struct({width} AS width, {above} AS parent_width)' for width, above in levels)})"
 
 
-def _span(bucket: str, width: str) -> tuple[str, str]:
-    """A bucket's first and last millisecond."""
-    first = f"shiftleft({bucket}, {width})"
-    return first, f"({first} | ~shiftleft(-1L, {width}))"
+def _last_offset(width: str) -> str:
+    """From a bucket's first millisecond to its last."""
+    return f"~shiftleft(-1L, {width})"
 
 
 def _buckets(history: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """The non-empty buckets of all levels. Each level is built from a finer one, not from the rows again."""
-    merged = named(**{name: measure.merge(name) for name, measure in measures.items()})
 
     def coarser(finer: DataFrame, levels: list[tuple[int, int]]) -> DataFrame:
         start = named(from_ms="shiftleft(shiftright(from_ms, width), width)")
         stacked = finer.selectExpr("device_id", "from_ms", *measures, _levels(levels))
-        return stacked.groupBy("device_id", "width", "parent_width", *start).agg(*merged)
+        return stacked.groupBy("device_id", "width", "parent_width", *start).agg(*merged(measures))
 
     instants = (
         history.groupBy("device_id", *named(from_ms="timestamp"))
-        .agg(*named(**{name: measure.sql for name, measure in measures.items()}))
+        .agg(*measured(measures))
         .selectExpr("*", _levels(_LEVELS[:1]))
     )
-    return instants.unionByName(coarser(instants, _LEVELS[1:])).selectExpr(
-        "*", "shiftright(from_ms, parent_width) AS parent", "from_ms | ~shiftleft(-1L, width) AS to_ms"
+    seconds = coarser(instants, _LEVELS[1:2])
+    return instants.unionByName(seconds).unionByName(coarser(seconds, _LEVELS[2:])).selectExpr(
+        "*", "shiftright(from_ms, parent_width) AS parent", f"from_ms | {_last_offset('width')} AS to_ms"
     )
 
 
@@ -66,7 +62,8 @@ def _probes(requests: DataFrame) -> DataFrame:
 
     The children of a parent that is covered in full are counted with it, one level up.
     """
-    first, last = _span("parent", "parent_width")
+    first = "shiftleft(parent, parent_width)"
+    last = f"({first} | {_last_offset('parent_width')})"
     ends = "array_distinct(array(shiftright(first_ms, parent_width), shiftright(last_ms, parent_width)))"
     counted_above = f"parent_width < {_WIDTHS[-1]} AND first_ms <= {first} AND {last} <= last_ms"
     return (
@@ -77,6 +74,7 @@ def _probes(requests: DataFrame) -> DataFrame:
             f"if(end_ms IS NULL, {MAX_BIGINT}, try_subtract(end_ms, 1)) AS last_ms",
             _levels(_LEVELS),
         )
+        .where(f"width = 0 OR nvl(try_subtract(last_ms, first_ms) >= {_last_offset('width')}, true)")
         .selectExpr("*", f"explode({ends}) AS parent")
         .where(f"NOT nvl({counted_above}, false)")
     )
@@ -90,8 +88,7 @@ def answer_range_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
         "newest": Measure("max", "timestamp"),
         "max_speed": Measure.of_finite("max", "speed"),
         "min_soc": Measure.of_finite("min", "soc"),
-        "power_sum": Measure.of_finite("sum", "pack_power"),
-        "power_count": Measure.of_finite("count", "pack_power"),
+        **mean_parts("pack_power"),
     }
     return range_totals(requests, history, measures).selectExpr(
         "request_id",
@@ -100,5 +97,5 @@ def answer_range_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
         "newest AS last_ms",
         "max_speed",
         "min_soc",
-        "try_divide(power_sum, power_count) AS mean_pack_power",
+        mean("pack_power"),
     )

@@ -7,6 +7,7 @@ window. The sample decides only where the cuts fall. Keys of ordinary size are n
 the plain window is all that runs.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -28,6 +29,7 @@ THROUGHOUT = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 _SAMPLES_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
+_AMPLE_SLICE_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -86,10 +88,11 @@ def total(value: str) -> Scan:
 POSITION = sum_before("1")
 
 
-def slice_rows(spark: SparkSession, row_count: int, min_rows: int = DEFAULT_MIN_SLICE_ROWS) -> int:
+def _slice_rows(spark: SparkSession, row_count: int, min_rows: int) -> int:
     """How many of a table's rows may stay together: a fraction of an average shuffle partition."""
-    slices = min(MAX_SLICES, _SLICES_PER_PARTITION * task_count(spark))
-    return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(min_rows))), -(-row_count // slices), 1)
+    partitions = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = min(MAX_SLICES, max(_SLICES_PER_PARTITION * partitions, row_count // _AMPLE_SLICE_ROWS))
+    return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(min_rows))), math.ceil(row_count / slices), 1)
 
 
 @dataclass(frozen=True)
@@ -118,7 +121,7 @@ class Series:
         """Choose cuts from a sample of bounded size. Only the key and order columns are read."""
         series = cls(tuple(key), tuple(order))
         row_count = rows.count() if row_count is None else row_count
-        limit = slice_rows(rows.sparkSession, row_count, min_rows)
+        limit = _slice_rows(rows.sparkSession, row_count, min_rows)
         if row_count <= limit:
             return series
         step = min(_SAMPLES_PER_SLICE, limit)

@@ -30,16 +30,18 @@ def as_updates(records: DataFrame, state: DataFrame | None = None) -> DataFrame:
 
 def latest_state(records: DataFrame) -> DataFrame:
     """The state that a log of partial records leaves behind. Null means "not supplied"."""
-    updates = as_updates(records)
-    fields = _state_fields(updates)
-    changes = _by_slot(last_cells(_supplied_cells(updates, fields), ["seq"]), fields)
-    return changes.selectExpr("id", *(f"{_new_value(slot, f)} AS {quoted(f.name)}" for slot, f in enumerate(fields)))
+    return upsert_cells(None, *last_supplied(as_updates(records)))
 
 
 def upsert(state: DataFrame, records: DataFrame) -> DataFrame:
     """The state after the records. Applying them again, or in two halves, gives the same rows."""
-    fields = _state_fields(state)
-    return upsert_cells(state, last_cells(_supplied_cells(as_updates(records, state), fields), ["seq"]), fields)
+    return upsert_cells(state, *last_supplied(as_updates(records, state)))
+
+
+def last_supplied(updates: DataFrame) -> tuple[DataFrame, list[StructField]]:
+    """The `last_cells` of a table or stream of updates, and the fields that their slots stand for."""
+    fields = [field for field in updates.schema if field.name not in ("id", "seq")]
+    return last_cells(_supplied_cells(updates, fields), ["seq"]), fields
 
 
 def last_cells(cells: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -53,8 +55,11 @@ def last_cells(cells: DataFrame, order: Sequence[str]) -> DataFrame:
     return cells
 
 
-def upsert_cells(state: DataFrame, cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """The state after the `last_cells` of some updates."""
+def upsert_cells(state: DataFrame | None, cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """The state after the `last_cells` of some updates. None stands for a state without rows."""
+    if state is None:
+        values = (f"{_new_value(slot, field)} AS {quoted(field.name)}" for slot, field in enumerate(fields))
+        return _by_slot(cells, fields).selectExpr("id", *values)
     merged = {column: quoted(column) for column in state.columns}
     for slot, field in enumerate(fields):
         merged[field.name] = f"if(_places[{slot}] >= 0, {_new_value(slot, field)}, {quoted(field.name)})"
@@ -63,10 +68,6 @@ def upsert_cells(state: DataFrame, cells: DataFrame, fields: Sequence[StructFiel
     )
 
 
-def _state_fields(rows: DataFrame) -> list[StructField]:
-    return [field for field in rows.schema if field.name not in ("id", "seq")]
-
-
 def _supplied_cells(updates: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """The non-null values of wide updates as cells."""
     values = [

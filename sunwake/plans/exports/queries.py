@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.functions.times import SECOND_MS
-from sunwake.jobs.export import csv_precision_loss, export_csv, export_json, generate_logs
+from sunwake.jobs.export import csv_precision_loss, generate_logs, log_lines, write_logs, write_payloads
 from sunwake.layout import HISTORY_SIGNALS, pack_signals
-from sunwake.operators.encoding import format_columns
+from sunwake.operators.encoding import format_columns, json_payloads
 from sunwake.operators.synthetic import DEFAULT_RECORDS
 from sunwake.plans.records.queries import TEST_DRIVE_MS
 from sunwake.sources.dataset import read_catalog, read_fleet, read_history, read_records, read_spread
-from sunwake.sources.scratch import scratch_path
+from sunwake.sources.scratch import checkpointed, scratch_path, stashed
 
 # Two decimals of a degree are a kilometre; six are ten centimetres.
 POSITION_DECIMALS = {"lat": 6, "lon": 6}
@@ -18,12 +18,17 @@ POSITION_DECIMALS = {"lat": 6, "lon": 6}
 def json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each record as the body of an upsert request, and return the bodies."""
     records = read_spread(spark, data_dir, "sensor_records")
-    return export_json(records, read_catalog(spark, data_dir), scratch_path(spark, "requests"))
+    payloads = stashed(json_payloads(records, read_catalog(spark, data_dir)))
+    write_payloads(payloads, scratch_path(spark, "requests"))
+    return payloads
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records as CSV logs per device, and return each record's line."""
-    return export_csv(read_records(spark, data_dir), read_catalog(spark, data_dir), scratch_path(spark, "logs"))
+    catalog = read_catalog(spark, data_dir)
+    lines = checkpointed(log_lines(read_records(spark, data_dir), catalog))
+    write_logs(lines, catalog, scratch_path(spark, "logs"))
+    return lines.selectExpr("seq", "device_id", "text AS line_text")
 
 
 def format_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

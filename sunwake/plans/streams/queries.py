@@ -22,7 +22,7 @@ def stream_latest(spark: SparkSession, data_dir: str, deliveries: int = DEFAULT_
     """The latest state that a stream of the records builds up from nothing."""
     store = Store.scratch(spark)
     records = read_spread(spark, data_dir, "sensor_records")
-    replay(records, "seq", partial(latest.follow_records, store=store), deliveries)
+    replay(records, "seq", partial(latest.follow_records, store=store), deliveries=deliveries)
     return pack_signals(store.latest.read(), *STATE_COLUMNS)
 
 
@@ -38,7 +38,7 @@ def stream_resume(spark: SparkSession, data_dir: str, deliveries: int = 3) -> Da
     """The stored state after a stream of the JSON requests, each applied once across the restarts."""
     store = _store_with_state(spark, data_dir)
     job = partial(latest.follow_requests, store=store, catalog=read_catalog(spark, data_dir))
-    replay(read_spread(spark, data_dir, "upsert_messages"), "seq", job, deliveries)
+    replay(read_spread(spark, data_dir, "upsert_messages"), "seq", job, deliveries=deliveries)
     return pack_signals(store.latest.read(), *STATE_COLUMNS)
 
 
@@ -46,7 +46,7 @@ def stream_changes(spark: SparkSession, data_dir: str, deliveries: int = DEFAULT
     """The change table: the whole new state row for every record of the stream."""
     store = _store_with_state(spark, data_dir)
     records = read_spread(spark, data_dir, "sensor_records")
-    replay(records, "seq", partial(latest.publish_changes, store=store), deliveries)
+    replay(records, "seq", partial(latest.publish_changes, store=store), deliveries=deliveries)
     return pack_signals(store.changes.read(), "seq", "change_type", *STATE_COLUMNS)
 
 
@@ -54,7 +54,7 @@ def stream_history_append(spark: SparkSession, data_dir: str, deliveries: int =
     """The history that a stream of the records fills, each exactly once."""
     store = Store.scratch(spark)
     records = read_records(spark, data_dir).select(*_ENVELOPE, *HISTORY_SIGNALS)
-    replay(records, "seq", partial(archive.archive_records, store=store), deliveries)
+    replay(records, "seq", partial(archive.archive_records, store=store), deliveries=deliveries)
     return store.history.read()
 
 
@@ -62,7 +62,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, deliveries: int = DE
     """The records of the stream without the copies that senders transmit again."""
     store = Store.scratch(spark)
     records = read_records(spark, data_dir).select(*_ENVELOPE, *HISTORY_SIGNALS)
-    replay(records, "seq", partial(archive.drop_resends, store=store), deliveries)
+    replay(records, "seq", partial(archive.drop_resends, store=store), deliveries=deliveries)
     return archive.first_arrivals(store).select(records.columns)
 
 
@@ -70,7 +70,8 @@ def stream_window_stats(spark: SparkSession, data_dir: str, deliveries: int = DE
     """Each vehicle's statistics over one-minute windows that start every half minute."""
     store = Store.scratch(spark)
     records = read_records(spark, data_dir).select(*_ENVELOPE, *windows.SIGNALS)
-    replay(records, _BY_ARRIVAL_TIME, partial(windows.track_windows, store=store), deliveries)
+    jobs = (partial(job, store=store) for job in (windows.set_aside_untimely, windows.track_windows))
+    replay(records, _BY_ARRIVAL_TIME, *jobs, deliveries=deliveries)
     return windows.window_stats(store)
 
 
@@ -78,7 +79,7 @@ def stream_drive_sessions(spark: SparkSession, data_dir: str, deliveries: int =
     """Each vehicle's drives as tracked live, those still open included."""
     store = Store.scratch(spark)
     records = read_records(spark, data_dir).select(*_ENVELOPE, *drives.SIGNALS)
-    replay(records, _BY_ARRIVAL_TIME, partial(drives.track_drives, store=store), deliveries)
+    replay(records, _BY_ARRIVAL_TIME, partial(drives.track_drives, store=store), deliveries=deliveries)
     return drives.drives(store)
 
 
@@ -86,7 +87,7 @@ def stream_range_alerts(spark: SparkSession, data_dir: str, deliveries: int = DE
     """An alert for each time that a signal leaves its nominal range or returns to it."""
     store = Store.scratch(spark)
     job = partial(alerts.watch_ranges, store=store, catalog=read_catalog(spark, data_dir))
-    replay(read_spread(spark, data_dir, "sensor_records"), "seq", job, deliveries)
+    replay(read_spread(spark, data_dir, "sensor_records"), "seq", job, deliveries=deliveries)
     return store.table("range_alerts").read()
 
 
@@ -94,7 +95,7 @@ def stream_link_silences(spark: SparkSession, data_dir: str, deliveries: int = D
     """The times at which a vehicle was not heard for over half a minute."""
     store = Store.scratch(spark)
     records = read_records(spark, data_dir).select(*_ENVELOPE)
-    replay(records, _BY_ARRIVAL_TIME, partial(silences.track_silences, store=store), deliveries)
+    replay(records, _BY_ARRIVAL_TIME, partial(silences.track_silences, store=store), deliveries=deliveries)
     return silences.silences(store)
 
 

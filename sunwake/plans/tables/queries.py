@@ -24,4 +24,4 @@ def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """One arbitrary row of each table."""
-    return inspection.peek({name: read_table(spark, data_dir, name) for name in _TABLES})
+    return inspection.peek(spark, {name: read_table(spark, data_dir, name) for name in _TABLES})

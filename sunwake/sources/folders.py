@@ -1,5 +1,8 @@
 """Folders on any file system that Spark can reach, with the session's Hadoop settings and credentials."""
 
+import uuid
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -8,10 +11,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java("hadoop.fs.Path")
         location = self._hadoop_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
+        self._made: set[str] = set()
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -19,11 +23,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """The names of the entries in the folder, sorted; none if the folder is missing."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at("")))
+        entries = self._files.listStatus(self._at(""), self._java("hadoop.fs.GlobFilter")(pattern))
+        # Fetched as one text, "{path,path}", since a call per entry would take seconds in a large folder.
+        paths = self._java("commons.lang3.ArrayUtils").toString(self._java("hadoop.fs.FileUtil").stat2Paths(entries))
+        return sorted(name[:-1] for name in paths.split(self.child(""))[1:])
 
     def size(self) -> int:
         """The bytes in all files at or below the path."""
@@ -32,14 +39,29 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._at(""))
 
+    def new_name(self, prefix: str) -> str:
+        """The name for a new entry. Only entries named here can be renamed or discarded through this object."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def made(self, name: str) -> bool:
+        return name in self._made
+
     def rename(self, old_name: str, new_name: str) -> None:
+        self._made.remove(old_name)
         if self.exists(new_name) or not self._files.rename(self._at(old_name), self._at(new_name)):
             raise OSError(f"could not rename {self.child(old_name)} to {new_name}")
+        self._made.add(new_name)
+
+    def discard(self, name: str) -> None:
+        self._made.remove(name)
+        self._files.delete(self._at(name), True)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
-            return getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return self._java("commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -51,5 +73,8 @@ class Folder:
         finally:
             stream.close()
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(self.child(name))
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.{name}")

@@ -20,7 +20,7 @@ WHOLE_FILE_BYTES = 16 * 2**20
 PART_LINES = 100_000
 
 # Beside exported logs: a table from the ``stem`` of each file name to its ``device_id``.
-DEVICES_TABLE = "_devices"
+DEVICES_TABLE = "_export/devices"
 # The ``file_id`` of a restored log, from its name.
 ARCHIVE_FILE_ID = "bigint(substr(log_name, length('log-') + 1))"
 
@@ -71,7 +71,7 @@ class LogFolder:
         """Add the ``device_id`` of each ``log_name``: the folder's own, or else the one that its export noted."""
         if self._device_id is not None or not self.folder.exists(DEVICES_TABLE):
             return rows.withColumn("device_id", F.lit(self._device_id).cast("string"))
-        devices = self.spark.read.parquet(self.folder.child(f"{DEVICES_TABLE}/*.parquet"))
+        devices = self.spark.read.parquet(self.folder.child(DEVICES_TABLE))
         stems = rows.selectExpr("*", f"regexp_extract(log_name, {literal(_STEM)}) AS stem")
         return stems.join(devices, "stem", "left").drop("stem")
 
@@ -90,7 +90,10 @@ class LogFolder:
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The text of new logs as they appear. `split_lines` turns a micro-batch into log lines."""
-        reader = self.spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
+        # By default Spark ignores a file that was last modified a week before the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.text(self.folder.path, lineSep="\n", recursiveFileLookup=True).selectExpr(*_SPLIT_LINES)
 
 

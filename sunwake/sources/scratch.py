@@ -1,12 +1,13 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunwake.sources.folders import Folder
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -26,8 +27,24 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/sunwake-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A new path under the shared folder, for files that a lazy result will still read."""
+    folder = _application_folder(spark)
+    return folder.child(folder.new_name(purpose))
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path under the shared folder, which is removed again afterwards."""
+    folder = _application_folder(spark)
+    name = folder.new_name(purpose)
+    try:
+        yield folder.child(name)
+    finally:
+        folder.discard(name)
+
+
+def _application_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_root(spark)}/sunwake-{spark.sparkContext.applicationId}")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -36,6 +53,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stashed(rows: DataFrame) -> DataFrame:
+    """As `checkpointed`, in Parquet. That takes far less space for long texts, but changes the partitioning."""
+    path = scratch_path(rows.sparkSession, "stash")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of one job. Lost blocks are recomputed from their lineage."""

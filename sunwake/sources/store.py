@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sunwake.functions.times import FIRST_DATED_MS, LAST_DATED_MS, utc_date
-from sunwake.layout import HISTORY_SCHEMA, conformed, signal_fields
+from sunwake.layout import HISTORY_SCHEMA, conformed, no_rows, signal_fields
 from sunwake.operators.history import assign_ids
 from sunwake.sources.scratch import scratch_path
-from sunwake.sources.tables import Commit, Table, no_rows
+from sunwake.sources.tables import Commit, Table
 
 EVENT_DATE = "event_date"
 

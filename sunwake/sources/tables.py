@@ -3,24 +3,30 @@
 Each write goes to a hidden folder and is then renamed to ``commit=<number>.<mode>.<label>``. Readers take
 the newest ``replace`` commit and the ``append`` commits after it, so they never see half a write, and a
 write whose label is already there is skipped. This needs one writer per table and a file system that
-renames folders atomically. Nothing is ever deleted; `Commits.superseded` says what may be.
+renames folders atomically.
+
+A long-running writer clears away its own old versions. Those of earlier runs are never deleted;
+`Commits.superseded` says which may be.
 """
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sunwake.functions.sql import quoted
 from sunwake.sources.folders import Folder
 
 Mode = Literal["append", "replace"]
 Notes = dict[str, Any]
 
+GRACE_SECONDS = 900
+
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _COMMIT = re.compile(rf"commit=(\d+)\.(append|replace)\.({_LABEL.pattern})")
 _NOTES_FILE = "_notes.json"
@@ -38,9 +44,10 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
+        self._superseded_at: dict[str, float] = {}
 
     def all(self) -> list[Commit]:
-        matches = filter(None, map(_COMMIT.fullmatch, self.folder.names()))
+        matches = filter(None, map(_COMMIT.fullmatch, self.folder.names("commit=*")))
         return [Commit(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
     def current(self) -> list[Commit]:
@@ -71,16 +78,30 @@ class Commits:
         earlier = self.all()
         if done := next((commit for commit in earlier if commit.label == label), None):
             return done
-        pending = f"_pending-{uuid.uuid4().hex}"
-        notes = write(self.folder.child(pending))
-        self.folder.write_text(f"{pending}/{_NOTES_FILE}", json.dumps(notes or {}))
-        if self.all()[-1:] != earlier[-1:]:
-            raise RuntimeError(f"another writer changed {self.folder.path} during this write")
+        pending = self.folder.new_name("_pending")
+        try:
+            notes = write(self.folder.child(pending))
+            self.folder.write_text(f"{pending}/{_NOTES_FILE}", json.dumps(notes or {}))
+            if self.all()[-1:] != earlier[-1:]:
+                raise RuntimeError(f"another writer changed {self.folder.path} during this write")
+        except Exception:
+            self.folder.discard(pending)
+            raise
         number = earlier[-1].number + 1 if earlier else 0
         commit = Commit(f"commit={number:010d}.{mode}.{label}", number, mode, label)
         self.folder.rename(pending, commit.name)
+        if mode == "replace":
+            self._retire(earlier)
         return commit
 
+    def _retire(self, superseded: Sequence[Commit]) -> None:
+        """Drop the versions that this writer made itself, once their readers have had time to finish."""
+        now = time.monotonic()
+        for name in (commit.name for commit in superseded if self.folder.made(commit.name)):
+            if now - self._superseded_at.setdefault(name, now) > GRACE_SECONDS:
+                self.folder.discard(name)
+                del self._superseded_at[name]
+
 
 class Table:
     """A Parquet table made of `Commits`. Each commit notes the schema and any totals of its writer.
@@ -100,9 +121,6 @@ class Table:
     def exists(self) -> bool:
         return bool(self.commits.all())
 
-    def has(self, label: str | None) -> bool:
-        return self.commits.find(label) is not None
-
     def notes(self) -> Notes:
         """The notes of the newest commit; empty if the table is missing."""
         commits = self.commits.all()
@@ -120,6 +138,9 @@ class Table:
         reader = self.spark.read.schema(self.schema()).option("basePath", self.path)
         return reader.parquet(*map(self.commits.path, commits or self.commits.current())).drop("commit")
 
+    def read_if_exists(self) -> DataFrame | None:
+        return self.read() if self.exists() else None
+
     def read_stream(self) -> DataFrame:
         """Follow a table that is only ever appended to."""
         return self.spark.readStream.schema(self.schema()).parquet(f"{self.path}/commit=*").drop("commit")
@@ -146,12 +167,5 @@ class Table:
 
 
 def _refusing_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    for name in columns:
-        rows = rows.where(f"assert_true({quoted(name)} IS NOT NULL, 'null in a required column') IS NULL")
-    return rows
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    nulls = (f"cast(null AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    checked = {name: F.coalesce(name, F.raise_error(f"null in the required column {name}")) for name in columns}
+    return rows.withColumns(checked) if checked else rows

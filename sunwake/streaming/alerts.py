@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sunwake.catalog import Catalog, Signal
 from sunwake.functions.signals import above_range, as_doubles, below_range, has_value, name_at
 from sunwake.functions.sql import named
+from sunwake.layout import no_rows
 from sunwake.operators.flags import flag_changes, flag_events, packed_flags
 from sunwake.operators.readings import in_arrival_order, keyed
 from sunwake.sources.store import Store
@@ -52,4 +53,4 @@ def range_alerts(records: DataFrame, signals: Sequence[Signal], outside: DataFra
 
 
 def _none_open(records: DataFrame) -> DataFrame:
-    return records.selectExpr("device_id", "device_id AS signal_name").limit(0)
+    return no_rows(records.sparkSession, "device_id string, signal_name string")

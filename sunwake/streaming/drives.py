@@ -1,7 +1,7 @@
 """Live drives per vehicle.
 
 Spark's session windows emit a session only once it has closed, and a crew wants to see the one in progress.
-So open drives are kept in a small table of their own, and move to an append-only one when they have ended.
+So drives are kept in a `LiveTable`, and become final when no timely record can reach them any more.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sunwake.functions.sql import named
 from sunwake.functions.times import floor_div
 from sunwake.layout import DRIVE_PAUSE_MS
-from sunwake.operators.measures import ROWS, Measure
+from sunwake.operators.measures import ROWS, Measure, measured, merged
 from sunwake.operators.readings import keyed
 from sunwake.operators.series import BEFORE
 from sunwake.sources.scratch import checkpointed
 from sunwake.sources.store import Store
-from sunwake.streaming.runs import Run, ended_and_open
+from sunwake.streaming.runs import LiveTable, Run
 from sunwake.streaming.windows import CLOCK_TOLERANCE_MS, UNTIMELY
 
 SIGNALS = ("bps_fault", "speed", "soc")
@@ -37,19 +37,17 @@ def track_drives(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
     A batch is first reduced to stretches as long as the pause that ends a drive, none of which can span two
     drives. The window over a device therefore sees at most 288 rows per day that the batch covers.
     """
-    ended, under_way = store.table("ended_drives"), store.table("open_drives")
+    table = LiveTable(store, "drives")
 
     def handle(batch: DataFrame, label: str) -> None:
         stretches = (
             batch.groupBy("device_id", *named(stretch=floor_div("timestamp", DRIVE_PAUSE_MS)))
-            .agg(*named(**{name: measure.sql for name, measure in _MEASURES.items()}))
+            .agg(*measured(_MEASURES))
             .drop("stretch")
         )
-        drives = checkpointed(_joined(stretches.unionByName(under_way.read()) if under_way.exists() else stretches))
-        clock_ms = drives.selectExpr("nvl(max(heard_ms), 0)").first()[0]
-        out_of_reach = f"end_ms < {clock_ms - CLOCK_TOLERANCE_MS - DRIVE_PAUSE_MS}"
-        ended.append(drives.where(out_of_reach), label)
-        under_way.replace(drives.where(f"NOT {out_of_reach}"), label)
+        current = checkpointed(_joined(table.with_open(stretches)))
+        clock_ms = current.selectExpr("nvl(max(heard_ms), 0)").first()[0]
+        table.advance(current, f"end_ms < {clock_ms - CLOCK_TOLERANCE_MS - DRIVE_PAUSE_MS}", label)
 
     timely = keyed(records, "timestamp", "received_at", *SIGNALS).where(f"{UNTIMELY} IS NULL")
     return run.start(timely, handle)
@@ -63,11 +61,11 @@ def _joined(stretches: DataFrame) -> DataFrame:
         stretches.selectExpr("*", f"{opens} AS opens")
         .selectExpr("*", f"count_if(opens) OVER ({in_time}) AS drive")
         .groupBy("device_id", "drive")
-        .agg(*named(**{name: measure.merge(name) for name, measure in _MEASURES.items()}))
+        .agg(*merged(_MEASURES))
         .drop("drive")
     )
 
 
 def drives(store: Store) -> DataFrame:
     """Every drive that `track_drives` has seen, ended or still open."""
-    return ended_and_open(store.table("ended_drives"), store.table("open_drives")).drop("heard_ms")
+    return LiveTable(store, "drives").read().drop("heard_ms")

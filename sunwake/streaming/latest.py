@@ -5,11 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunwake.catalog import Catalog
 from sunwake.jobs.setup import create_latest
-from sunwake.jobs.state import merge_records
 from sunwake.jobs.upload import merge_latest
 from sunwake.layout import TIMESTAMP, UPDATED_AT
 from sunwake.operators.messages import parse_requests
-from sunwake.operators.state import apply_changes, change_rows, last_cells, latest_state, upsert_cells
+from sunwake.operators.state import apply_changes, as_updates, change_rows, last_cells, last_supplied, upsert_cells
 from sunwake.sources.logs import LogFolder, split_lines
 from sunwake.sources.scratch import cached
 from sunwake.sources.store import Store
@@ -17,8 +16,17 @@ from sunwake.streaming.runs import Run
 
 
 def follow_records(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
-    """Merge a stream of partial records into the latest state."""
-    return run.start(records, lambda batch, label: merge_records(batch, store, label))
+    """Merge a stream of partial records into the latest state.
+
+    The stream itself remembers the ``seq`` of each device's last value of each signal, so its batches may
+    come in any order. That memory must never expire, and grows only with the fleet.
+    """
+    cells, fields = last_supplied(as_updates(records, store.latest.read_if_exists()))
+
+    def handle(changed: DataFrame, label: str) -> None:
+        store.latest.replace(upsert_cells(store.latest.read_if_exists(), changed, fields), label)
+
+    return run.start_aggregation(cells, handle)
 
 
 def follow_logs(
@@ -66,7 +74,7 @@ def publish_changes(records: DataFrame, run: Run, store: Store) -> StreamingQuer
     """
 
     def handle(batch: DataFrame, label: str) -> None:
-        state = store.latest.read() if store.latest.exists() else latest_state(batch).limit(0)
+        state = store.latest.read() if store.latest.exists() else as_updates(batch).drop("seq").limit(0)
         published = store.changes.append(change_rows(state, batch), label)
         store.latest.replace(apply_changes(state, store.changes.read(published)), label)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunwake.functions.sql import literal
 from sunwake.sources.logs import LogFolder, archive_manifest, restore_archive
-from sunwake.sources.scratch import scratch_path
+from sunwake.sources.scratch import temporary_path
 from sunwake.streaming.runs import Run
 
 DEFAULT_DELIVERIES = 2
@@ -28,16 +28,17 @@ def deliveries_of(rows: DataFrame, order: str, deliveries: int) -> Iterator[Data
 def replay(
     rows: DataFrame,
     order: str,
-    start: Callable[[DataFrame, Run], StreamingQuery],
+    *jobs: Callable[[DataFrame, Run], StreamingQuery],
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> None:
-    """Feed rows to a job in ``order``. It stops after each delivery and restarts from its checkpoint."""
+    """Feed rows to jobs in ``order``. They stop after each delivery and restart from their checkpoints."""
     spark = rows.sparkSession
-    folder = scratch_path(spark, "replay")
-    for delivery in deliveries_of(rows, order, deliveries):
-        delivery.write.mode("append").parquet(f"{folder}/inbox")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")
-        start(stream, Run(f"{folder}/checkpoint")).awaitTermination()
+    with temporary_path(spark, "replay") as folder:
+        for delivery in deliveries_of(rows, order, deliveries):
+            delivery.write.mode("append").parquet(f"{folder}/inbox")
+            stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")
+            for number, start in enumerate(jobs):
+                start(stream, Run(f"{folder}/checkpoint-{number}")).awaitTermination()
 
 
 def replay_logs(
@@ -48,8 +49,8 @@ def replay_logs(
 ) -> None:
     """As `replay`, with archived logs that arrive as CSV files in upload order."""
     spark = archive.sparkSession
-    folder = scratch_path(spark, "replay")
-    inbox = LogFolder(spark, f"{folder}/inbox", archive_manifest(files))
-    for delivery in deliveries_of(archive, "file_id", deliveries):
-        restore_archive(delivery, inbox.folder.path)
-        start(inbox, Run(f"{folder}/checkpoint")).awaitTermination()
+    with temporary_path(spark, "replay") as folder:
+        inbox = LogFolder(spark, f"{folder}/inbox", archive_manifest(files))
+        for delivery in deliveries_of(archive, "file_id", deliveries):
+            restore_archive(delivery, inbox.folder.path)
+            start(inbox, Run(f"{folder}/checkpoint")).awaitTermination()

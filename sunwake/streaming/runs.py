@@ -11,7 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sunwake.sources.tables import Table
+from sunwake.sources.scratch import checkpointed
+from sunwake.sources.store import Store
+
+BatchHandler = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
@@ -24,9 +27,7 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
-    def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with each micro-batch and its label."""
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -38,13 +39,38 @@ class Run:
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_batch)
         return writer.option("checkpointLocation", str(self.checkpoint)).start()
 
+    def start_aggregation(self, aggregation: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Call ``handle`` with the groups that each micro-batch has changed.
 
-def ended_and_open(output: Table, state: Table) -> DataFrame:
-    """The rows of a job's output and of its state, as of the last batch that has written both.
+        Spark saves an aggregation's state only while the batch is computed, so that is done exactly once here,
+        even if ``handle`` finds its writes already made.
+        """
+        return self.start(aggregation, lambda changed, label: handle(checkpointed(changed), label), "update")
 
-    A row that is just moving from the state to the output is thus seen exactly once.
-    """
-    version = state.commits.all()[-1]
-    last = output.commits.find(version.label)
-    written = [commit for commit in output.commits.current() if commit.number <= last.number]
-    return output.read(*written).unionByName(state.read(version))
+
+class LiveTable:
+    """Rows that change for a while and are then final, so that a batch rewrites only the few open ones."""
+
+    def __init__(self, store: Store, name: str) -> None:
+        self._final, self._open = store.table(f"{name}/final"), store.table(f"{name}/open")
+
+    def exists(self) -> bool:
+        return self._open.exists()
+
+    def with_open(self, rows: DataFrame) -> DataFrame:
+        """The rows of a batch together with the open ones."""
+        return rows.unionByName(self._open.read(), allowMissingColumns=True) if self.exists() else rows
+
+    def advance(self, rows: DataFrame, is_final: str, label: str) -> None:
+        """Replace the open rows by ``rows``, of which those that are final will never be touched again."""
+        self._final.append(rows.where(is_final), label)
+        self._open.replace(rows.where(f"NOT ({is_final})"), label)
+
+    def read(self) -> DataFrame:
+        """All rows as of the last complete batch, so one that is just becoming final is seen exactly once."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self._open.path}")
+        version = self._open.commits.all()[-1]
+        last = self._final.commits.find(version.label)
+        written = [commit for commit in self._final.commits.current() if commit.number <= last.number]
+        return self._final.read(*written).unionByName(self._open.read(version))

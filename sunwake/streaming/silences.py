@@ -8,7 +8,7 @@ from sunwake.functions.times import floor_div
 from sunwake.operators.readings import keyed
 from sunwake.sources.scratch import checkpointed
 from sunwake.sources.store import Store
-from sunwake.streaming.runs import Run, ended_and_open
+from sunwake.streaming.runs import LiveTable, Run
 
 SILENCE_SECONDS = 30
 
@@ -19,7 +19,7 @@ def track_silences(records: DataFrame, run: Run, store: Store, seconds: int = SI
     A device counts as silent as soon as that clock has moved on, without waiting for its next record. A batch
     is first reduced to spells too short to contain a silence, which bounds the window over a busy device.
     """
-    ended, links = store.table("ended_silences"), store.table("links")
+    table = LiveTable(store, "pauses")
     limit_us = seconds * 1_000_000
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -28,21 +28,18 @@ def track_silences(records: DataFrame, run: Run, store: Store, seconds: int = SI
             .agg(*named(first_us="min(heard_us)", last_us="max(heard_us)"))
             .drop("spell")
         )
-        if links.exists():
-            spells = spells.unionByName(links.read().selectExpr("device_id", "last_us AS first_us", "last_us"))
-        resumed = "lead(first_us) OVER (PARTITION BY device_id ORDER BY first_us, last_us) AS resumed_us"
-        pauses = checkpointed(spells.selectExpr("device_id", "last_us", resumed))
+        resumed = "lead(nvl(first_us, last_us)) OVER (PARTITION BY device_id ORDER BY last_us) AS resumed_us"
+        pauses = checkpointed(table.with_open(spells).selectExpr("device_id", "last_us", resumed))
         clock_us = pauses.selectExpr("nvl(max(last_us), 0)").first()[0]
-        pauses = pauses.selectExpr("*", f"nvl(resumed_us, {clock_us}) - last_us > {limit_us} AS silent")
-        ended.append(pauses.where("silent AND resumed_us IS NOT NULL"), label)
-        links.replace(pauses.where("resumed_us IS NULL"), label)
+        judged = pauses.selectExpr("*", f"nvl(resumed_us, {clock_us}) - last_us > {limit_us} AS silent")
+        table.advance(judged.where("silent OR resumed_us IS NULL"), "resumed_us IS NOT NULL", label)
 
     return run.start(keyed(records, "unix_micros(received_at) AS heard_us").drop("seq"), handle)
 
 
 def silences(store: Store) -> DataFrame:
     """Every silence that `track_silences` has seen. ``resumed_at`` is null while it lasts."""
-    pauses = ended_and_open(store.table("ended_silences"), store.table("links"))
+    pauses = LiveTable(store, "pauses").read()
     return pauses.where("silent").selectExpr(
         "device_id", "timestamp_micros(last_us) AS last_heard", "timestamp_micros(resumed_us) AS resumed_at"
     )

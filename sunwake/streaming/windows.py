@@ -1,14 +1,14 @@
 """Live statistics per vehicle over sliding windows of event time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sunwake.functions.sql import named
-from sunwake.functions.times import MINUTE_MS, floor_to
-from sunwake.operators.measures import ROWS, Measure
+from sunwake.functions.sql import finite, named
+from sunwake.functions.times import MINUTE_MS, SECOND_MS
 from sunwake.operators.readings import keyed
 from sunwake.sources.store import Store
-from sunwake.streaming.runs import Run
+from sunwake.streaming.runs import LiveTable, Run
 
 SIGNALS = ("speed", "pack_temp", "soc", "pack_power")
 
@@ -22,56 +22,48 @@ UNTIMELY = f"""CASE
     WHEN timestamp > unix_millis(received_at) + {CLOCK_TOLERANCE_MS} THEN 'in_the_future'
 END"""
 
-_WINDOW = ("device_id", "window_start_ms")
-_MEASURES = {
-    "records": ROWS,
-    "speed_sum": Measure.of_finite("sum", "speed"),
-    "speed_count": Measure.of_finite("count", "speed"),
-    "max_pack_temp": Measure.of_finite("max", "pack_temp"),
-    "min_soc": Measure.of_finite("min", "soc"),
-    "power_sum": Measure.of_finite("sum", "pack_power"),
-    "power_count": Measure.of_finite("count", "pack_power"),
-}
+# A timely record lags the newest event time by at most twice the tolerance, so a longer watermark drops none.
+_WATERMARK_MS = 2 * CLOCK_TOLERANCE_MS + SECOND_MS
 
 
 def track_windows(
-    records: DataFrame, run: Run, store: Store, slide_ms: int = MINUTE_MS // 2, slides: int = 2
+    records: DataFrame, run: Run, store: Store, length_ms: int = MINUTE_MS, slide_ms: int = MINUTE_MS // 2
 ) -> StreamingQuery:
-    """Keep windows of ``slides`` times ``slide_ms`` current. Untimely records go to ``untimely_records``.
+    """Keep the windows current from records that come in order of ``received_at``, skipping `UNTIMELY` ones."""
+    table = LiveTable(store, "windows")
+    timely = keyed(records.where(f"{UNTIMELY} IS NULL"), "timestamp_millis(timestamp) AS event_time", *SIGNALS)
+    windows = (
+        timely.withWatermark("event_time", f"{_WATERMARK_MS} milliseconds")
+        .groupBy("device_id", F.window("event_time", f"{length_ms} milliseconds", f"{slide_ms} milliseconds"))
+        .agg(
+            *named(
+                records="count(*)",
+                mean_speed=f"avg({finite('speed')})",
+                max_pack_temp=f"max({finite('pack_temp')})",
+                min_soc=f"min({finite('soc')})",
+                mean_pack_power=f"avg({finite('pack_power')})",
+            )
+        )
+        .selectExpr("device_id", "unix_millis(window.start) AS window_start_ms", "* EXCEPT (device_id, window)")
+    )
+    version = "row_number() OVER (PARTITION BY window_start_ms, device_id ORDER BY records DESC) AS version"
 
-    Each batch appends its share of the windows that it touches, and `window_stats` merges the shares. So a
-    batch costs the same however long the stream has run, and no window waits for a watermark.
-    """
-    shares, untimely = store.table("window_shares"), store.table("untimely_records")
-    start = f"{floor_to('timestamp', slide_ms)} - slide * {slide_ms}"
+    def handle(changed: DataFrame, label: str) -> None:
+        newest_ms = changed.selectExpr("max(window_start_ms)").first()[0]
+        if newest_ms is None and table.exists():
+            return
+        current = table.with_open(changed).selectExpr("*", version).where("version = 1").drop("version")
+        table.advance(current, f"window_start_ms < {(newest_ms or 0) - _WATERMARK_MS - length_ms}", label)
 
-    def handle(batch: DataFrame, label: str) -> None:
-        set_aside = batch.where("reason IS NOT NULL")
-        untimely.append(set_aside.select("seq", "device_id", "timestamp", "received_at", "reason"), label)
-        share = (
-            batch.where("reason IS NULL")
-            .selectExpr("*", f"explode(sequence(0, {slides - 1})) AS slide")
-            .groupBy("device_id", *named(window_start_ms=start))
-            .agg(*named(**{name: measure.sql for name, measure in _MEASURES.items()}))
-        )
-        shares.append(share, label)
+    return run.start_aggregation(windows, handle)
 
-    return run.start(keyed(records, "timestamp", "received_at", *SIGNALS, f"{UNTIMELY} AS reason"), handle)
+
+def set_aside_untimely(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
+    """Append the records that the event-time jobs skip to ``untimely_records``, with the reason."""
+    judged = keyed(records, "timestamp", "received_at", f"{UNTIMELY} AS reason")
+    return run.start(judged.where("reason IS NOT NULL"), store.table("untimely_records").append)
 
 
 def window_stats(store: Store) -> DataFrame:
     """The current row of every window that `track_windows` has seen a record for."""
-    return (
-        store.table("window_shares")
-        .read()
-        .groupBy(*_WINDOW)
-        .agg(*named(**{name: measure.merge(name) for name, measure in _MEASURES.items()}))
-        .selectExpr(
-            *_WINDOW,
-            "records",
-            "try_divide(speed_sum, speed_count) AS mean_speed",
-            "max_pack_temp",
-            "min_soc",
-            "try_divide(power_sum, power_count) AS mean_pack_power",
-        )
-    )
+    return LiveTable(store, "windows").read()

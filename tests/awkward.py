@@ -30,10 +30,11 @@ ODD_FLOATS = [math.nan, math.inf, -math.inf, 0.0, -0.0, 0.125, -0.001, 5.0, 100.
 ODD_CELLS = (
     "| |\xa0|n/a|NaN|inf|Infinity|-Infinity|infinity|1e999|4e41|3.4028235e38|true|false|True| true\r|0x1F|0x1p3|12.5V"
     "|１２|2025-06-01|3.47|4.00|32767|32768|-32768|2147483648|9223372036854775808|2|-0|.5|5.|+7|1e|1e3|2e1x|1.2.3|1d"
-    '|"1"|-|.|　﻿8 |\x018|\x859|1e-60|1 2'
+    '|"1"|-|.|\u3000\ufeff8 |\x018|\x859|1e-60|1 2'
 ).split("|")
 ODD_TOKENS = 'null|true|false|"true"|"True"|"1"|""|4.0|4.5|2|-0.0|2.5e1|4e41|40000|3000000000|[1]|{"v":3}'.split("|")
 UNREADABLE_BODIES = [None, "", "null", "[]", '[{"id":"busy"}]', "7", '"text"', '{"id":"bu', "{} x", "{}{}", "{'a':1}"]
+RESTLESS = ("speed", "soc", "pack_voltage", "pack_current", "pack_power", "motor_power", "bps_fault")
 START_US = 1_749_427_000_000_000
 
 
@@ -105,8 +106,7 @@ class _Builder:
         laps = car.get("lap_count", 0) + self.pick([0] * 8 + [1, 1, 1, 2, -1])
         for spec in self.specs:
             name = spec["signal_name"].lower()
-            restless = name in ("speed", "soc", "pack_voltage", "pack_current", "pack_power", "motor_power", "bps_fault")
-            if name not in car or self.happens(0.5 if restless else 0.04):
+            if name not in car or self.happens(0.5 if name in RESTLESS else 0.04):
                 car[name] = self.value(spec)
         now = self.pick(EPOCHS) if self.happens(0.015) else car["timestamp"] + self.pick(STEPS_MS)
         clock = now + self.chance.randrange(-300, 300)
@@ -161,10 +161,10 @@ class _Builder:
     def log(self, records: int) -> list[str]:
         names = ["timestamp", "speed", "soc", "lat", "eco", "fan_speed", "lap_count", "tstamp_unix", "mainIO_temp"]
         names = [name for name in names if records > 100 or self.happens(0.9)]
-        names += self.chance.sample(["", "", "crew_note", " SPEED　", "Ünknown", "zeta", "🔋"], self.pick([0, 3]))
+        names += self.chance.sample(["", "", "crew_note", " SPEED\u3000", "Ünknown", "zeta", "🔋"], self.pick([0, 3]))
         self.chance.shuffle(names)
         ending = self.pick(["", "\r"])
-        lines = [self.pick(["", "﻿"]) + ",".join(names) + ending]
+        lines = [self.pick(["", "\ufeff"]) + ",".join(names) + ending]
         for number in range(records):
             usual = {"timestamp": str(EPOCHS[0] + 1_000 * number), "eco": self.pick("01"), "speed": f"{number / 8}"}
             cells = [self.pick(ODD_CELLS) if self.happens(0.12) else usual.get(name, str(number)) for name in names]
@@ -173,7 +173,8 @@ class _Builder:
         return lines
 
     def messages(self) -> list[dict]:
-        names = ["timestamp", "speed", "SPEED", "soc", "eco", "fan_speed", "lap_count", "updated_at", " soc", "nöte", ""]
+        names = ["timestamp", "speed", "SPEED", "soc", "eco", "fan_speed", "lap_count"]
+        names += ["updated_at", " soc", "nöte", ""]
         rows = []
         for seq in range(300):
             members = [
@@ -199,8 +200,9 @@ class _Builder:
             near = self.pick([row["timestamp"] or 0, row["received_at"] // 1_000]) + self.pick([-1, 0, 0, 1])
             return self.pick([near] * 10 + [None, near >> 16 << 16, -(2**63), 2**63 - 1])
 
+        devices = [*DEVICES, "unknown"]
         return [
-            {"request_id": number, "device_id": self.pick([*DEVICES, "unknown"]), "start_ms": bound(), "end_ms": bound()}
+            {"request_id": number, "device_id": self.pick(devices), "start_ms": bound(), "end_ms": bound()}
             for number in range(400)
         ]
 

@@ -15,6 +15,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Tests run many plans on few rows, so optimising their code costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with an odd offset and summer time, because no result may depend on it.
@@ -30,10 +32,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Dataset folders by name: the fleet sample, one built to be awkward, and one without rows."""
     sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
-    folders = {"sample": sample, "awkward": tmp_path_factory.mktemp("awkward"), "empty": tmp_path_factory.mktemp("empty")}
-    write_awkward_dataset(sample, folders["awkward"])
-    write_empty_dataset(sample, folders["empty"])
-    return {name: str(folder) for name, folder in folders.items()}
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    write_awkward_dataset(sample, awkward)
+    write_empty_dataset(sample, empty)
+    return {"sample": str(sample), "awkward": str(awkward), "empty": str(empty)}
 
 
 @pytest.fixture

@@ -97,9 +97,9 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFram
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """As `assert_same_rows`, with the same column names and types too."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [_described(field) for field in table.schema] == [_described(field) for field in expected.schema]
     assert_same_rows(table, expected)
 

@@ -35,6 +35,7 @@ def test_pack_fits_equal_least_squares(spark, data_dir):
 def test_a_pack_has_no_fit_if_current_tells_nothing_beyond_charge(spark, current):
     signals = ("float(id) AS soc", f"float({current}) AS pack_current", "100F AS pack_voltage")
     history = spark.range(30).selectExpr("id", "'a' AS device_id", "id AS timestamp", *signals)
+    history = history.repartition(7, "timestamp", "device_id")
     assert tuples(pack_voltage_model(history)) == [("a", 30, None, None, None, None)]
 
 
@@ -80,9 +81,10 @@ def test_charge_is_forecast_as_by_a_line_in_power(spark, data_dir):
 
 
 def test_predictions_for_later_drives_beat_the_obvious_guess(spark, datasets):
-    power, predicted = columns_of(queries.power_demand_model(spark, datasets["sample"]), "motor_power", "predicted_power")
+    sample = datasets["sample"]
+    power, predicted = columns_of(queries.power_demand_model(spark, sample), "motor_power", "predicted_power")
     assert np.mean((predicted - power) ** 2) < 0.5 * power.var()
-    now, future, forecast = columns_of(queries.soc_forecast(spark, datasets["sample"]), "soc", "future_soc", "forecast_soc")
+    now, future, forecast = columns_of(queries.soc_forecast(spark, sample), "soc", "future_soc", "forecast_soc")
     assert np.mean((forecast - future) ** 2) < np.mean((now - future) ** 2)
 
 

@@ -48,7 +48,8 @@ def test_offering_the_same_rows_again_changes_nothing(spark):
 
 
 def test_chosen_signals_are_filled_even_without_a_column(spark):
-    filled = fill_nominal(spark.createDataFrame([(None, None)], "speed float, soc float"), SMALL_CATALOG, ["soc", "bps_fault"])
+    records = spark.createDataFrame([(None, None)], "speed float, soc float")
+    filled = fill_nominal(records, SMALL_CATALOG, ["soc", "bps_fault"])
     assert filled.first().asDict() == {"speed": None, "filled_signals": 2, "soc": 20, "bps_fault": False}
 
 

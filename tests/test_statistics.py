@@ -64,7 +64,8 @@ def test_activity_estimates_are_near_the_exact_counts(spark, data_dir):
         day = [row for row in history if day_ms <= row[1] < day_ms + DAY_MS]
         week = {device for device, ms in history if day_ms - 6 * DAY_MS <= ms < day_ms + DAY_MS}
         assert row_count == len(day)
-        assert is_near(devices, len(dict(day))) and is_near(readings, len(set(day))) and is_near(week_devices, len(week))
+        assert is_near(devices, len(dict(day))) and is_near(readings, len(set(day)))
+        assert is_near(week_devices, len(week))
 
 
 def test_daily_sketches_combine_for_any_range(spark):

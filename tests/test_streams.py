@@ -42,10 +42,10 @@ def deliver(spark, store, tmp_path) -> Callable[[Callable, DataFrame], None]:
         ("stream_changes", "latest"),
         ("stream_history_append", "history"),
         ("stream_drop_resends", "first_arrivals"),
-        ("stream_window_stats", "window_shares"),
-        ("stream_drive_sessions", "open_drives"),
+        ("stream_window_stats", "windows/open"),
+        ("stream_drive_sessions", "drives/open"),
         ("stream_range_alerts", "open_alerts"),
-        ("stream_link_silences", "links"),
+        ("stream_link_silences", "pauses/open"),
     ],
 )
 def test_failures_before_and_after_a_batchs_last_write_change_nothing(spark, datasets, monkeypatch, name, last_table):
@@ -53,7 +53,8 @@ def test_failures_before_and_after_a_batchs_last_write_change_nothing(spark, dat
     publish, start = Commits.publish, Run.start
 
     def failing_publish(commits, write, mode, label=None):
-        if failures and commits.folder.path.endswith(last_table) and (label or "").endswith("-1"):
+        is_later_batch = label and not label.endswith("-0")
+        if failures and is_later_batch and commits.folder.path.endswith(last_table):
             if failures.pop(0) == "after":
                 publish(commits, write, mode, label)
             raise OSError("a failure made up for the test")
@@ -76,7 +77,8 @@ def test_failures_before_and_after_a_batchs_last_write_change_nothing(spark, dat
 
 
 def test_a_request_delivered_again_later_has_no_second_effect(spark, store, deliver):
-    bodies = ['{"soc": 1, "speed": 5}', "cut off, made up", '{"soc": 2, "speed": null, "tstamp_unix": 9007199254740993}']
+    # The second body is cut off on purpose.
+    bodies = ['{"soc": 1, "speed": 5}', '{"so', '{"soc": 2, "speed": null, "tstamp_unix": 9007199254740993}']
     messages = spark.createDataFrame(enumerate(bodies), "seq long, body string")
     messages = messages.selectExpr("*", "timestamp_seconds(seq) AS received_at")
     job = partial(latest.follow_requests, catalog=SMALL_CATALOG)
@@ -132,11 +134,24 @@ def test_a_late_record_merges_two_drives_and_ended_ones_leave_the_state(spark, s
     assert spans() == [(0, 0, 1), (600, 600, 1)]
     deliver(drives.track_drives, arrivals(spark, ("a", 900, 300), ("a", 5_000, 5_000)))
     assert spans() == [(0, 600, 3), (5_000, 5_000, 1)]
-    assert store.table("open_drives").read().count() == 1
+    assert store.table("drives/open").read().count() == 1
 
 
 def test_untimely_records_are_set_aside_with_their_reason(spark, store, deliver):
-    deliver(windows.track_windows, arrivals(spark, ("a", 1, None), ("a", 2, 603), ("a", 601, 0), ("a", 602, 2)))
+    deliver(windows.set_aside_untimely, arrivals(spark, ("a", 1, None), ("a", 2, 603), ("a", 601, 0), ("a", 602, 2)))
     set_aside = store.table("untimely_records").read().select("seq", "reason")
     assert_same_rows(set_aside, [(1, "no_timestamp"), (2, "in_the_future"), (601, "too_old")])
-    assert_same_rows(windows.window_stats(store).select("window_start_ms", "records"), [(-30_000, 1), (0, 1)])
+
+
+def test_the_oldest_timely_record_still_counts_after_the_newest(spark, store, deliver):
+    for event in (9_029, 10_229, 10_229, 9_029):
+        deliver(windows.track_windows, arrivals(spark, ("a", 9_629, event)))
+    counts = windows.window_stats(store).selectExpr("window_start_ms div 1000", "records")
+    assert_same_rows(counts, [(8_970, 2), (9_000, 2), (10_170, 2), (10_200, 2)])
+
+
+def test_a_batch_that_comes_out_of_turn_does_not_undo_newer_values(spark, store, deliver):
+    records = records_of(spark, {"soc": 1.0, "speed": 1.0}, {"soc": 2.0})
+    deliver(latest.follow_records, records.where("seq = 1"))
+    deliver(latest.follow_records, records.where("seq = 0"))
+    assert tuples(store.latest.read().select("soc", "speed")) == [(2, 1)]

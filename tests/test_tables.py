@@ -46,6 +46,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunwake.sources.tables.GRACE_SECONDS", 0)
+    Table(spark, tmp_path).replace(spark.range(1), "earlier-run")
+    table = Table(spark, tmp_path)
+    for label in ("old", "recent", "current"):
+        table.replace(spark.range(1), label)
+    assert [commit.label for commit in table.commits.all()] == ["earlier-run", "recent", "current"]
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     table = Table(spark, tmp_path)
 
@@ -59,7 +68,7 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 
 def test_scratch_space_is_in_the_sessions_shared_folder(spark):
-    assert scratch_path(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert scratch_path(spark, "trial").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 
 
 def test_setting_up_seeds_the_state_and_doing_it_again_changes_nothing(store, tmp_path):
@@ -99,7 +108,8 @@ def test_a_range_read_opens_only_its_own_days(spark, store):
 
 def test_a_repeated_backfill_writes_nothing(spark, store, tmp_path):
     records = records_of(spark, {"timestamp": 1, "soc": 1.0}, {"timestamp": 2}, {"timestamp": 1, "soc": 2.0})
-    assert_same_rows(jobs.backfill(records, store.history).select("id", "timestamp", "soc"), [(1, 2, None), (2, 1, 2.0)])
+    added = jobs.backfill(records, store.history)
+    assert_same_rows(added.select("id", "timestamp", "soc"), [(1, 2, None), (2, 1, 2.0)])
     written = files_below(tmp_path)
     assert jobs.backfill(records, store.history).isEmpty()
     assert files_below(tmp_path) == written
