@@ -19,6 +19,8 @@ RISK_SIGNALS = ("pack_temp", "pack_current", "soc")
 
 _PLAUSIBLE_SOC = "soc >= 0 AND soc <= 100"
 _MAX_CORRELATION = 0.9999
+# Keeps a sensor spike from turning a risk into a certainty.
+_MAX_LOG_ODDS = 30
 
 
 def pack_voltage_model(history: DataFrame, min_readings: int = 30) -> DataFrame:
@@ -93,8 +95,9 @@ def fault_risk(records: DataFrame, train_before_ms: int, horizon_ms: int = HORIZ
             *RISK_SIGNALS,
         )
     )
-    log_odds = _logistic_fit(examples.where("is_training"))
-    return examples.selectExpr("seq", "is_training", "tripped", f"1 / (1 + exp(-{log_odds.sql})) AS risk")
+    model = _logistic_fit(examples.where("is_training"))
+    log_odds = f"greatest(-{_MAX_LOG_ODDS}, least({_MAX_LOG_ODDS}, {model.sql}))"
+    return examples.selectExpr("seq", "is_training", "tripped", f"1 / (1 + exp(-{log_odds})) AS risk")
 
 
 def _logistic_fit(examples: DataFrame) -> LinearModel:

@@ -59,7 +59,7 @@ def header_audit(archive: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def dropped_columns(lines: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """The header names of each log that a load of the ``kept`` columns leaves out."""
+    """For each header line, the names that a load of the ``kept`` columns leaves out."""
     dropped = f"array_except({header_names('line_text')}, {literal(list(kept))})"
     return lines.where("is_header").selectExpr("file_id", "log_name", f"{dropped} AS dropped")
 

@@ -52,6 +52,11 @@ def parse_requests(messages: DataFrame, fields: Sequence[StructField]) -> DataFr
     )
 
 
+def refused(requests: DataFrame) -> DataFrame:
+    """Each of the parsed requests that cannot be applied, once."""
+    return requests.where("reason IS NOT NULL").select("seq", "received_at", "body", "reason").distinct()
+
+
 def field_audit(messages: DataFrame, catalog: Catalog) -> DataFrame:
     """How many requests use each field name with each kind of JSON value, and whether the name is known."""
     known = literal(["id", "timestamp", "updated_at", *(signal.column for signal in catalog)])

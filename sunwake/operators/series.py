@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from sunwake.functions.sql import bind, literal, named, quoted
 from sunwake.session import task_count
 
-MIN_SLICE_ROWS_SETTING = "spark.sunwake.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+BUSY_KEY_ROWS_SETTING = "spark.sunwake.busyKeyRows"
+DEFAULT_BUSY_KEY_ROWS = 50_000
 MAX_SLICES = 16_384
 SLICE = "_slice"
 
@@ -88,11 +88,11 @@ def total(value: str) -> Scan:
 POSITION = sum_before("1")
 
 
-def _slice_rows(spark: SparkSession, row_count: int, min_rows: int) -> int:
-    """How many of a table's rows may stay together: a fraction of an average shuffle partition."""
+def _slice_rows(spark: SparkSession, row_count: int) -> int:
+    """The size of a slice: a fraction of an average shuffle partition, so that slices spread evenly."""
     partitions = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    slices = min(MAX_SLICES, max(_SLICES_PER_PARTITION * partitions, row_count // _AMPLE_SLICE_ROWS))
-    return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(min_rows))), math.ceil(row_count / slices), 1)
+    slices = max(_SLICES_PER_PARTITION * partitions, row_count // _AMPLE_SLICE_ROWS)
+    return math.ceil(row_count / min(slices, MAX_SLICES))
 
 
 @dataclass(frozen=True)
@@ -116,19 +116,24 @@ class Series:
         order: Sequence[str],
         *,
         row_count: int | None = None,
-        min_rows: int = DEFAULT_MIN_SLICE_ROWS,
+        min_rows: int = DEFAULT_BUSY_KEY_ROWS,
     ) -> "Series":
-        """Choose cuts from a sample of bounded size. Only the key and order columns are read."""
+        """Choose cuts from a sample of bounded size. Only the key and order columns are read.
+
+        A key is cut if it has more rows than an average shuffle partition, and more than ``min_rows``.
+        """
         series = cls(tuple(key), tuple(order))
         row_count = rows.count() if row_count is None else row_count
-        limit = _slice_rows(rows.sparkSession, row_count, min_rows)
-        if row_count <= limit:
+        min_rows = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(min_rows)))
+        if row_count <= 2 * min_rows:
             return series
-        step = min(_SAMPLES_PER_SLICE, limit)
-        places = rows.selectExpr(series._key_hash, *order).sample(step / limit, seed=0)
+        slice_rows = max(_slice_rows(rows.sparkSession, row_count), min_rows // _SLICES_PER_PARTITION)
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        places = rows.selectExpr(series._key_hash, *order).sample(step / slice_rows, seed=0)
         sample = sorted(tuple(place) for place in places.dropna().collect())
         hits = Counter(place[0] for place in sample)
-        cuts = [place for place in sample[step::step] if hits[place[0]] > step]
+        busy_hits = step * max(_SLICES_PER_PARTITION, min_rows / slice_rows)
+        cuts = [place for place in sample[step::step] if hits[place[0]] > busy_hits]
         return replace(series, cuts=tuple(dict.fromkeys(cuts))[:MAX_SLICES])
 
     def per(self, *subkey: str) -> "Series":

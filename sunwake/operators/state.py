@@ -140,7 +140,7 @@ def change_rows(state: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The state after `change_rows`: how a subscriber keeps a copy of it current."""
+    """The state after `change_rows`, each of which is a whole row."""
     newest = changes.groupBy("id").agg(*named(seq="max(seq)"))
     changed = changes.join(newest.select("seq"), "seq", "semi").drop("seq", "change_type")
     return state.join(newest, "id", "anti").unionByName(changed)

@@ -64,7 +64,7 @@ def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two analogue signals, which shows redundant or miswired sensors."""
-    return sensors.signal_correlations(read_records(spark, data_dir), read_catalog(spark, data_dir))
+    return sensors.signal_correlations(read_spread(spark, data_dir, "sensor_records"), read_catalog(spark, data_dir))
 
 
 def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:

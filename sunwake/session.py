@@ -1,6 +1,7 @@
 """A Spark session with settings that suit the jobs. They give the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,16 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to spread a table over: the configured shuffle partitions, and at least one per core."""
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, "1")) for name in settings))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Use a setting for a while if the session has none of its own. A stream keeps those that it started with."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -17,7 +17,7 @@ from sunwake.sources.tables import Commits
 from sunwake.sources.text_files import write_files
 
 WHOLE_FILE_BYTES = 16 * 2**20
-PART_LINES = 100_000
+PART_LINES = 4_096
 
 # Beside exported logs: a table from the ``stem`` of each file name to its ``device_id``.
 DEVICES_TABLE = "_export/devices"

@@ -7,8 +7,9 @@ from sunwake.catalog import Catalog
 from sunwake.jobs.setup import create_latest
 from sunwake.jobs.upload import merge_latest
 from sunwake.layout import TIMESTAMP, UPDATED_AT
-from sunwake.operators.messages import parse_requests
+from sunwake.operators.messages import parse_requests, refused
 from sunwake.operators.state import apply_changes, as_updates, change_rows, last_cells, last_supplied, upsert_cells
+from sunwake.session import task_count, unless_set
 from sunwake.sources.logs import LogFolder, split_lines
 from sunwake.sources.scratch import cached
 from sunwake.sources.store import Store
@@ -38,7 +39,9 @@ def follow_logs(
     def handle(batch: DataFrame, label: str) -> None:
         merge_latest(split_lines(batch, columns), logs.manifest(batch), store, catalog, label)
 
-    return run.start(logs.stream(max_files), handle)
+    # Spark would look at each new file with a task of its own.
+    with unless_set(logs.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(logs.spark)):
+        return run.start(logs.stream(max_files), handle)
 
 
 def follow_requests(messages: DataFrame, run: Run, store: Store, catalog: Catalog) -> StreamingQuery:
@@ -58,8 +61,7 @@ def follow_requests(messages: DataFrame, run: Run, store: Store, catalog: Catalo
             newest = requests.selectExpr("max(seq)").first()[0]
             if newest is None:
                 return
-            refused = requests.where("reason IS NOT NULL").select("seq", "received_at", "body", "reason")
-            store.rejected_messages.append(refused.distinct(), label)
+            store.rejected_messages.append(refused(requests), label)
             cells = requests.where("reason IS NULL").selectExpr("id", "seq", f"inline(array_append(cells, {stamp}))")
             merged = upsert_cells(store.latest.read(), last_cells(cells, ["seq"]), [*fields, UPDATED_AT])
             store.latest.replace(merged, label, last_request=newest)
@@ -70,7 +72,7 @@ def follow_requests(messages: DataFrame, run: Run, store: Store, catalog: Catalo
 def publish_changes(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
     """As `follow_records`, and append the whole new state row for every record to the store's ``changes``.
 
-    Subscribers follow them with ``store.changes.read_stream()``.
+    Subscribers read them with ``store.changes.read_stream()``, for example into `follow_changes`.
     """
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -79,3 +81,13 @@ def publish_changes(records: DataFrame, run: Run, store: Store) -> StreamingQuer
         store.latest.replace(apply_changes(state, store.changes.read(published)), label)
 
     return run.start(records, handle)
+
+
+def follow_changes(changes: DataFrame, run: Run, store: Store) -> StreamingQuery:
+    """Keep a subscriber's own latest state current from the changes that another store publishes."""
+
+    def handle(batch: DataFrame, label: str) -> None:
+        state = store.latest.read() if store.latest.exists() else batch.drop("seq", "change_type").limit(0)
+        store.latest.replace(apply_changes(state, batch), label)
+
+    return run.start(changes, handle)

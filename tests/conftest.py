@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sunwake.operators.series import MIN_SLICE_ROWS_SETTING
+from sunwake.operators.series import BUSY_KEY_ROWS_SETTING
 from sunwake.session import build_session
 from tests.awkward import write_awkward_dataset, write_empty_dataset
 
@@ -41,9 +41,9 @@ def datasets(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def small_slices(spark) -> Iterator[None]:
     """Treat a few rows as many, so that small inputs take the paths meant for very busy devices."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "1")
+    spark.conf.set(BUSY_KEY_ROWS_SETTING, "1")
     yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    spark.conf.unset(BUSY_KEY_ROWS_SETTING)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

@@ -104,6 +104,15 @@ def test_a_subscriber_receives_each_change_once(spark, store, deliver, tmp_path)
     assert tuples(store.latest.read().select("id", "soc", "speed")) == [("latest", 1, 2)]
 
 
+def test_a_subscriber_can_keep_a_copy_of_the_state(spark, store, deliver, tmp_path):
+    records = records_of(spark, {"soc": 1.0}, {"device_id": "a"}, {"soc": 2.0}, {"speed": 3.0})
+    copy = Store(spark, tmp_path / "copy")
+    for half in ("seq < 2", "seq >= 2"):
+        deliver(latest.publish_changes, records.where(half))
+        latest.follow_changes(store.changes.read_stream(), Run(tmp_path / "subscriber"), copy).awaitTermination()
+    assert_same_rows(copy.latest.read(), store.latest.read())
+
+
 def arrivals(spark, *rows: tuple[str, int, int | None]) -> DataFrame:
     """Records from a device, an arrival time and an event time in seconds."""
     return spark.createDataFrame(rows, "device_id string, seq long, event long").selectExpr(

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from sunwake.functions.times import DAY_MS, LAST_DATED_MS
+from sunwake.functions.times import DAY_MS, FIRST_DATED_MS, LAST_DATED_MS
 from sunwake.jobs import history as jobs
 from sunwake.jobs.setup import set_up, status
 from sunwake.layout import HISTORY_SCHEMA, conformed
@@ -91,7 +91,8 @@ def test_ids_go_on_from_load_to_load_and_each_load_is_reported(spark, store):
 
 
 def test_a_range_read_opens_only_its_own_days(spark, store):
-    times = [-1, 0, DAY_MS - 1, DAY_MS, 2 * DAY_MS, LAST_DATED_MS + 1]
+    times = [FIRST_DATED_MS - 1, FIRST_DATED_MS, -1, 0, DAY_MS - 1, DAY_MS, 2 * DAY_MS]
+    times += [LAST_DATED_MS, LAST_DATED_MS + 1]
     rows = spark.createDataFrame(enumerate(times), "id long, timestamp long").selectExpr("*", "'a' AS device_id")
     store.history.replace(conformed(rows, HISTORY_SCHEMA))
 
