@@ -34,15 +34,20 @@ def _without_repeats(entries: str) -> str:
     return bind("entries", entries, bind("names", "array_distinct(entries.name)", distinct))
 
 
+def _is_number(token: str) -> str:
+    """Every other kind begins with a bracket, a brace, a small letter or the mark, all of which sort later."""
+    return f"{token} < '['"
+
+
 def kind_of(token: str) -> str:
-    """One of ``null``, ``string``, ``boolean``, ``array``, ``object`` and ``number``."""
+    """One of ``null``, ``number``, ``string``, ``array``, ``object`` and ``boolean``."""
     return f"""CASE
         WHEN {token} IS NULL THEN 'null'
+        WHEN {_is_number(token)} THEN 'number'
         WHEN startswith({token}, '{_MARK}') THEN 'string'
-        WHEN {token} IN ('true', 'false') THEN 'boolean'
         WHEN startswith({token}, '[') THEN 'array'
         WHEN startswith({token}, '{{') THEN 'object'
-        ELSE 'number'
+        ELSE 'boolean'
     END"""
 
 
@@ -52,8 +57,8 @@ def as_string(token: str) -> str:
 
 
 def as_number(token: str) -> str:
-    """The nearest double of a number, infinite on overflow; null for any other kind."""
-    return f"""if({kind_of(token)} = 'number', double(replace({token}, '"')), null)"""
+    """The nearest double of a number, null for any other kind. An overflow arrives as a quoted Infinity."""
+    return f"""if({_is_number(token)}, double(replace({token}, '"')), null)"""
 
 
 def as_truth(token: str) -> str:

@@ -1,6 +1,8 @@
 """Quoting and small idioms shared by the expression builders."""
 
-from collections.abc import Iterable
+import json
+import zlib
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,9 +38,16 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def place_among(name: str, names: Iterable[str]) -> str:
-    """The position of a text among names without commas, or -1. It is much faster than ``array_position``."""
-    return f"(find_in_set({name}, {literal(','.join(names))}) - 1)"
+def place_among(name: str, names: Sequence[str]) -> str:
+    """The position of a text among constant names, or -1.
+
+    Spark searches arrays and maps from end to end, so the names are dealt out to small maps by checksum.
+    """
+    maps: list[dict[str, int]] = [{} for _ in names]
+    for place, known in enumerate(names):
+        maps[zlib.crc32(known.encode()) % len(maps)][known] = place
+    table = f"from_json({literal(json.dumps(maps))}, 'array<map<string,int>>')"
+    return f"nvl({table}[int(crc32({name}) % {len(maps)})][{name}], -1)"
 
 
 def is_finite(value: str) -> str:

@@ -6,6 +6,7 @@ A bad record never stops an upload: it goes to the store's ``rejected_lines`` wi
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunwake.catalog import Catalog
 from sunwake.functions.sql import finite, literal, named
@@ -13,6 +14,7 @@ from sunwake.functions.times import floor_div
 from sunwake.jobs.setup import create_latest
 from sunwake.layout import REQUIRED_TIMESTAMP, TIMESTAMP, UPDATED_AT, device_key
 from sunwake.operators.conform import LogFormat
+from sunwake.operators.joins import MAX_BROADCAST_ROWS
 from sunwake.operators.log_audits import RECORD_COUNTS, dropped_columns, file_outcomes
 from sunwake.operators.state import last_cells, upsert_cells
 from sunwake.sources.logs import LogFolder
@@ -105,7 +107,15 @@ def split_records(lines: DataFrame, catalog: Catalog, accepted: Table, rejected:
 
 
 def _parsed(lines: DataFrame, files: DataFrame, log_format: LogFormat) -> DataFrame:
-    return log_format.parse(lines).join(files.select("log_name", "file_id", "device_id", "uploaded_at"), "log_name")
+    """The lines of the listed logs, parsed and with their manifest entry.
+
+    A short manifest is broadcast, which spares parsing the other logs. With a long one the join shuffles, so
+    parsing comes first and the text of good records stays behind.
+    """
+    listed = files.select("log_name", "file_id", "device_id", "uploaded_at")
+    if listed.count() <= MAX_BROADCAST_ROWS:
+        return log_format.parse(lines.join(F.broadcast(listed), "log_name"))
+    return log_format.parse(lines).join(listed, "log_name")
 
 
 def _totals(outcomes: DataFrame) -> tuple[LoadReport, int]:

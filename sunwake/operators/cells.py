@@ -71,12 +71,12 @@ def wanted_cells() -> str:
 
 
 def text_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of log lines, with each wanted column's cell exactly as it was written."""
+    """The records of log lines, with the wanted ``cells`` exactly as written, and a text column for each."""
     return (
         lines.where("NOT is_header")
         .selectExpr("*", f"{wanted_cells()} AS cells")
         .selectExpr(
-            "* EXCEPT (line_text, is_header, layout, cells)",
+            "* EXCEPT (line_text, is_header, layout)",
             "layout.width AS header_cells",
             "octet_length(line_text) - octet_length(replace(line_text, ',')) + 1 AS line_cells",
             *(f"cells[{slot}] AS {quoted(column)}" for slot, column in enumerate(columns)),

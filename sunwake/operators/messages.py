@@ -26,7 +26,7 @@ def parse_requests(messages: DataFrame, fields: Sequence[StructField]) -> DataFr
     """
     names = literal([field.name for field in fields])
     bits = f"{literal([integer_bits(field.dataType) for field in fields])}[member.slot]"
-    slot = place_among("member.name", (field.name for field in fields))
+    slot = place_among("member.name", [field.name for field in fields])
     slotted = f"struct({slot} AS slot, member.token AS token)"
     known = f"filter(transform(members, member -> {slotted}), member -> member.slot >= 0)"
     truth = f"if({bits} = 1, double({json.as_truth('member.token')}), null)"

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunwake.functions.sql import array
 from sunwake.jobs.upload import load_history, split_records, upload
 from sunwake.layout import HISTORY_SCHEMA, REQUIRED_TIMESTAMP, TIMESTAMP, pack_signals, signal_fields
 from sunwake.operators import log_audits
@@ -24,7 +23,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "header_cells",
         "line_cells",
         "timestamp",
-        f"{array(signal.sql for signal in catalog)} AS signal_cells",
+        f"slice(cells, 2, {len(catalog)}) AS signal_cells",
     )
 
 

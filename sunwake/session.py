@@ -37,7 +37,7 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def unless_set(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Use a setting for a while if the session has none of its own. A stream keeps those that it started with."""
+    """Use a setting for a while if the session has none of its own."""
     if spark.conf.get(name, None) is not None:
         yield
         return

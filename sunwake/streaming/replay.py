@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sunwake.functions.sql import literal
+from sunwake.session import task_count, unless_set
 from sunwake.sources.logs import LogFolder, archive_manifest, restore_archive
 from sunwake.sources.scratch import temporary_path
 from sunwake.streaming.runs import Run
 
 DEFAULT_DELIVERIES = 2
 
+# By default Spark looks up each new file of a stream with a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def deliveries_of(rows: DataFrame, order: str, deliveries: int) -> Iterator[DataFrame]:
     """Cut rows into consecutive ranges of about equal size by ``order``, a non-null bigint expression."""
@@ -49,7 +53,7 @@ def replay_logs(
 ) -> None:
     """As `replay`, with archived logs that arrive as CSV files in upload order."""
     spark = archive.sparkSession
-    with temporary_path(spark, "replay") as folder:
+    with temporary_path(spark, "replay") as folder, unless_set(spark, _LISTING_TASKS, task_count(spark)):
         inbox = LogFolder(spark, f"{folder}/inbox", archive_manifest(files))
         for delivery in deliveries_of(archive, "file_id", deliveries):
             restore_archive(delivery, inbox.folder.path)

@@ -63,6 +63,12 @@ def test_nothing_is_written_without_logs_or_without_a_catalog(spark, source, tmp
     assert not (tmp_path / "store").exists()
 
 
+def test_a_manifest_too_long_to_broadcast_gives_the_same_outcome(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunwake.jobs.upload.MAX_BROADCAST_ROWS", 1)
+    outcomes = upload(source, Store(spark, tmp_path / "store"), "batch")
+    assert_same_rows(outcomes.select("file_id", "loaded", "failed"), [(1, 1, 3), (2, 2, 0)])
+
+
 def test_a_single_file_can_be_uploaded(spark, source, tmp_path):
     store = Store(spark, tmp_path / "store")
     upload(LogFolder(spark, tmp_path / "race logs" / "a.csv"), store, "batch")
