@@ -20,9 +20,9 @@ def append_records(records: DataFrame, store: Store, label: str | None = None) -
     """
     total, loaded = records.selectExpr("count(*)", "count(timestamp)").first()
     report = LoadReport(total, loaded, total - loaded)
-    untimed = records.where("timestamp IS NULL")
-    store.rejected_records.append(untimed.selectExpr("seq", "received_at", "'no_timestamp' AS reason"), label)
-    store.history.append(_history_rows(records, store.history), ["seq"], report, label)
+    rows = _history_rows(records, store.history)
+    store.rejected_records.append(rows.where("timestamp IS NULL").selectExpr("*", "'no_timestamp' AS reason"), label)
+    store.history.append(rows.where("timestamp IS NOT NULL"), ["seq"], report, label)
     logger.info("records sent to history: %s", report)
     return report
 
@@ -62,4 +62,4 @@ def add_signals(
 
 def _history_rows(records: DataFrame, history: History) -> DataFrame:
     narrow = operators.project(records, [field.name for field in history.signals()])
-    return operators.with_defaults(narrow.where("timestamp IS NOT NULL")).drop("received_at")
+    return operators.with_defaults(narrow).drop("received_at")

@@ -56,13 +56,14 @@ def last_cells(cells: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def upsert_cells(state: DataFrame | None, cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """The state after the `last_cells` of some updates. None stands for a state without rows."""
+    """The state after the `last_cells` of some updates, with any fields that it lacked. None has no rows."""
     if state is None:
         values = (f"{_new_value(slot, field)} AS {quoted(field.name)}" for slot, field in enumerate(fields))
         return _by_slot(cells, fields).selectExpr("id", *values)
     merged = {column: quoted(column) for column in state.columns}
     for slot, field in enumerate(fields):
-        merged[field.name] = f"if(_places[{slot}] >= 0, {_new_value(slot, field)}, {quoted(field.name)})"
+        stored = merged.get(field.name, "null")
+        merged[field.name] = f"if(_places[{slot}] >= 0, {_new_value(slot, field)}, {stored})"
     return state.join(_by_slot(cells, fields), "id", "full").selectExpr(
         *(f"{value} AS {quoted(column)}" for column, value in merged.items())
     )

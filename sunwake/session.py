@@ -10,6 +10,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, and a stage over dozens of signals easily generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Micro-batches and restarted streams run the same plans again; let them share the compiled classes.

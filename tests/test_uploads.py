@@ -4,6 +4,8 @@ import gzip
 
 import pytest
 
+from sunwake import Catalog
+from sunwake.jobs.setup import set_up
 from sunwake.jobs.upload import split_records, upload
 from sunwake.operators.cells import archived_lines, log_columns, text_records
 from sunwake.plans.logs.queries import csv_scan
@@ -51,6 +53,13 @@ def test_the_default_mode_merges_into_the_latest_state_only(spark, source, tmp_p
     assert not store.history.table.exists()
 
 
+def test_the_state_takes_on_signals_that_the_catalog_has_gained(spark, source, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    set_up(store, Catalog(SMALL_CATALOG.pick(["speed"])))
+    upload(source, store, catalog=SMALL_CATALOG)
+    assert_same_rows(store.latest.read().select("id", "soc"), [("latest", None), ("car", 50.0)])
+
+
 def test_nothing_is_written_without_logs_or_without_a_catalog(spark, source, tmp_path):
     store = Store(spark, tmp_path / "store")
     with pytest.raises(FileNotFoundError):
