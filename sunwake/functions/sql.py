@@ -43,13 +43,23 @@ def place_among(name: str, names: Sequence[str]) -> str:
 
     Spark searches arrays and maps from end to end, so the names are dealt out to small maps by checksum.
     """
-    maps: list[dict[str, int]] = [{} for _ in names]
+    maps: list[dict[str, int]] = [{} for _ in range(len(names) + 1)]
     for place, known in enumerate(names):
         maps[zlib.crc32(known.encode()) % len(maps)][known] = place
     table = f"from_json({literal(json.dumps(maps))}, 'array<map<string,int>>')"
     return f"nvl({table}[int(crc32({name}) % {len(maps)})][{name}], -1)"
 
 
+def places_of(slots: str, size: int) -> str:
+    """For each number below ``size``, its first position in the array ``slots``, or -1.
+
+    Searching the numbers as one text is many times faster than ``array_position`` inside a lambda.
+    """
+    every_slot = f"cast(slice(sequence(0, {size}), 1, {size}) AS array<string>)"
+    listed = f"array_join(cast({slots} AS array<string>), ',')"
+    return bind("listed", listed, f"transform({every_slot}, slot -> find_in_set(slot, listed) - 1)")
+
+
 def is_finite(value: str) -> str:
     """True for ordinary numbers. Spark sorts NaN above infinity, so one comparison rules out both."""
     return f"(abs({value}) < {INFINITY})"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from sunwake.catalog import Catalog
 from sunwake.functions.parsing import is_castable, leading_number, trimmed
-from sunwake.functions.sql import bind, literal, named, quoted
+from sunwake.functions.sql import bind, named, place_among, places_of, quoted
 from sunwake.session import task_count
 
 # A long log is joined with its header in stretches of lines, dealt out over a fixed number of salts.
@@ -33,11 +33,9 @@ def header_names(header: str) -> str:
 
 def header_layout(header: str, columns: Sequence[str]) -> str:
     """The header's ``width`` and, for each wanted column, the ``places`` of its cell or null."""
-    place = "size(names) - find_in_set(wanted, backwards)"
-    found = f"transform(cast({literal(list(columns))} AS array<string>), wanted -> {place})"
-    places = f"transform({found}, place -> if(place < size(names), place, null))"
-    layout = bind("backwards", "array_join(reverse(names), ',')", f"struct(size(names) AS width, {places} AS places)")
-    return bind("names", header_names(header), layout)
+    backwards = places_of(f"transform(reverse(names), name -> {place_among('name', columns)})", len(columns))
+    places = f"transform({backwards}, place -> if(place < 0, null, size(names) - 1 - place))"
+    return bind("names", header_names(header), f"struct(size(names) AS width, {places} AS places)")
 
 
 def headers(archive: DataFrame) -> DataFrame:

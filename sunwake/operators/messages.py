@@ -57,6 +57,16 @@ def refused(requests: DataFrame) -> DataFrame:
     return requests.where("reason IS NOT NULL").select("seq", "received_at", "body", "reason").distinct()
 
 
+def refusal_counts(requests: DataFrame) -> DataFrame:
+    """For each single reason, how many of the parsed requests and of their senders it applies to."""
+    return (
+        requests.selectExpr("seq", "id", "explode(split(reason, ', ')) AS reason")
+        .distinct()
+        .groupBy("reason")
+        .agg(*named(messages="count(*)", devices="count(DISTINCT id)", first_seq="min(seq)"))
+    )
+
+
 def field_audit(messages: DataFrame, catalog: Catalog) -> DataFrame:
     """How many requests use each field name with each kind of JSON value, and whether the name is known."""
     known = literal(["id", "timestamp", "updated_at", *(signal.column for signal in catalog)])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
 
-from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, bind, named, quoted
+from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, named, places_of, quoted
 from sunwake.layout import HISTORY_SIGNALS, conformed, device_key, signal_fields
 from sunwake.operators.series import POSITION, Series, latest, max_before
 
@@ -93,12 +93,8 @@ def _supplied_cells(updates: DataFrame, fields: Sequence[StructField]) -> DataFr
 def _by_slot(cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """One row per id with its ``_numbers`` and ``_wholes``, and for each slot the ``_places`` of its cell."""
     listed = cells.groupBy("id").agg(*named(cells="collect_list(struct(slot, number, whole))"))
-    search = bind(
-        "slots",
-        "array_join(cast(cells.slot AS array<string>), ',')",
-        f"transform(cast(sequence(0, {len(fields) - 1}) AS array<string>), slot -> find_in_set(slot, slots) - 1)",
-    )
-    return listed.selectExpr("id", "cells.number AS _numbers", "cells.whole AS _wholes", f"{search} AS _places")
+    places = places_of("cells.slot", len(fields))
+    return listed.selectExpr("id", "cells.number AS _numbers", "cells.whole AS _wholes", f"{places} AS _places")
 
 
 def _new_value(slot: int, field: StructField) -> str:

@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunwake.layout import TIMESTAMP
 from sunwake.operators import catalogs
-from sunwake.operators.messages import field_audit
+from sunwake.operators.messages import field_audit, parse_requests, refusal_counts
 from sunwake.sources.dataset import read_catalog, read_spread, read_table
 from sunwake.sources.scratch import checkpointed
 
@@ -32,5 +33,11 @@ def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_audit(read_table(spark, data_dir, "upsert_messages"), read_catalog(spark, data_dir))
 
 
+def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why requests would be refused, by reason and field, which points at the firmware that needs fixing."""
+    fields = [TIMESTAMP, *read_catalog(spark, data_dir).fields]
+    return refusal_counts(parse_requests(read_spread(spark, data_dir, "upsert_messages"), fields))
+
+
 def _parsed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.parse_documents(read_spread(spark, data_dir, "format_copies"))

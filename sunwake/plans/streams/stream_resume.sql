@@ -1,14 +1,7 @@
 WITH fields AS (${request_fields}),
-given AS (
-    SELECT seq, name, data_type, json_kind, CASE
-        WHEN ${is_number} THEN (item ->> '$')::DOUBLE
-        WHEN data_type = 'bool' AND (item ->> '$') IN ('true', 'false') THEN ((item ->> '$') = 'true')::DOUBLE
-    END AS number
-    FROM fields LEFT JOIN signal_specs ON name = lower(signal_name)
-    WHERE name = 'timestamp' OR data_type IS NOT NULL
-),
+given AS (${request_values}),
 refused AS (
-    SELECT seq FROM given WHERE json_kind <> 'NULL' AND (number IS NULL OR ${misfit} IS NOT NULL)
+    SELECT seq FROM given WHERE reason IS NOT NULL
     UNION
     SELECT seq FROM fields WHERE name = 'id' AND json_kind <> 'VARCHAR'
 ),

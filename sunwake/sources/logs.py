@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sunwake.functions.sql import literal, named
 from sunwake.operators.cells import header_layout, with_header
+from sunwake.session import task_count
 from sunwake.sources.folders import Folder
 from sunwake.sources.tables import Commits
 from sunwake.sources.text_files import write_files
@@ -117,6 +118,7 @@ def split_lines(splits: DataFrame, columns: Sequence[str]) -> DataFrame:
     per_split = (
         text.groupBy("path", "split_start")
         .agg(*named(lines="count(*)", opening="min_by(line_text, tick)"))
+        .repartition(task_count(splits.sparkSession), "path")
         .selectExpr("*", f"sum(lines) {in_file} - lines AS lines_before", f"first(opening) {in_file} AS header")
         .selectExpr(
             "path",
