@@ -23,6 +23,9 @@ from sunwake.sources.logs import DEVICES_TABLE, LogFolder
 from sunwake.sources.tables import Commits
 from sunwake.sources.text_files import write_files
 
+# Every task generates the code for a whole line, which only pays off over many of them.
+_MIN_TASK_LINES = 10_000
+
 # Device ids can be long, not ASCII, or differ only in case, so a file name has a readable part and a digest.
 _STEM = "concat('log_', regexp_replace(left(device_id, 40), '[^A-Za-z0-9-]', '_'), '_', md5(device_id))"
 
@@ -38,11 +41,13 @@ def log_lines(records: DataFrame, catalog: Catalog, decimals: Mapping[str, int]
     A busy device gets several files, whose names sort in order.
     """
     columns = log_columns(catalog)
-    series = in_arrival_order(records)
+    row_count = records.count()
+    series = in_arrival_order(records, row_count)
+    tasks = task_count(records.sparkSession, at_most=row_count // _MIN_TASK_LINES)
     present = {column.lower() for column in records.columns}
     rows = series.sliced(keyed(records, *(quoted(column) for column in columns if column in present)))
     part = f"greatest({SLICE}, 0)" if series.cuts else "0"
-    return rows.repartition(task_count(records.sparkSession), *series.partition).selectExpr(
+    return rows.repartition(tasks, *series.partition).selectExpr(
         "seq",
         "device_id",
         f"{csv_line(rows, columns, decimals)} AS text",

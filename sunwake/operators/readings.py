@@ -42,9 +42,9 @@ def record_readings(records: DataFrame, *columns: str) -> DataFrame:
     return one_per_reading(timed(records, *map(quoted, columns)), "seq DESC")
 
 
-def in_arrival_order(records: DataFrame) -> Series:
+def in_arrival_order(records: DataFrame, row_count: int | None = None) -> Series:
     """Each device's records by ``seq``."""
-    return Series.measure(keyed(records), ["device_id"], ["seq"])
+    return Series.measure(keyed(records), ["device_id"], ["seq"], row_count=row_count)
 
 
 def in_time_order(rows: DataFrame, *tie_breakers: str) -> Series:

@@ -1,5 +1,6 @@
 """A Spark session with settings that suit the jobs. They give the same results in any other session."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,10 +31,11 @@ def build_session(app_name: str = "sunwake", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread a table over: the configured shuffle partitions, and at least one per core."""
+def task_count(spark: SparkSession, at_most: int = sys.maxsize) -> int:
+    """How many tasks to spread a table over: the configured shuffle partitions, and always one per core."""
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, "1")) for name in settings))
+    configured = max(int(spark.conf.get(name, "1")) for name in settings)
+    return max(spark.sparkContext.defaultParallelism, min(configured, at_most))
 
 
 @contextmanager
