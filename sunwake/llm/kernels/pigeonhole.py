@@ -84,7 +84,7 @@ class Scheme:
                 listed = pc.index_in(segments.signatures, chunk["shared_keys"].flatten()).fill_null(-1)
                 others = popularity[listed.to_numpy()] - 1
                 hopeful |= np.bincount(row_numbers(segments.counts), others == 0, len(chunk)) <= reach
-                probes += _probes(segments, hashes, others, _allowances(segments, others, distances + 1))
+                probes += _probes(segments, hashes, others, allowances(segments, others, distances + 1))
                 cuts.append(segments)
             postings = [
                 (row_numbers(cuts[0].counts), cuts[0].signatures),
@@ -170,7 +170,7 @@ class Scheme:
         return Segments(counts, sums + mixed(ranges(bands << 40, counts)).view(np.int64), segment_sizes, of_shingle)
 
 
-def _allowances(segments: Segments, others: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def allowances(segments: Segments, others: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Spend each set's total where it is cheapest, given how many ``others`` have each segment.
 
     The first unit of a segment costs those candidates. The second costs a lookup for each deletion, and is taken
@@ -182,10 +182,10 @@ def _allowances(segments: Segments, others: np.ndarray, totals: np.ndarray) -> n
     return np.bincount(chosen % len(others), minlength=len(others))
 
 
-def _probes(segments: Segments, hashes: np.ndarray, others: np.ndarray, allowances: np.ndarray) -> list[tuple]:
+def _probes(segments: Segments, hashes: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> list[tuple]:
     """Rows and keys that find an equal subset, one with a shingle more, and one with a shingle less."""
     rows = row_numbers(segments.counts)
-    equal, near = (allowances > 0) & (others > 0), allowances > 1
+    equal, near = (allowed > 0) & (others > 0), allowed > 1
     deleted = near[segments.of_shingle]
     return [
         (rows[equal], segments.signatures[equal]),
