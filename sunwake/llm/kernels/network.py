@@ -1,5 +1,6 @@
 """A two-layer network for a yes-or-no label, with temperature scaling (Guo and others, 2017)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,6 +19,7 @@ _TEMPERATURES = np.geomspace(1 / 4, 4, 81)
 class Network:
     centre: np.ndarray
     scale: np.ndarray
+    emphasis: np.ndarray
     hidden_weights: np.ndarray
     hidden_biases: np.ndarray
     output_weights: np.ndarray
@@ -25,7 +27,7 @@ class Network:
     temperature: float = 1.0
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.centre) / self.scale, -_FEATURE_LIMIT, _FEATURE_LIMIT)
+        return np.clip((features - self.centre) / self.scale, -_FEATURE_LIMIT, _FEATURE_LIMIT) * self.emphasis
 
     def hidden(self, inputs: np.ndarray) -> np.ndarray:
         return np.maximum(inputs @ self.hidden_weights + self.hidden_biases, 0)
@@ -37,13 +39,17 @@ class Network:
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def train(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
-    """Minimise the penalised log loss with Adam. Without examples, every probability is one half."""
+def train(features: np.ndarray, labels: np.ndarray, parts: Sequence[int] = (), seed: int = 0) -> Network:
+    """Minimise the penalised log loss with Adam. Without examples, every probability is one half.
+
+    If the features come in ``parts`` of the given sizes, each part starts with the same say, however wide it is.
+    """
     random, width = np.random.default_rng(seed), features.shape[1]
     spread = features.std(axis=0, dtype=np.float64) if len(labels) else np.zeros(width)
     network = Network(
         centre=features.sum(axis=0, dtype=np.float64) / max(len(labels), 1),
         scale=np.where(spread > 1e-6, spread, 1),
+        emphasis=np.repeat(np.power(parts, -0.5), parts) if parts else np.ones(width),
         hidden_weights=random.normal(0, width**-0.5, (width, HIDDEN_UNITS)),
         hidden_biases=np.zeros(HIDDEN_UNITS),
         output_weights=np.zeros(HIDDEN_UNITS),

@@ -15,10 +15,12 @@ from sunwake.llm.kernels.arrays import changes, chunks, from_binary, mixed, row_
 
 TERMS = 1 << 15
 DIMENSIONS = 64
-FEATURES = 3 * DIMENSIONS + 3
+# The sizes of the parts of a document's features: three pooled vectors and six single numbers.
+FEATURE_PARTS = (DIMENSIONS,) * 3 + (1,) * 6
+FEATURES = sum(FEATURE_PARTS)
 SUM_ROWS = "part int, sums binary"
 
-_NON_ZEROS = 4
+_SIGNS = np.array([1, -1, 1, -1])
 _PARTS = 1024
 _SPACE, _WORD, _MARK = range(3)
 
@@ -52,8 +54,8 @@ def context_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         follows = np.flatnonzero(~changes(row_numbers(np.diff(offsets))))
         left, right = terms[follows - 1], terms[follows]
         for own, neighbours, turn in ((right * DIMENSIONS, left, -1), (left * DIMENSIONS, right, 1)):
-            for number, place in enumerate((places + turn) % DIMENSIONS):
-                np.add.at(sums, own + place.take(neighbours), (-1) ** number)
+            for sign, place in zip(_SIGNS, (places + turn) % DIMENSIONS):
+                np.add.at(sums, own + place.take(neighbours), sign)
     yield _sum_rows(sums)
 
 
@@ -76,31 +78,36 @@ def unit_vectors(sums: np.ndarray) -> np.ndarray:
 
 
 def pooled(batches: Iterable[pa.RecordBatch], contexts: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Slices of the batches with `FEATURES` numbers per text; zeros for one without terms.
-
-    They are the mean and the spread of its context vectors, the mean of its index vectors, and three logarithms:
-    of the number of terms, of distinct terms, and of the squared length of the index sum per term, which grows
-    when a text repeats itself.
-    """
-    places, signs = _index_places(), (-1) ** np.arange(_NON_ZEROS)[:, None]
+    """Slices of the batches with `FEATURES` numbers per text; zeros for one without terms."""
+    places = _index_places()
     for chunk in chunks(batches):
         terms, offsets = terms_of(chunk["text"])
         features = np.zeros((len(chunk), FEATURES), np.float32)
-        for row, (start, end) in zip(features, pairwise(offsets.tolist())):
+        for row, (start, end) in enumerate(pairwise(offsets.tolist())):
             if end > start:
-                present, counts = np.unique(terms[start:end], return_counts=True)
-                shares, vectors = counts.astype(np.float32) / (end - start), contexts.take(present, axis=0)
-                mean = shares @ vectors
-                spread = np.sqrt(np.maximum(shares @ np.square(vectors, out=vectors) - mean * mean, 0))
-                identity = np.bincount(places[:, present].ravel(), (signs * shares).ravel(), DIMENSIONS)
-                sizes = np.log1p([end - start, len(present), (end - start) * (identity @ identity)])
-                np.concatenate([mean, spread, identity, sizes], out=row, casting="same_kind")
+                features[row] = _pool(terms[start:end], contexts, places)
         yield chunk, features
 
 
+def _pool(terms: np.ndarray, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The mean and spread of a text's context vectors, the mean of its index vectors, and how varied they are.
+
+    Index vectors are nearly orthogonal, so their mean stays long only if the text repeats itself.
+    """
+    present, counts = np.unique(terms, return_counts=True)
+    shares, vectors = counts.astype(np.float32) / len(terms), contexts.take(present, axis=0)
+    mean = shares @ vectors
+    variance = np.maximum(shares @ np.square(vectors, out=vectors) - mean * mean, 0)
+    identity = np.bincount(places[:, present].ravel(), np.outer(_SIGNS, shares).ravel(), DIMENSIONS)
+    size, variety = np.log1p(len(terms)), np.log1p(len(present))
+    echoes = sum(np.count_nonzero(terms[lag:] == terms[:-lag]) for lag in (1, 2)) / len(terms)
+    summary = [size, variety, variety / size, np.sqrt(identity @ identity), variance.sum(), echoes]
+    return np.concatenate([mean, np.sqrt(variance), identity, summary])
+
+
 def _index_places() -> np.ndarray:
-    """Where each term's index vector is +1 (even rows) and -1 (odd rows)."""
-    return (mixed(np.arange(_NON_ZEROS * TERMS)) % np.uint64(DIMENSIONS)).astype(np.int8).reshape(_NON_ZEROS, TERMS)
+    """For each of the `_SIGNS`, where each term's index vector has it."""
+    return (mixed(np.arange(len(_SIGNS) * TERMS)) % np.uint64(DIMENSIONS)).astype(np.int8).reshape(-1, TERMS)
 
 
 def _sum_rows(sums: np.ndarray) -> pa.RecordBatch:

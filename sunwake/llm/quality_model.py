@@ -41,7 +41,7 @@ def fit_quality_model(
     contexts = _context_vectors(rows)
     features, targets = _examples(rows, labels, label, contexts, max_examples)
     calibrating = np.arange(len(targets)) % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
-    trained = network.train(features[~calibrating], targets[~calibrating])
+    trained = network.train(features[~calibrating], targets[~calibrating], random_indexing.FEATURE_PARTS)
     return QualityModel(contexts, network.calibrate(trained, features[calibrating], targets[calibrating]))
 
 
