@@ -35,13 +35,13 @@ def plan_layouts(histogram: dict[int, int], capacity: int) -> list[Layout]:
 def fitted_layouts(left: Counter, capacity: int) -> list[Layout]:
     """The layouts of the rounded fit. Their pieces are taken out of ``left``.
 
-    Lengths are rounded up to at most `MAX_CELLS` cells, as the patterns grow with the square of that number.
+    Lengths are rounded to the nearest of at most `MAX_CELLS` cells, as patterns grow with that number squared.
     """
     width = -(-capacity // MAX_CELLS)
     cell_count = capacity // width
     wanted = np.zeros(cell_count + 2)
     for length, count in left.items():
-        wanted[-(-length // width)] += count
+        wanted[(length + width // 2) // width] += count
     cells, copies = _patterns(cell_count)
     possible = ((wanted[cells] >= copies).all(axis=0)).nonzero()[0]
     cells, copies = cells[:, possible], copies[:, possible]
@@ -52,7 +52,8 @@ def fitted_layouts(left: Counter, capacity: int) -> list[Layout]:
     # Whole repeats come first, so that rounding up only uses what they leave.
     for rounded in (np.floor(repeats), np.round(repeats) - np.floor(repeats)):
         for pattern, count in zip(chosen, rounded):
-            layouts += _filled(np.repeat(cells[:, pattern], copies[:, pattern]).tolist(), int(count), width, left)
+            shortest = np.repeat(cells[:, pattern], copies[:, pattern]) * width - width // 2
+            layouts += _filled([range(low, low + width) for low in shortest], int(count), left, capacity)
     return layouts
 
 
@@ -104,16 +105,18 @@ def non_negative_least_squares(rows: np.ndarray, values: np.ndarray, target: np.
     return active, solution
 
 
-def _filled(pattern: list[int], repeats: int, width: int, left: Counter) -> list[Layout]:
-    """Give a pattern's cells their longest remaining pieces, up to ``repeats`` times."""
+def _filled(pattern: list[range], repeats: int, left: Counter, capacity: int) -> list[Layout]:
+    """Up to ``repeats`` times, give each cell of a pattern its longest piece that leaves room for the others."""
     layouts = []
     while repeats:
-        taken = Counter()
-        for cell in pattern:
-            lengths = [length for length in range(cell * width, (cell - 1) * width, -1) if left[length] > taken[length]]
-            if not lengths:
+        shortest = [min((length for length in cell if left[length]), default=0) for cell in pattern]
+        taken, slack = Counter(), capacity - sum(shortest)
+        for cell, least in zip(pattern, shortest):
+            fitting = [length for length in cell if left[length] > taken[length] and length - least <= slack]
+            if not fitting:
                 return layouts
-            taken[lengths[0]] += 1
+            taken[fitting[-1]] += 1
+            slack -= fitting[-1] - least
         count = min(repeats, *(left[length] // number for length, number in taken.items()))
         left.subtract({length: count * number for length, number in taken.items()})
         layouts.append(Layout(count, tuple(taken.items())))
