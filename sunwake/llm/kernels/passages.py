@@ -154,7 +154,7 @@ class Cutter:
         """`bwt.least_owners` for all bytes of some passages, and each passage's first byte.
 
         Only passages with one anchor can share a window, so a few anchors are merged at a time, which keeps the
-        arrays in cache. Their shards are ranges of documents.
+        arrays in cache. Their shards are ranges of documents. An anchor's only passage has nothing to merge with.
         """
         data, offsets = from_binary(strings)
         sizes = np.diff(offsets)
@@ -164,8 +164,9 @@ class Cutter:
             anchors[first + found.rows] = found.anchors
         order = np.argsort(anchors)
         order = order[sizes[order] > 0]
-        bounds = np.append(runs(anchors[order])[0], len(order))
-        least = np.zeros(len(data) + 1, np.int64)
+        _, counts = runs(anchors[order])
+        order, bounds = order[np.repeat(counts > 1, counts)], offsets_of(counts[counts > 1])
+        least = np.append(np.repeat(owners, sizes), 0)
         for first, last in stretches(np.diff(offsets_of(sizes[order])[bounds]), _MERGE_BYTES):
             members = order[bounds[first] : bounds[last]]
             members = members[np.argsort(owners[members])]
