@@ -1,17 +1,19 @@
 """Strict reading of JSON objects whose field names and value kinds are not known in advance.
 
-``from_json`` with a map of strings keeps every member in order, but cannot tell ``"12"`` from ``12`` and
-ignores text after the closing brace. Putting a mark at the start of every string first solves both: a
-value is a string exactly if it bears the mark, and an unmarked object placed after the document is reached
-only if nothing else follows it.
+``from_json`` with a map of strings keeps every member in order, but cannot tell ``"12"`` from ``12``, rounds or
+refuses long numbers, and ignores text after the closing brace. So every string first gets a mark at its start,
+and every number becomes a string of its own text with the mark at its end. An unmarked object placed after the
+document is then reached only if nothing else follows it.
 
-The values that come out are *tokens*, to be read with `kind_of`, `as_string`, `as_number` and `as_items`.
+The values that come out are *tokens*, to be read with `kind_of`, `as_string`, `as_number` and the like.
 """
 
 from sunwake.functions.sql import bind, literal
 
 _MARK = "~"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"(?<![\w.+-])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+_BIGINT_DIGITS = 19
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -20,7 +22,8 @@ def members(document: str, *, ignore_case: bool = False) -> str:
 
     A repeated name keeps its first place and its last value. With ``ignore_case`` names are lower-cased.
     """
-    marked = f"""regexp_replace({document}, {literal(_STRING)}, '"{_MARK}$1"')"""
+    string_or_number = literal(f"{_STRING}|{_NUMBER}")
+    marked = f"""regexp_replace({document}, {string_or_number}, '"$2{_MARK}$1"')"""
     parsed = f"""from_json(concat('[', {marked}, ',{{"end":1}}]'), 'array<map<string,string>>', {_STRICT})"""
     name = "lower(substr(entry.key, 2))" if ignore_case else "substr(entry.key, 2)"
     entries = f"transform(map_entries(objects[0]), entry -> struct({name} AS name, entry.value AS token))"
@@ -57,8 +60,36 @@ def as_string(token: str) -> str:
 
 
 def as_number(token: str) -> str:
-    """The nearest double of a number, null for any other kind. An overflow arrives as a quoted Infinity."""
-    return f"""if({_is_number(token)}, double(replace({token}, '"')), null)"""
+    """The nearest double of a number, which may be infinite; null for any other kind."""
+    return f"if({_is_number(token)}, double({_numeral(token)}), null)"
+
+
+def as_integer(token: str) -> str:
+    """The exact value of a number, however it is written, if it is whole and fits a bigint; otherwise null."""
+    fits = f"shift >= 0 AND length(digits) + shift <= {_BIGINT_DIGITS}"
+    plain = f"concat(if(startswith({token}, '-'), '-0', '0'), digits, repeat('0', int(shift)))"
+    rewritten = _with_decimal(token, f"if({fits}, try_cast({plain} AS bigint), null)")
+    is_simple = f"{token} RLIKE '^-?[0-9]{{1,{_BIGINT_DIGITS - 1}}}{_MARK}'"
+    return f"CASE WHEN {is_simple} THEN bigint({_numeral(token)}) WHEN {_is_number(token)} THEN {rewritten} END"
+
+
+def has_fraction(token: str) -> str:
+    """Whether a number is not whole, judged by its digits and not by its nearest double."""
+    return _with_decimal(token, "shift < 0")
+
+
+def _numeral(token: str) -> str:
+    return f"substring_index({token}, '{_MARK}', 1)"
+
+
+def _with_decimal(token: str, body: str) -> str:
+    """Let ``body`` see a number as its ``digits`` without outer zeros, times ten to the power of ``shift``."""
+    pattern = literal(r"([0-9]+)\.?([0-9]*)[eE]?([+-]?[0-9]*)")
+    whole, fraction, exponent = (f"regexp_extract({token}, {pattern}, {group})" for group in (1, 2, 3))
+    power = f"if({exponent} = '', 0D, double({exponent}))"
+    shift = f"if(digits = '', 0D, {power} + length({whole}) - length(trim(TRAILING '0' FROM written)))"
+    with_digits = bind("digits", "btrim(written, '0')", bind("shift", shift, body))
+    return bind("written", f"concat({whole}, {fraction})", with_digits)
 
 
 def as_truth(token: str) -> str:
