@@ -1,10 +1,11 @@
 """Driving modes, learned by k-means on speed, pedals and motor power.
 
 MLlib's k-means draws its first centres per partition, so its result changes with the layout of the files.
-Here they come from a sample chosen by hash, which also saves most of the passes over the table. Lloyd's
-algorithm then runs on all the records, one aggregation per pass.
+Here every draw of k-means++ and every pass of Lloyd's algorithm is one aggregation over all the records, for
+several starts at once, and chance comes from a hash. Only the centres leave the executors.
 """
 
+import json
 from typing import NamedTuple
 
 import numpy as np
@@ -15,34 +16,38 @@ from sunwake.sources.scratch import checkpointed
 
 MODE_SIGNALS = ("speed", "accelerator_pedal", "regen_brake", "motor_power")
 
-_SAMPLE_SIZE = 8_000
-_STARTS = 12
-_MAX_PASSES = 100
 # Lloyd's algorithm stops once a pass moves at most this share of the records to another mode.
 _SETTLED = 0.005
 
 
-class _Step(NamedTuple):
+class _Pass(NamedTuple):
+    """Per start: the modes' means, the records that changed mode, and the squared distance that the means explain."""
+
     means: np.ndarray
-    moved: int
-    all_occupied: bool
+    moved: np.ndarray
+    explained: np.ndarray
+
 
+def driving_modes(
+    records: DataFrame, modes: int = 4, seed: int = 0, starts: int = 8, max_passes: int = 100
+) -> DataFrame:
+    """The ``mode_no`` of each record with all four signals, numbered from 0 by rising mean speed.
 
-def driving_modes(records: DataFrame, modes: int = 4, seed: int = 0) -> DataFrame:
-    """The ``mode_no`` of each record with all four signals, numbered from 0 by rising mean speed."""
+    It is an error if the best of the ``starts`` has not settled after ``max_passes``.
+    """
     usable = records.where(f"speed >= 0 AND speed <= 100 AND {all_finite(MODE_SIGNALS)}")
     points, count = _standardised(checkpointed(usable.select("seq", *MODE_SIGNALS)))
     if not count:
         return points.selectExpr("seq", "0 AS mode_no")
-    centres = _first_centres(points, count, modes, seed)
+    centres = _first_centres(points, modes, seed, starts)
     step = _lloyd_pass(points, centres, centres)
-    for _ in range(_MAX_PASSES):
-        next_step = _lloyd_pass(points, step.means, centres)
-        if step.all_occupied and next_step.moved <= _SETTLED * count:
-            break
+    for _ in range(max_passes):
+        best, next_step = step.explained.argmax(), _lloyd_pass(points, step.means, centres)
+        if step.explained[best] >= 0 and next_step.moved[best] <= _SETTLED * count:
+            numbers = literal(np.argsort(np.lexsort(step.means[best].T[::-1])).tolist())
+            return _per_start(points, 1).selectExpr("seq", f"{numbers}[{_nearest(centres[[best]])}] AS mode_no")
         centres, step = step.means, next_step
-    numbers = np.argsort(np.lexsort(step.means.T[::-1])).tolist()
-    return points.selectExpr("seq", f"{literal(numbers)}[{_nearest(centres)}] AS mode_no")
+    raise RuntimeError(f"the modes have not settled after {max_passes} passes")
 
 
 def _standardised(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -56,11 +61,19 @@ def _standardised(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.selectExpr("seq", *scaled), count
 
 
+def _per_start(points: DataFrame, starts: int) -> DataFrame:
+    return points.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start")
+
+
 def _squared_distances(centres: np.ndarray) -> str:
-    def to(centre: list[float]) -> str:
-        return " + ".join(f"power({signal} - {literal(value)}, 2)" for signal, value in zip(MODE_SIGNALS, centre))
+    """To the centres of a row's start. They are one constant, so that every pass runs the same generated code."""
+    table = f"from_json('{json.dumps(centres.ravel().tolist())}', 'array<double>')"
+
+    def to(mode: int) -> str:
+        first = f"start * {centres[0].size} + {mode * len(MODE_SIGNALS)}"
+        return " + ".join(f"power({name} - {table}[{first} + {axis}], 2)" for axis, name in enumerate(MODE_SIGNALS))
 
-    return array(map(to, centres.tolist()))
+    return array(map(to, range(centres.shape[1])))
 
 
 def _nearest(centres: np.ndarray) -> str:
@@ -68,66 +81,35 @@ def _nearest(centres: np.ndarray) -> str:
     return f"(int(array_position({distances}, array_min({distances}))) - 1)"
 
 
-def _lloyd_pass(points: DataFrame, centres: np.ndarray, old_centres: np.ndarray) -> _Step:
-    """The mean of the points nearest to each centre, and how many had another of the ``old_centres``.
+def _first_centres(points: DataFrame, modes: int, seed: int, starts: int) -> np.ndarray:
+    """Centres by start, mode and signal; fewer modes if there are fewer distinct points.
 
-    A centre without points is moved to the farthest point.
+    The least exponential variate divided by a weight picks a point with a chance in proportion to that weight.
     """
-    groups = points.groupBy(*named(mode=_nearest(centres))).agg(
-        *named(
-            mean=array(f"avg({signal})" for signal in MODE_SIGNALS),
-            moved=f"count_if({_nearest(centres)} != {_nearest(old_centres)})",
-        )
-    )
-    found = {group.mode: group for group in groups.collect()}
-    means = np.array([found[mode].mean if mode in found else centre for mode, centre in enumerate(centres)])
-    for mode in set(range(len(centres))) - set(found):
-        means[mode] = _farthest(points, means) or means[mode]
-    return _Step(means, sum(group.moved for group in found.values()), len(found) == len(centres))
-
-
-def _farthest(points: DataFrame, centres: np.ndarray) -> list[float] | None:
-    """The point farthest from any centre, unless every point is a centre."""
-    distance = f"array_min({_squared_distances(centres)})" if len(centres) else "1"
-    distance, point = points.selectExpr(f"max(struct({distance}, {array(MODE_SIGNALS)}))").first()[0]
-    return point if distance > 0 else None
-
-
-def _first_centres(points: DataFrame, count: int, modes: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ starts on a lightweight coreset (Bachem, Lucic and Krause, 2018).
-
-    Remote points are sampled more often and weighted less. Squared lengths of standardised points average
-    at most the number of signals, so the sample is expected to have at most ``_SAMPLE_SIZE`` rows.
-    """
-    remoteness = " + ".join(f"{signal} * {signal}" for signal in MODE_SIGNALS)
-    chance = f"least(1D, {literal(_SAMPLE_SIZE / count / 2)} * (1 + ({remoteness}) / {len(MODE_SIGNALS)}))"
-    drawn = points.where(f"shiftrightunsigned(xxhash64(seq, {seed}), 11) / {2**53}D < {chance}")
-    sample = np.array(sorted(drawn.selectExpr(*MODE_SIGNALS, f"1 / {chance}").collect()))
-    random = np.random.default_rng(seed)
-    starts = (_weighted_k_means(sample[:, :-1], sample[:, -1], modes, random) for _ in range(_STARTS))
-    centres = min(starts, key=lambda start: np.float32(start[0]))[1]
-    while len(centres) < modes and (missed := _farthest(points, centres)):
-        centres = np.vstack([centres, missed])
+    centres = np.empty((starts, 0, len(MODE_SIGNALS)))
+    for mode in range(modes):
+        weight = f"array_min({_squared_distances(centres)})" if mode else "1"
+        uniform = f"(shiftrightunsigned(xxhash64(seq, {seed}, start, {mode}), 11) + 1) / {2**53}D"
+        racing = _per_start(points, starts).selectExpr("*", f"try_divide(-ln({uniform}), {weight}) AS race")
+        winner = array(f"min_by({signal}, race)" for signal in MODE_SIGNALS)
+        drawn = sorted(racing.where("race IS NOT NULL").groupBy("start").agg(*named(point=winner)).collect())
+        if not drawn:
+            break
+        centres = np.concatenate([centres, [[row.point] for row in drawn]], axis=1)
     return centres
 
 
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, modes: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one start. There are fewer centres if there are fewer distinct points."""
-
-    def distances() -> np.ndarray:
-        return sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(points.shape[1]))
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < modes and odds.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * distances().min(axis=1)
-    nearest = None
-    for _ in range(_MAX_PASSES if odds.any() else 0):
-        nearest, before = distances().argmin(axis=1), nearest
-        shares = (nearest == np.arange(len(centres))[:, None]) * weights
-        if np.array_equal(nearest, before) or not shares.any(axis=1).all():
-            break
-        centres = shares @ points / shares.sum(axis=1, keepdims=True)
-    return weights @ distances().min(axis=1), centres
+def _lloyd_pass(points: DataFrame, centres: np.ndarray, old_centres: np.ndarray) -> _Pass:
+    """A centre without points stays where it is, and its start explains -1 so that it is not chosen."""
+    placed = _per_start(points, len(centres)).selectExpr("*", f"{_nearest(centres)} AS mode")
+    totals = named(
+        size="count(*)",
+        mean=array(f"avg({signal})" for signal in MODE_SIGNALS),
+        moved=f"count_if(mode != {_nearest(old_centres)})",
+    )
+    means, sizes, moved = centres.copy(), np.zeros(centres.shape[:2]), np.zeros(centres.shape[:2])
+    for start, mode, *found in placed.groupBy("start", "mode").agg(*totals).collect():
+        sizes[start, mode], means[start, mode], moved[start, mode] = found
+    # Single precision keeps the order of summation from deciding between starts that found the same modes.
+    explained = (sizes * (means**2).sum(axis=2)).sum(axis=1).astype(np.float32)
+    return _Pass(means, moved.sum(axis=1), np.where(sizes.all(axis=1), explained, -1))

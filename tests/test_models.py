@@ -128,6 +128,12 @@ def test_modes_are_settled_tight_and_numbered_by_speed(spark, datasets):
     assert ((points - means[labels]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
+def test_modes_that_do_not_settle_are_an_error(spark):
+    signals = (f"float(pmod(hash(id, '{signal}'), 100)) AS {signal}" for signal in MODE_SIGNALS)
+    with pytest.raises(RuntimeError, match="not settled"):
+        driving_modes(spark.range(2_000).selectExpr("id AS seq", *signals), max_passes=1)
+
+
 def test_modes_do_not_depend_on_partitioning(spark, data_dir):
     records = read_records(spark, data_dir)
     assert_same_rows(driving_modes(records.repartition(7)), driving_modes(records))
