@@ -4,6 +4,8 @@ The plan spends the charge above a reserve evenly over the hours left, together
 A steady speed is the fastest way to use a fixed amount of energy, because drag grows with its cube.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from sunwake.analytics.driving import MOVING
@@ -36,18 +38,34 @@ _CURVE = f"""CASE
 END"""
 
 
+class Plausible(NamedTuple):
+    """The lowest and highest readings that are believed. Others are taken for sensor faults and do not count."""
+
+    amp_hours: tuple[float, float] = (1, 1_000)
+    volts: tuple[float, float] = (1, 1_000)
+    solar_watts: tuple[float, float] = (0, 5_000)
+
+
+SOLAR_CAR = Plausible()
+
+
 def race_targets(
-    records: DataFrame, history: DataFrame, hours: float = 4, reserve_soc: float = 20, max_mph: float = 65
+    records: DataFrame,
+    history: DataFrame,
+    hours: float = 4,
+    reserve_soc: float = 20,
+    max_mph: float = 65,
+    plausible: Plausible = SOLAR_CAR,
 ) -> DataFrame:
     """``optimized_target_power`` (kW) and ``maximum_distance_traveled`` (m) for each vehicle with a charge.
 
     Charge and capacity are the last ones reported, voltage and sun the means of the last day that has them,
     and consumption is fitted to the vehicle's history. Whatever a vehicle lacks is taken from the fleet, and
-    ``own_curve`` says whether that was not needed for its consumption.
+    ``own_curve`` says whether that was not needed for its consumption. Only ``plausible`` readings count.
     """
     if hours <= 0:
         raise ValueError(f"the hours left must be positive, not {hours}")
-    supply, sums = checkpointed(_supply(records)), checkpointed(_consumption_sums(history))
+    supply, sums = checkpointed(_supply(records, plausible)), checkpointed(_consumption_sums(history))
     typical = supply.selectExpr(*(f"avg({name}) AS {name}" for name in ("amp_hours", "volts", "solar_watts"))).first()
     fleet_curve = sums.selectExpr(*(f"sum({name}) AS {name}" for name in _SUMS)).selectExpr(_CURVE).first()[0]
     own_or_fleet = {name: f"coalesce({name}, {literal(value)}, 0D)" for name, value in typical.asDict().items()}
@@ -79,24 +97,24 @@ def race_targets(
     )
 
 
-def _supply(records: DataFrame) -> DataFrame:
+def _supply(records: DataFrame, plausible: Plausible) -> DataFrame:
     """Per device with a plausible charge: ``soc``, ``amp_hours``, ``volts`` and ``solar_watts``."""
 
     def within(signal: str, low: float, high: float) -> str:
-        return f"if({signal} >= {low} AND {signal} <= {high}, {signal}, null)"
+        return f"if({signal} >= {literal(low)} AND {signal} <= {literal(high)}, {signal}, null)"
 
     def newest(name: str, order: str) -> str:
         return f"max_by({name}, if({name} IS NULL, null, {order}))"
 
-    capacity = f"nvl({within('adaptive_total_capacity', 1, 1_000)}, {within('pack_amphours', 1, 1_000)})"
+    capacities = ", ".join(within(name, *plausible.amp_hours) for name in ("adaptive_total_capacity", "pack_amphours"))
     days = (
         keyed(
             records,
             f"{floor_div('unix_millis(received_at)', DAY_MS)} AS day",
             f"{within('soc', 0, 100)} AS soc",
-            f"{capacity} AS amp_hours",
-            f"{within('pack_voltage', 1, 1_000)} AS volts",
-            f"{within('mppt_power_out', 0, 5_000)} AS solar_watts",
+            f"nvl({capacities}) AS amp_hours",
+            f"{within('pack_voltage', *plausible.volts)} AS volts",
+            f"{within('mppt_power_out', *plausible.solar_watts)} AS solar_watts",
         )
         .groupBy("device_id", "day")
         .agg(
