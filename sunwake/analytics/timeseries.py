@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sunwake.functions.sql import is_finite, literal, named, quoted
-from sunwake.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
+from sunwake.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_div, floor_to
 from sunwake.layout import LOGGING_GAP_MS
 from sunwake.operators.blocks import in_blocks, over_block, trailing
 from sunwake.operators.measures import ROWS, Measure, mean, mean_parts, measured, merged
@@ -24,9 +24,8 @@ _SPEED_AND_POWER = {
     "max_pack_power": Measure.of_finite("max", "pack_power"),
 }
 
-# Smoothing, in time constants: how long a block is, and how far back a reading can still affect a double.
+# The length of a block for smoothing, in time constants. Half of it as an exponent still fits a double.
 _BLOCK_CONSTANTS = 900
-_MEMORY_CONSTANTS = 150
 
 
 def rollups(history: DataFrame) -> DataFrame:
@@ -116,18 +115,56 @@ def resample(
 def smooth(history: DataFrame, signal: str = "pack_voltage", time_constant_ms: int = 10 * SECOND_MS) -> DataFrame:
     """An exponential moving average over irregular readings, in ``smoothed``.
 
-    The recurrence is unrolled into a running sum: each value enters with its weight and then decays with
-    time. Exponents are taken from the middle of a block so that they cannot overflow. A block also sees the
-    150 time constants before it; anything older has decayed to 1e-65 of itself, which a double cannot register.
+    Within a block of time the recurrence is unrolled into a running sum, in which each value enters with its
+    weight and then decays. The level at each block's first reading is worked out from one summary row per block
+    over the device's whole history, and decays alongside.
     """
-    block_ms, memory_ms = _BLOCK_CONSTANTS * time_constant_ms, _MEMORY_CONSTANTS * time_constant_ms
-    value = quoted(signal)
-    weight = f"nvl(-expm1((lag(offset_ms) {over_block()} - offset_ms) / {time_constant_ms}), 1)"
-    growth = f"exp((offset_ms - {(block_ms - memory_ms) // 2}) / {time_constant_ms})"
+    block_ms, value = _BLOCK_CONSTANTS * time_constant_ms, quoted(signal)
+    block = f"{floor_div('timestamp', block_ms)} AS block"
+    in_block = "PARTITION BY device_id, block ORDER BY timestamp"
+    weight = f"nvl(-expm1((lag(timestamp) OVER ({in_block}) - timestamp) / {time_constant_ms}), 0)"
+    weighted = (
+        history_readings(history, signal)
+        .where(is_finite(value))
+        .selectExpr("*", block, f"exp((pmod(timestamp, {block_ms}) - {block_ms // 2}) / {time_constant_ms}) AS growth")
+        .selectExpr("*", f"{weight} AS weight")
+    )
+    added = f"sum(weight * {value} * growth)"
+    summaries = weighted.groupBy("device_id", "block").agg(
+        *named(first_ms="min(timestamp)", last_ms="max(timestamp)"),
+        *named(first_value=f"min_by({value}, timestamp)", added=f"{added} / max(growth)"),
+    )
+    per_device = history.selectExpr("device_id", block).distinct().groupBy("device_id").count()
+    levels = _opening_levels(summaries, time_constant_ms, per_device.selectExpr("nvl(max(count), 1)").first()[0])
+    carried = f"level * exp((first_ms - timestamp) / {time_constant_ms})"
     return (
-        in_blocks(history_readings(history, signal).where(is_finite(value)), back_ms=memory_ms, block_ms=block_ms)
-        .selectExpr("*", f"{weight} AS weight", f"{growth} AS growth")
-        .selectExpr("*", f"sum(weight * {value} * growth) {over_block(SO_FAR)} / growth AS smoothed")
-        .where("own")
-        .select("id", "device_id", "timestamp", "smoothed")
+        weighted.selectExpr("*", f"{added} OVER ({in_block} {SO_FAR}) / growth AS added")
+        .join(levels, ["device_id", "block"])
+        .selectExpr("id", "device_id", "timestamp", f"added + {carried} AS smoothed")
+    )
+
+
+def _opening_levels(summaries: DataFrame, time_constant_ms: int, most_blocks: int) -> DataFrame:
+    """Each block's first smoothed value, as ``level``.
+
+    It is an affine function of that of the block before. Composing these functions over twice as many blocks in
+    each step reaches back to a device's first block in a logarithmic number of windows, all on one shuffle.
+    """
+    in_device = "OVER (PARTITION BY device_id ORDER BY block)"
+
+    def decay_since(moment: str) -> str:
+        return f"nvl(exp(try_subtract(lag({moment}) {in_device}, first_ms) / {time_constant_ms}), 0)"
+
+    place = ("device_id", "block", "first_ms")
+    levels = summaries.selectExpr("*", f"{decay_since('last_ms')} AS kept").selectExpr(
+        *place,
+        f"kept * lag(added, 1, 0) {in_device} + (1 - kept) * first_value AS level",
+        f"{decay_since('first_ms')} AS decay",
     )
+    for reach in (2**step for step in range((most_blocks - 1).bit_length())):
+        levels = levels.selectExpr(
+            *place,
+            f"level + decay * lag(level, {reach}, 0) {in_device} AS level",
+            f"decay * lag(decay, {reach}, 0) {in_device} AS decay",
+        )
+    return levels

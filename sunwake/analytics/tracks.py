@@ -2,9 +2,13 @@
 
 The rule splits a stretch of track at its farthest fix, and then treats the two halves independently. Stretches
 too long for one task are split by Spark, with an aggregation per pass. All others are finished in memory.
+
+On a circuit each split takes only about a lap off one end. So between such passes, a task settles all the splits
+near the two ends at once, for which it needs of the middle only the first visit to each position.
 """
 
 from functools import partial, reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 
@@ -36,12 +40,14 @@ def simplify_tracks(
     )
     if history.count() > max_fixes:
         stretches = _shortened(stretches, tolerance, max(max_fixes, 2))
+    return _in_memory(stretches, tolerance).where("NOT is_copy").select(*_KEPT)
+
+
+def _in_memory(stretches: DataFrame, tolerance: float) -> DataFrame:
     return (
-        stretches.repartition(task_count(history.sparkSession), *STRETCH_KEY)
+        stretches.repartition(task_count(stretches.sparkSession), *STRETCH_KEY)
         .sortWithinPartitions(*STRETCH_KEY, "timestamp")
         .mapInArrow(partial(simplify_stretches, tolerance=tolerance), stretches.schema)
-        .where("NOT is_copy")
-        .select(*_KEPT)
     )
 
 
@@ -56,7 +62,7 @@ def _shortened(stretches: DataFrame, tolerance: float, max_fixes: int) -> DataFr
         "dy": "double(max_by(lat, timestamp)) - min_by(lat, timestamp)",
     }
     short = []
-    while True:
+    for shorten in cycle((_split, partial(_settle_ends, max_fixes=max_fixes))):
         stretches = checkpointed(stretches)
         chords = checkpointed(stretches.groupBy(*STRETCH_KEY).agg(*named(**ends)).where(f"fixes > {max_fixes}"))
         count = chords.count()
@@ -64,7 +70,30 @@ def _shortened(stretches: DataFrame, tolerance: float, max_fixes: int) -> DataFr
             return reduce(DataFrame.unionByName, short, stretches)
         short.append(stretches.join(broadcast_if_few(chords, count), STRETCH_KEY, "anti"))
         long = stretches.join(broadcast_if_few(chords, count), STRETCH_KEY)
-        stretches = _split(long, count, tolerance).select(stretches.columns)
+        stretches = shorten(long, count, tolerance).select(stretches.columns)
+
+
+def _settle_ends(long: DataFrame, count: int, tolerance: float, max_fixes: int) -> DataFrame:
+    """Make every split within about ``max_fixes / 2`` of either end, until the next one would fall in the middle.
+
+    Each fix kept becomes a stretch of its own. A stretch whose middle has too many positions is left as it is.
+    """
+    margin_ms = f"(end_ms - stretch_ms) / fixes * {max_fixes // 2}"
+    side = f"CASE WHEN timestamp - stretch_ms <= {margin_ms} THEN -1 ELSE int(end_ms - timestamp <= {margin_ms}) END"
+    sided = long.selectExpr(*_KEPT, "stretch_ms", "is_copy", f"{side} AS side")
+    position = f"lat, lon, if(side = 0, null, timestamp), {', '.join(STRETCH_KEY)}"
+    visits = sided.selectExpr("*", f"row_number() OVER (PARTITION BY {position} ORDER BY timestamp) AS visit")
+    outlines = checkpointed(visits.where("visit = 1"))
+    small = outlines.groupBy(*STRETCH_KEY).count().where(f"count <= {2 * max_fixes}")
+    kept = checkpointed(_in_memory(outlines.join(broadcast_if_few(small, count), STRETCH_KEY, "semi"), tolerance))
+    bounds = named(from_ms="max(if(side < 0, timestamp, null))", to_ms="min(if(side > 0, timestamp, null))")
+    cores = broadcast_if_few(kept.groupBy(*STRETCH_KEY).agg(*bounds), count)
+    in_core = "timestamp >= from_ms AND timestamp <= to_ms"
+    settled = kept.join(cores, STRETCH_KEY).where(f"NOT ({in_core} OR is_copy)")
+    rest = long.join(cores, STRETCH_KEY, "left").where(f"from_ms IS NULL OR {in_core}")
+    return rest.selectExpr(*_KEPT, "nvl(from_ms, stretch_ms) AS stretch_ms", "is_copy").union(
+        settled.select(*_KEPT, "timestamp", "is_copy")
+    )
 
 
 def _split(long: DataFrame, count: int, tolerance: float) -> DataFrame:

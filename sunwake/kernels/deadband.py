@@ -1,9 +1,11 @@
-"""The deadband rule: keep a value if it is more than a band away from the last one kept."""
+"""The deadband rule: keep a value if it is more than a band away from the last one kept.
+
+Which value would be kept after a given one does not depend on anything before it. These links are found for all
+values at once, and chains of them are then followed by doubling, so no step loops over rows.
+"""
 
-from bisect import insort
 from collections.abc import Iterable, Iterator, Mapping
-from math import inf, isnan
-from operator import itemgetter
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -15,64 +17,76 @@ OUTCOMES = "device_id string, slot bigint, part bigint, triggers array<double>,
 ENTRIES = "device_id string, slot bigint, part bigint, entry double"
 
 
+def next_kept(values: np.ndarray, anchors: np.ndarray, starts: np.ndarray, band: float) -> np.ndarray:
+    """For each anchor, the first place from its start on with a value over a band away; the length if none."""
+    lows = highs = np.append(values, inf)
+    extremes, places = [(lows, highs)], starts.copy()
+    with np.errstate(invalid="ignore"):
+        # The extremes of 1, 2, 4... values from each place, for as long as any such run could stay within a band.
+        while (highs - lows <= 2.001 * band).any():
+            width = 2 ** (len(extremes) - 1)
+            lows, highs = np.minimum(lows, np.roll(lows, -width)), np.maximum(highs, np.roll(highs, -width))
+            extremes.append((lows, highs))
+        for level, (lows, highs) in reversed(list(enumerate(extremes[:-1]))):
+            places += ((highs[places] - anchors <= band) & (anchors - lows[places] <= band)) << level
+    return places
+
+
 def mark_kept(batches: Iterable[pa.RecordBatch], bands: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
     """Set the values that are not kept to null.
 
     The first row of each slice has the last value kept before it, infinite if none, in ``entry_<signal>``.
     """
     last = dict.fromkeys(bands, inf)
-    for batch in batches:
+    for batch in filter(len, batches):
         thinned = batch.select(["id", "device_id", "timestamp"])
         for signal, band in bands.items():
-            values = batch[signal].to_numpy(zero_copy_only=False)
-            entries = batch[f"entry_{signal}"].to_numpy(zero_copy_only=False)
-            dropped = np.ones(len(batch), bool)
-            anchor = last[signal]
-            for row, (value, entry) in enumerate(zip(values.tolist(), entries.tolist())):
-                if not isnan(entry):
-                    anchor = entry
-                if abs(value - anchor) > band:
-                    anchor, dropped[row] = value, False
-            last[signal] = anchor
-            thinned = thinned.append_column(signal, pa.array(values, mask=dropped))
+            values, entries = (batch[name].to_numpy(False, writable=True) for name in (signal, f"entry_{signal}"))
+            entries[0] = last[signal] if np.isnan(entries[0]) else entries[0]
+            present, openings = np.flatnonzero(~np.isnan(values)), np.flatnonzero(~np.isnan(entries))
+            starts = np.searchsorted(present, openings)
+            kept = present[_chains(values[present].astype(np.float64), entries[openings], starts, band)]
+            last[signal] = float(values[kept.max()] if (kept >= openings[-1]).any() else entries[openings[-1]])
+            thinned = thinned.append_column(signal, pa.array(values, mask=np.bincount(kept, minlength=len(batch)) == 0))
         yield thinned
 
 
+def _chains(values: np.ndarray, entries: np.ndarray, starts: np.ndarray, band: float) -> np.ndarray:
+    """The places kept in consecutive slices, each entered at its start with its entry value."""
+    count, ends = len(values), np.append(starts[1:], len(values))
+    links = next_kept(values, np.append(values, entries), np.append(np.arange(count) + 1, starts), band)
+    links[links >= np.append(np.repeat(ends, ends - starts), ends)] = count
+    kept, jumps = links[count:][links[count:] < count], np.append(links[:count], count)
+    while len(further := jumps[kept][jumps[kept] < count]):
+        kept, jumps = np.append(kept, further), jumps[jumps]
+    return kept
+
+
 class Outcomes:
     """What a slice does to the last kept value, for every value that it could be entered with.
 
-    The first value kept in a slice is always a new extreme of it, and there is no more choice once the
-    slice has spanned two bands. Each such *trigger* starts a chain, and chains that keep the same value
-    merge. Live chains are sorted by their last kept value, so those that move are at the two ends.
+    The first value kept in a slice is always a new extreme of it, and there is no more choice once the slice
+    has spanned two bands. For each of these ``triggers``, ``exits`` has the last value kept if it was the first.
     """
 
     def __init__(self, band: float) -> None:
         self.band = band
-        self.triggers: list[float] = []
+        self.triggers = self.exits = np.zeros(0)
         self._low, self._high = inf, -inf
-        self._chains: list[tuple[float, list[int]]] = []
-
-    def feed(self, values: Iterable[float]) -> None:
-        chains, band = self._chains, self.band
-        for value in values:
-            moving = []
-            if self._high - self._low <= 2.001 * band and not self._low <= value <= self._high:
-                moving.append([len(self.triggers)])
-                self.triggers.append(value)
-                self._low, self._high = min(self._low, value), max(self._high, value)
-            while chains and abs(value - chains[0][0]) > band:
-                moving.append(chains.pop(0)[1])
-            while chains and abs(value - chains[-1][0]) > band:
-                moving.append(chains.pop()[1])
-            if moving:
-                *smaller, merged = sorted(moving, key=len)
-                merged.extend(trigger for chain in smaller for trigger in chain)
-                insort(chains, (value, merged), key=itemgetter(0))
-
-    def exits(self) -> list[float]:
-        """For each trigger, the last value kept in the slice if it was the first."""
-        by_trigger = {trigger: value for value, chain in self._chains for trigger in chain}
-        return [by_trigger[trigger] for trigger in range(len(self.triggers))]
+
+    def feed(self, values: np.ndarray) -> None:
+        lows = np.minimum.accumulate(np.append(self._low, values))
+        highs = np.maximum.accumulate(np.append(self._high, values))
+        is_trigger = ((values < lows[:-1]) | (values > highs[:-1])) & (highs - lows <= 2.001 * self.band)[:-1]
+        count, anchors = len(values), np.append(values, self.exits)
+        own = np.arange(len(anchors))
+        jumps = next_kept(values, anchors, np.where(own < count, own + 1, 0), self.band)
+        jumps = np.where(jumps < count, jumps, own)
+        while (jumps != jumps[jumps]).any():
+            jumps = jumps[jumps]
+        self.triggers = np.append(self.triggers, values[is_trigger])
+        self.exits = anchors[np.append(jumps[count:], jumps[:count][is_trigger])]
+        self._low, self._high = lows[-1], highs[-1]
 
 
 def slice_outcomes(batches: Iterable[pa.RecordBatch], bands: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
@@ -82,14 +96,14 @@ def slice_outcomes(batches: Iterable[pa.RecordBatch], bands: Mapping[str, float]
         outcomes = [Outcomes(band) for band in bands.values()]
         for piece in pieces:
             for signal, outcome in zip(bands, outcomes):
-                outcome.feed(piece[signal].drop_null().to_numpy().tolist())
+                outcome.feed(piece[signal].drop_null().to_numpy().astype(np.float64))
         yield pa.record_batch(
             {
                 "device_id": [device] * len(bands),
                 "slot": list(range(len(bands))),
                 "part": [part] * len(bands),
                 "triggers": pa.array([outcome.triggers for outcome in outcomes], doubles),
-                "exits": pa.array([outcome.exits() for outcome in outcomes], doubles),
+                "exits": pa.array([outcome.exits for outcome in outcomes], doubles),
             }
         )
 

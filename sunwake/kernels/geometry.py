@@ -13,12 +13,17 @@ _POINTS_AT_ONCE = 50_000
 
 
 def simplify_stretches(batches: Iterable[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    """The points of each stretch that `douglas_peucker` keeps. Short stretches are handled many at a time."""
+    """The points of each stretch that `douglas_peucker` keeps. Short stretches are handled many at a time.
+
+    If there is a column ``side``, no split is made at a point where it is 0.
+    """
 
     def kept(pieces: list[pa.RecordBatch], ends: list[int]) -> list[pa.RecordBatch]:
         points = pa.Table.from_batches(pieces).combine_chunks()
         x, y = (points[axis].to_numpy().astype(np.float64) for axis in ("lon", "lat"))
-        return points.filter(douglas_peucker(x, y, np.array(ends[:-1]), np.array(ends[1:]) - 1, tolerance)).to_batches()
+        usable = points["side"].to_numpy() != 0 if "side" in points.column_names else np.ones(len(x), bool)
+        first, last = np.array(ends[:-1]), np.array(ends[1:]) - 1
+        return points.filter(douglas_peucker(x, y, first, last, tolerance, usable)).to_batches()
 
     waiting, ends = [], [0]
     for _, stretch in groups(batches, STRETCH_KEY):
@@ -32,10 +37,13 @@ def simplify_stretches(batches: Iterable[pa.RecordBatch], tolerance: float) -> I
         yield from kept(waiting, ends)
 
 
-def douglas_peucker(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float) -> np.ndarray:
+def douglas_peucker(
+    x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float, usable: np.ndarray
+) -> np.ndarray:
     """Which points to keep of the lines that run from each index in ``first`` to that in ``last``.
 
     Douglas and Peucker (1973), with all segments of one depth split at once. Ties go to the earliest point.
+    A segment whose farthest point is not ``usable`` is left whole.
     """
     keep = np.zeros(len(x), bool)
     keep[first] = keep[last] = True
@@ -51,7 +59,7 @@ def douglas_peucker(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.nd
         distance = np.divide(cross, length, out=np.sqrt(px * px + py * py), where=length > 0)
         greatest = np.maximum.reduceat(distance, starts)
         farthest = np.minimum.reduceat(np.where(distance == np.repeat(greatest, sizes), points, len(x)), starts)
-        split = greatest > tolerance
+        split = (greatest > tolerance) & usable[farthest]
         keep[farthest[split]] = True
         first, last = np.append(first[split], farthest[split]), np.append(farthest[split], last[split])
     return keep

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pytest
 
+from sunwake.analytics import tracks
 from sunwake.analytics.deadband import deadband_thinning
 from sunwake.analytics.gps import stop_places
 from sunwake.analytics.timeseries import CONTINUOUS_SIGNALS, smooth
@@ -50,6 +51,14 @@ def test_smoothing_carries_even_the_largest_spike_across_blocks(spark):
     assert_same_rows(smooth(history), smoothed(history.toArrow().to_pylist()))
 
 
+def test_smoothing_never_forgets(spark):
+    volts = "float(if(id = 0, 3e38, 0)) AS pack_voltage"
+    history = spark.range(14).selectExpr("id", "'a' AS device_id", "(id - 7) * 500000 AS timestamp", volts)
+    levels = [row.smoothed for row in smooth(history).sort("id").collect()]
+    assert levels == pytest.approx([row[3] for row in smoothed(history.toArrow().to_pylist())], rel=1e-9, abs=0)
+    assert levels[-1] > 0
+
+
 def thinned(readings: list[dict], signal: str, band: float) -> Iterator[tuple]:
     last = math.inf
     for row in readings:
@@ -122,6 +131,17 @@ def test_tracks_too_long_for_one_task_give_the_same_fixes(spark, datasets):
     assert_same_rows(simplify_tracks(history, max_fixes=60), simplified(datasets["awkward"]))
 
 
+@pytest.mark.parametrize("lap_fixes", [12, 30])
+def test_many_laps_are_settled_in_a_few_passes(spark, monkeypatch, lap_fixes):
+    angle = f"id % {lap_fixes} / {lap_fixes} * 2 * pi()"
+    position = (f"float(40 + sin({angle}) / 100) AS lat", f"float(cos({angle}) / 70) AS lon")
+    history = spark.range(1_800).selectExpr("id", "'a' AS device_id", "id AS timestamp", *position)
+    split, passes = tracks._split, []
+    monkeypatch.setattr(tracks, "_split", lambda *args: passes.append(args) or split(*args))
+    assert_same_rows(simplify_tracks(history, max_fixes=900), simplify_tracks(history))
+    assert len(passes) <= 3
+
+
 def test_a_long_straight_track_keeps_only_its_ends(spark):
     history = spark.range(100).selectExpr("id", "'a' AS device_id", "id AS timestamp", "1F AS lat", "float(id) AS lon")
     assert_same_rows(simplify_tracks(history, max_fixes=10).select("id"), [(0,), (99,)])
