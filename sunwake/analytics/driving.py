@@ -7,6 +7,8 @@ from sunwake.functions.sql import finite, is_finite, named
 from sunwake.functions.times import HOUR_MS
 from sunwake.layout import DRIVE_PAUSE_MS, LOGGING_GAP_MS
 from sunwake.operators.blocks import with_previous
+from sunwake.operators.joins import join_lookup
+from sunwake.operators.measures import Measure, with_group_totals
 from sunwake.operators.readings import history_readings, in_time_order, record_readings
 from sunwake.operators.series import POSITION, Series, following, latest, previous, sum_before
 from sunwake.sources.scratch import checkpointed
@@ -15,6 +17,11 @@ BAND_MPH = 5
 # Slower than this the car is manoeuvring, and faster than this the sensor is wrong.
 MOVING = "speed >= 5 AND speed < 100"
 
+_SAME_DRIVE = f"try_subtract(timestamp, before.timestamp) <= {DRIVE_PAUSE_MS}"
+_LAP_OPENING = f"if(before.lap_count = lap_count AND {_SAME_DRIVE}, null, timestamp)"
+_COMPLETES_LAP = f"after.lap_count = lap_count + 1L AND try_subtract(after.timestamp, timestamp) <= {DRIVE_PAUSE_MS}"
+_LAP_MS = f"max(if({_COMPLETES_LAP}, after.timestamp - start_ms, null))"
+
 
 def drive_sessions(history: DataFrame) -> DataFrame:
     """Each device's drives in order, with their logging gaps, distance by the trapezoid rule and charge used."""
@@ -50,15 +57,13 @@ def lap_summary(records: DataFrame) -> DataFrame:
     series = in_time_order(records)
     readings = record_readings(records, "lap_count", "speed", "pack_power").where("lap_count IS NOT NULL")
     counter = "struct(timestamp, lap_count)"
-    continues = f"before.lap_count = lap_count AND try_subtract(timestamp, before.timestamp) <= {DRIVE_PAUSE_MS}"
-    completes = f"after.lap_count = lap_count + 1L AND try_subtract(after.timestamp, timestamp) <= {DRIVE_PAUSE_MS}"
     neighbours = series.scan(readings, before=previous(counter), after=following(counter))
     laps = checkpointed(
-        series.scan(neighbours, start_ms=latest(f"if({continues}, null, timestamp)"))
+        series.scan(neighbours, start_ms=latest(_LAP_OPENING))
         .groupBy("device_id", "start_ms", "lap_count")
         .agg(
             *named(
-                lap_ms=f"max(if({completes}, after.timestamp - start_ms, null))",
+                lap_ms=_LAP_MS,
                 mean_speed=f"avg({finite('speed')})",
                 mean_pack_power=f"avg({finite('pack_power')})",
             )
@@ -71,6 +76,39 @@ def lap_summary(records: DataFrame) -> DataFrame:
     return ranked.select(*laps.columns, "lap_rank")
 
 
+def lap_traces(records: DataFrame, step_pct: int = 5) -> DataFrame:
+    """When each completed lap first reached every ``step_pct`` of its distance, beside the drive's fastest lap.
+
+    Distance is the integral of speed by the trapezoid rule. A lap that covers none is left out.
+    """
+    series = in_time_order(records)
+    usable = "lap_count IS NOT NULL AND speed >= 0 AND speed <= 100"
+    point = "struct(timestamp, lap_count, speed)"
+    readings = record_readings(records, "lap_count", "speed").where(usable)
+    neighbours = series.scan(readings, before=previous(point), after=following(point))
+    starts = {"start_ms": latest(_LAP_OPENING), "drive_ms": latest(f"if({_SAME_DRIVE}, null, timestamp)")}
+    pace = "(double(speed) + after.speed) / 2"
+    steps = series.scan(neighbours, **starts).selectExpr(
+        "* EXCEPT (before)", f"{pace} AS pace", f"{pace} * try_subtract(after.timestamp, timestamp) AS step"
+    )
+    steps = checkpointed(series.per("start_ms").scan(steps, covered=sum_before("step")))
+    laps = steps.groupBy("device_id", "start_ms").agg(*named(lap_ms=_LAP_MS, distance="max(covered + step)"))
+    # Only the marks around a step are tried, so that a lap gives about as many rows as it has steps.
+    around = (f"int({bound} / distance * 100 / {step_pct}) * {step_pct}" for bound in ("covered", "(covered + step)"))
+    goal = "distance * distance_pct / 100"
+    marks = (
+        join_lookup(steps, laps.where("lap_ms IS NOT NULL AND distance > 0"), ["device_id", "start_ms"], "inner")
+        .selectExpr("*", f"explode(sequence({', '.join(around)} + {step_pct}, {step_pct})) AS distance_pct")
+        .where(f"distance_pct BETWEEN 1 AND 99 AND step > 0 AND covered + step >= {goal}")
+        .groupBy("device_id", "drive_ms", "start_ms", "lap_ms", "distance_pct")
+        .agg(*named(elapsed_ms=f"min_by(timestamp - start_ms + ({goal} - covered) / pace, timestamp)"))
+    )
+    fastest = {"best": Measure("min", "struct(lap_ms, start_ms, elapsed_ms)")}
+    compared = with_group_totals(checkpointed(marks), ["device_id", "drive_ms", "distance_pct"], ["start_ms"], fastest)
+    best = ("best.start_ms AS best_start_ms", "best.elapsed_ms AS best_elapsed_ms")
+    return compared.selectExpr("device_id", "start_ms", "distance_pct", "elapsed_ms", *best)
+
+
 def speed_band_efficiency(history: DataFrame) -> DataFrame:
     """Watt-hours per mile for each device and band of speed, next to the whole fleet's in that band."""
     bands = checkpointed(

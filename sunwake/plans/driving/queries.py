@@ -41,6 +41,11 @@ def lap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return driving.lap_summary(read_records(spark, data_dir))
 
 
+def lap_trace_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lap aligned by distance with the fastest of its drive, to show where on the track time is lost."""
+    return driving.lap_traces(read_records(spark, data_dir))
+
+
 def speed_band_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy per mile that each vehicle needs at each speed, against the fleet."""
     return driving.speed_band_efficiency(read_history(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.functions.times import epoch_ms
-from sunwake.models import battery, modes, power, strategy
+from sunwake.models import battery, capacity, modes, power, strategy
 from sunwake.sources.dataset import read_history, read_records
 
 TRAIN_BEFORE_MS = epoch_ms("2025-06-21T00:00:00Z")
@@ -14,6 +14,11 @@ def pack_voltage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return battery.pack_voltage_model(read_history(spark, data_dir))
 
 
+def pack_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each battery's capacity as measured from the current drawn, beside the one that it reports."""
+    return capacity.pack_capacity(read_records(spark, data_dir))
+
+
 def power_demand_model(
     spark: SparkSession, data_dir: str, train_before_ms: int = TRAIN_BEFORE_MS
 ) -> DataFrame:
