@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DataType, FloatType, IntegerType, LongType, ShortType, StructField
+from pyspark.sql.types import BooleanType, DataType, FloatType, IntegerType, LongType, ShortType, StringType, StructField
 
 from sunwake.functions.sql import quoted
 
@@ -28,8 +28,20 @@ ENTRY_FIELDS = ("num_bytes", "data_type", "unit", "nominal_min", "nominal_max",
 FAULT_WORDS = ("fault", "failsafe")
 ALIVE_WORDS = ("heartbeat", "enabled", "contactor")
 
-# The columns that records, the latest state and history have besides their signals.
-BOOKKEEPING_COLUMNS = frozenset({"id", "seq", "device_id", "timestamp", "received_at", "created_at", "updated_at"})
+# The columns that a published change has before its state row, and their types.
+CHANGE_COLUMNS = {
+    "writer": StringType(),
+    "write_no": LongType(),
+    "seq": LongType(),
+    "file_id": LongType(),
+    "line_no": LongType(),
+    "change_type": StringType(),
+}
+
+# The columns that records, the latest state, its changes and history have besides their signals.
+BOOKKEEPING_COLUMNS = frozenset(
+    {"id", "device_id", "timestamp", "received_at", "created_at", "updated_at", *CHANGE_COLUMNS}
+)
 
 MAX_SIGNALS = 10_000
 

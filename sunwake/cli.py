@@ -33,7 +33,7 @@ _HELP = {
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the tables that are missing, and seed the state."""
-    set_up(Store(spark, args.store), load_catalog(spark, args.catalog))
+    set_up(Store(spark, args.store), load_catalog(spark, args.catalog), publish=not args.no_publish)
     _status(spark, args)
 
 
@@ -45,7 +45,8 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upload logs to the latest state or, in batch mode, to history."""
     catalog = load_catalog(spark, args.catalog) if args.catalog else None
-    outcomes = upload(LogFolder(spark, args.logs, device_id=args.device), Store(spark, args.store), args.mode, catalog)
+    logs = LogFolder(spark, args.logs, device_id=args.device)
+    outcomes = upload(logs, Store(spark, args.store), args.mode, catalog, args.label)
     counts = (f"nvl(sum({name}), 0) AS {name}" for name in ("total", "loaded", "failed"))
     outcomes.selectExpr("count(*) AS logs", *counts).show()
 
@@ -54,7 +55,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge each new log in a folder into the latest state."""
     logs = LogFolder(spark, args.logs, device_id=args.device)
     run = Run(args.checkpoint, args.every)
-    query = follow_logs(logs, run, Store(spark, args.store), load_catalog(spark, args.catalog), args.max_files)
+    store, catalog = Store(spark, args.store), load_catalog(spark, args.catalog)
+    query = follow_logs(logs, run, store, catalog, args.max_files, wall_clock=args.wall_clock, own_ids=args.own_ids)
     try:
         query.awaitTermination()
     except KeyboardInterrupt:
@@ -108,17 +110,21 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(path, help=_HELP[path.lstrip("-")])
         return options
 
-    command(_setup, "store", "catalog")
+    options = command(_setup, "store", "catalog")
+    options.add_argument("--no-publish", action="store_true", help="keep no feed of changes for subscribers")
     command(_status, "store")
 
     options = command(_upload, "logs", "store", "--catalog")
     options.add_argument("--mode", choices=["stream", "batch"], default="stream")
+    options.add_argument("--label", help="a name for this upload, so that repeating it writes nothing twice")
     options.add_argument("--device", help="the vehicle that the logs come from")
 
     options = command(_follow, "logs", "store", "catalog")
     options.add_argument("--checkpoint", required=True, help="where the stream saves its position")
     options.add_argument("--every", help="keep running and look this often, such as '1 second'")
     options.add_argument("--max-files", type=int, help="the most logs in one micro-batch")
+    options.add_argument("--wall-clock", action="store_true", help="stamp records with the time of their write")
+    options.add_argument("--own-ids", action="store_true", help="let a record's id column name its vehicle")
     options.add_argument("--device", help="the vehicle that the logs come from")
 
     options = command(_generate, "output", "catalog")

@@ -1,12 +1,12 @@
 """Writing records out as CSV logs or JSON requests, and generating test logs.
 
-An export overwrites the one before by publishing a new, complete version in the same folder. `LogFolder`
-reads the newest version, and a failed export leaves the earlier one in place.
+An export overwrites the one before: once its new version is complete, every reader of the folder sees that alone,
+and a failed export changes nothing. Earlier versions are not deleted but kept in ``_superseded``, which Spark skips.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sunwake.catalog import Catalog
@@ -20,7 +20,7 @@ from sunwake.operators.series import SLICE
 from sunwake.operators.synthetic import DEFAULT_RECORDS, synthesize
 from sunwake.session import task_count
 from sunwake.sources.logs import DEVICES_TABLE, LogFolder
-from sunwake.sources.tables import Commits
+from sunwake.sources.tables import Commits, Notes
 from sunwake.sources.text_files import write_files
 
 # Every task generates the code for a whole line, which only pays off over many of them.
@@ -63,7 +63,7 @@ def write_logs(lines: DataFrame, catalog: Catalog, path: str) -> None:
         devices = lines.select("device_id").distinct().selectExpr(f"{_STEM} AS stem", "device_id")
         devices.write.parquet(f"{folder}/{DEVICES_TABLE}")
 
-    Commits(lines.sparkSession, path).publish(write, "replace")
+    _overwrite(lines.sparkSession, path, write)
 
 
 def export_json(records: DataFrame, catalog: Catalog, path: str) -> None:
@@ -72,7 +72,15 @@ def export_json(records: DataFrame, catalog: Catalog, path: str) -> None:
 
 
 def write_payloads(payloads: DataFrame, path: str) -> None:
-    Commits(payloads.sparkSession, path).publish(payloads.select("payload").write.text, "replace")
+    _overwrite(payloads.sparkSession, path, payloads.select("payload").write.text)
+
+
+def _overwrite(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    def write_without_notes(folder: str) -> Notes:
+        write(folder)
+        return {}
+
+    Commits(spark, path, grace_seconds=0).publish(write_without_notes, "replace")
 
 
 def generate_logs(

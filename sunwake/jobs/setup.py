@@ -5,26 +5,38 @@ from pyspark.sql.types import StructType
 
 from sunwake.catalog import Catalog
 from sunwake.functions.sql import array, literal, quoted
+from sunwake.jobs.state import save_changes, start_publishing
 from sunwake.layout import DEFAULT_DEVICE, HISTORY_SCHEMA, conformed, latest_schema, no_rows
 from sunwake.operators.inspection import table_status
-from sunwake.sources.store import Store
+from sunwake.sources.store import EVENT_DATE, Store
 
 # The row that apps show until the first record arrives: a full pack at rest.
 SEED_ROW = {"id": DEFAULT_DEVICE, "timestamp": 0, "speed": 0, "soc": 100, "pack_voltage": 105}
 
 
 def set_up(
-    store: Store, catalog: Catalog, latest: DataFrame | None = None, history: DataFrame | None = None
+    store: Store,
+    catalog: Catalog,
+    latest: DataFrame | None = None,
+    history: DataFrame | None = None,
+    *,
+    publish: bool = True,
 ) -> None:
-    """Create each table that is missing, taking over any rows given for it, and add the seed row if absent."""
+    """Create each table that is missing, taking over any rows given for it, and add the seed row if absent.
+
+    With ``publish``, that row and every later write to the latest state go to subscribers.
+    """
     create_latest(store, catalog, latest)
+    if publish:
+        start_publishing(store)
     if not store.history.table.exists():
         rows = no_rows(store.spark, HISTORY_SCHEMA) if history is None else history
         store.history.replace(conformed(rows, HISTORY_SCHEMA))
     if store.latest.read().where(f"id = {literal(DEFAULT_DEVICE)}").isEmpty():
         values = (f"{literal(value)} AS {name}" for name, value in SEED_ROW.items())
         seed = store.spark.range(0, 1, numPartitions=1).selectExpr(*values, "current_timestamp() AS updated_at")
-        store.latest.append(conformed(seed, store.latest.schema()))
+        change = conformed(seed, store.latest.schema()).selectExpr("*", "0L AS seq", "'INSERT' AS change_type")
+        save_changes(change, store, "seed", "seed-row")
 
 
 def create_latest(store: Store, catalog: Catalog, rows: DataFrame | None = None) -> None:
@@ -54,9 +66,6 @@ def _describe(name: str, rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def status(store: Store) -> DataFrame:
-    """The size and last write of both tables. A missing one is reported with nulls."""
-    tables = {
-        "latest": store.latest.read_if_exists(),
-        "history": store.history.read() if store.history.table.exists() else None,
-    }
+    """The size and last write of both tables. One that is missing or unreadable is reported with nulls."""
+    tables = {"latest": store.latest.read, "history": lambda: store.history.table.read().drop(EVENT_DATE)}
     return table_status(store.spark, tables)

@@ -4,19 +4,21 @@ A bad record never stops an upload: it goes to the store's ``rejected_lines`` wi
 """
 
 import logging
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.catalog import Catalog
-from sunwake.functions.sql import finite, literal, named
+from sunwake.functions.parsing import trimmed
+from sunwake.functions.sql import finite, literal, named, quoted
 from sunwake.functions.times import floor_div
 from sunwake.jobs.setup import create_latest
+from sunwake.jobs.state import save_changes, stored_rows
 from sunwake.layout import REQUIRED_TIMESTAMP, TIMESTAMP, UPDATED_AT, device_key
 from sunwake.operators.conform import LogFormat
-from sunwake.operators.joins import MAX_BROADCAST_ROWS
 from sunwake.operators.log_audits import RECORD_COUNTS, dropped_columns, file_outcomes
-from sunwake.operators.state import last_cells, upsert_cells
+from sunwake.operators.state import boxed_changes, last_cells, upsert_cells
 from sunwake.sources.logs import LogFolder
 from sunwake.sources.scratch import cached, checkpointed
 from sunwake.sources.store import LoadReport, Store
@@ -24,17 +26,25 @@ from sunwake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _PLACE = ("file_id", "log_name", "line_no")
+_ENTRY_BYTES = 64
 
 
 def upload(
-    source: LogFolder, destination: Store, mode: str | None = "stream", catalog: Catalog | None = None
+    source: LogFolder,
+    destination: Store,
+    mode: str | None = "stream",
+    catalog: Catalog | None = None,
+    label: str | None = None,
 ) -> DataFrame:
     """Send each log to history if its mode is exactly ``batch``, and to the latest state otherwise.
 
     An ``upload_mode`` in the manifest overrides ``mode`` for its log. Nothing is written unless the source
     exists and, where the latest state is a target, there is a catalog. The result has a row per listed log
-    with its ``target``, its ``status`` (``done`` or ``missing``) and its record counts.
+    with its ``target``, its ``status`` (``done`` or ``missing``) and its record counts. An upload that failed
+    can be repeated with the same ``label``, and then makes only the writes that are missing.
     """
     if not source.folder.exists():
         raise FileNotFoundError(f"no logs at {source.folder.path}")
@@ -43,18 +53,20 @@ def upload(
     files = checkpointed(files.selectExpr("*", f"if({chosen} = 'batch', 'history', 'latest') AS target"))
     for_history, for_latest = (files.where(f"target = '{target}'") for target in ("history", "latest"))
     if for_latest.isEmpty():
-        outcomes = load_history(source, destination, for_history)
+        outcomes = load_history(source, destination, for_history, label)
     elif catalog is None:
         raise ValueError("stream mode needs a catalog")
     else:
-        outcomes = merge_latest(source.lines([signal.column for signal in catalog]), for_latest, destination, catalog)
+        outcomes = merge_latest(source.lines(state_columns(catalog)), for_latest, destination, catalog, label)
         if not for_history.isEmpty():
-            outcomes = outcomes.unionByName(load_history(source, destination, for_history))
+            outcomes = outcomes.unionByName(load_history(source, destination, for_history, label))
     status = "if(found, 'done', 'missing') AS status"
     return outcomes.selectExpr("file_id", "log_name", "target", status, *RECORD_COUNTS)
 
 
-def load_history(source: LogFolder, store: Store, files: DataFrame | None = None) -> DataFrame:
+def load_history(
+    source: LogFolder, store: Store, files: DataFrame | None = None, label: str | None = None
+) -> DataFrame:
     """Append the good records of the listed logs to history, and return the `file_outcomes`.
 
     Ids follow the order of file and line. Loading a log again loads its records again. Header names that
@@ -66,33 +78,53 @@ def load_history(source: LogFolder, store: Store, files: DataFrame | None = None
         outcomes = checkpointed(file_outcomes(files, parsed))
         report, found = _totals(outcomes)
         if found:
-            store.rejected_lines.append(log_format.rejected(parsed, *_PLACE))
-            store.dropped_columns.append(dropped_columns(parsed, log_format.columns))
+            store.rejected_lines.append(log_format.rejected(parsed, *_PLACE), label)
+            store.dropped_columns.append(dropped_columns(parsed, log_format.columns), label)
             defaults = (f"{device_key()} AS device_id", "uploaded_at AS created_at")
-            records = log_format.accepted(parsed, "file_id", "line_no", *defaults)
-            store.history.append(records, ["file_id", "line_no"], report)
+            records = log_format.accepted(parsed, "upload_no", "line_no", *defaults)
+            store.history.append(records, ["upload_no", "line_no"], report, label)
     logger.info("%d logs sent to history: %s", found, report)
     return outcomes
 
 
+def state_columns(catalog: Catalog) -> list[str]:
+    """The columns that `merge_latest` needs its lines to be laid out for."""
+    return [*(signal.column for signal in catalog), "id"]
+
+
 def merge_latest(
-    lines: DataFrame, files: DataFrame, store: Store, catalog: Catalog, label: str | None = None
+    lines: DataFrame,
+    files: DataFrame,
+    store: Store,
+    catalog: Catalog,
+    label: str | None = None,
+    *,
+    wall_clock: bool = False,
+    own_ids: bool = False,
 ) -> DataFrame:
     """Merge the good records of the listed logs into the latest state, and return the `file_outcomes`.
 
-    A log is played at a record a second from its upload time, which replaces the record's own timestamp.
-    An empty cell keeps the stored value and an infinite one clears it.
+    An empty cell keeps the stored value and an infinite one clears it. A record's own timestamp is replaced:
+    its log is played at a record a second from its upload time or, with ``wall_clock``, it gets the time of this
+    write, which never falls. With ``own_ids``, a record's ``id`` cell beats the device of its log.
     """
     log_format = LogFormat(catalog.fields)
+    id_cell = trimmed(f"get(split(line_text, ','), layout.places[{len(catalog)}])") if own_ids else "''"
+    layout = f"struct(layout.width, slice(layout.places, 1, {len(catalog)}) AS places) AS layout"
+    lines = lines.selectExpr("* EXCEPT (layout)", f"nullif({id_cell}, '') AS own_id", layout)
     with cached(_parsed(lines, files, log_format)) as parsed:
         outcomes = checkpointed(file_outcomes(files, parsed))
         report, found = _totals(outcomes)
         if found:
             create_latest(store, catalog)
             store.rejected_lines.append(log_format.rejected(parsed, *_PLACE), label)
-            cells = last_cells(_restamped_cells(parsed, len(catalog)), ["file_id", "line_no"])
-            fields = [*catalog.fields, TIMESTAMP, UPDATED_AT]
-            store.latest.replace(upsert_cells(store.latest.read(), cells, fields), label)
+            clock_us = max(time.time_ns() // 1_000, store.latest.notes().get("clock_us", 0))
+            stamp = f"{clock_us}L" if wall_clock else "unix_micros(uploaded_at) + line_no * 1000000"
+            records = parsed.where("bad_cells = 0").selectExpr(
+                "*", f"coalesce(own_id, {device_key()}) AS id", "upload_no AS seq", f"{stamp} AS stamp_us"
+            )
+            changes = _after_each_record if store.publishes() else _after_all_records
+            save_changes(changes(stored_rows(store, records), records, catalog), store, "log", label, clock_us=clock_us)
     logger.info("%d logs sent to the latest state: %s", found, report)
     return outcomes
 
@@ -112,8 +144,10 @@ def _parsed(lines: DataFrame, files: DataFrame, log_format: LogFormat) -> DataFr
     A short manifest is broadcast, which spares parsing the other logs. With a long one the join shuffles, so
     parsing comes first and the text of good records stays behind.
     """
-    listed = files.select("log_name", "file_id", "device_id", "uploaded_at")
-    if listed.count() <= MAX_BROADCAST_ROWS:
+    order = "upload_no" if "upload_no" in files.columns else "file_id AS upload_no"
+    listed = files.selectExpr("log_name", "file_id", order, "device_id", "uploaded_at")
+    size = listed.selectExpr(f"sum(octet_length(concat_ws('', log_name, device_id)) + {_ENTRY_BYTES})").first()[0]
+    if (size or 0) <= MAX_BROADCAST_BYTES:
         return log_format.parse(lines.join(F.broadcast(listed), "log_name"))
     return log_format.parse(lines).join(listed, "log_name")
 
@@ -125,18 +159,26 @@ def _totals(outcomes: DataFrame) -> tuple[LoadReport, int]:
     return LoadReport(*counts), found
 
 
-def _restamped_cells(parsed: DataFrame, signals: int) -> DataFrame:
-    """The supplied cells of the good records, followed by two for ``timestamp`` and ``updated_at``."""
-    stamps = f"CASE slot - {signals} WHEN 0 THEN {floor_div('stamp_us', 1_000)} WHEN 1 THEN stamp_us END"
-    return (
-        parsed.where("bad_cells = 0")
-        .selectExpr(
-            f"{device_key()} AS id",
-            "file_id",
-            "line_no",
-            "unix_micros(uploaded_at) + line_no * 1000000 AS stamp_us",
-            "posexplode(concat(numbers, array(0D, 0D))) AS (slot, number)",
-        )
+def _after_each_record(state: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
+    """One change per record."""
+    boxes = (
+        f"if(numbers[{slot}] IS NULL, null, struct(cast({finite(f'numbers[{slot}]')} AS "
+        f"{field.dataType.simpleString()}) AS value)) AS {quoted(field.name)}"
+        for slot, field in enumerate(catalog.fields)
+    )
+    timestamp = f"struct({floor_div('stamp_us', 1_000)} AS value) AS timestamp"
+    updated_at = "struct(timestamp_micros(stamp_us) AS value) AS updated_at"
+    writes = records.selectExpr("id", "seq", "file_id", "line_no", timestamp, updated_at, *boxes)
+    return boxed_changes(state, writes, [TIMESTAMP, UPDATED_AT, *catalog.fields], ["seq", "line_no"])
+
+
+def _after_all_records(state: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per device. Without subscribers, an aggregation can take the place of the far dearer window."""
+    stamps = f"CASE slot - {len(catalog)} WHEN 0 THEN {floor_div('stamp_us', 1_000)} WHEN 1 THEN stamp_us END"
+    slots = "posexplode(concat(numbers, array(0D, 0D))) AS (slot, number)"
+    cells = (
+        records.selectExpr("id", "seq", "line_no", "stamp_us", slots)
         .where("number IS NOT NULL")
-        .selectExpr("id", "file_id", "line_no", "slot", f"{finite('number')} AS number", f"{stamps} AS whole")
+        .selectExpr("id", "seq", "line_no", "slot", f"{finite('number')} AS number", f"{stamps} AS whole")
     )
+    return upsert_cells(state, last_cells(cells, ["seq", "line_no"]), [*catalog.fields, TIMESTAMP, UPDATED_AT])

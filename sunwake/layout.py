@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from sunwake.catalog import BOOKKEEPING_COLUMNS, Catalog
+from sunwake.catalog import BOOKKEEPING_COLUMNS, CHANGE_COLUMNS, Catalog
 from sunwake.functions.sql import array, quoted
 
 # The key of a sender that gives no id.
@@ -52,6 +52,10 @@ TIMESTAMP = StructField("timestamp", LongType())
 REQUIRED_TIMESTAMP = StructField("timestamp", LongType(), nullable=False)
 UPDATED_AT = StructField("updated_at", TimestampType())
 
+CHANGE_SCHEMA = StructType([StructField(name, data_type) for name, data_type in CHANGE_COLUMNS.items()])
+# What orders a device's changes. For a log, ``seq`` is its place in the batch; other changes have no ``line_no``.
+CHANGE_ORDER = ("write_no", "seq", "line_no")
+
 HISTORY_SCHEMA = StructType(
     [
         StructField("id", LongType(), nullable=False),

@@ -1,35 +1,46 @@
 """Quick looks at the latest-state and history tables."""
 
-from collections.abc import Mapping
-from functools import reduce
+import logging
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sunwake.functions.sql import literal
 
+logger = logging.getLogger(__name__)
+
+_STATUS = pa.schema(
+    {
+        "table_name": pa.string(),
+        "row_count": pa.int64(),
+        "column_count": pa.int32(),
+        "last_update": pa.timestamp("us", "UTC"),
+    }
+)
+
 
 def _write_time(table: DataFrame) -> str:
     return "updated_at" if "updated_at" in table.columns else "created_at"
 
 
-def table_status(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
-    """Each table's size and last write. For a missing table, given as None, all three are null."""
+def table_status(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Open each table and give its size and last write. If that fails, the reason is logged and all three are null."""
 
-    def status(name: str, table: DataFrame | None) -> DataFrame:
-        if table is None:
-            schema = "table_name string, row_count bigint, column_count int, last_update timestamp"
-            return spark.createDataFrame([(name, None, None, None)], schema)
-        return table.selectExpr(
-            f"{literal(name)} AS table_name",
-            "count(*) AS row_count",
-            f"{len(table.columns)} AS column_count",
-            f"max({_write_time(table)}) AS last_update",
-        )
+    def status(name: str) -> dict:
+        try:
+            table = tables[name]()
+            rows, last_update = table.selectExpr("count(*)", f"unix_micros(max({_write_time(table)}))").first()
+        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+            logger.warning("%s cannot be read: %s", name, " ".join(str(error).splitlines()[:2]))
+            return {"table_name": name}
+        return {"table_name": name, "row_count": rows, "column_count": len(table.columns), "last_update": last_update}
 
-    return reduce(DataFrame.unionByName, (status(name, table) for name, table in tables.items()))
+    return spark.createDataFrame(pa.Table.from_pylist([status(name) for name in tables], _STATUS))
 
 
 def peek(spark: SparkSession, tables: Mapping[str, DataFrame], rows: int = 1) -> DataFrame:

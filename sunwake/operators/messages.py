@@ -12,8 +12,9 @@ from pyspark.sql.types import StructField
 from sunwake.catalog import Catalog
 from sunwake.functions import json
 from sunwake.functions.parsing import integer_bits, misfit
-from sunwake.functions.sql import NAN, bind, literal, named, place_among
+from sunwake.functions.sql import MIN_BIGINT, NAN, bind, literal, named, place_among
 from sunwake.layout import DEFAULT_DEVICE
+from sunwake.operators.joins import join_lookup
 
 _MEMBERS = json.members("body", ignore_case=True)
 
@@ -22,7 +23,8 @@ def parse_requests(messages: DataFrame, fields: Sequence[StructField]) -> DataFr
     """Add each request's ``id``, the ``cells`` that it supplies and, if it must be refused, a ``reason``.
 
     A cell has the ``slot`` of its field and the value as ``number``, null to clear the field. ``whole``
-    repeats an integer exactly, since a double cannot hold every bigint. Unknown names are ignored.
+    repeats an integer exactly, since a double cannot hold every bigint; it is also what integers and flags are
+    judged by. Unknown names are ignored.
     """
     names = literal([field.name for field in fields])
     bits = f"{literal([integer_bits(field.dataType) for field in fields])}[member.slot]"
@@ -31,10 +33,17 @@ def parse_requests(messages: DataFrame, fields: Sequence[StructField]) -> DataFr
     known = f"filter(transform(members, member -> {slotted}), member -> member.slot >= 0)"
     truth = f"if({bits} = 1, double({json.as_truth('member.token')}), null)"
     number = f"if(member.token IS NULL, null, coalesce({json.as_number('member.token')}, {truth}, {NAN}))"
-    whole = f"if({bits} = 64, try_cast(member.token AS bigint), null)"
-    valued = f"transform({known}, member -> struct(member.slot AS slot, {number} AS number, {whole} AS whole))"
-    problem = f"if(member.whole IS NULL, {misfit('member.number', bits)}, null)"
-    problems = f"concat_ws(', ', transform(cells, member -> concat({problem}, ' in ', {names}[member.slot])))"
+    whole = f"if({bits} > 0, {json.as_integer('member.token')}, null)"
+    valued = f"transform(known, member -> struct(member.slot AS slot, {number} AS number, {whole} AS whole))"
+    token = "known[place].token"
+    problem = f"""CASE
+        WHEN member.whole IS NOT NULL AND {bits} = 64 THEN null
+        WHEN member.whole IS NOT NULL OR {bits} = 0 OR {json.kind_of(token)} != 'number'
+            THEN {misfit("member.number", bits)}
+        WHEN {bits} = 1 THEN 'not_boolean'
+        ELSE if({json.has_fraction(token)}, 'fraction', 'overflow')
+    END"""
+    problems = f"concat_ws(', ', transform(cells, (member, place) -> concat({problem}, ' in ', {names}[member.slot])))"
     sender = bind(
         "given",
         "filter(members, member -> member.name = 'id')",
@@ -47,11 +56,22 @@ def parse_requests(messages: DataFrame, fields: Sequence[StructField]) -> DataFr
     END"""
     return (
         messages.selectExpr("*", f"{_MEMBERS} AS members")
+        .selectExpr("*", f"{known} AS known")
         .selectExpr("*", f"{sender} AS id", f"{valued} AS cells")
-        .selectExpr("* EXCEPT (members)", f"{reason} AS reason")
+        .selectExpr("* EXCEPT (members, known)", f"{reason} AS reason")
     )
 
 
+def still_current(requests: DataFrame, applied: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Drop the ``cells`` that a request with a greater ``seq`` has already set, going by its ``fields``."""
+    settings = applied.join(requests.select("id").distinct(), "id", "semi").selectExpr("*", "explode(fields) AS field")
+    newest = settings.groupBy("id", "field").agg(*named(seq="max(seq)"))
+    per_device = newest.groupBy("id").agg(*named(set_by="map_from_entries(collect_list(struct(field, seq)))"))
+    names = literal([field.name for field in fields])
+    current = f"filter(cells, cell -> seq >= coalesce(set_by[{names}[cell.slot]], {MIN_BIGINT})) AS cells"
+    return join_lookup(requests, per_device, ["id"]).selectExpr("* EXCEPT (cells, set_by)", current)
+
+
 def refused(requests: DataFrame) -> DataFrame:
     """Each of the parsed requests that cannot be applied, once."""
     return requests.where("reason IS NOT NULL").select("seq", "received_at", "body", "reason").distinct()

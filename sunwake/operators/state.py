@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
 
 from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, named, places_of, quoted
-from sunwake.layout import HISTORY_SIGNALS, conformed, device_key, signal_fields
+from sunwake.layout import CHANGE_ORDER, CHANGE_SCHEMA, HISTORY_SIGNALS, conformed, device_key, signal_fields
 from sunwake.operators.series import POSITION, Series, latest, max_before
 
 
 def as_updates(records: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """Records as ``seq`` and a state row. Given the ``state``, they take exactly its signals."""
+    """Records as ``seq`` and a state row. Given the ``state``, they have its signals and then any new ones."""
     signals = (quoted(field.name) for field in signal_fields(records.schema))
     updates = records.selectExpr("seq", f"{device_key()} AS id", "timestamp", "received_at AS updated_at", *signals)
     if state is None or updates.dtypes[1:] == state.dtypes:
         return updates
-    return conformed(updates, [updates.schema["seq"], *state.schema])
+    known = {"seq", *(column.lower() for column in state.columns)}
+    gained = [field for field in updates.schema if field.name.lower() not in known]
+    return conformed(updates, [updates.schema["seq"], *state.schema, *gained])
 
 
 def latest_state(records: DataFrame) -> DataFrame:
@@ -38,9 +40,9 @@ def upsert(state: DataFrame, records: DataFrame) -> DataFrame:
     return upsert_cells(state, *last_supplied(as_updates(records, state)))
 
 
-def last_supplied(updates: DataFrame) -> tuple[DataFrame, list[StructField]]:
+def last_supplied(updates: DataFrame, *, with_seq: bool = False) -> tuple[DataFrame, list[StructField]]:
     """The `last_cells` of a table or stream of updates, and the fields that their slots stand for."""
-    fields = [field for field in updates.schema if field.name not in ("id", "seq")]
+    fields = [field for field in updates.schema if field.name != "id" and (with_seq or field.name != "seq")]
     return last_cells(_supplied_cells(updates, fields), ["seq"]), fields
 
 
@@ -91,10 +93,13 @@ def _supplied_cells(updates: DataFrame, fields: Sequence[StructField]) -> DataFr
 
 
 def _by_slot(cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """One row per id with its ``_numbers`` and ``_wholes``, and for each slot the ``_places`` of its cell."""
-    listed = cells.groupBy("id").agg(*named(cells="collect_list(struct(slot, number, whole))"))
-    places = places_of("cells.slot", len(fields))
-    return listed.selectExpr("id", "cells.number AS _numbers", "cells.whole AS _wholes", f"{places} AS _places")
+    return _placed(cells.groupBy("id").agg(*named(cells="collect_list(struct(slot, number, whole))")), fields)
+
+
+def _placed(listed: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Replace a list of ``cells`` with its ``_numbers`` and ``_wholes``, and each slot's ``_places`` among them."""
+    parts = ("cells.number AS _numbers", "cells.whole AS _wholes", f"{places_of('cells.slot', len(fields))} AS _places")
+    return listed.selectExpr("* EXCEPT (cells)", *parts)
 
 
 def _new_value(slot: int, field: StructField) -> str:
@@ -108,39 +113,75 @@ def _new_value(slot: int, field: StructField) -> str:
 
 def insert_if_absent(state: DataFrame, offers: DataFrame, now: Column | None = None) -> DataFrame:
     """The state plus the first offer, by ``seq``, of each id that it lacks, updated ``now``."""
+    return state.unionByName(first_offers(state, offers, now).drop("seq", "change_type"), allowMissingColumns=True)
+
+
+def first_offers(state: DataFrame, offers: DataFrame, now: Column | None = None) -> DataFrame:
+    """The rows that `insert_if_absent` adds, each with its ``seq`` and ``change_type``."""
     offered = {
-        column: f"min_by({quoted(column)}, seq)"
-        for column in offers.columns
-        if column not in ("seq", "id", "updated_at")
+        column: f"min_by({quoted(column)}, seq)" for column in offers.columns if column not in ("id", "updated_at")
     }
     new_rows = (
         offers.groupBy(F.expr(f"{device_key('id')} AS id"))
         .agg(*named(**offered))
         .join(state, "id", "anti")
-        .withColumn("updated_at", F.current_timestamp() if now is None else now)
+        .withColumns({"updated_at": F.current_timestamp() if now is None else now, "change_type": F.lit("INSERT")})
     )
-    return state.unionByName(new_rows, allowMissingColumns=True)
+    return state.limit(0).unionByName(new_rows, allowMissingColumns=True)
+
+
+def merged_changes(state: DataFrame, cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """As `upsert_cells` on the rows of just the cells' devices, with a ``change_type``."""
+    known = state.selectExpr("*", "'UPDATE' AS change_type")
+    return upsert_cells(known, cells, fields).fillna({"change_type": "INSERT"})
 
 
 def change_rows(state: DataFrame, records: DataFrame) -> DataFrame:
     """For each record its ``seq``, its ``change_type`` and the device's whole state row just afterwards."""
     updates = as_updates(records, state)
-    columns = [column for column in updates.columns if column not in ("id", "seq")]
-    series = Series.measure(updates, ["id"], ["seq"])
-    running = {column: latest(quoted(column)) for column in columns}
-    stored_first = updates.unionByName(state.selectExpr(f"{MIN_BIGINT} AS seq", "*"))
-    return (
-        series.scan(stored_first, _position=POSITION, **running)
-        .where(f"seq > {MIN_BIGINT}")
-        .selectExpr("seq", "if(_position = 0, 'INSERT', 'UPDATE') AS change_type", "id", *map(quoted, columns))
+    return _after_each(state, updates, ["seq"], [column for column in updates.columns if column not in ("id", "seq")])
+
+
+def boxed(writes: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Replace each write's list of ``cells`` with a column per field, in the form that `boxed_changes` takes."""
+    boxes = (
+        f"if(_places[{slot}] < 0, null, struct({_new_value(slot, field)} AS value)) AS {quoted(field.name)}"
+        for slot, field in enumerate(fields)
     )
+    return _placed(writes, fields).selectExpr(*(column for column in writes.columns if column != "cells"), *boxes)
+
+
+def boxed_changes(
+    state: DataFrame, writes: DataFrame, fields: Sequence[StructField], order: Sequence[str]
+) -> DataFrame:
+    """As `change_rows`, for writes that can clear a field: each is null if not supplied, or else ``struct(value)``."""
+    names = {field.name: quoted(field.name) for field in fields}
+    boxes = {column: f"struct({names[column]} AS value)" for column in state.columns if column in names}
+    stored = state.selectExpr(*(f"{boxes.get(column, quoted(column))} AS {quoted(column)}" for column in state.columns))
+    rows = _after_each(stored, writes, order, list(dict.fromkeys([*state.drop("id").columns, *names])))
+    unboxed = (f"{names[name]}.value AS {names[name]}" if name in names else quoted(name) for name in rows.columns)
+    return rows.selectExpr(*unboxed)
+
 
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The state rows that some published changes leave behind."""
+    place = f"struct({', '.join(CHANGE_ORDER)})"
+    newest = changes.groupBy("id").agg(*named(_place=f"max({place})"))
+    placed = changes.selectExpr("*", f"{place} AS _place")
+    return placed.join(newest, ["id", "_place"], "semi").drop("_place", *CHANGE_SCHEMA.names)
 
-def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The state after `change_rows`, each of which is a whole row."""
-    newest = changes.groupBy("id").agg(*named(seq="max(seq)"))
-    changed = changes.join(newest.select("seq"), "seq", "semi").drop("seq", "change_type")
-    return state.join(newest, "id", "anti").unionByName(changed)
+
+def _after_each(state: DataFrame, updates: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fill the null ``columns`` of each update from the device's earlier updates, and then from its stored row."""
+    stored = state.selectExpr(*(f"{MIN_BIGINT} AS {column}" for column in order), "*")
+    others = [column for column in updates.columns if column != "id" and column not in columns]
+    running = {column: latest(quoted(column)) for column in columns}
+    return (
+        Series.measure(updates, ["id"], order)
+        .scan(updates.unionByName(stored, allowMissingColumns=True), _position=POSITION, **running)
+        .where(f"{order[0]} > {MIN_BIGINT}")
+        .selectExpr(*others, "if(_position = 0, 'INSERT', 'UPDATE') AS change_type", "id", *map(quoted, columns))
+    )
 
 
 def state_as_of(requests: DataFrame, records: DataFrame, signals: Sequence[str] = HISTORY_SIGNALS) -> DataFrame:

@@ -8,18 +8,23 @@ from sunwake.layout import TIMESTAMP
 from sunwake.operators import catalogs
 from sunwake.operators.messages import field_audit, parse_requests, refusal_counts
 from sunwake.sources.dataset import read_catalog, read_spread, read_table
-from sunwake.sources.scratch import checkpointed
+from sunwake.sources.scratch import checkpointed, scratch_path
 
 logger = logging.getLogger(__name__)
 
 
-def signal_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per catalog copy and signal, in file order. Unreadable copies are reported in the log."""
-    copies = checkpointed(_parsed_copies(spark, data_dir).drop("holder"))
-    count, first = copies.where("members IS NULL").selectExpr("count(*)", "min(copy_id)").first()
-    if count:
-        logger.warning("%d catalog copies are unreadable; the first is copy %d", count, first)
-    return catalogs.catalog_entries(copies).drop("group_label")
+def signal_catalog(spark: SparkSession, data_dir: str, unreadable_path: str | None = None) -> DataFrame:
+    """One typed row per catalog copy and signal, in file order.
+
+    The copies that cannot be read are listed in a new Parquet table, whose path is logged.
+    """
+    copies = checkpointed(_parsed_copies(spark, data_dir))
+    unreadable = copies.where("members IS NULL").drop("members")
+    if count := unreadable.count():
+        path = unreadable_path or scratch_path(spark, "unreadable-copies")
+        unreadable.write.parquet(path)
+        logger.warning("%d catalog copies are unreadable; they are listed in %s", count, path)
+    return catalogs.catalog_entries(copies).drop("holder", "group_label")
 
 
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,16 @@ is the same for any number of them.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sunwake.layout import HISTORY_SIGNALS, STATE_COLUMNS, pack_signals
+from sunwake.jobs.state import merge_records, seed, start_publishing
+from sunwake.layout import HISTORY_SIGNALS, STATE_COLUMNS, no_rows, pack_signals
+from sunwake.plans.state.queries import SEEDING_TIME
 from sunwake.sources.dataset import read_catalog, read_latest, read_records, read_spread, read_table
 from sunwake.sources.store import Store
 from sunwake.streaming import alerts, archive, drives, latest, silences, windows
 from sunwake.streaming.replay import DEFAULT_DELIVERIES, replay, replay_logs
+from sunwake.streaming.runs import Run
 
 _ENVELOPE = ("seq", "device_id", "timestamp", "received_at")
 _BY_ARRIVAL_TIME = "unix_micros(received_at)"
@@ -50,6 +54,30 @@ def stream_changes(spark: SparkSession, data_dir: str, deliveries: int = DEFAULT
     return pack_signals(store.changes.read(), "seq", "change_type", *STATE_COLUMNS)
 
 
+def live_upload_feed(spark: SparkSession, data_dir: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
+    """The change that subscribers get for each good record of the streamed logs, stamped with the wall clock."""
+    store = _store_with_state(spark, data_dir)
+    start_publishing(store)
+    job = partial(latest.follow_logs, store=store, catalog=read_catalog(spark, data_dir), wall_clock=True, own_ids=True)
+    replay_logs(read_table(spark, data_dir, "log_files"), read_table(spark, data_dir, "log_lines"), job, deliveries)
+    return pack_signals(store.changes.read(), "file_id", "line_no", "change_type", *STATE_COLUMNS)
+
+
+def publish_state_writes(spark: SparkSession, data_dir: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
+    """What a subscriber receives from seeding, then a batch merge and, after it has restarted, the JSON requests."""
+    store = _store_with_state(spark, data_dir)
+    start_publishing(store)
+    received, subscriber = store.table("received"), Run(f"{store.path}/subscriber")
+    seed(read_table(spark, data_dir, "initial_rows"), store, F.lit(SEEDING_TIME), "initial-rows")
+    merge_records(read_spread(spark, data_dir, "sensor_records"), store, "sensor-records")
+    latest.subscribe(store, subscriber, received.append).awaitTermination()
+    job = partial(latest.follow_requests, store=store, catalog=read_catalog(spark, data_dir))
+    replay(read_spread(spark, data_dir, "upsert_messages"), "seq", job, deliveries=deliveries)
+    latest.subscribe(store, subscriber, received.append).awaitTermination()
+    changes = received.read() if received.exists() else no_rows(spark, store.changes.schema())
+    return pack_signals(changes, "writer", "seq", "change_type", *STATE_COLUMNS)
+
+
 def stream_history_append(spark: SparkSession, data_dir: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
     """The history that a stream of the records fills, each exactly once."""
     store = Store.scratch(spark)

@@ -1,15 +1,5 @@
-WITH fields AS (${request_fields}),
-given AS (${request_values}),
-refused AS (
-    SELECT seq FROM given WHERE reason IS NOT NULL
-    UNION
-    SELECT seq FROM fields WHERE name = 'id' AND json_kind <> 'VARCHAR'
-),
-accepted AS (
-    SELECT DISTINCT seq, received_at, coalesce(item ->> '$', 'latest') AS id
-    FROM upsert_messages ANTI JOIN refused USING (seq) LEFT JOIN (FROM fields WHERE name = 'id') USING (seq)
-    WHERE ${object_body} IS NOT NULL
-),
+WITH given AS (${request_values}),
+accepted AS (${accepted_requests}),
 writes AS (
     SELECT id, name, number AS value, [1, seq] AS turn FROM accepted JOIN given USING (seq)
     UNION ALL

@@ -1,10 +1,12 @@
 """Setting up and inspecting ``telemetry_latest`` and ``telemetry_history``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.jobs.setup import describe, set_up
 from sunwake.operators import inspection
-from sunwake.sources.dataset import read_catalog, read_history, read_if_present, read_latest, read_table
+from sunwake.sources.dataset import read_catalog, read_history, read_latest, read_table
 from sunwake.sources.store import Store
 
 _TABLES = ("telemetry_latest", "telemetry_history")
@@ -18,8 +20,8 @@ def create_and_seed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and last write of both tables. A missing one is reported with nulls."""
-    return inspection.table_status(spark, {name: read_if_present(spark, data_dir, name) for name in _TABLES})
+    """The size and last write of both tables. One that is missing or unreadable is reported with nulls."""
+    return inspection.table_status(spark, {name: partial(read_table, spark, data_dir, name) for name in _TABLES})
 
 
 def peek(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sunwake.catalog import Catalog
 from sunwake.sources.folders import Folder
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    return read_table(spark, data_dir, name) if Folder(spark, data_dir).exists(f"{name}.parquet") else None
-
-
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_records")
 
@@ -43,8 +41,5 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if 2 * len(rows.inputFiles()) >= cores:
-        return rows
-    scans = rows.selectExpr("spark_partition_id() AS task")
-    busy_tasks = scans.selectExpr("size(collect_set(task))").first()[0]
-    return rows if 2 * busy_tasks >= cores else rows.repartition(cores)
+    pieces = max(len(rows.inputFiles()), Folder(spark, data_dir).size(f"{name}.parquet") // _ROW_GROUP_BYTES)
+    return rows if 2 * pieces >= cores else rows.repartition(cores)

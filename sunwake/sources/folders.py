@@ -32,12 +32,12 @@ class Folder:
         paths = self._java("commons.lang3.ArrayUtils").toString(self._java("hadoop.fs.FileUtil").stat2Paths(entries))
         return sorted(name[:-1] for name in paths.split(self.child(""))[1:])
 
-    def size(self) -> int:
+    def size(self, name: str = "") -> int:
         """The bytes in all files at or below the path."""
-        return self._files.getContentSummary(self._at("")).getLength()
+        return self._files.getContentSummary(self._at(name)).getLength()
 
-    def create(self) -> None:
-        self._files.mkdirs(self._at(""))
+    def modified_ms(self, name: str = "") -> int:
+        return self._files.getFileStatus(self._at(name)).getModificationTime()
 
     def new_name(self, prefix: str) -> str:
         """The name for a new entry. Only entries named here can be renamed or discarded through this object."""
@@ -50,10 +50,14 @@ class Folder:
 
     def rename(self, old_name: str, new_name: str) -> None:
         self._made.remove(old_name)
-        if self.exists(new_name) or not self._files.rename(self._at(old_name), self._at(new_name)):
-            raise OSError(f"could not rename {self.child(old_name)} to {new_name}")
+        self._move(old_name, new_name)
         self._made.add(new_name)
 
+    def shelve(self, name: str, shelf: str) -> None:
+        """Keep any entry, whole, in a subfolder. That never makes it one that can be discarded."""
+        self._files.mkdirs(self._at(shelf))
+        self._move(name, f"{shelf}/{name}")
+
     def discard(self, name: str) -> None:
         self._made.remove(name)
         self._files.delete(self._at(name), True)
@@ -73,6 +77,10 @@ class Folder:
         finally:
             stream.close()
 
+    def _move(self, old_name: str, new_name: str) -> None:
+        if self.exists(new_name) or not self._files.rename(self._at(old_name), self._at(new_name)):
+            raise OSError(f"could not rename {self.child(old_name)} to {new_name}")
+
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(self.child(name))
 

@@ -14,6 +14,7 @@ from sunwake.functions.sql import literal, named
 from sunwake.operators.cells import header_layout, with_header
 from sunwake.session import task_count
 from sunwake.sources.folders import Folder
+from sunwake.sources.scratch import checkpointed
 from sunwake.sources.tables import Commits
 from sunwake.sources.text_files import write_files
 
@@ -26,6 +27,9 @@ DEVICES_TABLE = "_export/devices"
 ARCHIVE_FILE_ID = "bigint(substr(log_name, length('log-') + 1))"
 
 _TASK_BYTES = 64 * 2**20
+# A compressed log is taken to hold this many times its size.
+_INFLATION = 64
+_COMPRESSED = r"\.(gz|bz2|zst|zstd|lz4|snappy|deflate)$"
 _STEM = r"[/=]([^/=.]+)\.\d+\.csv(/[^/]*)?$"
 # A restored part of an archived log: its name, and the line number that its header stands for.
 _PART = r"[/=](log--?\d+)\.from-(-?\d+)\.csv(/[^/]*)?$"
@@ -40,8 +44,9 @@ _NUMBERED = ("log_name", "header_no + position AS line_no", "line_text", "positi
 class LogFolder:
     """The logs at or below a path, or those of the newest export in it.
 
-    Their *manifest* has a row per log: ``log_name``, ``file_id`` (upload order), ``device_id`` and
-    ``uploaded_at``. If none is given, every file is listed, in order of path and with its modification time.
+    Their *manifest* has a row per log: ``log_name``, ``file_id``, ``device_id``, ``uploaded_at`` and, unless the
+    ids are in upload order, an ``upload_no`` that is. If none is given, every file is listed in the order of its
+    modification time and then its path, with a hash of both as its id. The files of an export share one time.
     """
 
     def __init__(
@@ -49,7 +54,8 @@ class LogFolder:
     ) -> None:
         self.spark = spark
         exports = Commits(spark, path)
-        self.folder = Folder(spark, next(map(exports.path, reversed(exports.current())), path))
+        self._export = next(map(exports.path, reversed(exports.current())), None)
+        self.folder = Folder(spark, self._export or path)
         self._manifest = manifest
         self._device_id = device_id
 
@@ -60,13 +66,15 @@ class LogFolder:
         if batch is None:
             listing = self.spark.read.load(self.folder.path, "binaryFile", recursiveFileLookup=True)
             batch = listing.selectExpr(*_FILE)
-        # One row per file: no more than the listing that Spark holds in one place to plan the scan.
-        files = batch.select("path", "modified_at").distinct().selectExpr(
+        if self._export:
+            batch = batch.selectExpr("path", f"timestamp_millis({self.folder.modified_ms()}L) AS modified_at")
+        files = batch.select("modified_at", "path").distinct().sort("modified_at", "path").selectExpr(
             "path AS log_name",
-            "bigint(row_number() OVER (ORDER BY path)) AS file_id",
+            "xxhash64(path, modified_at) AS file_id",
+            "monotonically_increasing_id() AS upload_no",
             "modified_at AS uploaded_at",
         )
-        return self.with_devices(files)
+        return self.with_devices(checkpointed(files))
 
     def with_devices(self, rows: DataFrame) -> DataFrame:
         """Add the ``device_id`` of each ``log_name``: the folder's own, or else the one that its export noted."""
@@ -78,22 +86,26 @@ class LogFolder:
 
     def lines(self, columns: Sequence[str]) -> DataFrame:
         """The lines of all logs, each with its ``log_name``, laid out for the wanted columns."""
-        is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
+        inflation = f"if(_metadata.file_name RLIKE {literal(_COMPRESSED)}, {_INFLATION}, 1)"
+        is_small = f"_metadata.file_size * {inflation} <= {WHOLE_FILE_BYTES}"
         size = self.folder.size()
         whole = self.spark.read.text(self.folder.path, wholetext=True, recursiveFileLookup=True)
         # Spark counts every file as at least 4 MB, which makes far too many tasks of short logs.
         tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
         lines = _whole_file_lines(whole.where(is_small).selectExpr(*_FILE, "value").coalesce(tasks), columns)
-        if size <= WHOLE_FILE_BYTES:
+        if size * _INFLATION <= WHOLE_FILE_BYTES:
             return lines
         splits = self.spark.read.text(self.folder.path, lineSep="\n", recursiveFileLookup=True)
         return lines.unionByName(split_lines(splits.where(f"NOT {is_small}").selectExpr(*_SPLIT_LINES), columns))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The text of new logs as they appear. `split_lines` turns a micro-batch into log lines."""
+        """The text of new logs as they appear. `split_lines` turns a micro-batch into log lines.
+
+        Spark takes ``max_files`` at a time by modification time. An export is one batch, to keep its parts in order.
+        """
         # By default Spark ignores a file that was last modified a week before the newest one.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if max_files:
+        if max_files and not self._export:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.text(self.folder.path, lineSep="\n", recursiveFileLookup=True).selectExpr(*_SPLIT_LINES)
 

@@ -11,7 +11,7 @@ from sunwake.functions.times import FIRST_DATED_MS, LAST_DATED_MS, utc_date
 from sunwake.layout import HISTORY_SCHEMA, conformed, no_rows, signal_fields
 from sunwake.operators.history import assign_ids
 from sunwake.sources.scratch import scratch_path
-from sunwake.sources.tables import Commit, Table
+from sunwake.sources.tables import Commit, KeyedTable, Table
 
 EVENT_DATE = "event_date"
 
@@ -43,7 +43,7 @@ class History:
         return self.table.notes().get("last_id", 0)
 
     def loads(self) -> list[LoadReport]:
-        """The counts of every load so far, oldest first."""
+        """The counts of the loads, oldest first; of small ones only until a while after they have been merged."""
         commits = self.table.commits
         return [LoadReport(**commits.notes(commit)["load"]) for commit in commits.all() if commit.mode == "append"]
 
@@ -67,7 +67,8 @@ class History:
         after = self.last_id()
         numbered = assign_ids(rows, order, after, row_count=load.loaded)
         stored = by_date(conformed(numbered, self.schema()))
-        return self.table.append(stored, label, last_id=after + load.loaded, load=load._asdict())
+        notes = {"last_id": after + load.loaded, "load": load._asdict()}
+        return self.table.write(stored, "append", label, lambda: notes)
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make ``rows``, ids and all, the whole table. Until that has succeeded, readers see the old one."""
@@ -90,23 +91,27 @@ def by_date(rows: DataFrame) -> DataFrame:
     return dated.hint("rebalance", EVENT_DATE).sortWithinPartitions(EVENT_DATE, "device_id", "timestamp")
 
 
-def on_days_of(table: Table, rows: DataFrame, max_days: int = 5_000) -> DataFrame:
+def on_days_of(table: Table, rows: DataFrame, max_days: int = 5_000, max_ranges: int = 64) -> DataFrame:
     """The part of a table partitioned `by_date` that can share a timestamp with ``rows``.
 
-    If these span more than ``max_days`` days, that is taken to be the whole table.
+    Up to ``max_ranges`` days, the scan is narrowed to the span of the rows within each. If they fall on more than
+    ``max_days`` days, it is the whole table.
     """
-    days = rows.selectExpr(f"unix_date({utc_date('timestamp')})").distinct().take(max_days + 1)
+    by_day = rows.groupBy(F.expr(f"unix_date({utc_date('timestamp')})"))
+    days = by_day.agg(F.min("timestamp"), F.max("timestamp")).take(max_days + 1)
     if len(days) > max_days:
         return table.read()
-    listed = ", ".join(["null", *(f"date_from_unix_date({day})" for (day,) in days if day is not None)])
-    return table.read().where(f"{EVENT_DATE} IS NULL OR {EVENT_DATE} IN ({listed})")
+    listed = ", ".join(["null", *(f"date_from_unix_date({day})" for day, _, _ in days if day is not None)])
+    stored = table.read().where(f"{EVENT_DATE} IS NULL OR {EVENT_DATE} IN ({listed})")
+    spans = [f"timestamp >= {low}L AND timestamp <= {high}L" for _, low, high in days if low is not None]
+    return stored.where(" OR ".join(spans) or "false") if len(spans) <= max_ranges else stored
 
 
 class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.latest = Table(spark, f"{self.path}/latest", required=["id"])
+        self.latest = KeyedTable(spark, f"{self.path}/latest")
         self.history = History(spark, f"{self.path}/history")
         self.changes = self.table("changes")
         self.rejected_lines = self.table("rejected_lines")
@@ -119,5 +124,9 @@ class Store:
         """A new, empty store in the session's shared folder."""
         return cls(spark, scratch_path(spark, "store"))
 
+    def publishes(self) -> bool:
+        """Whether the writes to the latest state go to ``changes`` too."""
+        return self.changes.exists()
+
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.path}/{name}", partition_by)

@@ -1,35 +1,39 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Each write goes to a hidden folder and is then renamed to ``commit=<number>.<mode>.<label>``. Readers take
-the newest ``replace`` commit and the ``append`` commits after it, so they never see half a write, and a
-write whose label is already there is skipped. This needs one writer per table and a file system that
-renames folders atomically.
-
-A long-running writer clears away its own old versions. Those of earlier runs are never deleted;
-`Commits.superseded` says which may be.
+Each write goes to a hidden folder and is then renamed to ``commit=<number>.<mode>.<label>``. An ``append`` adds
+rows, a ``replace`` takes the place of all commits before it, and a ``merge`` that of the last few, with the same
+rows. Readers never see half a write, and a write whose label is still there is skipped. This needs one writer
+per table and a file system that renames folders atomically.
+
+Small commits are merged as they pile up, and superseded ones leave the folder after a grace period, so it stays
+short however long a stream runs. A writer deletes only what it wrote itself; what earlier runs wrote is kept,
+in ``_superseded``.
 """
 
 import json
+import math
 import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
 from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sunwake.layout import no_rows
 from sunwake.sources.folders import Folder
 
-Mode = Literal["append", "replace"]
+Mode = Literal["append", "replace", "merge"]
 Notes = dict[str, Any]
 
 GRACE_SECONDS = 900
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
-_COMMIT = re.compile(rf"commit=(\d+)\.(append|replace)\.({_LABEL.pattern})")
+_COMMIT = re.compile(rf"commit=(\d+)\.(append|replace|merge)\.({_LABEL.pattern})")
 _NOTES_FILE = "_notes.json"
+_SUPERSEDED = "_superseded"
 
 
 class Commit(NamedTuple):
@@ -38,28 +42,38 @@ class Commit(NamedTuple):
     mode: str
     label: str
 
+    @property
+    def first(self) -> int:
+        """The least number among the commits that this one stands for. The label of a merge begins with it."""
+        if self.mode == "merge":
+            return int(self.label.partition("-")[0])
+        return self.number if self.mode == "append" else 0
+
 
 class Commits:
     """The completed writes in a folder, whatever their file format."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, grace_seconds: float | None = None) -> None:
         self.folder = Folder(spark, path)
-        self._superseded_at: dict[str, float] = {}
+        self.grace_seconds = GRACE_SECONDS if grace_seconds is None else grace_seconds
 
     def all(self) -> list[Commit]:
         matches = filter(None, map(_COMMIT.fullmatch, self.folder.names("commit=*")))
         return [Commit(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
-    def current(self) -> list[Commit]:
-        """The commits that make up the content now, oldest first."""
-        commits = self.all()
-        start = max((place for place, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-        return commits[start:]
+    def current(self, as_of: float = math.inf) -> list[Commit]:
+        """The commits that make up the content, now or just after the commit numbered ``as_of``; oldest first."""
+        commits = []
+        for commit in reversed(self.all()):
+            if commit.number <= as_of:
+                commits.append(commit)
+                as_of = commit.first - 1
+        return commits[::-1]
 
     def superseded(self) -> list[str]:
-        """The paths that new readers no longer use, for a retention policy to remove."""
-        oldest_in_use = min((commit.number for commit in self.current()), default=0)
-        return [self.path(commit) for commit in self.all() if commit.number < oldest_in_use]
+        """The paths that new readers no longer use."""
+        in_use, kept = set(self.current()), Folder(self.folder.spark, self.folder.child(_SUPERSEDED))
+        return [*map(kept.child, kept.names("commit=*")), *(self.path(old) for old in self.all() if old not in in_use)]
 
     def find(self, label: str | None) -> Commit | None:
         return next((commit for commit in self.all() if commit.label == label), None)
@@ -67,40 +81,47 @@ class Commits:
     def path(self, commit: Commit) -> str:
         return self.folder.child(commit.name)
 
-    def notes(self, commit: Commit) -> Notes:
-        return json.loads(self.folder.read_text(f"{commit.name}/{_NOTES_FILE}"))
+    def notes(self, commit: Commit | None = None) -> Notes:
+        """The notes of a commit, by default the newest; empty if there is none."""
+        commit = commit or next(reversed(self.all()), None)
+        return json.loads(self.folder.read_text(f"{commit.name}/{_NOTES_FILE}")) if commit else {}
 
-    def publish(self, write: Callable[[str], Notes | None], mode: Mode, label: str | None = None) -> Commit:
-        """Have ``write`` fill a new folder, then make that visible together with the notes it returns."""
+    def publish(self, write: Callable[[str], Notes | None], mode: Mode, label: str | None = None) -> Commit | None:
+        """Have ``write`` fill a new folder, and make that visible with the notes it returns, unless that is None."""
         label = label or uuid.uuid4().hex
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label has only letters, digits, '_' and '-', unlike {label!r}")
         earlier = self.all()
         if done := next((commit for commit in earlier if commit.label == label), None):
             return done
+        number = earlier[-1].number + 1 if earlier else 0
+        commit = Commit(f"commit={number:010d}.{mode}.{label}", number, mode, label)
         pending = self.folder.new_name("_pending")
         try:
-            notes = write(self.folder.child(pending))
-            self.folder.write_text(f"{pending}/{_NOTES_FILE}", json.dumps(notes or {}))
+            if (notes := write(self.folder.child(pending))) is None:
+                return None
+            self.folder.write_text(f"{pending}/{_NOTES_FILE}", json.dumps(notes))
             if self.all()[-1:] != earlier[-1:]:
                 raise RuntimeError(f"another writer changed {self.folder.path} during this write")
-        except Exception:
-            self.folder.discard(pending)
-            raise
-        number = earlier[-1].number + 1 if earlier else 0
-        commit = Commit(f"commit={number:010d}.{mode}.{label}", number, mode, label)
-        self.folder.rename(pending, commit.name)
-        if mode == "replace":
-            self._retire(earlier)
+            self.folder.rename(pending, commit.name)
+        finally:
+            if self.folder.made(pending):
+                self.folder.discard(pending)
+        self._retire([*earlier, commit])
         return commit
 
-    def _retire(self, superseded: Sequence[Commit]) -> None:
-        """Drop the versions that this writer made itself, once their readers have had time to finish."""
-        now = time.monotonic()
-        for name in (commit.name for commit in superseded if self.folder.made(commit.name)):
-            if now - self._superseded_at.setdefault(name, now) > GRACE_SECONDS:
-                self.folder.discard(name)
-                del self._superseded_at[name]
+    def _retire(self, commits: Sequence[Commit]) -> None:
+        """Clear away the commits whose readers have had time to finish since they were superseded."""
+        standing: list[Commit] = []
+        for commit in commits:
+            while standing and standing[-1].number >= commit.first:
+                if max(time.time() - self.folder.modified_ms(commit.name) / 1000, 0) < self.grace_seconds:
+                    return
+                if self.folder.made(name := standing.pop().name):
+                    self.folder.discard(name)
+                else:
+                    self.folder.shelve(name, _SUPERSEDED)
+            standing.append(commit)
 
 
 class Table:
@@ -109,6 +130,10 @@ class Table:
     A null in a ``required`` column fails the write.
     """
 
+    # Commits are merged once the newest this many bytes are spread over this many of them.
+    merge_commits = 32
+    merge_bytes: float = 2**30
+
     def __init__(
         self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), required: Sequence[str] = ()
     ) -> None:
@@ -122,9 +147,7 @@ class Table:
         return bool(self.commits.all())
 
     def notes(self) -> Notes:
-        """The notes of the newest commit; empty if the table is missing."""
-        commits = self.commits.all()
-        return self.commits.notes(commits[-1]) if commits else {}
+        return self.commits.notes()
 
     def schema(self) -> StructType:
         """The declared columns. Unlike the schema of a scan, it says which of them are required."""
@@ -134,37 +157,91 @@ class Table:
         return StructType.fromJson(notes["schema"])
 
     def read(self, *commits: Commit) -> DataFrame:
-        """The table's rows, or only those that the given commits wrote."""
-        reader = self.spark.read.schema(self.schema()).option("basePath", self.path)
-        return reader.parquet(*map(self.commits.path, commits or self.commits.current())).drop("commit")
+        """The table's rows, or only those of the given commits."""
+        return self._scan(commits or self.commits.current()).drop("commit")
 
     def read_if_exists(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 
     def read_stream(self) -> DataFrame:
-        """Follow a table that is only ever appended to."""
-        return self.spark.readStream.schema(self.schema()).parquet(f"{self.path}/commit=*").drop("commit")
+        """Follow the appends. Those that were merged more than the grace period ago are found only by `read`."""
+        return self.spark.readStream.schema(self.schema()).parquet(f"{self.path}/commit=*.append.*").drop("commit")
 
-    def append(self, rows: DataFrame, label: str | None = None, **notes: Any) -> Commit:
-        return self.write(rows, "append", label, notes=lambda: notes)
+    def append(self, rows: DataFrame, label: str | None = None, **notes: Any) -> Commit | None:
+        """Add rows. If there are none, an existing table is left as it is and there is no commit."""
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        return self.write(counted, "append", label, lambda: notes if written.get["rows"] or not self.exists() else None)
+
+    def appended(self, rows: DataFrame, label: str | None = None, **notes: Any) -> DataFrame:
+        """As `append`, and read the rows back: on a retry, those of the write that succeeded."""
+        commit = self.append(rows, label, **notes)
+        return self.read(commit) if commit else no_rows(self.spark, rows.schema)
 
     def replace(self, rows: DataFrame, label: str | None = None, **notes: Any) -> Commit:
         return self.write(rows, "replace", label, notes=lambda: notes)
 
     def write(
-        self, rows: DataFrame, mode: Mode, label: str | None = None, notes: Callable[[], Notes] = dict
-    ) -> Commit:
-        """Commit rows. ``notes`` is asked once they are written, and updates the notes so far."""
+        self, rows: DataFrame, mode: Mode, label: str | None = None, notes: Callable[[], Notes | None] = dict
+    ) -> Commit | None:
+        """Commit rows. ``notes`` is asked once they are written; it updates the notes so far, or calls it off."""
 
-        def write_parquet(path: str) -> Notes:
+        def write_parquet(path: str) -> Notes | None:
             _refusing_nulls(rows, self.required).write.partitionBy(self.partition_by).parquet(path)
             schema = StructType()
             for field in rows.schema:
                 schema.add(field.name, field.dataType, nullable=field.name not in self.required)
-            return {**self.notes(), **notes(), "schema": schema.jsonValue()}
+            return None if (new := notes()) is None else {**self.notes(), **new, "schema": schema.jsonValue()}
 
+        # Merging comes first, so the newest append keeps its own folder and label until the next one.
+        if mode == "append" and (piled := self._piled_up()) and not self.commits.find(label):
+            merged = self.read(*piled).hint("rebalance", *self.partition_by)
+            self.write(merged, "merge", f"{piled[0].first}-{piled[-1].number}")
         return self.commits.publish(write_parquet, mode, label)
 
+    def _piled_up(self) -> list[Commit]:
+        """The newest commits, from the oldest one that those after it outweigh. A row is so rewritten rarely."""
+        commits = self.commits.current()
+        start, later_bytes, small = len(commits), 0, 0
+        for place in reversed(range(len(commits) if len(commits) >= self.merge_commits else 0)):
+            size = self.commits.folder.size(commits[place].name)
+            if size + later_bytes > self.merge_bytes:
+                break
+            start, later_bytes, small = place if size <= later_bytes else start, later_bytes + size, small + 1
+        return commits[start:] if small >= self.merge_commits else []
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema()).option("basePath", self.path)
+        return reader.parquet(*map(self.commits.path, commits))
+
+
+class KeyedTable(Table):
+    """One row per ``id``. An append brings whole rows, at most one per id, which take the place of earlier ones.
+
+    A write therefore costs as much as the rows that change, and merging rewrites the others only once as many
+    bytes have been appended.
+    """
+
+    merge_commits = 8
+    merge_bytes = math.inf
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, required=["id"])
+
+    def read(self, *commits: Commit, ids: DataFrame | None = None) -> DataFrame:
+        """The newest rows of the table or of the given commits; only those with an ``id`` in ``ids``, if given."""
+
+        def scan(chosen: Sequence[Commit]) -> DataFrame:
+            return self._scan(chosen) if ids is None else self._scan(chosen).join(wanted, "id", "semi")
+
+        commits = commits or self.commits.current()
+        wanted = None if ids is None else ids.select("id").distinct()
+        if len(commits) <= 1:
+            return scan(commits).drop("commit")
+        age = "row_number() OVER (PARTITION BY id ORDER BY commit DESC)" if len(commits) > 2 else "1"
+        newer = scan(commits[1:]).selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age", "commit")
+        return scan(commits[:1]).drop("commit").join(self._scan(commits[1:]), "id", "anti").unionByName(newer)
+
 
 def _refusing_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     checked = {name: F.coalesce(name, F.raise_error(f"null in the required column {name}")) for name in columns}

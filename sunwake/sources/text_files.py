@@ -1,32 +1,17 @@
 """Writing one text file per name, in parallel."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from sunwake.kernels.files import write_lines
-from sunwake.sources.folders import Folder
-
-MOUNTED_SCHEME = "file:"
-
 
 def write_files(lines: DataFrame, order: str, path: str, header: str | None = None) -> None:
-    """Write each row's ``text``, in ``order``, as a line of its ``file`` in the folder.
+    """Write each row's ``text``, in ``order``, as a line of the one part in the folder ``file=<its file>``.
 
-    The rows of a file must be in one partition, and the caller bounds their number. Spark's writer makes a
-    folder ``file=<name>`` with one part for each name. On a mounted file system that starts several
-    processes per file just to set permissions, so there the tasks write plain files themselves.
+    The rows of a file must be in one partition, and the caller bounds their number.
     """
-    folder = Folder(lines.sparkSession, path)
-    folder.create()
     ordered = lines.sortWithinPartitions("file", order).select("file", "text")
-    if folder.path.startswith(MOUNTED_SCHEME):
-        directory = folder.path.removeprefix(MOUNTED_SCHEME)
-        write = partial(write_lines, directory=directory, opening="" if header is None else f"{header}\n")
-        ordered.mapInArrow(write, "file string").write.save(format="noop", mode="append")
-    elif header is None:
-        ordered.write.mode("append").partitionBy("file").text(folder.path)
+    if header is None:
+        ordered.write.mode("append").partitionBy("file").text(path)
     else:
         # The header is the name of a single CSV column that is never quoted.
         writer = ordered.toDF("file", header).write.mode("append").partitionBy("file")
-        writer.csv(folder.path, header=True, sep="\x1f", quote="")
+        writer.csv(path, header=True, sep="\x1f", quote="")

@@ -24,7 +24,7 @@ def watch_ranges(records: DataFrame, run: Run, store: Store, catalog: Catalog) -
 
     def handle(batch: DataFrame, label: str) -> None:
         outside = still_open.read() if still_open.exists() else _none_open(batch)
-        written = alerts.read(alerts.append(range_alerts(batch, signals, outside), label))
+        written = alerts.appended(range_alerts(batch, signals, outside), label)
         newest = written.groupBy(*_WATCHED).agg(*named(raised="max_by(alert = 'raised', seq)"))
         still_open.replace(
             outside.join(newest, _WATCHED, "full").where("nvl(raised, true)").select(*_WATCHED), label
@@ -40,15 +40,17 @@ def range_alerts(records: DataFrame, signals: Sequence[Signal], outside: DataFra
     """
     outside = _none_open(records) if outside is None else outside
     is_outside = [f"if({has_value(s)}, {below_range(s)} OR {above_range(s)}, null)" for s in signals]
-    packed = keyed(records, f"{as_doubles(signals)} AS readings", *packed_flags(is_outside))
     series = in_arrival_order(records)
-    events = flag_events(series, packed, len(signals))
+    events = flag_events(series, keyed(records, *packed_flags(is_outside)), len(signals))
     return (
-        flag_changes(series, events.selectExpr("* EXCEPT (readings)", "readings[slot] AS signal_value"))
+        flag_changes(series, events)
         .selectExpr("*", f"{name_at(signals)} AS signal_name")
         .join(outside.selectExpr(*_WATCHED, "true AS was_open"), _WATCHED, "left")
         .where("flag != coalesce(was, was_open, false)")
-        .selectExpr("seq", "signal_name", "device_id", "if(flag, 'raised', 'cleared') AS alert", "signal_value")
+        # Only the few alerts need a value, so the readings stay out of the window's shuffle.
+        .join(records.selectExpr("seq", f"{as_doubles(signals)} AS readings"), "seq")
+        .selectExpr("*", "if(flag, 'raised', 'cleared') AS alert", "readings[slot] AS signal_value")
+        .select("seq", "signal_name", "device_id", "alert", "signal_value")
     )
 
 

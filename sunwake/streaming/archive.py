@@ -6,11 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from sunwake.functions.sql import quoted
 from sunwake.jobs.history import append_records
 from sunwake.operators.history import project
+from sunwake.operators.joins import broadcast_if_few
 from sunwake.operators.readings import READING, keyed, one_per_reading
 from sunwake.sources.store import EVENT_DATE, Store, by_date, on_days_of
 from sunwake.sources.tables import Table
 from sunwake.streaming.runs import Run
 
+_READING_HASH = f"xxhash64({', '.join(READING)})"
+
 
 def archive_records(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
     """Append every record to history exactly once. ``store.history.loads()`` has the counts of each batch."""
@@ -22,7 +25,8 @@ def drop_resends(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
     """Keep the first record of each reading, however long ago it came, and all records without a timestamp.
 
     A watermark would forget old readings, and state without one would grow for ever. The kept records are
-    the memory instead: a batch is checked against the stored days on which its timestamps fall.
+    the memory instead: the stored rows within the batch's spans of time are scanned for its readings, and only the
+    ones found are moved.
     """
     kept = _kept(store)
     narrow = project(records)
@@ -31,7 +35,9 @@ def drop_resends(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
     def handle(batch: DataFrame, label: str) -> None:
         firsts = one_per_reading(batch.where("timestamp IS NOT NULL"), "seq")
         if kept.exists():
-            firsts = firsts.join(on_days_of(kept, batch), ["timestamp", "device_id"], "anti")
+            readings = broadcast_if_few(batch.selectExpr(f"{_READING_HASH} AS reading"), batch.count())
+            stored = on_days_of(kept, batch).selectExpr(*READING, f"{_READING_HASH} AS reading")
+            firsts = firsts.join(stored.join(readings, "reading", "semi"), ["timestamp", "device_id"], "anti")
         kept.append(by_date(batch.where("timestamp IS NULL").unionByName(firsts)), label)
 
     return run.start(keyed(narrow, "timestamp", *map(quoted, payload)), handle)

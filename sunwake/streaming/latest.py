@@ -1,42 +1,68 @@
-"""Streams that keep the stored latest state current: from records, from CSV logs or from JSON requests."""
+"""Streams that keep the stored latest state current: from records, from CSV logs or from JSON requests.
+
+A micro-batch reads and writes only the rows of its own devices. If the store publishes, so do all of them.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunwake.catalog import Catalog
+from sunwake.functions.sql import literal
 from sunwake.jobs.setup import create_latest
-from sunwake.jobs.upload import merge_latest
+from sunwake.jobs.state import save_changes, start_publishing, stored_rows
+from sunwake.jobs.upload import merge_latest, state_columns
 from sunwake.layout import TIMESTAMP, UPDATED_AT
-from sunwake.operators.messages import parse_requests, refused
-from sunwake.operators.state import apply_changes, as_updates, change_rows, last_cells, last_supplied, upsert_cells
+from sunwake.operators import state as rules
+from sunwake.operators.messages import parse_requests, refused, still_current
 from sunwake.sources.logs import LogFolder, split_lines
 from sunwake.sources.scratch import cached
 from sunwake.sources.store import Store
-from sunwake.streaming.runs import Run
+from sunwake.sources.tables import Commits
+from sunwake.streaming.runs import BatchHandler, Run
 
 
-def follow_records(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
-    """Merge a stream of partial records into the latest state.
+def follow_records(records: DataFrame, run: Run, store: Store, *, wall_clock: bool = False) -> StreamingQuery:
+    """Merge a stream of partial records into the latest state, as one write per device and batch.
 
     The stream itself remembers the ``seq`` of each device's last value of each signal, so its batches may
-    come in any order. That memory must never expire, and grows only with the fleet.
+    come in any order. That memory must never expire, and grows only with the fleet. With ``wall_clock``, the
+    time of the batch replaces each record's own times.
     """
-    cells, fields = last_supplied(as_updates(records, store.latest.read_if_exists()))
+    updates = rules.as_updates(_at_batch_time(records) if wall_clock else records, store.latest.read_if_exists())
+    cells, fields = rules.last_supplied(updates, with_seq=True)
 
     def handle(changed: DataFrame, label: str) -> None:
-        store.latest.replace(upsert_cells(store.latest.read_if_exists(), changed, fields), label)
+        save_changes(rules.merged_changes(stored_rows(store, changed), changed, fields), store, "merge", label)
 
     return run.start_aggregation(cells, handle)
 
 
+def publish_changes(records: DataFrame, run: Run, store: Store, *, wall_clock: bool = False) -> StreamingQuery:
+    """Merge a stream of records that come in ``seq`` order, and publish the new state row for every one of them."""
+    start_publishing(store, rules.as_updates(records).drop("seq").schema)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        save_changes(rules.change_rows(stored_rows(store, rules.as_updates(batch)), batch), store, "record", label)
+
+    return run.start(_at_batch_time(records) if wall_clock else records, handle)
+
+
 def follow_logs(
-    logs: LogFolder, run: Run, store: Store, catalog: Catalog, max_files: int | None = None
+    logs: LogFolder,
+    run: Run,
+    store: Store,
+    catalog: Catalog,
+    max_files: int | None = None,
+    *,
+    wall_clock: bool = False,
+    own_ids: bool = False,
 ) -> StreamingQuery:
     """Merge each log that appears in a folder into the latest state, as `merge_latest` describes."""
-    columns = [signal.column for signal in catalog]
 
     def handle(batch: DataFrame, label: str) -> None:
-        merge_latest(split_lines(batch, columns), logs.manifest(batch), store, catalog, label)
+        lines = split_lines(batch, state_columns(catalog))
+        merge_latest(lines, logs.manifest(batch), store, catalog, label, wall_clock=wall_clock, own_ids=own_ids)
 
     return run.start(logs.stream(max_files), handle)
 
@@ -44,47 +70,69 @@ def follow_logs(
 def follow_requests(messages: DataFrame, run: Run, store: Store, catalog: Catalog) -> StreamingQuery:
     """Apply JSON upsert requests, each ``seq`` once. Refused ones go to the store's ``rejected_messages``.
 
-    Every version of the state notes the last ``seq`` that it includes, so a request that is delivered again
-    in a later batch cannot undo a newer one.
+    The state ends up as if they had come in ``seq`` order. The table ``seen_requests`` lists the fields that
+    each one set, and is read only when a batch reaches back to them. A request that is there is a copy, and is
+    skipped. One that is not is late, and sets those of its fields that no later request has set.
     """
-    fields = [TIMESTAMP, *catalog.fields]
-    stamp = f"struct({len(fields)} AS slot, double(null) AS number, unix_micros(received_at) AS whole)"
+    given = [TIMESTAMP, *catalog.fields]
+    fields = [*given, UPDATED_AT]
+    names = literal([field.name for field in fields])
+    stamp = f"struct({len(given)} AS slot, double(null) AS number, unix_micros(received_at) AS whole)"
+    stamped = f"array_append(cells, {stamp})"
+    seen = store.table("seen_requests")
     create_latest(store, catalog)
 
     def handle(batch: DataFrame, label: str) -> None:
-        applied = store.latest.notes().get("last_request")
-        fresh = batch if applied is None else batch.where(f"seq > {applied}")
-        with cached(parse_requests(fresh, fields)) as requests:
-            newest = requests.selectExpr("max(seq)").first()[0]
-            if newest is None:
-                return
+        oldest, newest = batch.selectExpr("min(seq)", "max(seq)").first()
+        if newest is None:
+            return
+        applied, earlier = store.latest.notes().get("last_request", oldest - 1), None
+        if oldest <= applied:
+            earlier = seen.read().where(f"seq >= {oldest} AND batch != {literal(label)}")
+            batch = batch.join(earlier.where(f"seq <= {newest}"), "seq", "anti")
+        with cached(parse_requests(batch, given)) as requests:
             store.rejected_messages.append(refused(requests), label)
-            cells = requests.where("reason IS NULL").selectExpr("id", "seq", f"inline(array_append(cells, {stamp}))")
-            merged = upsert_cells(store.latest.read(), last_cells(cells, ["seq"]), [*fields, UPDATED_AT])
-            store.latest.replace(merged, label, last_request=newest)
+            writes = requests.selectExpr("id", "seq", f"if(reason IS NULL, {stamped}, null) AS cells")
+            named_fields = f"transform(cells, cell -> {names}[cell.slot]) AS fields"
+            seen.append(writes.selectExpr("seq", "id", named_fields, f"{literal(label)} AS batch"), label)
+            writes = writes.where("cells IS NOT NULL")
+            state = stored_rows(store, writes)
+            if earlier is not None:
+                writes = still_current(writes, earlier, fields)
+            if store.publishes():
+                changes = rules.boxed_changes(state, rules.boxed(writes.distinct(), fields), fields, ["seq"])
+            else:
+                cells = rules.last_cells(writes.selectExpr("id", "seq", "inline(cells)"), ["seq"])
+                changes = rules.upsert_cells(state, cells, fields)
+            save_changes(changes, store, "request", label, last_request=max(applied, newest))
 
     return run.start(messages, handle)
 
 
-def publish_changes(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
-    """As `follow_records`, and append the whole new state row for every record to the store's ``changes``.
+def subscribe(source: Store, run: Run, handle: BatchHandler) -> StreamingQuery:
+    """Call ``handle`` with the changes that a store publishes, each once, going on where the last run stopped.
 
-    Subscribers read them with ``store.changes.read_stream()``, for example into `follow_changes`.
+    Changes that were merged while the subscriber was away are read from the merged table.
     """
+    position = Commits(source.spark, f"{run.checkpoint}/delivered")
 
-    def handle(batch: DataFrame, label: str) -> None:
-        state = store.latest.read() if store.latest.exists() else as_updates(batch).drop("seq").limit(0)
-        published = store.changes.append(change_rows(state, batch), label)
-        store.latest.replace(apply_changes(state, store.changes.read(published)), label)
+    def deliver(batch: DataFrame, label: str) -> None:
+        done = position.notes().get("write_no", 0)
+        fresh = batch.where(f"write_no > {done}")
+        writes, last = fresh.selectExpr("count(DISTINCT write_no)", "max(write_no)").first()
+        if writes:
+            missed = writes < last - done
+            handle(source.changes.read().where(f"write_no BETWEEN {done + 1} AND {last}") if missed else fresh, label)
+            position.publish(lambda _: {"write_no": last}, "replace", label)
 
-    return run.start(records, handle)
+    return run.start(source.changes.read_stream(), deliver)
 
 
-def follow_changes(changes: DataFrame, run: Run, store: Store) -> StreamingQuery:
-    """Keep a subscriber's own latest state current from the changes that another store publishes."""
+def follow_changes(source: Store, run: Run, store: Store) -> StreamingQuery:
+    """Keep a subscriber's own latest state equal to that of a store that publishes."""
+    return subscribe(source, run, lambda changes, label: store.latest.append(rules.last_changes(changes), label))
 
-    def handle(batch: DataFrame, label: str) -> None:
-        state = store.latest.read() if store.latest.exists() else batch.drop("seq", "change_type").limit(0)
-        store.latest.replace(apply_changes(state, batch), label)
 
-    return run.start(changes, handle)
+def _at_batch_time(records: DataFrame) -> DataFrame:
+    now = F.current_timestamp()
+    return records.withColumns({"timestamp": F.unix_millis(now), "received_at": now})

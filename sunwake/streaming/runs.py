@@ -64,13 +64,12 @@ class LiveTable:
     def advance(self, rows: DataFrame, is_final: str, label: str) -> None:
         """Replace the open rows by ``rows``, of which those that are final will never be touched again."""
         self._final.append(rows.where(is_final), label)
-        self._open.replace(rows.where(f"NOT ({is_final})"), label)
+        self._open.replace(rows.where(f"NOT ({is_final})"), label, final_as_of=self._final.commits.all()[-1].number)
 
     def read(self) -> DataFrame:
         """All rows as of the last complete batch, so one that is just becoming final is seen exactly once."""
         if not self.exists():
             raise FileNotFoundError(f"no table at {self._open.path}")
         version = self._open.commits.all()[-1]
-        last = self._final.commits.find(version.label)
-        written = [commit for commit in self._final.commits.current() if commit.number <= last.number]
+        written = self._final.commits.current(self._open.commits.notes(version)["final_as_of"])
         return self._final.read(*written).unionByName(self._open.read(version))

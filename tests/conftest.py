@@ -29,9 +29,16 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory) -> dict[str, str]:
+def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the dataset sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def datasets(tmp_path_factory, sample_dir) -> dict[str, str]:
     """Dataset folders by name: the fleet sample, one built to be awkward, and one without rows."""
-    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    sample = Path(sample_dir)
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_dataset(sample, awkward)
     write_empty_dataset(sample, empty)

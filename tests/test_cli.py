@@ -34,7 +34,7 @@ def test_records_can_be_exported_and_backfilled(spark, run, tmp_path):
     records_of(spark, {"timestamp": 1}).write.parquet(f"{tmp_path}/records")
     run("export", tmp_path / "records", tmp_path / "logs", write_catalog(tmp_path))
     run("backfill", tmp_path / "records", tmp_path / "store")
-    assert len(list((tmp_path / "logs").rglob("*.csv"))) == Store(spark, tmp_path / "store").history.last_id() == 1
+    assert len(list(tmp_path.glob("logs/*/*/*.csv"))) == Store(spark, tmp_path / "store").history.last_id() == 1
 
 
 def test_a_query_result_can_be_saved(spark, run, datasets, tmp_path):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from sunwake import Catalog, Signal
 from sunwake.jobs.export import export_csv, export_json, generate_logs
@@ -13,7 +14,6 @@ from sunwake.jobs.upload import upload
 from sunwake.operators.synthetic import synthesize
 from sunwake.plans.exports.queries import generate_csv_logs, json_payload
 from sunwake.plans.records import queries as record_queries
-from sunwake.sources import text_files
 from sunwake.sources.logs import LogFolder
 from sunwake.sources.store import Store
 from tests.support import SMALL_CATALOG, assert_same_rows, records_of, table_rows, tuples
@@ -46,9 +46,18 @@ def test_payloads_are_written_one_per_line(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("scheme", [text_files.MOUNTED_SCHEME, "elsewhere:"])
-def test_an_export_replaces_the_last_and_uploads_in_order(spark, small_slices, tmp_path, monkeypatch, scheme):
-    monkeypatch.setattr(text_files, "MOUNTED_SCHEME", scheme)
+@pytest.mark.parametrize("export, file_format", [(export_csv, "csv"), (export_json, "json")])
+def test_any_reader_sees_only_the_last_export_that_succeeded(spark, tmp_path, export, file_format):
+    for timestamp in (1, 2):
+        export(records_of(spark, {"timestamp": timestamp}), SMALL_CATALOG, tmp_path)
+    failing = records_of(spark, {"timestamp": 3}).selectExpr("* EXCEPT (soc)", "float(raise_error('made up')) AS soc")
+    with pytest.raises(PySparkException, match="made up"):
+        export(failing, SMALL_CATALOG, tmp_path)
+    assert tuples(spark.read.load(str(tmp_path), file_format, header=True).selectExpr("int(timestamp)")) == [(2,)]
+    assert len(list(tmp_path.glob("_superseded/*"))) == 1
+
+
+def test_an_export_replaces_the_last_and_uploads_in_order(spark, small_slices, tmp_path):
     devices = ["busy"] * 5 + ["BUSY", "", "試作/" + "x" * 300]
     log = [{"device_id": devices[n % 8], "timestamp": n, "soc": n / 16} for n in range(120)]
     export_csv(records_of(spark, {"device_id": "stale", "timestamp": 1}), SMALL_CATALOG, tmp_path / "out")

@@ -8,10 +8,10 @@ import pytest
 from sunwake import Catalog, Signal
 from sunwake.functions import json as expressions
 from sunwake.layout import TIMESTAMP
-from sunwake.operators.messages import parse_requests
+from sunwake.operators.messages import field_audit, parse_requests, refusal_counts
 from sunwake.plans.documents.queries import signal_catalog
 from sunwake.sources.catalog_files import load_catalog
-from tests.support import SMALL_CATALOG, write_catalog
+from tests.support import SMALL_CATALOG, assert_same_rows, write_catalog
 
 KINDS = {type(None): "null", str: "string", bool: "boolean", list: "array", dict: "object", float: "number"}
 
@@ -67,6 +67,30 @@ def test_requests_are_refused_whole_with_every_reason(spark):
     assert {row.body: (row.id, row.reason) for row in requests.collect()} == outcomes
 
 
+def test_integers_are_judged_by_their_digits_and_not_by_the_nearest_double(spark):
+    outcomes = {
+        '{"tstamp_unix":-9223372036854775809}': "overflow in tstamp_unix",
+        '{"tstamp_unix":-9223372036854775808}': -(2**63),
+        '{"timestamp":1749427000000.00001}': "fraction in timestamp",
+        '{"tstamp_unix":9007199254740993.0}': 2**53 + 1,
+        '{"tstamp_unix":9223372036854775807.0}': 2**63 - 1,
+        '{"timestamp":0.0012E+5}': 120,
+        '{"timestamp":1200e-2}': 12,
+        '{"timestamp":-0.0e99999999999}': 0,
+        '{"timestamp":1e-400}': "fraction in timestamp",
+        '{"tstamp_unix":1e99999999999}': "overflow in tstamp_unix",
+        '{"bps_fault":1.00000000000000000001}': "not_boolean in bps_fault",
+        '{"fan_speed":32768.0}': "overflow in fan_speed",
+        f'{{"fan_speed":3,"serial":{"7" * 1_200}}}': 3,
+    }
+    messages = spark.createDataFrame(enumerate(outcomes), "seq long, body string")
+    requests = parse_requests(messages, [TIMESTAMP, *SMALL_CATALOG.fields])
+    assert {row.body: row.reason or row.cells[0].whole for row in requests.collect()} == outcomes
+    repeated = [("overflow in tstamp_unix", 2, 1, 0), ("fraction in timestamp", 2, 1, 2)]
+    assert_same_rows(refusal_counts(requests).where("messages > 1"), repeated)
+    assert_same_rows(field_audit(messages, SMALL_CATALOG).where("NOT known"), [("serial", "number", False, 1, 12, 12)])
+
+
 def test_a_catalog_file_loads_in_its_own_order(spark, tmp_path):
     assert load_catalog(spark, write_catalog(tmp_path)).signals == SMALL_CATALOG.signals
 
@@ -86,6 +110,7 @@ def test_signal_names_must_make_distinct_columns(names):
         Catalog(Signal(name, 4, "float", "", 0, 1, "") for name in names)
 
 
-def test_unreadable_catalog_copies_are_reported(spark, datasets, caplog):
-    signal_catalog(spark, datasets["awkward"])
+def test_unreadable_catalog_copies_are_reported(spark, datasets, caplog, tmp_path):
+    signal_catalog(spark, datasets["awkward"], f"{tmp_path}/unreadable")
+    assert spark.read.parquet(f"{tmp_path}/unreadable").select("copy_id").distinct().count() == 11
     assert "11 catalog copies are unreadable" in caplog.text

@@ -40,6 +40,13 @@ def test_each_change_shows_the_whole_row_and_arrival_beats_event_time(spark):
     )
 
 
+def test_a_signal_that_the_state_lacks_is_gained(spark):
+    state = latest_state(records_of(spark, {"speed": 1.0}, {"device_id": "b"}).drop("soc"))
+    records = records_of(spark, {"soc": 50.0})
+    assert_same_rows(upsert(state, records).select("id", "speed", "soc"), [("latest", 1.0, 50.0), ("b", None, None)])
+    assert tuples(change_rows(state, records).select("speed", "soc")) == [(1, 50)]
+
+
 def test_offering_the_same_rows_again_changes_nothing(spark):
     state = latest_state(records_of(spark, {"device_id": "a"}))
     offers = spark.createDataFrame([(1, "a", 1.0), (2, "b", None), (3, "b", 3.0)], "seq long, id string, soc float")

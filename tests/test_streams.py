@@ -1,5 +1,7 @@
 """Streams give the same tables however they are cut, and after a write has failed."""
 
+import re
+import time
 from collections.abc import Callable
 from functools import partial
 
@@ -7,13 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from sunwake.jobs.setup import set_up
+from sunwake.jobs.state import merge_records, seed
+from sunwake.operators.series import Series
 from sunwake.plans import all_queries
 from sunwake.plans.statements import statement
+from sunwake.sources.logs import LogFolder
 from sunwake.sources.store import Store
-from sunwake.sources.tables import Commits
-from sunwake.streaming import drives, latest, silences, windows
+from sunwake.sources.tables import Commits, Table
+from sunwake.streaming import alerts, archive, drives, latest, silences, windows
 from sunwake.streaming.runs import Run
-from tests.support import SMALL_CATALOG, assert_same_rows, assert_same_table, records_of, run_sql, tuples
+from tests.support import SMALL_CATALOG, assert_same_rows, assert_same_table, plan_of, records_of, run_sql, tuples
 
 
 @pytest.fixture
@@ -40,6 +46,7 @@ def deliver(spark, store, tmp_path) -> Callable[[Callable, DataFrame], None]:
         ("stream_upload_latest", "latest"),
         ("stream_resume", "latest"),
         ("stream_changes", "latest"),
+        ("publish_state_writes", "latest"),
         ("stream_history_append", "history"),
         ("stream_drop_resends", "first_arrivals"),
         ("stream_window_stats", "windows/open"),
@@ -53,7 +60,7 @@ def test_failures_before_and_after_a_batchs_last_write_change_nothing(spark, dat
     publish, start = Commits.publish, Run.start
 
     def failing_publish(commits, write, mode, label=None):
-        is_later_batch = label and not label.endswith("-0")
+        is_later_batch = label and label.endswith(("-1", "-2"))
         if failures and is_later_batch and commits.folder.path.endswith(last_table):
             if failures.pop(0) == "after":
                 publish(commits, write, mode, label)
@@ -76,11 +83,124 @@ def test_failures_before_and_after_a_batchs_last_write_change_nothing(spark, dat
     assert_same_table(result, run_sql(statement(name), datasets["awkward"]))
 
 
+def messages_of(spark, *bodies: str) -> DataFrame:
+    messages = spark.createDataFrame(enumerate(bodies), "seq long, body string")
+    return messages.selectExpr("*", "timestamp_seconds(seq) AS received_at")
+
+
+@pytest.mark.parametrize("publish", [False, True])
+def test_a_late_request_sets_what_no_later_one_has(spark, store, deliver, publish):
+    bodies = ['{"id": "a", "soc": 1}', '{"id": "b", "soc": 2, "speed": 2}', "[]", '{"id": "b", "soc": null}']
+    messages = messages_of(spark, *bodies)
+    set_up(store, SMALL_CATALOG, publish=publish)
+    for delivery in ("seq = 3", "seq < 3", "true"):
+        deliver(partial(latest.follow_requests, catalog=SMALL_CATALOG), messages.where(delivery))
+    state = store.latest.read().where("id != 'latest'").selectExpr("id", "soc", "speed", "unix_seconds(updated_at)")
+    assert_same_rows(state, [("a", 1.0, None, 0), ("b", None, 2.0, 3)])
+    assert tuples(store.rejected_messages.read().select("seq")) == [(2,)]
+    assert store.publishes() == publish and (not publish or store.changes.read().count() == 4)
+
+
+def test_every_request_is_published_with_the_whole_row(spark, store, deliver):
+    set_up(store, SMALL_CATALOG)
+    messages = messages_of(
+        spark,
+        '{"timestamp": 2000, "speed": 10}',
+        '{"id": "latest", "timestamp": 1000, "soc": 80}',
+        '{"id": "car2", "timestamp": 3000, "speed": 5}',
+        '{"id": "latest", "timestamp": 4000, "speed": null}',
+    )
+    deliver(partial(latest.follow_requests, catalog=SMALL_CATALOG), messages.union(messages))
+    seed(spark.sql("SELECT 0L AS seq, 'latest' AS id, 100F AS soc"), store)
+    changes = store.changes.read().sort("write_no", "seq")
+    assert tuples(changes.select("writer", "change_type", "id", "timestamp", "speed", "soc", "pack_voltage")) == [
+        ("seed", "INSERT", "latest", 0, 0, 100, 105),
+        ("request", "UPDATE", "latest", 2000, 10, 100, 105),
+        ("request", "UPDATE", "latest", 1000, 10, 80, 105),
+        ("request", "INSERT", "car2", 3000, 5, None, None),
+        ("request", "UPDATE", "latest", 4000, None, 80, 105),
+    ]
+
+
+def test_log_records_can_take_the_wall_clock_and_their_own_id(spark, store, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "a.csv").write_text("timestamp,ID,soc,speed\n1,,5,6\n2, 007 ,7\n3,,bad\n4,,Infinity\n")
+    set_up(store, SMALL_CATALOG)
+    logs, started_ms = LogFolder(spark, tmp_path / "logs", device_id="car"), time.time_ns() // 1_000_000
+    run = Run(tmp_path / "position")
+    latest.follow_logs(logs, run, store, SMALL_CATALOG, wall_clock=True, own_ids=True).awaitTermination()
+    changes = store.changes.read().where("writer = 'log'")
+    expected = [(1, "INSERT", "car", 5.0, 6.0), (2, "INSERT", "007", 7.0, None), (4, "UPDATE", "car", None, 6.0)]
+    assert_same_rows(changes.select("line_no", "change_type", "id", "soc", "speed"), expected)
+    for timestamp, updated_ms in tuples(changes.selectExpr("timestamp", "unix_millis(updated_at)")):
+        assert started_ms <= timestamp == updated_ms <= time.time_ns() // 1_000_000
+
+
+def test_the_live_feed_equals_its_statement_but_for_the_clock(spark, data_dir):
+    feed = all_queries()["live_upload_feed"](spark, data_dir)
+    assert_same_table(feed.drop("timestamp", "updated_at"), run_sql(statement("log_changes"), data_dir))
+
+
+def test_a_batch_of_one_device_neither_windows_nor_rewrites_the_fleet(spark, store, deliver, monkeypatch):
+    merge_records(records_of(spark, *({"device_id": f"car-{number}", "soc": 1.0} for number in range(300))), store)
+    scan, windowed = Series.scan, []
+
+    def counting_scan(series: Series, rows: DataFrame, /, **scans) -> DataFrame:
+        windowed.append(rows.count())
+        return scan(series, rows, **scans)
+
+    monkeypatch.setattr(Series, "scan", counting_scan)
+    deliver(latest.publish_changes, records_of(spark, {"device_id": "car-7", "speed": 2.0}))
+    written = store.latest.read(store.latest.commits.current()[-1])
+    assert windowed == [2] and tuples(written.select("id", "soc", "speed")) == [("car-7", 1, 2)]
+    assert store.latest.read().count() == 300
+
+
+def test_a_subscriber_that_was_away_catches_up_on_merged_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunwake.sources.tables.GRACE_SECONDS", 0)
+    store, received = Store(spark, tmp_path / "store"), []
+    store.changes.merge_commits = 3
+
+    def receive(changes: DataFrame, label: str) -> None:
+        received.extend(row.soc for row in changes.sort("write_no").collect())
+
+    set_up(store, SMALL_CATALOG)
+    for soc in range(6):
+        merge_records(records_of(spark, {"soc": float(soc)}), store)
+        if soc in (0, 4, 5):
+            latest.subscribe(store, Run(tmp_path / "subscriber"), receive).awaitTermination()
+    assert received == [100, *range(6)] and len(store.changes.commits.all()) <= 4
+
+
+def test_resends_are_dropped_without_moving_the_stored_day(spark, store, deliver, monkeypatch):
+    records = records_of(spark, {"timestamp": 5}, {"timestamp": 5}, {}, {"timestamp": 5}, {"timestamp": 7}, {})
+    deliver(archive.drop_resends, records.where("seq < 3"))
+    append, plans = Table.append, []
+
+    def explaining_append(table: Table, rows: DataFrame, label: str):
+        rows.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1_000)
+        plans.append(plan_of(rows))
+        return append(table, rows, label)
+
+    monkeypatch.setattr(Table, "append", explaining_append)
+    deliver(archive.drop_resends, records.where("seq >= 3"))
+    assert sorted(row.seq for row in archive.first_arrivals(store).collect()) == [0, 2, 4, 5]
+    stored_side = re.search(r"BroadcastHashJoin [^\n]*LeftSemi(.*?FileScan[^\n]*)", plans[0], re.DOTALL)[1]
+    assert "Exchange" not in stored_side and "LessThanOrEqual(timestamp,7)" in stored_side
+
+
+def test_an_alert_is_raised_beyond_the_range_and_cleared_at_its_edge(spark, store, deliver):
+    records = records_of(spark, *({"speed": speed} for speed in (100.0, 100.5, -1.0, float("nan"), None, 0.0)))
+    for half in ("seq < 2", "seq >= 2"):
+        deliver(partial(alerts.watch_ranges, catalog=SMALL_CATALOG), records.where(half))
+    expected = [(1, "speed", "latest", "raised", 100.5), (5, "speed", "latest", "cleared", 0.0)]
+    assert_same_rows(store.table("range_alerts").read(), expected)
+
+
 def test_a_request_delivered_again_later_has_no_second_effect(spark, store, deliver):
     # The second body is cut off on purpose.
     bodies = ['{"soc": 1, "speed": 5}', '{"so', '{"soc": 2, "speed": null, "tstamp_unix": 9007199254740993}']
-    messages = spark.createDataFrame(enumerate(bodies), "seq long, body string")
-    messages = messages.selectExpr("*", "timestamp_seconds(seq) AS received_at")
+    messages = messages_of(spark, *bodies)
     job = partial(latest.follow_requests, catalog=SMALL_CATALOG)
     deliver(job, messages.union(messages))
     deliver(job, messages.where("seq < 2"))
@@ -109,7 +229,7 @@ def test_a_subscriber_can_keep_a_copy_of_the_state(spark, store, deliver, tmp_pa
     copy = Store(spark, tmp_path / "copy")
     for half in ("seq < 2", "seq >= 2"):
         deliver(latest.publish_changes, records.where(half))
-        latest.follow_changes(store.changes.read_stream(), Run(tmp_path / "subscriber"), copy).awaitTermination()
+        latest.follow_changes(store, Run(tmp_path / "subscriber"), copy).awaitTermination()
     assert_same_rows(copy.latest.read(), store.latest.read())
 
 

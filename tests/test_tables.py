@@ -12,7 +12,7 @@ from sunwake.layout import HISTORY_SCHEMA, conformed
 from sunwake.plans.tables.queries import peek, table_status
 from sunwake.sources.scratch import scratch_path
 from sunwake.sources.store import LoadReport, Store
-from sunwake.sources.tables import Table
+from sunwake.sources.tables import KeyedTable, Table
 from tests.support import SMALL_CATALOG, assert_same_rows, files_below, records_of, table_rows, tuples
 
 
@@ -46,13 +46,44 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
-def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path, monkeypatch):
+def test_a_writer_deletes_only_its_own_old_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("sunwake.sources.tables.GRACE_SECONDS", 0)
-    Table(spark, tmp_path).replace(spark.range(1), "earlier-run")
+    Table(spark, tmp_path).replace(spark.range(7), "earlier-run")
     table = Table(spark, tmp_path)
     for label in ("old", "recent", "current"):
         table.replace(spark.range(1), label)
-    assert [commit.label for commit in table.commits.all()] == ["earlier-run", "recent", "current"]
+    assert [commit.label for commit in table.commits.all()] == ["current"]
+    assert spark.read.parquet(*table.commits.superseded()).count() == 7
+
+
+def test_many_small_appends_leave_few_folders_and_all_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunwake.sources.tables.GRACE_SECONDS", 0)
+    monkeypatch.setattr(Table, "merge_commits", 4)
+    table = Table(spark, tmp_path)
+    for batch in range(30):
+        table = Table(spark, tmp_path) if batch % 10 == 0 else table
+        for _ in ("attempt", "retry"):
+            table.append(spark.range(batch // 2, batch // 2 + 1, numPartitions=1), f"batch-{batch}")
+        assert len(list(tmp_path.glob("commit=*"))) <= 4
+    assert_same_rows(table.read(), [(batch // 2,) for batch in range(30)])
+
+
+def test_an_append_without_rows_leaves_no_trace(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.append(spark.range(0))
+    written = files_below(tmp_path)
+    assert table.appended(spark.range(9).where("id < 0")).isEmpty() and table.read().isEmpty()
+    assert files_below(tmp_path) == written
+
+
+def test_a_keyed_table_keeps_the_newest_row_and_spares_a_large_base(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path)
+    base = table.replace(spark.range(20_000).selectExpr("id", "-1 AS turn"))
+    for turn in range(12):
+        table.append(spark.sql(f"SELECT {turn % 5}L AS id, {turn} AS turn"))
+    assert table.commits.current()[0] == base and len(table.commits.current()) <= table.merge_commits
+    assert table.read().count() == 20_000
+    assert_same_rows(table.read(ids=spark.range(6)), enumerate([10, 11, 7, 8, 9, -1]))
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
@@ -131,7 +162,12 @@ def test_added_signals_are_checked(spark, store, name, complaint):
         jobs.add_signals(store.history, records_of(spark), SMALL_CATALOG, [name])
 
 
-def test_a_missing_table_does_not_stop_the_status_of_the_other(spark, tmp_path):
+@pytest.mark.parametrize("fault", ["missing", "no files", "no Parquet"])
+def test_an_unreadable_table_does_not_stop_the_status_of_the_other(spark, tmp_path, fault):
+    if fault != "missing":
+        (tmp_path / "telemetry_latest.parquet").mkdir()
+    if fault == "no Parquet":
+        (tmp_path / "telemetry_latest.parquet" / "part").write_text("made unreadable for the test")
     spark.range(3).selectExpr("timestamp(null) AS created_at").write.parquet(f"{tmp_path}/telemetry_history.parquet")
     expected = [("telemetry_latest", None, None, None), ("telemetry_history", 3, 1, None)]
     assert_same_rows(table_status(spark, str(tmp_path)), expected)

@@ -1,6 +1,7 @@
 """Reading and uploading folders of CSV logs. The faulty lines here are made up for the tests."""
 
 import gzip
+import os
 
 import pytest
 
@@ -8,13 +9,13 @@ from sunwake import Catalog
 from sunwake.jobs.setup import set_up
 from sunwake.jobs.upload import split_records, upload
 from sunwake.operators.cells import archived_lines, log_columns, text_records
-from sunwake.plans.logs.queries import csv_scan
-from sunwake.plans.statements import statement
-from sunwake.sources import logs, text_files
+from sunwake.sources import logs
 from sunwake.sources.dataset import read_table
 from sunwake.sources.logs import LogFolder
-from sunwake.sources.store import Store
-from tests.support import SMALL_CATALOG, assert_same_rows, assert_same_table, run_sql, tuples
+from sunwake.sources.store import History, Store
+from sunwake.streaming.latest import follow_logs
+from sunwake.streaming.runs import Run
+from tests.support import SMALL_CATALOG, assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def source(spark, tmp_path) -> LogFolder:
 def test_batch_mode_appends_to_history_and_sets_bad_records_aside(spark, source, tmp_path):
     store = Store(spark, tmp_path / "store")
     outcomes = upload(source, store, "batch")
-    assert_same_rows(outcomes.drop("log_name"), [(1, "history", "done", 4, 1, 3), (2, "history", "done", 2, 2, 0)])
+    assert_same_rows(outcomes.drop("file_id", "log_name"), [("history", "done", 4, 1, 3), ("history", "done", 2, 2, 0)])
     assert_same_rows(
         store.history.read().select("id", "device_id", "timestamp", "speed", "soc"),
         [(1, "car", 1000, 250.0, None), (2, "car", 500, None, 50.0), (3, "car", 600, None, None)],
@@ -38,7 +39,8 @@ def test_batch_mode_appends_to_history_and_sets_bad_records_aside(spark, source,
         store.rejected_lines.read().select("line_no", "line_text", "faults.reason"),
         [(2, "2000,n/a\r", ["not_a_number"]), (3, "\r", ["no_timestamp"]), (4, ",3\r", ["no_timestamp"])],
     )
-    assert_same_rows(store.dropped_columns.read().select("file_id", "dropped"), [(1, ["note"]), (2, [])])
+    dropped = store.dropped_columns.read().join(outcomes, "file_id")
+    assert_same_rows(dropped.select("total", "dropped"), [(4, ["note"]), (2, [])])
     assert not store.latest.exists()
     upload(source, store, "batch")
     assert store.history.read().count() == store.history.last_id() == 6
@@ -47,7 +49,7 @@ def test_batch_mode_appends_to_history_and_sets_bad_records_aside(spark, source,
 def test_the_default_mode_merges_into_the_latest_state_only(spark, source, tmp_path):
     store = Store(spark, tmp_path / "store")
     outcomes = upload(source, store, catalog=SMALL_CATALOG)
-    assert_same_rows(outcomes.drop("log_name"), [(1, "latest", "done", 4, 3, 1), (2, "latest", "done", 2, 2, 0)])
+    assert_same_rows(outcomes.drop("file_id", "log_name"), [("latest", "done", 4, 3, 1), ("latest", "done", 2, 2, 0)])
     state = store.latest.read().selectExpr("id", "speed", "soc", "timestamp = unix_millis(updated_at)")
     assert tuples(state) == [("car", None, 50, True)]
     assert not store.history.table.exists()
@@ -73,9 +75,9 @@ def test_nothing_is_written_without_logs_or_without_a_catalog(spark, source, tmp
 
 
 def test_a_manifest_too_long_to_broadcast_gives_the_same_outcome(spark, source, tmp_path, monkeypatch):
-    monkeypatch.setattr("sunwake.jobs.upload.MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr("sunwake.jobs.upload.MAX_BROADCAST_BYTES", 1)
     outcomes = upload(source, Store(spark, tmp_path / "store"), "batch")
-    assert_same_rows(outcomes.select("file_id", "loaded", "failed"), [(1, 1, 3), (2, 2, 0)])
+    assert_same_rows(outcomes.select("loaded", "failed"), [(1, 3), (2, 0)])
 
 
 def test_a_single_file_can_be_uploaded(spark, source, tmp_path):
@@ -96,9 +98,28 @@ def test_a_large_log_is_read_in_splits_and_keeps_its_line_numbers(spark, tmp_pat
     assert_same_rows(records, [(n, None if n % 7 == 0 else str(n)) for n in [1, *range(1, 3_000)]])
 
 
-def test_logs_restored_through_sparks_own_writer_read_the_same(spark, datasets, monkeypatch):
-    monkeypatch.setattr(text_files, "MOUNTED_SCHEME", "elsewhere:")
-    assert_same_table(csv_scan(spark, datasets["awkward"]), run_sql(statement("csv_scan"), datasets["awkward"]))
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_the_newer_log_wins_however_the_stream_is_cut(spark, tmp_path, max_files):
+    (tmp_path / "logs").mkdir()
+    for run in (9, 10):
+        (tmp_path / "logs" / f"run-{run}.csv").write_text(f"soc\n{run}\nbad\n")
+        os.utime(tmp_path / "logs" / f"run-{run}.csv", (3_600 * run, 3_600 * run))
+    store, source = Store(spark, tmp_path / "store"), LogFolder(spark, tmp_path / "logs")
+    follow_logs(source, Run(tmp_path / "position"), store, SMALL_CATALOG, max_files).awaitTermination()
+    assert tuples(store.latest.read().select("soc", "timestamp")) == [(10, 36_001_000)]
+    assert store.rejected_lines.read().select("file_id", "line_no").distinct().count() == 2
+
+
+def test_repeating_a_failed_upload_with_its_label_doubles_nothing(spark, source, tmp_path, monkeypatch):
+    def fail(*_) -> None:
+        raise OSError("a failure made up for the test")
+
+    store = Store(spark, tmp_path / "store")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(History, "append", fail)
+        upload(source, store, "batch", label="race")
+    upload(source, store, "batch", label="race")
+    assert [table.read().count() for table in (store.history, store.rejected_lines, store.dropped_columns)] == [3, 3, 2]
 
 
 def test_every_record_is_either_accepted_or_rejected(spark, datasets, tmp_path):
