@@ -1,16 +1,14 @@
-import os
-
 import pytest
 
 from tests.llm.corpora import UNRULY_DOCS, write_corpus
 
 
 @pytest.fixture(scope="session")
-def corpora(tmp_path_factory) -> dict[str, str]:
+def corpora(tmp_path_factory, sample_dir) -> dict[str, str]:
     """Corpus folders by name: the sample, one of odd rows, and one without rows."""
     labels = {doc_id: int(doc_id not in (14, 15, 19)) for doc_id in range(1, 20)} | {3: None}
     return {
-        "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
+        "sample": sample_dir,
         "odd": write_corpus(tmp_path_factory.mktemp("odd"), UNRULY_DOCS, labels),
         "empty": write_corpus(tmp_path_factory.mktemp("empty"), [], {}),
     }
