@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.functions.sql import finite, is_finite, named
-from sunwake.functions.times import HOUR_MS
+from sunwake.functions.times import HOUR_MS, floor_div
 from sunwake.layout import DRIVE_PAUSE_MS, LOGGING_GAP_MS
 from sunwake.operators.blocks import with_previous
 from sunwake.operators.joins import join_lookup
-from sunwake.operators.measures import Measure, with_group_totals
+from sunwake.operators.measures import ROWS, Measure, measured, merged, with_group_totals
 from sunwake.operators.readings import history_readings, in_time_order, record_readings
 from sunwake.operators.series import POSITION, Series, following, latest, previous, sum_before
 from sunwake.sources.scratch import checkpointed
@@ -24,31 +24,38 @@ _LAP_MS = f"max(if({_COMPLETES_LAP}, after.timestamp - start_ms, null))"
 
 
 def drive_sessions(history: DataFrame) -> DataFrame:
-    """Each device's drives in order, with their logging gaps, distance by the trapezoid rule and charge used."""
-    series = in_time_order(history)
+    """Each device's drives in order, with their logging gaps, distance by the trapezoid rule and charge used.
+
+    Readings are first reduced to blocks as long as the pause that ends a drive, none of which can span two drives.
+    However busy a device is, the window that numbers its drives then sees at most 288 rows a day.
+    """
     readings = history_readings(history, "speed", "soc").selectExpr(
         "device_id", "timestamp", f"{finite('speed')} AS speed", f"{finite('soc')} AS soc"
     )
-    step_ms = "try_subtract(timestamp, before.timestamp)"
-    steps = series.scan(readings, before=previous("struct(timestamp, speed)")).selectExpr(
-        "*", f"{step_ms} AS step_ms", f"if({step_ms} <= {DRIVE_PAUSE_MS}, 0, 1) AS opens"
+    totals = {
+        "start_ms": Measure("min", "timestamp"),
+        "end_ms": Measure("max", "timestamp"),
+        "readings": ROWS,
+        "gaps": ROWS.where("step_ms IS NULL"),
+        "miles": Measure("sum", f"nvl((double(speed) + previous_speed) / 2 * step_ms / {HOUR_MS}, 0)"),
+        "max_speed": Measure("max", "speed"),
+    }
+    soc_ms, soc_block = "if(soc IS NULL, null, timestamp)", "if(first_soc IS NULL, null, block)"
+    blocks = (
+        with_previous(readings, LOGGING_GAP_MS, "speed")
+        .groupBy("device_id", *named(block=floor_div("timestamp", DRIVE_PAUSE_MS)))
+        .agg(*measured(totals), *named(first_soc=f"min_by(soc, {soc_ms})", last_soc=f"max_by(soc, {soc_ms})"))
     )
-    miles = f"(double(speed) + before.speed) / 2 * step_ms / {HOUR_MS}"
-    soc_ms = "if(soc IS NULL, null, timestamp)"
+    in_device = "OVER (PARTITION BY device_id ORDER BY block)"
+    opens = f"if(try_subtract(start_ms, lag(end_ms) {in_device}) <= {DRIVE_PAUSE_MS}, 0, 1)"
+    soc_used = f"double(min_by(first_soc, {soc_block})) - max_by(last_soc, {soc_block})"
     return (
-        series.scan(steps, earlier_drives=sum_before("opens"))
-        .groupBy("device_id", *named(drive_no="earlier_drives + opens"))
-        .agg(
-            *named(
-                start_ms="min(timestamp)",
-                end_ms="max(timestamp)",
-                readings="count(*)",
-                gaps=f"count_if(opens = 0 AND step_ms > {LOGGING_GAP_MS})",
-                miles=f"nvl(sum(if(step_ms <= {LOGGING_GAP_MS}, {miles}, null)), 0)",
-                max_speed="max(speed)",
-                soc_used=f"double(min_by(soc, {soc_ms})) - max_by(soc, {soc_ms})",
-            )
-        )
+        blocks.selectExpr("*", f"{opens} AS opens")
+        .selectExpr("*", f"sum(opens) {in_device} AS drive_no")
+        .groupBy("device_id", "drive_no")
+        .agg(*merged(totals), *named(soc_used=soc_used))
+        # A drive's first reading has no step either, but follows no gap.
+        .withColumn("gaps", F.col("gaps") - 1)
     )
 
 

@@ -40,6 +40,12 @@ def test_no_window_takes_all_the_rows_of_a_busy_device(spark, datasets, small_sl
     assert not re.search("Python|MapInArrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_drives_take_one_scan_and_two_full_size_shuffles_even_with_a_busy_device(spark, datasets, small_slices):
+    plan = plan_of(all_queries()["drive_sessions"](spark, datasets["awkward"]))
+    on_readings = plan[plan.rindex("partial_") :]
+    assert (plan.count("FileScan"), plan.count("Exchange"), on_readings.count("Exchange")) == (1, 4, 2)
+
+
 def test_copies_of_a_reading_collapse_before_the_only_shuffle(spark, datasets):
     plan = plan_of(history_readings(read_history(spark, datasets["sample"]), "soc"))
     _, before_shuffle = plan.split("Exchange")
