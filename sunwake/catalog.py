@@ -6,7 +6,16 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DataType, FloatType, IntegerType, LongType, ShortType, StringType, StructField
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+)
 
 from sunwake.functions.sql import quoted
 

@@ -1,5 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,8 +14,8 @@ from sunwake.sources.folders import Folder
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset and get a temporary folder; executors of a cluster could not
-    reach that.
+    Only a local session may leave it unset and get a temporary folder, which goes when the process ends;
+    executors of a cluster could not reach that.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -21,6 +23,7 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="sunwake-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

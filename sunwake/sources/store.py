@@ -14,6 +14,7 @@ from sunwake.sources.scratch import scratch_path
 from sunwake.sources.tables import Commit, KeyedTable, Table
 
 EVENT_DATE = "event_date"
+DATED_ORDER = (EVENT_DATE, "device_id", "timestamp")
 
 _REQUIRED = [field.name for field in HISTORY_SCHEMA if not field.nullable]
 
@@ -28,7 +29,7 @@ class History:
     """The history table, partitioned by the UTC date of ``timestamp``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, partition_by=[EVENT_DATE], required=_REQUIRED)
+        self.table = Table(spark, path, partition_by=[EVENT_DATE], required=_REQUIRED, sort_by=DATED_ORDER)
 
     def schema(self) -> StructType:
         """The stored columns, or the standard ones for a table that is yet to be written."""
@@ -88,7 +89,7 @@ def by_date(rows: DataFrame) -> DataFrame:
     or a short range skip row groups.
     """
     dated = rows.selectExpr("*", f"{utc_date('timestamp')} AS {EVENT_DATE}")
-    return dated.hint("rebalance", EVENT_DATE).sortWithinPartitions(EVENT_DATE, "device_id", "timestamp")
+    return dated.hint("rebalance", EVENT_DATE).sortWithinPartitions(*DATED_ORDER)
 
 
 def on_days_of(table: Table, rows: DataFrame, max_days: int = 5_000, max_ranges: int = 64) -> DataFrame:

@@ -127,21 +127,27 @@ class Commits:
 class Table:
     """A Parquet table made of `Commits`. Each commit notes the schema and any totals of its writer.
 
-    A null in a ``required`` column fails the write.
+    A null in a ``required`` column fails the write. Merged files are put in the order ``sort_by``.
     """
 
-    # Commits are merged once the newest this many bytes are spread over this many of them.
+    # Merging starts once this many of the newest commits together have no more than this many bytes.
     merge_commits = 32
     merge_bytes: float = 2**30
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), required: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        required: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.commits = Commits(spark, path)
         self.path = self.commits.folder.path
         self.partition_by = list(partition_by)
         self.required = list(required)
+        self.sort_by = list(sort_by)
 
     def exists(self) -> bool:
         return bool(self.commits.all())
@@ -196,19 +202,24 @@ class Table:
         # Merging comes first, so the newest append keeps its own folder and label until the next one.
         if mode == "append" and (piled := self._piled_up()) and not self.commits.find(label):
             merged = self.read(*piled).hint("rebalance", *self.partition_by)
+            merged = merged.sortWithinPartitions(self.sort_by) if self.sort_by else merged
             self.write(merged, "merge", f"{piled[0].first}-{piled[-1].number}")
         return self.commits.publish(write_parquet, mode, label)
 
     def _piled_up(self) -> list[Commit]:
-        """The newest commits, from the oldest one that those after it outweigh. A row is so rewritten rarely."""
+        """The commits to merge: from the oldest that those after it outweigh, so that a row is rewritten rarely."""
         commits = self.commits.current()
-        start, later_bytes, small = len(commits), 0, 0
-        for place in reversed(range(len(commits) if len(commits) >= self.merge_commits else 0)):
-            size = self.commits.folder.size(commits[place].name)
-            if size + later_bytes > self.merge_bytes:
+        if len(commits) < self.merge_commits:
+            return []
+        start, sizes = len(commits), []
+        for place, commit in reversed(list(enumerate(commits))):
+            size = self.commits.folder.size(commit.name)
+            if size + sum(sizes) > self.merge_bytes:
                 break
-            start, later_bytes, small = place if size <= later_bytes else start, later_bytes + size, small + 1
-        return commits[start:] if small >= self.merge_commits else []
+            if size <= sum(sizes):
+                start = place
+            sizes.append(size)
+        return commits[start:] if len(sizes) >= self.merge_commits else []
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.schema(self.schema()).option("basePath", self.path)

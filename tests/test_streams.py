@@ -284,3 +284,11 @@ def test_a_batch_that_comes_out_of_turn_does_not_undo_newer_values(spark, store,
     deliver(latest.follow_records, records.where("seq = 1"))
     deliver(latest.follow_records, records.where("seq = 0"))
     assert tuples(store.latest.read().select("soc", "speed")) == [(2, 1)]
+
+
+@pytest.mark.parametrize("job", [latest.follow_records, latest.publish_changes])
+def test_a_stream_of_records_can_be_stamped_with_the_wall_clock(spark, store, deliver, job):
+    started_ms = time.time_ns() // 1_000_000
+    deliver(partial(job, wall_clock=True), records_of(spark, {"timestamp": 7}))
+    [(timestamp, updated_ms)] = tuples(store.latest.read().selectExpr("timestamp", "unix_millis(updated_at)"))
+    assert started_ms <= timestamp == updated_ms <= time.time_ns() // 1_000_000
