@@ -21,7 +21,8 @@ def learned(row) -> list[str]:
 
 
 def test_each_party_is_the_assistant_once(spark):
-    said = [(1, 3, "cy", "no"), (1, 0, "system", "be kind"), (1, 1, "ann", "hi 😀"), (1, 2, "bo", "yo"), (1, 4, "ann", "ok")]
+    dialogue = [("system", "be kind"), ("ann", "hi 😀"), ("bo", "yo"), ("cy", "no"), ("ann", "ok")]
+    said = [(1, turn, *line) for turn, line in enumerate(dialogue)][::-1]
     views = rotate_perspectives(turns_of(spark, *said), template=PLAIN).collect()
     assert {row.participant: (row.text, learned(row)) for row in views} == {
         "ann": ("[sys]be kind;[me]hi 😀;[bo]yo;[cy]no;[me]ok;", ["hi 😀;", "ok;"]),
@@ -31,7 +32,7 @@ def test_each_party_is_the_assistant_once(spark):
 
 
 def test_odd_turns(spark):
-    said = [(1, None, " ", "late"), (1, 5, "a b", None), (1, 5, "a b", None), (2, 0, "system", "x"), (None, 0, None, "?")]
+    said = [(1, None, " ", "late"), *[(1, 5, "a b", None)] * 2, (2, 0, "system", "x"), (None, 0, None, "?")]
     views = rotate_perspectives(turns_of(spark, *said), template=PLAIN).select("conv_id", "participant", "text")
     expected = [(1, "a_b", "[me];[unknown]late;"), (1, "unknown", "[a_b];[me]late;"), (None, "unknown", "[me]?;")]
     assert_same_rows(views, expected)
@@ -50,7 +51,8 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_that_add_up(spark, small_
     assert "_slice" in plan_of(views)
     parts = sorted(views.where("participant = 'a'").collect(), key=lambda row: row.part)
     assert max(row.n_turns for row in parts) <= 16
-    assert "".join(row.text for row in parts) == "".join(f"[{role.replace('a', 'me')}]{text};" for *_, role, text in said)
+    whole = "".join(f"[{role.replace('a', 'me')}]{text};" for *_, role, text in said)
+    assert "".join(row.text for row in parts) == whole
 
 
 def test_token_masks_cover_exactly_the_own_turns(spark, corpora):

@@ -16,6 +16,8 @@ from sunwake.llm.repeats import remove_repeats
 from tests.llm.corpora import PASSAGE, frame, prose, read_pairs
 from tests.support import assert_same_rows
 
+SHARDS = st.lists(st.text("ab", max_size=12), min_size=1, max_size=4)
+
 
 def brute_force(docs, window: int) -> list[tuple]:
     """Each document's id, size, removed spans and kept bytes."""
@@ -35,7 +37,7 @@ def brute_force(docs, window: int) -> list[tuple]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.text("ab", max_size=12), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 14))
+@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 14))
 def test_merging_sorts_the_suffixes_and_finds_their_common_prefixes(shard_strings, depth):
     texts = ["".join(f"{string}\0" for string in strings) for strings in shard_strings]
     shards = [bwt.transform(np.frombuffer(text.encode(), np.uint8)) for text in texts]

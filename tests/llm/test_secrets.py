@@ -41,7 +41,8 @@ def test_basic_findings_equal_brute_force(spark, corpus):
 
 
 def test_positions_hold_among_overlaps_failed_matches_and_wide_characters(spark, tmp_path):
-    fragments = ["token=", "API_KEY': '", "ſecret:", "passwd : ", "abc", " ", "\n\n", "😀", ACCESS, ACCESS[:-1], HEX[:23]]
+    names = ["token=", "API_KEY': '", "ſecret:", "passwd : "]
+    fragments = [*names, "abc", " ", "\n\n", "😀", ACCESS, ACCESS[:-1], HEX[:23]]
     draw = random.Random(0)
     docs = [(number, "".join(draw.choices(fragments, k=number % 20))) for number in range(600)]
     assert_basic_findings(spark, write_corpus(tmp_path, [*docs, (-1, f"{HEX} user=ann " * 3_000)], {}))
