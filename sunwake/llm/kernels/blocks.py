@@ -8,10 +8,11 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from sunwake.llm.kernels.arrays import changes, mixed, runs, to_lists
 
-KEY_BLOCKS = "bucket long, key array<long>, owner array<long>, count array<smallint>"
+KEY_BLOCKS = "bucket int, key array<long>, owner array<long>, count array<smallint>"
 
 _BATCH_BYTES = 8 << 20
 _POPULAR_OWNERS = 4
@@ -32,14 +33,16 @@ def gathered(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def bucket_of(values: np.ndarray, bucket_count: int) -> np.ndarray:
-    return (mixed(values) % np.uint64(bucket_count)).astype(np.min_scalar_type(bucket_count))
+    """Sixteen bits where they will do, because NumPy then sorts by radix."""
+    return (mixed(values) % np.uint64(bucket_count)).astype(np.uint16 if bucket_count <= 1 << 16 else np.int32)
 
 
 def packed(buckets: np.ndarray, columns: Mapping[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
     order = np.argsort(buckets, kind="stable")
     starts, _ = runs(buckets[order])
     lists = {name: to_lists(values.take(order), np.append(starts, len(order))) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **lists})
+    names = buckets[order[starts]].astype(np.promote_types(buckets.dtype, np.int32))
+    return pa.record_batch({"bucket": names, **lists})
 
 
 def unpacked(blocks: pa.Table, *names: str) -> list[np.ndarray]:
@@ -63,6 +66,16 @@ def key_blocks(records: Iterable[pa.RecordBatch], bucket_count: int) -> Iterator
         yield packed(bucket_of(routes, bucket_count), {"key": keys, "owner": owners, "count": counts})
 
 
+def listed_key_blocks(batches: Iterable[pa.RecordBatch], bucket_count: int) -> Iterator[pa.RecordBatch]:
+    """As `key_blocks`, from rows of an ``owner`` and a list of ``keys``."""
+
+    def records(batch: pa.RecordBatch) -> pa.RecordBatch:
+        owners = np.repeat(batch["owner"].to_numpy(), pc.list_value_length(batch["keys"]).to_numpy())
+        return pa.record_batch({"key": batch["keys"].flatten(), "owner": owners})
+
+    return key_blocks(map(records, batches), bucket_count)
+
+
 def shared_blocks(blocks: pa.Table, bucket_count: int) -> pa.Table:
     """The records of one bucket whose key has another owner too, dealt out by owner."""
     keys, owners, counts = unpacked(blocks, "key", "owner", "count")

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from sunwake.llm.kernels import bwt
 from sunwake.llm.kernels.arrays import (
@@ -28,8 +29,8 @@ from sunwake.llm.kernels.arrays import (
 )
 from sunwake.llm.kernels.blocks import bucket_of, gathered, key_blocks, packed, unpacked
 
-SPAN_BLOCKS = "bucket long, doc_id array<long>, text_key array<long>, start array<int>, length array<int>"
-PASSAGE_BLOCKS = f"{SPAN_BLOCKS}, text array<binary>"
+SPAN_BLOCKS = "bucket int, doc_id array<long>, text_key array<long>, start array<int>, length array<int>"
+PASSAGE_BLOCKS = f"{SPAN_BLOCKS}, size array<int>, text binary"
 
 _SPAN_COLUMNS = ("doc_id", "text_key", "start", "length")
 _BYTE_HASHES = mixed(np.arange(256))
@@ -105,24 +106,28 @@ class Cutter:
 
         Of equal passages in a batch only the earliest document's travel with their text. The others are
         repeated anyway, and are spread by document so that a passage in a third of the corpus swamps no bucket.
+        A block's texts are joined and compressed, as Spark's own codec gains little on short pieces of prose.
         """
         for batch in gathered(map(self._shared_passages, chunks(batches, max_bytes=_HASHING_BYTES))):
             doc_ids = batch["doc_id"].to_numpy()
             _, entries, earliest = _distinct(batch["text"], doc_ids)
             later = earliest[entries] < doc_ids
-            columns = {name: batch[name] for name in _SPAN_COLUMNS} | {"text": pc.if_else(later, b"", batch["text"])}
-            yield packed(bucket_of(np.where(later, doc_ids, batch["anchor"].to_numpy()), self.bucket_count), columns)
+            sent = pc.if_else(later, b"", batch["text"])
+            columns = {name: batch[name] for name in _SPAN_COLUMNS} | {"size": pc.binary_length(sent), "text": sent}
+            blocks = packed(bucket_of(np.where(later, doc_ids, batch["anchor"].to_numpy()), self.bucket_count), columns)
+            joined = [zstandard.compress(from_binary(texts.values)[0], 1) for texts in blocks["text"]]
+            yield blocks.drop_columns("text").append_column("text", pa.array(joined))
 
     def repeated_spans(self, blocks: pa.Table) -> pa.Table:
         """The spans of one bucket's passages that an earlier document has too, dealt out by document."""
-        doc_ids, text_keys, starts, lengths = unpacked(blocks, *_SPAN_COLUMNS)
-        strings, entries, earliest = _distinct(blocks["text"].combine_chunks().flatten(), doc_ids)
+        doc_ids, text_keys, starts, lengths, sent = unpacked(blocks, *_SPAN_COLUMNS, "size")
+        data = np.frombuffer(b"".join(map(zstandard.decompress, blocks["text"].to_pylist())), np.uint8)
+        strings, entries, earliest = _distinct(to_binary(data, offsets_of(sent)), doc_ids)
         least, first_bytes = self._least_owners(strings, earliest)
-        known = pc.binary_length(strings).to_numpy()[entries] == 0
         counts = lengths - self.window + 1
         passage, steps = row_numbers(counts), ranges(0, counts)
         owners = least.take(first_bytes[entries][passage] + steps, mode="clip")
-        repeated = known[passage] | (owners < doc_ids[passage])
+        repeated = (sent == 0)[passage] | (owners < doc_ids[passage])
         firsts, sizes = runs(passage, repeated)
         firsts, sizes = firsts[repeated[firsts]], sizes[repeated[firsts]]
         found = passage[firsts]

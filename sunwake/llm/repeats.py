@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sunwake.llm.corpus import KEY, stored, texts
 from sunwake.llm.kernels.blocks import KEY_BLOCKS
 from sunwake.llm.kernels.passages import PASSAGE_BLOCKS, SPAN_BLOCKS, Cutter, spans_by_document, without_spans
-from sunwake.llm.shared_keys import count_buckets, shared_keys
+from sunwake.llm.shared_keys import count_buckets, per_bucket, shared_keys
 
 WINDOW = 50
 MAX_WINDOW = 100_000
@@ -58,8 +58,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, crowded_passages: int
     anchors = rows.drop("text_key").mapInArrow(cutter.anchor_blocks, KEY_BLOCKS)
     shared = stored(shared_keys(anchors, cutter.bucket_count).selectExpr("owner AS doc_id", "shared_keys"))
     passages = rows.join(shared, "doc_id").mapInArrow(cutter.passage_blocks, PASSAGE_BLOCKS)
-    spans = passages.groupBy("bucket").applyInArrow(lambda bucket: cutter.repeated_spans(bucket), SPAN_BLOCKS)
-    return spans.groupBy("bucket").applyInArrow(spans_by_document, f"doc_id long, text_key long, spans {_SPANS}")
+    spans = per_bucket(passages, cutter.bucket_count, cutter.repeated_spans, SPAN_BLOCKS)
+    return per_bucket(spans, cutter.bucket_count, spans_by_document, f"doc_id long, text_key long, spans {_SPANS}")
 
 
 def _crowded_anchors(rows: DataFrame, cutter: Cutter, crowded_passages: int) -> np.ndarray:

@@ -1,9 +1,12 @@
 """Which of the many hashes of each document also occur in another one."""
 
+from collections.abc import Callable
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sunwake.llm.kernels.blocks import KEY_BLOCKS, keys_by_owner, shared_blocks
-from sunwake.session import task_count
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
@@ -11,7 +14,13 @@ TEXT_BYTES_PER_BUCKET = 8 << 20
 def count_buckets(rows: DataFrame) -> int:
     """So many buckets that the records made from the ``text`` of these rows fit in memory a bucket at a time."""
     size = rows.selectExpr("sum(octet_length(text))").first()[0] or 0
-    return max(task_count(rows.sparkSession, at_most=1), size // TEXT_BYTES_PER_BUCKET)
+    return max(rows.sparkSession.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_BUCKET)
+
+
+def per_bucket(blocks: DataFrame, bucket_count: int, reduce: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Give each bucket's blocks to a task of its own."""
+    buckets = blocks.repartitionById(bucket_count, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(lambda bucket: reduce(bucket), schema)
 
 
 def shared_keys(blocks: DataFrame, bucket_count: int) -> DataFrame:
@@ -19,6 +28,6 @@ def shared_keys(blocks: DataFrame, bucket_count: int) -> DataFrame:
 
     Whether a key is shared is exact. Its count is only a guide to how popular it is.
     """
-    shared = blocks.groupBy("bucket").applyInArrow(lambda bucket: shared_blocks(bucket, bucket_count), KEY_BLOCKS)
+    shared = per_bucket(blocks, bucket_count, partial(shared_blocks, bucket_count=bucket_count), KEY_BLOCKS)
     listed = "owner long, shared_keys array<long>, shared_counts array<smallint>"
-    return shared.groupBy("bucket").applyInArrow(keys_by_owner, listed)
+    return per_bucket(shared, bucket_count, keys_by_owner, listed)
