@@ -8,7 +8,9 @@ import codecs
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
+from operator import attrgetter
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +19,33 @@ from tokenizers import Tokenizer
 
 from sunwake.llm.kernels.arrays import chunks, from_binary, offsets_of, ranges, to_binary
 
-_CHUNKS_PER_DICTIONARY = 32
-_LOOKUP_BYTES = 1 << 18
+WordForm = Literal["spaced", "folded"]
 
-# A space and lower-case Latin letters: no supported normalizer changes them, and no pre-tokenizer splits them.
-_PLAIN_WORD = "^ [a-zß-öø-ÿ]+$"
+_CHUNKS_PER_DICTIONARY = 40
+_LOOKUP_BYTES = 1 << 16
+
+# Latin letters after at most a space: no supported pre-tokenizer splits them, and normalizers only lower their case.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Bytes that end a word after a letter. Those that can be part of a contraction or special token are left out.
+_CLOSES_WORD = np.isin(np.arange(256), list(b' \n.,;:!?"()*#$%&'))
 
 # The byte-level alphabet: printable bytes stand for themselves, the others for the code points from 256 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
 _ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
-SPACE_SYMBOL = _ALPHABET[ord(" ")]
 
 
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer's JSON ``definition``, and the id that ends each document.
 
-    ``word_prefix`` is what its pre-tokenizer makes of the space before a word. If that is None, nothing is
-    assumed about the tokenizer and it is given whole texts.
+    ``word_form`` is how a word reaches its model: ``spaced`` as it stands with the space before it, or ``folded``
+    to lower case and without. If it is None, nothing is assumed about the tokenizer and it is given whole texts.
     """
 
     definition: str
     vocabulary_size: int
     end_id: int
-    word_prefix: str | None
+    word_form: WordForm | None
     specials_as_text: bool = False
 
     @property
@@ -54,8 +59,7 @@ class Encoder:
         while group := list(islice(pending, _CHUNKS_PER_DICTIONARY)):
             parts, first_parts = zip(*(self._cut(chunk["text"]) for chunk in group))
             coded = pa.chunked_array(parts).dictionary_encode().chunks
-            known_ids, known_lengths = self._look_up(tokenizer, coded[-1].dictionary.cast(pa.string()))
-            known_starts = offsets_of(known_lengths)
+            known_ids, known_starts, known_lengths = self._look_up(tokenizer, coded[-1].dictionary.cast(pa.string()))
             for chunk, codes, firsts in zip(group, coded, first_parts, strict=True):
                 entries = codes.indices.to_numpy()
                 lengths = known_lengths.take(entries)
@@ -74,36 +78,43 @@ class Encoder:
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The parts of the texts, at least one each, and where those of each text begin.
 
-        A cut falls before a space that a letter follows, and between a letter and a space, comma or stop.
+        A cut falls before a space that a letter follows, before a letter that opens a line, and after a word.
         """
         data, offsets = from_binary(texts)
         cut = np.zeros(len(data) + 1, bool)
-        if self.word_prefix is not None:
+        if self.word_form:
             letter, space = (data | 0x20) - ord("a") < 26, data == ord(" ")
-            two_byte_graphic = (data >= 0xC3) & (data <= 0xDF)
-            cut[:-2] = space[:-1] & (letter | two_byte_graphic)[1:]
+            opens_word = letter | (data >= 0xC3) & (data <= 0xDF)
+            cut[:-2] = space[:-1] & opens_word[1:]
             cut[offsets - 1] = False
-            cut[1:-1] |= letter[:-1] & (space | (data == ord(",")) | (data == ord(".")))[1:]
+            cut[1:-1] |= letter[:-1] & _CLOSES_WORD.take(data[1:])
+            cut[2:-1] |= (data[:-2] - ord("!") < 94) & (data[1:-1] == ord("\n")) & opens_word[2:]
             cut[offsets] = False
         inner = np.flatnonzero(cut)
         places = np.searchsorted(inner, offsets)
         return to_binary(data, np.insert(inner, places, offsets)), places + np.arange(len(offsets))
 
-    def _look_up(self, tokenizer: Tokenizer, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all parts in a row, and how many each has."""
-        ids, lengths = [], []
-        for chunk in chunks([pa.record_batch({"text": parts})], max_bytes=_LOOKUP_BYTES):
-            found = self._ids_of(tokenizer, chunk["text"])
-            ids.append(np.fromiter(chain.from_iterable(found), self.dtype))
-            lengths.append(np.fromiter(map(len, found), np.int64))
-        return np.concatenate(ids), np.concatenate(lengths)
-
-    def _ids_of(self, tokenizer: Tokenizer, parts: pa.Array) -> list[list[int]]:
-        """Plain words go straight to the BPE model, which is three times as fast as the whole tokenizer."""
-        plain = pc.and_(pc.match_substring_regex(parts, _PLAIN_WORD), self.word_prefix is not None)
-        spelled, _ = codecs.charmap_decode(from_binary(parts.filter(plain))[0], "strict", _ALPHABET)
-        merge, prefix = tokenizer.model.tokenize, self.word_prefix
-        words = iter([[token.id for token in merge(prefix + word)] for word in spelled.split(SPACE_SYMBOL)[1:]])
-        rest = parts.filter(pc.invert(plain)).to_numpy(zero_copy_only=False).tolist()
-        others = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-        return [next(words) if is_word else next(others).ids for is_word in plain.to_numpy(zero_copy_only=False)]
+    def _look_up(self, tokenizer: Tokenizer, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all parts, where those of each begin, and how many it has."""
+        plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & bool(self.word_form)
+        found = [*self._of_words(tokenizer, parts.filter(plain)), *self._of_texts(tokenizer, parts.filter(~plain))]
+        ids, lengths = map(np.concatenate, zip(*found))
+        places = np.where(plain, np.cumsum(plain), np.count_nonzero(plain) + np.cumsum(~plain)) - 1
+        return ids, offsets_of(lengths)[places], lengths[places]
+
+    def _of_words(self, tokenizer: Tokenizer, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Plain words go straight to the BPE model, which is several times as fast as the whole tokenizer."""
+        if self.word_form == "folded":
+            words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
+        for chunk in chunks([pa.record_batch({"text": words})], max_bytes=_LOOKUP_BYTES):
+            data, offsets = from_binary(chunk["text"])
+            spelled, _ = codecs.charmap_decode(data, "strict", _ALPHABET)
+            tokens = list(map(tokenizer.model.tokenize, [spelled[a:b] for a, b in pairwise(offsets.tolist())]))
+            ids = map(attrgetter("id"), chain.from_iterable(tokens))
+            yield np.fromiter(ids, self.dtype), np.fromiter(map(len, tokens), np.int64)
+
+    def _of_texts(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for chunk in chunks([pa.record_batch({"text": texts})], max_bytes=_LOOKUP_BYTES):
+            encodings = tokenizer.encode_batch_fast(chunk["text"].to_pylist(), add_special_tokens=False)
+            ids = chain.from_iterable(encoding.ids for encoding in encodings)
+            yield np.fromiter(ids, self.dtype), np.fromiter(map(len, encodings), np.int64)

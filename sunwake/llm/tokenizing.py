@@ -7,9 +7,9 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
-from sunwake.llm.kernels.encoder import SPACE_SYMBOL, Encoder
+from sunwake.llm.kernels.encoder import Encoder, WordForm
 
-# The two kinds of byte-level BPE whose words can be encoded apart: their steps, and what they make of a space.
+# The two kinds of byte-level BPE whose words can be encoded apart, by the steps of their normalizer and pre-tokenizer.
 _SPACE_KEEPING_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
 _SPACE_DROPPING_STEPS = [
     {"type": "NFC"},
@@ -23,7 +23,7 @@ _SPACE_DROPPING_STEPS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 ]
-_WORD_PREFIXES = ((_SPACE_KEEPING_STEPS, SPACE_SYMBOL), (_SPACE_DROPPING_STEPS, ""))
+_WORD_FORMS = {"spaced": _SPACE_KEEPING_STEPS, "folded": _SPACE_DROPPING_STEPS}
 
 
 def load_encoder(name: str, end_id: int, folder: str | None = None, specials_as_text: bool = False) -> Encoder:
@@ -34,10 +34,10 @@ def load_encoder(name: str, end_id: int, folder: str | None = None, specials_as_
     """
     definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     size = 1 + max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    return Encoder(definition, size, end_id, _word_prefix(json.loads(definition)), specials_as_text)
+    return Encoder(definition, size, end_id, _word_form(json.loads(definition)), specials_as_text)
 
 
-def _word_prefix(config: dict) -> str | None:
+def _word_form(config: dict) -> WordForm | None:
     added_tokens_stay_whole = all(
         re.fullmatch(r"<[\w|/]+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
         for token in config["added_tokens"]
@@ -45,9 +45,9 @@ def _word_prefix(config: dict) -> str | None:
     if config["model"].get("type") != "BPE" or config["model"].get("dropout") or not added_tokens_stay_whole:
         return None
     steps = [*_steps(config["normalizer"], "normalizers"), *_steps(config["pre_tokenizer"], "pretokenizers")]
-    for known, prefix in _WORD_PREFIXES:
+    for form, known in _WORD_FORMS.items():
         if len(known) == len(steps) and all(step == step | wanted for step, wanted in zip(steps, known)):
-            return prefix
+            return form
     return None
 
 

@@ -18,7 +18,7 @@ from sunwake.llm.tokenizing import load_encoder
 from tests.llm.corpora import ODD_DOCS, frame, read_pairs
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*"  \n\t.,'aZé×1😀Σİ́ \u0085 \x00\x1c", "'s", "'ll", " word", " été", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t.,!'aZéÉß×1😀Σİ́ \u0085 \x00\x1c", "'s", "'ll", " word", " été", "<|endoftext|>"]
 
 
 @cache
@@ -40,7 +40,7 @@ def encoded(encoder, texts) -> list[list[int]]:
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     random = np.random.default_rng(0)
     texts = ["".join(FRAGMENTS[i] for i in random.integers(len(FRAGMENTS), size=size % 14)) for size in range(40_000)]
-    assert encoder_of(name).word_prefix is not None
+    assert encoder_of(name).word_form is not None
     assert encoded(encoder_of(name), texts) == whole_text_ids(encoder_of(name), texts)
     assert encoded(encoder_of(name), ["", ""]) == [[2], [2]]
 
@@ -50,7 +50,7 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path):
     config["pre_tokenizer"]["add_prefix_space"] = True
     (tmp_path / "other.json").write_text(json.dumps(config))
     encoder, texts = load_encoder("other.json", 7, str(tmp_path)), ["one, two. three", ""]
-    assert encoder.word_prefix is None
+    assert encoder.word_form is None
     assert encoded(encoder, texts) == whole_text_ids(encoder, texts)
 
 
