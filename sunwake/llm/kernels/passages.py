@@ -36,6 +36,7 @@ _SPAN_COLUMNS = ("doc_id", "text_key", "start", "length")
 _BYTE_HASHES = mixed(np.arange(256))
 _MAX_WINDOWS = 64
 _HASHING_BYTES = 1 << 17
+_SLICE_BYTES = 1 << 20
 _MERGE_BYTES = 1 << 16
 
 
@@ -88,7 +89,7 @@ class Cutter:
                 outline = (outline << 8 | data[starts + step]) << 8 | data[starts + lengths - 1 - step]
             return pa.record_batch({"anchor": anchors, "outline": outline})
 
-        for batch in gathered(map(outlines, chunks(batches, max_bytes=_HASHING_BYTES))):
+        for batch in gathered(map(outlines, self._slices(batches))):
             ordered = np.sort(batch["anchor"].to_numpy())
             repeated = pa.table(batch.filter(pc.is_in(batch["anchor"], pa.array(ordered[~changes(ordered)]))))
             ways = repeated.group_by("anchor", use_threads=False).aggregate([("outline", "count_distinct")])
@@ -99,7 +100,7 @@ class Cutter:
             found = self.passages(*from_binary(chunk["text"]))
             return pa.record_batch({"key": found.anchors, "owner": chunk["doc_id"].take(found.rows)})
 
-        return key_blocks(map(anchors, chunks(batches, max_bytes=_HASHING_BYTES)), self.bucket_count)
+        return key_blocks(map(anchors, self._slices(batches)), self.bucket_count)
 
     def passage_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Deal out, by anchor, the passages whose anchor is among the ``shared_keys``.
@@ -108,7 +109,7 @@ class Cutter:
         repeated anyway, and are spread by document so that a passage in a third of the corpus swamps no bucket.
         A block's texts are joined and compressed, as Spark's own codec gains little on short pieces of prose.
         """
-        for batch in gathered(map(self._shared_passages, chunks(batches, max_bytes=_HASHING_BYTES))):
+        for batch in gathered(map(self._shared_passages, self._slices(batches))):
             doc_ids = batch["doc_id"].to_numpy()
             _, entries, earliest = _distinct(batch["text"], doc_ids)
             later = earliest[entries] < doc_ids
@@ -124,7 +125,8 @@ class Cutter:
         data = np.frombuffer(b"".join(map(zstandard.decompress, blocks["text"].to_pylist())), np.uint8)
         strings, entries, earliest = _distinct(to_binary(data, offsets_of(sent)), doc_ids)
         least, first_bytes = self._least_owners(strings, earliest)
-        counts = lengths - self.window + 1
+        # A passage that came without its text is repeated as a whole, and is looked at as one window.
+        counts = np.where(sent > 0, lengths - self.window + 1, 1)
         passage, steps = row_numbers(counts), ranges(0, counts)
         owners = least.take(first_bytes[entries][passage] + steps, mode="clip")
         repeated = (sent == 0)[passage] | (owners < doc_ids[passage])
@@ -135,10 +137,20 @@ class Cutter:
             "doc_id": doc_ids[found],
             "text_key": text_keys[found],
             "start": (starts[found] + steps[firsts]).astype(np.int32),
-            "length": (sizes + self.window - 1).astype(np.int32),
+            "length": (sizes + (lengths - counts)[found]).astype(np.int32),
         }
         return pa.table(packed(bucket_of(spans["doc_id"], self.bucket_count), spans))
 
+    def _slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Chunks of bounded size. A very long text comes in slices from a ``base``, with each window whole in one."""
+        for chunk in chunks(batches, max_bytes=_HASHING_BYTES):
+            last, _ = from_binary(chunk["text"][-1:])
+            short = chunk[:-1] if len(last) > _SLICE_BYTES else chunk
+            yield short.append_column("base", pa.repeat(0, len(short)))
+            for base in range(0, len(last) if len(short) < len(chunk) else 0, _SLICE_BYTES):
+                text = last[base : base + _SLICE_BYTES + self.window - 1].tobytes()
+                yield chunk[-1:].drop_columns("text").append_column("text", [text]).append_column("base", [base])
+
     def _shared_passages(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = from_binary(chunk["text"])
         found = self.passages(data, offsets)
@@ -148,7 +160,7 @@ class Cutter:
             {
                 "doc_id": chunk["doc_id"].take(rows),
                 "text_key": chunk["text_key"].take(rows),
-                "start": (starts - offsets[rows]).astype(np.int32),
+                "start": (starts - offsets[rows] + chunk["base"].to_numpy()[rows]).astype(np.int32),
                 "length": lengths.astype(np.int32),
                 "anchor": anchors,
                 "text": to_binary(data.take(ranges(starts, lengths)), offsets_of(lengths)),

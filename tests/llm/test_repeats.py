@@ -13,7 +13,7 @@ from sunwake.llm.kernels import bwt
 from sunwake.llm.kernels.blocks import key_blocks
 from sunwake.llm.queries import removed_repeats
 from sunwake.llm.repeats import remove_repeats
-from tests.llm.corpora import PASSAGE, frame, prose, read_pairs
+from tests.llm.corpora import PASSAGE, edited, frame, prose, read_pairs
 from tests.support import assert_same_rows
 
 SHARDS = st.lists(st.text("ab", max_size=12), min_size=1, max_size=4)
@@ -36,6 +36,11 @@ def brute_force(docs, window: int) -> list[tuple]:
     return results
 
 
+def removed(spark, docs, *parameters: int) -> list[tuple]:
+    rows = remove_repeats(frame(spark, docs), *parameters).collect()
+    return sorted((row.doc_id, row.n_bytes, [tuple(span) for span in row.spans], bytes(row.kept)) for row in rows)
+
+
 @settings(deadline=None)
 @given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 14))
 def test_merging_sorts_the_suffixes_and_finds_their_common_prefixes(shard_strings, depth):
@@ -62,9 +67,13 @@ def test_any_window_and_crowded_anchors_give_the_same_spans(spark, window, crowd
     texts = ["".join(draw.choices("abé", [6, 6, 1], k=draw.randrange(200))) for _ in range(150)]
     texts += [f"{prose(seed, 3)} {PASSAGE[: 40 + seed]}{prose(-seed, 3)}" for seed in range(60)]
     docs = [(draw.randrange(-100, 100), text) for text in texts]
-    rows = remove_repeats(frame(spark, docs), window, crowded_passages).collect()
-    found = [(row.doc_id, row.n_bytes, [tuple(span) for span in row.spans], bytes(row.kept)) for row in rows]
-    assert sorted(found) == sorted(brute_force(docs, window))
+    assert removed(spark, docs, window, crowded_passages) == sorted(brute_force(docs, window))
+
+
+def test_texts_that_are_hashed_in_slices_lose_no_window(spark, monkeypatch):
+    monkeypatch.setattr("sunwake.llm.kernels.passages._SLICE_BYTES", 10_007)
+    docs = [(1, prose(1, 30_000)), (2, edited(prose(1, 30_000), 1, 40)), (3, prose(1, 30))]
+    assert removed(spark, docs) == brute_force(docs, 50)
 
 
 def test_a_key_of_every_document_is_spread_over_all_buckets():
