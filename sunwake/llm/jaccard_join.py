@@ -3,11 +3,12 @@
 The signatures are those of `kernels.pigeonhole`. The steps are:
 
 1. Documents with equal sets collapse to one.
-2. The segment signatures of all sets are counted. That gives the costs for the allocation, and rules out every
-   set with more segments of its own than a partner could differ in, which in most corpora is nearly all.
-3. The remaining sets are indexed by their segments and one-deletion neighbourhoods, and probe that index.
-4. Sets that find each other form groups, which are cut into parts of bounded size. A task gets two parts that
-   share a signature, and compares their candidates word for word. Candidate pairs are never shuffled.
+2. The segment signatures of all sets are counted. That rules out every set with more segments of its own than a
+   partner could differ in, which in most corpora is nearly all.
+3. The one-deletion neighbourhoods are counted among the remaining sets. These are indexed by their segments and
+   neighbourhoods, and probe that index where the counts make it cheapest.
+4. Sets that find each other form groups, which are cut into parts of bounded size. A task gets the sets of two
+   parts that find one another, and compares them word for word. Candidate pairs are never shuffled.
 
 For components, the parts of a large group are first linked along a chain. What is then known to be connected is
 not compared again, so a huge group of near copies takes work in proportion to its size.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from sunwake.functions.sql import named
 from sunwake.llm.corpus import KEY, as_lookup, join_documents, stored, texts, with_rows, without
-from sunwake.llm.kernels.blocks import KEY_BLOCKS
+from sunwake.llm.kernels.blocks import KEY_BLOCKS, listed_key_blocks
 from sunwake.llm.kernels.pigeonhole import TILE, Scheme
 from sunwake.llm.shared_keys import count_buckets, shared_keys
 from sunwake.operators.components import component_roots
@@ -31,7 +32,12 @@ THRESHOLD = 0.8
 PART_SHINGLES = 250_000
 
 _SET = ["owner", "digest"]
+_DESCRIBED = "doc_id long, text_key long, n_shingles long, owner long, digest long"
+_COMPARED = ("id", "text", "probes", "held")
 _SHINGLES_PER_MEMBER = 100
+_KEYS_PER_SHINGLE = 3
+# A group that fills this share of a part is a hub, and takes in those that have this share of their keys in it.
+_HUB_SHARE = 1 / 8
 
 
 def similarity_components(
@@ -92,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float =
 def _scheme(width: int, threshold: float) -> Scheme:
     if width < 1 or not 0.1 <= threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be from 0.1 to 1")
-    return Scheme(width, Fraction(threshold).limit_denominator(10_000))
+    return Scheme.of(width, Fraction(threshold).limit_denominator(10_000))
 
 
 def _distinct_sets(prints: DataFrame) -> DataFrame:
@@ -104,29 +110,45 @@ def _distinct_sets(prints: DataFrame) -> DataFrame:
 def _candidates(docs: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame]:
     """The fingerprints of all documents, and the distinct sets that may have a partner."""
     rows = texts(docs)
-    described = "doc_id long, text_key long, n_shingles long, owner long, digest long"
-    prints = stored(rows.mapInArrow(scheme.fingerprints, f"{described}, needed long"))
+    prints = stored(rows.mapInArrow(scheme.fingerprints, f"{_DESCRIBED}, needed long"))
+    hopeful = stored(_screened(rows, prints, scheme))
+    return prints, _grouped(stored(_indexed(hopeful, scheme)))
+
+
+def _screened(rows: DataFrame, prints: DataFrame, scheme: Scheme) -> DataFrame:
+    """The distinct sets that share enough segments, each with the text of its first document."""
     bucket_count = count_buckets(rows)
     blocks = rows.select("text").mapInArrow(partial(scheme.signature_blocks, bucket_count=bucket_count), KEY_BLOCKS)
     sharing = _distinct_sets(prints).join(shared_keys(blocks, bucket_count), "owner")
     carried = ("n_shingles", *_SET, "shared_keys", "shared_counts")
     suspects = stored(sharing.where("size(shared_keys) >= needed").select("first.doc_id", "first.text_key", *carried))
     wanted = join_documents(rows, broadcast_if_few(suspects.select(*KEY), suspects.count()), "left_semi")
-    entries = (
-        join_documents(wanted.dropDuplicates(list(KEY)), suspects)
-        .select(*KEY, *carried, "text")
-        .mapInArrow(scheme.index_entries, f"{described}, text string, postings array<long>, probes array<long>")
-    )
-    return prints, _grouped(stored(entries.selectExpr("*", "monotonically_increasing_id() AS id")))
+    with_texts = join_documents(wanted.dropDuplicates(list(KEY)), suspects).select(*KEY, *carried, "text")
+    return with_texts.mapInArrow(scheme.screened, f"{with_texts.schema.toDDL()}, keys array<long>")
+
+
+def _indexed(hopeful: DataFrame, scheme: Scheme) -> DataFrame:
+    """Give each set its ``postings``, its ``probes`` and a number as its ``id``."""
+    bucket_count = _KEYS_PER_SHINGLE * count_buckets(hopeful)
+    deal = partial(listed_key_blocks, bucket_count=bucket_count)
+    blocks = hopeful.select("owner", "keys").mapInArrow(deal, KEY_BLOCKS)
+    near = shared_keys(blocks, bucket_count).toDF("owner", "near_keys", "near_counts")
+    counted = hopeful.join(near, "owner", "left").select(*hopeful.drop("keys").columns, "near_keys", "near_counts")
+    schema = f"{_DESCRIBED}, text string, postings array<long>, probes array<long>"
+    return counted.mapInArrow(scheme.index_entries, schema).selectExpr("*", "monotonically_increasing_id() AS id")
 
 
 def _grouped(index: DataFrame) -> DataFrame:
-    """Keep the postings that another set probes, as ``held``. A set's ``group`` is the least set to probe it."""
+    """Keep the postings that another set probes, as ``held``. A set joins the ``group`` that probes it most.
+
+    Each key votes for its least prober, so that a family of near copies agrees on few groups.
+    """
     probes = index.selectExpr("id", "explode(probes) AS key")
     probers = probes.groupBy("key").agg(*named(least="min(id)", greatest="max(id)"))
     hits = join_lookup(index.selectExpr("id", "explode(postings) AS key"), probers, ["key"], "inner")
     by_others = hits.where("id != least OR id != greatest")
-    found = by_others.groupBy("id").agg(*named(held="collect_list(key)", prober="min(least)"))
+    votes = named(held="collect_list(key)", prober="mode(least, true)")
+    found = by_others.groupBy("id").agg(*votes)
     members = index.join(found, "id", "left").selectExpr(
         "id",
         *_SET,
@@ -142,19 +164,40 @@ def _grouped(index: DataFrame) -> DataFrame:
 
 def _connections(members: DataFrame, scheme: Scheme, part_shingles: int) -> DataFrame:
     """Pairs of sets with the same components as the links."""
-    large = _part_counts(members, part_shingles).where("parts > 1")
-    if large.isEmpty():
+    weights = members.groupBy("group").agg(*named(weight="sum(weight)")).toDF("hub", "weight")
+    hubs = weights.where(f"weight > {part_shingles * _HUB_SHARE}")
+    if hubs.isEmpty():
         return _verified(_with_partners(members, part_shingles), scheme)
-    neighbours = _in_parts(members, large).selectExpr(
+    members = stored(_joined_to_hubs(members, hubs))
+    chained = stored(component_roots(_verified(_with_neighbours(members, part_shingles), scheme)))
+    regrouped = stored(_with_connected_groups(members, chained, part_shingles))
+    return _verified(_with_partners(regrouped, part_shingles), scheme).union(chained)
+
+
+def _joined_to_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Move each group into the heaviest hub that it is close to, which would otherwise be copied for each of them."""
+    offered = _keys(members).selectExpr("key", "NOT probing AS probing", "group AS hub").distinct().join(hubs, "hub")
+    ties = _keys(members).drop("weight").join(offered, ["key", "probing"]).groupBy("group", "hub", "weight").count()
+    key_counts = members.groupBy("group").agg(*named(keys="sum(size(probes) + size(held))"))
+    close = ties.join(key_counts, "group").where(f"count >= keys * {_HUB_SHARE}")
+    chosen = close.groupBy("group").agg(*named(hub="max(struct(weight, hub)).hub"))
+    return join_lookup(members, chosen, ["group"]).selectExpr(*_COMPARED, "weight", "nvl(hub, group) AS group")
+
+
+def _with_neighbours(members: DataFrame, part_shingles: int) -> DataFrame:
+    """A copy of each member for the part before and the part after its own."""
+    copies = _in_parts(members, _part_counts(members, part_shingles).where("parts > 1")).selectExpr(
         "*", "group AS other_group", "explode(array(part - 1, part + 1)) AS other_part"
     )
-    chained = stored(component_roots(_verified(neighbours.where("other_part BETWEEN 0 AND parts - 1"), scheme)))
-    # A component that fills several parts becomes a group of its own. A negative number marks it as connected.
-    rooted = members.join(chained.toDF("id", "root"), "id", "left").selectExpr("*", "-1 - nvl(root, id) AS component")
-    weights = rooted.groupBy("component").agg(*named(connected=f"sum(weight) > {part_shingles}"))
+    return copies.where("other_part BETWEEN 0 AND parts - 1")
+
+
+def _with_connected_groups(members: DataFrame, roots: DataFrame, part_shingles: int) -> DataFrame:
+    """Make each component that fills several parts a group of its own, marked as connected by a negative number."""
+    rooted = members.join(roots.toDF("id", "root"), "id", "left").selectExpr("*", "-1 - nvl(root, id) AS component")
+    weights = rooted.groupBy("component").agg(*named(large=f"sum(weight) > {part_shingles}"))
     weighed = join_lookup(rooted, weights, ["component"])
-    regrouped = weighed.selectExpr("id", "weight", "text", "probes", "held", "if(connected, component, group) AS group")
-    return _verified(_with_partners(stored(regrouped), part_shingles), scheme).union(chained)
+    return weighed.selectExpr(*_COMPARED, "weight", "if(large, component, group) AS group")
 
 
 def _part_counts(members: DataFrame, part_shingles: int) -> DataFrame:
@@ -165,16 +208,23 @@ def _in_parts(members: DataFrame, part_counts: DataFrame) -> DataFrame:
     return join_lookup(members, part_counts, ["group"], "inner").selectExpr("*", "pmod(xxhash64(id), parts) AS part")
 
 
+def _keys(members: DataFrame) -> DataFrame:
+    """A row for each ``key`` that a member is ``probing`` or holds."""
+    probing = members.selectExpr("*", "true AS probing", "explode(probes) AS key")
+    return probing.union(members.selectExpr("*", "false AS probing", "explode(held) AS key"))
+
+
 def _with_partners(members: DataFrame, part_shingles: int) -> DataFrame:
-    """A copy of each member for every part of every group that shares a key with its own."""
-    probing = members.selectExpr("group", "explode(probes) AS key").distinct()
-    holding = members.selectExpr("group AS other_group", "explode(held) AS key").distinct()
-    meeting = probing.join(holding, "key").where("group != other_group OR group >= 0")
-    both_ways = meeting.selectExpr("stack(2, group, other_group, other_group, group) AS (group, other_group)")
-    part_counts = _part_counts(members, part_shingles)
-    partners = both_ways.distinct().join(part_counts.toDF("other_group", "other_parts"), "other_group")
-    copies = _in_parts(members, partners.join(part_counts, "group"))
-    return copies.selectExpr("*", "explode(sequence(0, other_parts - 1)) AS other_part")
+    """A copy of each member for every part in which it has a candidate.
+
+    A connected group offers its keys as a whole, so that its many parts are never matched with each other.
+    """
+    placed = _in_parts(members, _part_counts(members, part_shingles))
+    span = ("if(group < 0, 0, part) AS from_part", "if(group < 0, parts - 1, part) AS to_part")
+    offered = _keys(placed).selectExpr("key", "NOT probing AS probing", "group AS other_group", *span).distinct()
+    meetings = _keys(placed).join(offered, ["key", "probing"]).where("group != other_group OR group >= 0")
+    partners = meetings.select("id", "other_group", "from_part", "to_part").distinct()
+    return placed.join(partners, "id").selectExpr("*", "explode(sequence(from_part, to_part)) AS other_part")
 
 
 def _verified(copies: DataFrame, scheme: Scheme, every_link: bool = False) -> DataFrame:
@@ -182,5 +232,5 @@ def _verified(copies: DataFrame, scheme: Scheme, every_link: bool = False) -> Da
     own, other = ("group", "part"), ("other_group", "other_part")
     ordered = "group < other_group OR group = other_group AND part < other_part"
     tile = [f"if({ordered}, {near}, {far}) AS {name}" for near, far, name in zip(own + other, other + own, TILE)]
-    tiles = copies.selectExpr(*tile, "id", "text", "probes", "held").repartition(*TILE).sortWithinPartitions(*TILE)
+    tiles = copies.selectExpr(*tile, *_COMPARED).repartition(*TILE).sortWithinPartitions(*TILE)
     return tiles.mapInArrow(partial(scheme.verified_links, every_link=every_link), "id long, other long")

@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 
 from sunwake.llm.kernels.arrays import changes, mixed, runs, to_lists
 
-KEY_BLOCKS = "bucket int, key array<long>, owner array<long>, count array<smallint>"
+KEY_BLOCKS = "bucket int, key array<long>, owner array<long>, count array<int>"
 
 _BATCH_BYTES = 8 << 20
 _POPULAR_OWNERS = 4
-_MAX_COUNT = np.iinfo(np.int16).max
+_MAX_COUNT = np.iinfo(np.int32).max
 
 
 def gathered(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,6 +54,7 @@ def key_blocks(records: Iterable[pa.RecordBatch], bucket_count: int) -> Iterator
 
     A key with several owners in one batch is known to be shared. Only one of its records goes to the key's
     bucket, to say so; the others are spread by owner, so that no bucket gets all the records of a hot key.
+    Its count is estimated from this batch, as there are about as many batches as buckets.
     """
     for batch in gathered(records):
         order = np.argsort(batch["key"].to_numpy(), kind="stable")
@@ -61,7 +62,7 @@ def key_blocks(records: Iterable[pa.RecordBatch], bucket_count: int) -> Iterator
         fresh = changes(keys, owners)
         keys, owners = keys[fresh], owners[fresh]
         _, sizes = runs(keys)
-        counts = np.repeat(np.where(sizes >= _POPULAR_OWNERS, _capped(sizes), 1), sizes)
+        counts = np.repeat(np.where(sizes >= _POPULAR_OWNERS, _capped(sizes * bucket_count), 1), sizes)
         routes = np.where((counts > 1) & ~changes(keys), owners, keys)
         yield packed(bucket_of(routes, bucket_count), {"key": keys, "owner": owners, "count": counts})
 
@@ -97,4 +98,4 @@ def keys_by_owner(blocks: pa.Table) -> pa.Table:
 
 
 def _capped(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(counts, _MAX_COUNT).astype(np.int16)
+    return np.minimum(counts, _MAX_COUNT).astype(np.int32)

@@ -9,7 +9,6 @@ subsets are equal, or one is the other with one shingle deleted.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +48,15 @@ class Scheme:
 
     width: int
     threshold: Fraction
+    band_tops: np.ndarray
+
+    @classmethod
+    def of(cls, width: int, threshold: Fraction) -> "Scheme":
+        """Band 0 holds the empty set. Near a threshold of 1, bands stay 5% wide."""
+        ratio, tops = min(threshold, Fraction(19, 20)), [0]
+        while tops[-1] < _MAX_SET_SIZE:
+            tops.append((tops[-1] + 1) // ratio)
+        return cls(width, threshold, np.array(tops))
 
     def fingerprints(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set's size and digest, and how many of its segments a similar set has too, at least."""
@@ -72,27 +80,42 @@ class Scheme:
 
         return key_blocks(signatures(), bucket_count)
 
-    def index_entries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each set's ``postings`` and ``probes``, and drop the sets with too many segments of their own."""
+    def screened(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop the sets with more segments of their own than a partner could differ in.
+
+        The others get the ``keys`` to be counted next: their segments, and the neighbourhoods that they may use.
+        """
         for chunk in chunks(batches):
             hashes, offsets = hashed_sets(chunk["text"], self.width)
-            sizes = np.diff(offsets)
-            popularity = np.append(chunk["shared_counts"].flatten().to_numpy(), 1)
-            hopeful, probes, cuts = np.zeros(len(chunk), bool), [], []
+            sizes, hopeful, keys = np.diff(offsets), np.zeros(len(chunk), bool), []
             for bands, distances, reach in self._placements(sizes):
                 segments = self._segments(hashes, sizes, bands)
-                listed = pc.index_in(segments.signatures, chunk["shared_keys"].flatten()).fill_null(-1)
-                others = popularity[listed.to_numpy()] - 1
-                hopeful |= np.bincount(row_numbers(segments.counts), others == 0, len(chunk)) <= reach
-                probes += _probes(segments, hashes, others, allowances(segments, others, distances + 1))
-                cuts.append(segments)
-            postings = [
-                (row_numbers(cuts[0].counts), cuts[0].signatures),
-                (row_numbers(sizes), cuts[0].after_deletions(hashes) ^ _AFTER_DELETION),
-            ]
-            entries = chunk.drop_columns(["shared_keys", "shared_counts"])
+                others, rows = _others(chunk, "shared", segments.signatures), row_numbers(segments.counts)
+                hopeful |= np.bincount(rows, others == 0, len(chunk)) <= reach
+                asked = _promising(segments, others, distances + 1)[segments.of_shingle]
+                keys.append((rows, segments.signatures))
+                keys.append((row_numbers(sizes)[asked], segments.after_deletions(hashes)[asked]))
+            yield chunk.append_column("keys", _by_row(keys, len(chunk))).filter(hopeful)
+
+    def index_entries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the two kinds of counts with each set's ``postings``, and the ``probes`` that cost it least."""
+        for chunk in chunks(batches):
+            hashes, offsets = hashed_sets(chunk["text"], self.width)
+            sizes, postings, probes = np.diff(offsets), [], []
+            for is_own_band, (bands, distances, _) in zip((True, False), self._placements(sizes)):
+                segments = self._segments(hashes, sizes, bands)
+                others, deletions = _others(chunk, "shared", segments.signatures), segments.after_deletions(hashes)
+                longer = _others(chunk, "near", segments.signatures)
+                shorter = np.bincount(segments.of_shingle, _others(chunk, "near", deletions), len(others))
+                extra = np.where(_promising(segments, others, distances + 1), 1 + longer + shorter, np.inf)
+                allowed = allowances(segments.counts, _costs(segments, others), extra, distances + 1)
+                probes += _probes(segments, deletions, others, allowed)
+                if is_own_band:
+                    postings.append((row_numbers(segments.counts), segments.signatures))
+                    postings.append((row_numbers(sizes), deletions ^ _AFTER_DELETION))
+            entries = chunk.drop_columns(["shared_keys", "shared_counts", "near_keys", "near_counts"])
             entries = entries.append_column("postings", _by_row(postings, len(chunk)))
-            yield entries.append_column("probes", _by_row(probes, len(chunk))).filter(hopeful)
+            yield entries.append_column("probes", _by_row(probes, len(chunk)))
 
     def verified_links(self, batches: Iterable[pa.RecordBatch], every_link: bool) -> Iterator[pa.RecordBatch]:
         """Compare the candidates within each tile of a partition that is sorted by `TILE`.
@@ -135,21 +158,13 @@ class Scheme:
                 union = size + sizes[found] - common
                 yield member, found[self.threshold.denominator * common >= self.threshold.numerator * union]
 
-    @cached_property
-    def _band_tops(self) -> np.ndarray:
-        """The largest size in each band. Band 0 holds the empty set; near a threshold of 1 bands stay 5% wide."""
-        ratio, tops = min(self.threshold, Fraction(19, 20)), [0]
-        while tops[-1] < _MAX_SET_SIZE:
-            tops.append((tops[-1] + 1) // ratio)
-        return np.array(tops)
-
     def _placements(self, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For a set's own band and the one below: the band, and how far a smaller and any partner there can be."""
         shared, whole = self.threshold.as_integer_ratio()
-        own = np.searchsorted(self._band_tops, sizes)
+        own = np.searchsorted(self.band_tops, sizes)
         below = np.maximum(own - 1, 0)
         to_smaller = 2 * sizes * (whole - shared) // (whole + shared)
-        to_lower = (sizes + self._band_tops[below]) * (whole - shared) // (whole + shared)
+        to_lower = (sizes + self.band_tops[below]) * (whole - shared) // (whole + shared)
         return [(own, to_smaller, self._farthest(sizes)), (below, to_lower, to_lower)]
 
     def _farthest(self, sizes: np.ndarray) -> np.ndarray:
@@ -157,7 +172,7 @@ class Scheme:
 
     def _segment_counts(self, bands: np.ndarray) -> np.ndarray:
         """A quarter more than the pigeonhole needs, so that a set can pass over its most common segments."""
-        return self._farthest(self._band_tops[bands]) * 5 // 4 + 2
+        return self._farthest(self.band_tops[bands]) * 5 // 4 + 2
 
     def _segments(self, hashes: np.ndarray, sizes: np.ndarray, bands: np.ndarray) -> Segments:
         counts = np.where(sizes > 0, self._segment_counts(bands), 0)
@@ -170,19 +185,37 @@ class Scheme:
         return Segments(counts, sums + mixed(ranges(bands << 40, counts)).view(np.int64), segment_sizes, of_shingle)
 
 
-def allowances(segments: Segments, others: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Spend each set's total where it is cheapest, given how many ``others`` have each segment.
+def allowances(counts: np.ndarray, costs: np.ndarray, extra: np.ndarray | float, totals: np.ndarray) -> np.ndarray:
+    """Spend each set's total on its ``counts`` segments where that is cheapest.
 
-    The first unit of a segment costs those candidates. The second costs a lookup for each deletion, and is taken
-    to bring as many candidates again. As it never costs less than the first, the greedy choice is the best.
+    A segment's first unit ``costs`` the sets that have it too, and its second one ``extra`` on top of that. As the
+    second is never the cheaper, the greedy choice is the best.
     """
-    rows = np.tile(row_numbers(segments.counts), 2)
-    by_cost = np.lexsort((np.concatenate([others, others + segments.sizes + 1]), rows))
-    chosen = by_cost[ranges(0, 2 * segments.counts) < totals[rows[by_cost]]]
-    return np.bincount(chosen % len(others), minlength=len(others))
+    rows = np.tile(row_numbers(counts), 2)
+    by_cost = np.lexsort((np.concatenate([costs, costs + extra]), rows))
+    chosen = by_cost[ranges(0, 2 * counts) < totals[rows[by_cost]]]
+    return np.bincount(chosen % len(costs), minlength=len(costs))
+
+
+def _costs(segments: Segments, others: np.ndarray) -> np.ndarray:
+    """An empty segment is the last resort, since the sets that have it too need have nothing in common."""
+    return np.where((segments.sizes == 0) & (others > 0), _MAX_SET_SIZE, others.astype(np.int64))
+
+
+def _promising(segments: Segments, others: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The segments whose second unit could be much cheaper than the dearest first unit that their set would need."""
+    rows, costs, dearest = row_numbers(segments.counts), _costs(segments, others), np.zeros(len(totals), np.int64)
+    np.maximum.at(dearest, rows, costs * allowances(segments.counts, costs, np.inf, totals))
+    return (2 * costs < dearest[rows]) & (segments.sizes > 1)
+
+
+def _others(chunk: pa.RecordBatch, kind: str, keys: np.ndarray) -> np.ndarray:
+    """How many other sets had each key when the keys of this kind were counted."""
+    listed = pc.index_in(keys, chunk[f"{kind}_keys"].flatten()).fill_null(-1)
+    return np.append(chunk[f"{kind}_counts"].flatten().to_numpy(), 1)[listed.to_numpy()] - 1
 
 
-def _probes(segments: Segments, hashes: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> list[tuple]:
+def _probes(segments: Segments, deletions: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> list[tuple]:
     """Rows and keys that find an equal subset, one with a shingle more, and one with a shingle less."""
     rows = row_numbers(segments.counts)
     equal, near = (allowed > 0) & (others > 0), allowed > 1
@@ -190,7 +223,7 @@ def _probes(segments: Segments, hashes: np.ndarray, others: np.ndarray, allowed:
     return [
         (rows[equal], segments.signatures[equal]),
         (rows[near], segments.signatures[near] ^ _AFTER_DELETION),
-        (rows[segments.of_shingle[deleted]], segments.after_deletions(hashes)[deleted]),
+        (rows[segments.of_shingle[deleted]], deletions[deleted]),
     ]
 
 

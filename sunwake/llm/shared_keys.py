@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sunwake.llm.kernels.blocks import KEY_BLOCKS, keys_by_owner, shared_blocks
+from sunwake.session import task_count
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
@@ -18,8 +19,8 @@ def count_buckets(rows: DataFrame) -> int:
 
 
 def per_bucket(blocks: DataFrame, bucket_count: int, reduce: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Give each bucket's blocks to a task of its own."""
-    buckets = blocks.repartitionById(bucket_count, "bucket").groupBy("bucket")
+    """Reduce each bucket's blocks. Buckets are dealt to the tasks in turn, as hashing would load them unevenly."""
+    buckets = blocks.repartitionById(task_count(blocks.sparkSession, at_most=bucket_count), "bucket").groupBy("bucket")
     return buckets.applyInArrow(lambda bucket: reduce(bucket), schema)
 
 
@@ -29,5 +30,5 @@ def shared_keys(blocks: DataFrame, bucket_count: int) -> DataFrame:
     Whether a key is shared is exact. Its count is only a guide to how popular it is.
     """
     shared = per_bucket(blocks, bucket_count, partial(shared_blocks, bucket_count=bucket_count), KEY_BLOCKS)
-    listed = "owner long, shared_keys array<long>, shared_counts array<smallint>"
+    listed = "owner long, shared_keys array<long>, shared_counts array<int>"
     return per_bucket(shared, bucket_count, keys_by_owner, listed)

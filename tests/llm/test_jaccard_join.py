@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from sunwake.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
-from sunwake.llm.kernels.pigeonhole import Segments, allowances
+from sunwake.llm.kernels.pigeonhole import allowances
 from sunwake.llm.queries import near_duplicate_components
 from tests.llm.corpora import UNRULY_DOCS, edited, frame, lowered, prose, read_pairs, spaced_words, windows
 from tests.support import assert_same_rows
@@ -68,8 +68,8 @@ def test_pairs_are_all_the_links_between_different_sets(spark, width, threshold)
 
 
 def test_allowances_avoid_popular_segments():
-    segments = Segments(np.array([4]), np.arange(4), sizes=np.array([3, 3, 9, 3]), of_shingle=np.zeros(0, int))
-    assert allowances(segments, others=np.array([500, 0, 0, 2]), totals=np.array([4])).tolist() == [0, 2, 1, 1]
+    costs, extra = np.array([500, 0, 0, 2]), np.array([1, 4, 10, 4])
+    assert allowances(np.array([4]), costs, extra, totals=np.array([4])).tolist() == [0, 2, 1, 1]
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
