@@ -1,8 +1,9 @@
 """Reading a corpus in one standard form, and bringing results back to its rows."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunwake.operators.joins import broadcast_if_few
@@ -13,6 +14,7 @@ from sunwake.sources.scratch import stashed
 KEY = ("doc_id", "text_key")
 
 _TEXT = "coalesce(string(text), '')"
+_BATCH_BYTES = 4 << 20
 
 
 def texts(docs: DataFrame, *carried: Column) -> DataFrame:
@@ -38,12 +40,18 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return join_documents(with_rows(docs), as_lookup(dropped.select(*KEY)), "left_anti").select("row.*")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand texts to Python a few megabytes at a time. Both sides hold a batch outside the heap, more than once."""
+    return unless_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them from there. The shuffle files that led to them are freed."""
     spark = rows.sparkSession
     with (
         unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
         unless_set(spark, "spark.sql.parquet.compression.codec", "zstd"),
+        small_batches(spark),
     ):
         return stashed(rows)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.functions.sql import named, quoted
-from sunwake.llm.corpus import KEY, texts, without
+from sunwake.llm.corpus import KEY, small_batches, texts, without
 from sunwake.llm.kernels import network, random_indexing
 from sunwake.llm.kernels.arrays import from_binary, to_binary
 
@@ -38,8 +38,9 @@ def fit_quality_model(
     every score is 0.5.
     """
     rows = texts(docs)
-    contexts = _context_vectors(rows)
-    features, targets = _examples(rows, labels, label, contexts, max_examples)
+    with small_batches(docs.sparkSession):
+        contexts = _context_vectors(rows)
+        features, targets = _examples(rows, labels, label, contexts, max_examples)
     calibrating = np.arange(len(targets)) % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
     trained = network.train(features[~calibrating], targets[~calibrating], random_indexing.FEATURE_PARTS)
     return QualityModel(contexts, network.calibrate(trained, features[calibrating], targets[calibrating]))
