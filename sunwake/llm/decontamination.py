@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from sunwake.functions.sql import literal, named
 from sunwake.llm.corpus import KEY, as_lookup, join_documents, stored, texts, without
-from sunwake.operators.joins import broadcast_if_few
+from sunwake.operators.joins import broadcast_if_few, join_lookup
 
 WINDOW = 13
 MAX_WINDOW = 64
@@ -117,7 +117,7 @@ def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each word of each phrase, with its ``rarity`` there: 1 for the one with the shortest list."""
     distinct = phrases.select("phrase", "terms").distinct()
     slots = distinct.selectExpr("phrase", "size(terms) AS size", "posexplode(terms) AS (offset, term)")
-    counted = slots.join(index.groupBy("term").count(), "term", "left")
+    counted = join_lookup(slots, index.groupBy("term").count(), ["term"])
     rarity = "row_number() OVER (PARTITION BY phrase ORDER BY count NULLS FIRST, offset) AS rarity"
     return counted.selectExpr("phrase", "size", "offset", "term", rarity)
 
