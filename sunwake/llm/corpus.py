@@ -1,14 +1,14 @@
 """Reading a corpus in one standard form, and bringing results back to its rows."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunwake.operators.joins import broadcast_if_few
 from sunwake.session import unless_set
-from sunwake.sources.scratch import stashed
+from sunwake.sources.scratch import scratch_path, temporary_path
 
 # What identifies a document in joins. The hash of the text keeps rows apart whose id is repeated or null.
 KEY = ("doc_id", "text_key")
@@ -47,16 +47,28 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them from there. The shuffle files that led to them are freed."""
-    spark = rows.sparkSession
-    with (
-        unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
-        unless_set(spark, "spark.sql.parquet.compression.codec", "zstd"),
-        small_batches(spark),
-    ):
-        return stashed(rows)
+    return _written(rows, scratch_path(rows.sparkSession, "stash"))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `stored`, for rows that no result will read once the block has ended."""
+    with temporary_path(rows.sparkSession, "stash") as path:
+        yield _written(rows, path)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Store and count narrow rows. If they are few they are broadcast, which spares the corpus a shuffle."""
     rows = stored(rows)
     return broadcast_if_few(rows, rows.count())
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with (
+        unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        unless_set(spark, "spark.sql.parquet.compression.codec", "zstd"),
+        small_batches(spark),
+    ):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

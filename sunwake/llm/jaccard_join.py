@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sunwake.functions.sql import named
-from sunwake.llm.corpus import KEY, as_lookup, join_documents, stored, texts, with_rows, without
+from sunwake.llm.corpus import KEY, as_lookup, join_documents, stored, stored_briefly, texts, with_rows, without
 from sunwake.llm.kernels.blocks import KEY_BLOCKS, listed_key_blocks
 from sunwake.llm.kernels.pigeonhole import TILE, Scheme
 from sunwake.llm.shared_keys import count_buckets, shared_keys
@@ -111,19 +111,27 @@ def _candidates(docs: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame]:
     """The fingerprints of all documents, and the distinct sets that may have a partner."""
     rows = texts(docs)
     prints = stored(rows.mapInArrow(scheme.fingerprints, f"{_DESCRIBED}, needed long"))
-    hopeful = stored(_screened(rows, prints, scheme))
-    return prints, _grouped(stored(_indexed(hopeful, scheme)))
+    with (
+        stored_briefly(_suspects(rows, prints, scheme)) as suspects,
+        stored_briefly(_screened(rows, suspects, scheme)) as hopeful,
+        stored_briefly(_indexed(hopeful, scheme)) as index,
+    ):
+        return prints, _grouped(index)
 
 
-def _screened(rows: DataFrame, prints: DataFrame, scheme: Scheme) -> DataFrame:
-    """The distinct sets that share enough segments, each with the text of its first document."""
+def _suspects(rows: DataFrame, prints: DataFrame, scheme: Scheme) -> DataFrame:
+    """The distinct sets that share enough segments in their two bands together, each as its first document."""
     bucket_count = count_buckets(rows)
     blocks = rows.select("text").mapInArrow(partial(scheme.signature_blocks, bucket_count=bucket_count), KEY_BLOCKS)
     sharing = _distinct_sets(prints).join(shared_keys(blocks, bucket_count), "owner")
     carried = ("n_shingles", *_SET, "shared_keys", "shared_counts")
-    suspects = stored(sharing.where("size(shared_keys) >= needed").select("first.doc_id", "first.text_key", *carried))
+    return sharing.where("size(shared_keys) >= needed").select("first.doc_id", "first.text_key", *carried)
+
+
+def _screened(rows: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
+    """Those that share enough in one band, with their text."""
     wanted = join_documents(rows, broadcast_if_few(suspects.select(*KEY), suspects.count()), "left_semi")
-    with_texts = join_documents(wanted.dropDuplicates(list(KEY)), suspects).select(*KEY, *carried, "text")
+    with_texts = join_documents(wanted.dropDuplicates(list(KEY)), suspects).select(*suspects.columns, "text")
     return with_texts.mapInArrow(scheme.screened, f"{with_texts.schema.toDDL()}, keys array<long>")
 
 
@@ -165,7 +173,7 @@ def _grouped(index: DataFrame) -> DataFrame:
 def _connections(members: DataFrame, scheme: Scheme, part_shingles: int) -> DataFrame:
     """Pairs of sets with the same components as the links."""
     weights = members.groupBy("group").agg(*named(weight="sum(weight)")).toDF("hub", "weight")
-    hubs = weights.where(f"weight > {part_shingles * _HUB_SHARE}")
+    hubs = as_lookup(weights.where(f"weight > {part_shingles * _HUB_SHARE}"))
     if hubs.isEmpty():
         return _verified(_with_partners(members, part_shingles), scheme)
     members = stored(_joined_to_hubs(members, hubs))
@@ -176,17 +184,17 @@ def _connections(members: DataFrame, scheme: Scheme, part_shingles: int) -> Data
 
 def _joined_to_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
     """Move each group into the heaviest hub that it is close to, which would otherwise be copied for each of them."""
-    offered = _keys(members).selectExpr("key", "NOT probing AS probing", "group AS hub").distinct().join(hubs, "hub")
+    offered = _keys(members).selectExpr("key", "NOT probing AS probing", "group AS hub").join(hubs, "hub").distinct()
     ties = _keys(members).drop("weight").join(offered, ["key", "probing"]).groupBy("group", "hub", "weight").count()
     key_counts = members.groupBy("group").agg(*named(keys="sum(size(probes) + size(held))"))
     close = ties.join(key_counts, "group").where(f"count >= keys * {_HUB_SHARE}")
-    chosen = close.groupBy("group").agg(*named(hub="max(struct(weight, hub)).hub"))
-    return join_lookup(members, chosen, ["group"]).selectExpr(*_COMPARED, "weight", "nvl(hub, group) AS group")
+    chosen = as_lookup(close.groupBy("group").agg(*named(hub="max(struct(weight, hub)).hub")))
+    return members.join(chosen, "group", "left").selectExpr(*_COMPARED, "weight", "nvl(hub, group) AS group")
 
 
 def _with_neighbours(members: DataFrame, part_shingles: int) -> DataFrame:
     """A copy of each member for the part before and the part after its own."""
-    copies = _in_parts(members, _part_counts(members, part_shingles).where("parts > 1")).selectExpr(
+    copies = _in_parts(members, part_shingles).selectExpr(
         "*", "group AS other_group", "explode(array(part - 1, part + 1)) AS other_part"
     )
     return copies.where("other_part BETWEEN 0 AND parts - 1")
@@ -194,18 +202,18 @@ def _with_neighbours(members: DataFrame, part_shingles: int) -> DataFrame:
 
 def _with_connected_groups(members: DataFrame, roots: DataFrame, part_shingles: int) -> DataFrame:
     """Make each component that fills several parts a group of its own, marked as connected by a negative number."""
-    rooted = members.join(roots.toDF("id", "root"), "id", "left").selectExpr("*", "-1 - nvl(root, id) AS component")
-    weights = rooted.groupBy("component").agg(*named(large=f"sum(weight) > {part_shingles}"))
-    weighed = join_lookup(rooted, weights, ["component"])
+    named_roots = broadcast_if_few(roots.toDF("id", "root"), roots.count())
+    rooted = members.join(named_roots, "id", "left").selectExpr("*", "-1 - nvl(root, id) AS component")
+    large = rooted.groupBy("component").agg(*named(large=f"sum(weight) > {part_shingles}")).where("large")
+    weighed = rooted.join(as_lookup(large), "component", "left")
     return weighed.selectExpr(*_COMPARED, "weight", "if(large, component, group) AS group")
 
 
-def _part_counts(members: DataFrame, part_shingles: int) -> DataFrame:
-    return members.groupBy("group").agg(*named(parts=f"least(ceil(sum(weight) / {part_shingles}), count(*))"))
-
-
-def _in_parts(members: DataFrame, part_counts: DataFrame) -> DataFrame:
-    return join_lookup(members, part_counts, ["group"], "inner").selectExpr("*", "pmod(xxhash64(id), parts) AS part")
+def _in_parts(members: DataFrame, part_shingles: int) -> DataFrame:
+    """Add how many ``parts`` each member's group has, and its own ``part``."""
+    counts = members.groupBy("group").agg(*named(parts=f"least(ceil(sum(weight) / {part_shingles}), count(*))"))
+    counted = members.join(as_lookup(counts.where("parts > 1")), "group", "left").fillna({"parts": 1})
+    return counted.selectExpr("*", "pmod(xxhash64(id), parts) AS part")
 
 
 def _keys(members: DataFrame) -> DataFrame:
@@ -219,7 +227,7 @@ def _with_partners(members: DataFrame, part_shingles: int) -> DataFrame:
 
     A connected group offers its keys as a whole, so that its many parts are never matched with each other.
     """
-    placed = _in_parts(members, _part_counts(members, part_shingles))
+    placed = _in_parts(members, part_shingles)
     span = ("if(group < 0, 0, part) AS from_part", "if(group < 0, parts - 1, part) AS to_part")
     offered = _keys(placed).selectExpr("key", "NOT probing AS probing", "group AS other_group", *span).distinct()
     meetings = _keys(placed).join(offered, ["key", "probing"]).where("group != other_group OR group >= 0")
