@@ -8,7 +8,7 @@ import pytest
 from sunwake.layout import CELL_VOLTAGES
 from sunwake.models.battery import RISK_SIGNALS, pack_voltage_model
 from sunwake.models.modes import MODE_SIGNALS, driving_modes
-from sunwake.models.strategy import METRES_PER_MILE, race_targets
+from sunwake.models.strategy import METRES_PER_MILE, Plausible, race_targets
 from sunwake.plans.models import queries
 from sunwake.plans.models.queries import TRAIN_BEFORE_MS
 from sunwake.sources.dataset import read_records
@@ -169,6 +169,8 @@ def test_a_race_plan_recovers_the_road_load_and_spends_exactly_its_budget(spark)
         "seq long, device_id string, soc float, pack_amphours float, mppt_power_out float",
     ).selectExpr("*", "100F AS pack_voltage", "float(null) AS adaptive_total_capacity", "timestamp(0) AS received_at")
     plans = {plan.device_id: plan for plan in race_targets(records, history, hours=4, reserve_soc=20).collect()}
+    doubted = race_targets(records, history, plausible=Plausible(solar_watts=(0, 300)))
+    assert {plan.solar_watts for plan in doubted.collect()} == {0}
     assert plans["a"][2:] == pytest.approx((2_000, 320, True, 40, 0.82, 160 * METRES_PER_MILE))
     assert (plans["new"].own_curve, plans["new"].optimized_target_power) == (False, pytest.approx(0.32))
 
