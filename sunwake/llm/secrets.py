@@ -100,14 +100,24 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", detectors: Sequenc
     findings = stored(find_secrets(docs, detectors).selectExpr("*", f"max(end) OVER ({earlier}) AS masked_to"))
     gap = "if(masked_to >= start, null, struct(coalesce(masked_to, 0) AS start, start AS end))"
     edits = findings.groupBy(*KEY).agg(*named(gaps=f"sort_array(collect_list({gap}))", rest="max(end)"))
-    kept = "transform(gaps, gap -> substr(row.text, gap.start + 1, gap.end - gap.start))"
+    kept = _stretches("row.text", "array_append(gaps, struct(rest AS start, bigint(length(row.text)) AS end))")
     edited = join_documents(with_rows(docs), broadcast_if_few(edits, findings.count()), "left").selectExpr(
-        "row", f"array_join(array_append({kept}, substr(row.text, rest + 1)), {literal(mask)}) AS redacted"
+        "row", f"if(gaps IS NULL, null, array_join({kept}, {literal(mask)})) AS redacted"
     )
     changed = {"text": "coalesce(redacted, row.text)", "n_chars": "coalesce(length(redacted), row.n_chars)"}
     return edited.select(*named(**{name: changed.get(name, f"row.{quoted(name)}") for name in docs.columns}))
 
 
+def _stretches(text: str, spans: str) -> str:
+    """The text of each span.
+
+    ``substr`` walks a string from its beginning, which is quadratic for many spans; in UTF-32 a position is an
+    offset. Each stretch gets a byte order mark, since the decoder would otherwise swallow one of the text's own.
+    """
+    stretch = "concat(X'0000FEFF', substr(wide, 4 * span.start + 1, 4 * (span.end - span.start)))"
+    return bind("wide", f"encode({text}, 'UTF-32')", f"transform({spans}, span -> decode({stretch}, 'UTF-32'))")
+
+
 def _scoped_parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Every part with its position, and the number of scope breaks before it."""
     found = f"flatten({array(_matches(detector, rank) for rank, detector in enumerate(detectors))})"

@@ -73,6 +73,7 @@ def test_redaction_masks_each_stretch_once_and_leaves_the_rest(spark):
         (1, f"{ACCESS}{HEX}!", "#!"),
         (None, f"secret=x{HEX}x, é", "secret=#, é"),
         (2, "nothing to hide", "nothing to hide"),
+        (4, f"\ufeff{HEX}\ufeff\x00\uffff", "\ufeff#\ufeff\x00\uffff"),
         (3, None, None),
     ]
     docs = frame(spark, [case[:2] for case in cases * 2]).selectExpr("*", "bigint(length(text)) AS n_chars")
@@ -80,3 +81,9 @@ def test_redaction_masks_each_stretch_once_and_leaves_the_rest(spark):
     assert redacted.dtypes == docs.dtypes
     expected = [(doc_id, text, text and len(text), "extra") for doc_id, _, text in cases * 2]
     assert_same_rows(redacted.select("doc_id", "text", "n_chars", "row"), expected)
+
+
+def test_a_long_text_full_of_credentials_is_redacted_whole(spark):
+    dump = "".join(f"é {number}: password = madeup{number}\n" for number in range(30_000))
+    masked = "".join(f"é {number}: password = #\n" for number in range(30_000))
+    assert redact_secrets(frame(spark, [(1, dump)]), mask="#").first().text.split("\n") == masked.split("\n")
