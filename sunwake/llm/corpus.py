@@ -57,6 +57,12 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, path)
 
 
+def row_address(rows: DataFrame) -> Column:
+    """A hash of where each row of a `stored` table lies. It tells equal rows apart, and a retry gives the same."""
+    place = rows.metadataColumn("_metadata")
+    return F.xxhash64(place["file_name"], place["row_index"]).alias("address")
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Store and count narrow rows. If they are few they are broadcast, which spares the corpus a shuffle."""
     rows = stored(rows)

@@ -10,17 +10,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunwake.functions.sql import named
-from sunwake.llm.corpus import stored, texts
+from sunwake.llm.corpus import as_lookup, row_address, stored, texts
 from sunwake.llm.kernels.arrays import offsets_of, ranges, row_numbers, to_binary
 from sunwake.llm.kernels.encoder import Encoder
 from sunwake.llm.packing_plan import Layout, plan_layouts
 from sunwake.operators.joins import broadcast_if_few
 
 CAPACITY = 2048
+PIECES_PER_SALT = 100_000
 
-_PIECES_PER_SALT = 100_000
 _MIN_SALTS = 256
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
 
@@ -52,15 +53,17 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> D
     return texts(docs).drop("text_key").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_salt: int = PIECES_PER_SALT) -> DataFrame:
     """Give rows with ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` from 0 and a gapless ``offset`` there.
 
     Other columns are carried along, but for earlier ones of those two names. Repeated rows are all packed.
+    ``pieces_per_salt`` bounds how many are ranked together. With unique ids, every run gives the same places.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     slots = _slots(pieces.sparkSession, plan_layouts(histogram, capacity))
-    placed = _ranked(pieces, histogram).join(slots, "length").where("rank >= first_rank AND rank < end_rank")
+    salted = _salted(pieces, max(histogram.values(), default=0), pieces_per_salt)
+    placed = _ranked(salted).join(slots, "length").where("rank >= first_rank AND rank < end_rank")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
@@ -79,13 +82,23 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A salt spreads a common length over many tasks."""
-    salts = max(_MIN_SALTS, max(histogram.values(), default=0) // _PIECES_PER_SALT)
-    salted = pieces.selectExpr("struct(*) AS row", "length", f"pmod(xxhash64(doc_id, piece), {salts}) AS salt")
+def _salted(pieces: DataFrame, most_of_a_length: int, pieces_per_salt: int) -> DataFrame:
+    """Spread the stored pieces of each length over salts, by id. A salt that one id crowds is split by address."""
+    salts = max(_MIN_SALTS, most_of_a_length // pieces_per_salt)
+    by_id = named(row="struct(*)", salt=f"pmod(xxhash64(doc_id, piece), {salts})")
+    salted = pieces.select(*by_id, "length", row_address(pieces))
+    if most_of_a_length < 2 * pieces_per_salt:
+        return salted
+    loads = salted.groupBy("length", "salt").agg(*named(parts=f"count(*) DIV {pieces_per_salt}"))
+    weighed = salted.join(as_lookup(loads.where("parts > 1")), ["length", "salt"], "left")
+    return weighed.withColumn("salt", F.expr(f"salt + {salts} * pmod(address, nvl(parts, 1))"))
+
+
+def _ranked(salted: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0. The order has no ties, so a repeated task numbers them alike."""
     sizes = salted.groupBy("length", "salt").count()
     before = sizes.selectExpr("length", "salt", "sum(count) OVER (PARTITION BY length ORDER BY salt) - count AS before")
-    place = "row_number() OVER (PARTITION BY length, salt ORDER BY row.doc_id, row.piece)"
+    place = "row_number() OVER (PARTITION BY length, salt ORDER BY row.doc_id, row.piece, address)"
     return salted.join(before, ["length", "salt"]).selectExpr("row", "length", f"before + {place} - 1 AS rank")
 
 

@@ -89,3 +89,19 @@ def test_sequences_hold_their_pieces_at_the_offsets(spark):
         sequence = assembled[piece.sequence_id]
         assert sequence.ids[4 * piece.offset : 4 * (piece.offset + piece.length)] == piece.ids
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
+
+
+@pytest.mark.parametrize("doc_id", ["7L", "bigint(null)"])
+def test_the_pieces_of_one_id_are_spread_over_tasks(spark, doc_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pieces = session.range(6_000).selectExpr(f"{doc_id} AS doc_id", "0 AS piece", "16L AS length", "id AS _metadata")
+    rows = pack(pieces, 64, pieces_per_salt=100).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row["_metadata"] for row in rows) == list(range(6_000))
+    assert assert_packed(rows, 64) == 1_500
+    assert max(Counter(row.task for row in rows).values()) < 2_000
+
+
+def test_places_do_not_depend_on_partitioning(spark):
+    pieces = spark.range(3_000).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 3 * 20 AS length")
+    assert_same_rows(*(pack(pieces.repartition(count), 64, pieces_per_salt=100) for count in (1, 5)))
