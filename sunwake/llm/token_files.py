@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.functions.sql import named
-from sunwake.llm.corpus import KEY, stored_briefly, texts
+from sunwake.llm.corpus import KEY, row_address, stored_briefly, texts
 from sunwake.llm.kernels import stream_vbyte
 from sunwake.llm.kernels.arrays import chunks, from_binary, offsets_of, to_binary
 from sunwake.llm.kernels.encoder import Encoder
@@ -33,12 +33,13 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder) -> None:
     """Tokenize every text once and write the ids to the new folder ``path``.
 
     Each document ends with the encoder's end id, which is all that an empty one has. Null ids come first, and
-    rows that share an id are ordered by a hash of their text.
+    rows that share an id are ordered by a hash of their text. The copies of a repeated row may span many shards.
     """
     spark = docs.sparkSession
     with stored_briefly(_tokenized(docs, encoder)) as tokens:
         ranks = _frequency_ranks(tokens, encoder)
-        _coded(tokens.sort(*KEY), ranks, encoder).write.parquet(f"{path}/documents", compression="uncompressed")
+        ordered = tokens.select("*", row_address(tokens)).sort(*KEY, "address").select("doc_id", "ids")
+        _coded(ordered, ranks, encoder).write.parquet(f"{path}/documents", compression="uncompressed")
     spark.createDataFrame(ranks, _RANKS).coalesce(1).write.parquet(f"{path}/ranks")
     written = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
     sizes = written.groupBy("shard").agg(*named(size="sum(n_tokens)"))

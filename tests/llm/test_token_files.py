@@ -94,3 +94,12 @@ def test_shards_follow_each_other_and_common_ids_take_one_byte(spark, tmp_path):
     stream = sum(whole_text_ids(encoder, [text for _, text in sorted(ODD_DOCS)]), [])
     for row in read_tokens(session, f"{tmp_path}/tokens").collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == stream[row.start : row.start + row.n_tokens]
+
+
+def test_the_copies_of_one_row_are_spread_over_shards(spark, tmp_path):
+    session, encoder = spark.newSession(), encoder_of("word_bpe_49k.json")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_tokens(frame(session, [(7, "two words")] * 3_000), f"{tmp_path}/tokens", encoder)
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("tokens/documents/*.parquet")) < 1_000
+    starts = sorted(row.start for row in read_tokens(session, f"{tmp_path}/tokens").collect())
+    assert starts == list(range(0, 9_000, 3))
