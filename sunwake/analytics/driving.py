@@ -61,8 +61,8 @@ def drive_sessions(history: DataFrame) -> DataFrame:
 
 def lap_summary(records: DataFrame) -> DataFrame:
     """The laps that ended with the counter going up by one, each ranked by its time among the device's laps."""
-    series = in_time_order(records)
-    readings = record_readings(records, "lap_count", "speed", "pack_power").where("lap_count IS NOT NULL")
+    counted = record_readings(records, "lap_count", "speed", "pack_power").where("lap_count IS NOT NULL")
+    series, readings = in_time_order(records).staged(counted)
     counter = "struct(timestamp, lap_count)"
     neighbours = series.scan(readings, before=previous(counter), after=following(counter))
     laps = checkpointed(
@@ -88,10 +88,9 @@ def lap_traces(records: DataFrame, step_pct: int = 5) -> DataFrame:
 
     Distance is the integral of speed by the trapezoid rule. A lap that covers none is left out.
     """
-    series = in_time_order(records)
     usable = "lap_count IS NOT NULL AND speed >= 0 AND speed <= 100"
     point = "struct(timestamp, lap_count, speed)"
-    readings = record_readings(records, "lap_count", "speed").where(usable)
+    series, readings = in_time_order(records).staged(record_readings(records, "lap_count", "speed").where(usable))
     neighbours = series.scan(readings, before=previous(point), after=following(point))
     starts = {"start_ms": latest(_LAP_OPENING), "drive_ms": latest(f"if({_SAME_DRIVE}, null, timestamp)")}
     pace = "(double(speed) + after.speed) / 2"

@@ -59,8 +59,8 @@ def fault_episodes(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 def fault_lead_up(records: DataFrame, span_ms: int = LEAD_UP_MS) -> DataFrame:
     """For each reading at which ``bps_fault`` turns true, the battery over the ``span_ms`` before it."""
-    series = in_time_order(records)
-    readings = record_readings(records, "bps_fault", "pack_temp", "pack_current", "pack_voltage", "speed")
+    signals = ("bps_fault", "pack_temp", "pack_current", "pack_voltage", "speed")
+    series, readings = in_time_order(records).staged(record_readings(records, *signals))
     marked = series.scan(readings, was=previous("bps_fault")).selectExpr("*", "bps_fault AND NOT was AS trips")
     near_a_trip = series.scan(marked, trip_ms=following("if(trips, timestamp, null)")).where(
         f"trips OR try_subtract(trip_ms, timestamp) <= {span_ms}"

@@ -26,7 +26,6 @@ def stuck_sensors(records: DataFrame, catalog: Catalog, min_readings: int = 20,
     signals = [signal for signal in catalog if signal.unit == unit and not signal.is_flag]
     if not signals:
         return no_rows(records.sparkSession, _RUNS)
-    series = in_time_order(records)
     context, run_starts, runs = {}, {}, []
     for slot, signal in enumerate(signals):
         value, before, count, start = finite(signal.sql), f"before{slot}", f"count{slot}", f"start{slot}"
@@ -36,7 +35,8 @@ def stuck_sensors(records: DataFrame, catalog: Catalog, min_readings: int = 20,
         run_starts[f"{start}_ms"] = latest(f"if({opens}, timestamp, null)")
         run_starts[start] = latest(f"if({opens}, {count}, null)")
         runs.append(f"{slot}, {start}_ms, {count} - {start} + 1, float({value})")
-    readings = record_readings(records, *(signal.column for signal in signals))
+    columns = [signal.column for signal in signals]
+    series, readings = in_time_order(records).staged(record_readings(records, *columns))
     return (
         series.scan(series.scan(readings, **context), **run_starts)
         .selectExpr("device_id", "timestamp", f"stack({len(runs)}, {', '.join(runs)}) AS (slot, start_ms, n, value)")

@@ -32,8 +32,8 @@ def simplify_tracks(
     history: DataFrame, tolerance: float = TOLERANCE_DEGREES, max_fixes: int = MAX_FIXES_IN_MEMORY
 ) -> DataFrame:
     """The fixes that are kept, with their track's start. ``max_fixes`` affects only how the work is shared."""
-    series = in_time_order(history)
-    fixes = series.scan(history_readings(history, "lat", "lon").where(HAS_FIX), before_ms=previous("timestamp"))
+    series, readings = in_time_order(history).staged(history_readings(history, "lat", "lon").where(HAS_FIX))
+    fixes = series.scan(readings, before_ms=previous("timestamp"))
     opening = f"if(try_subtract(timestamp, before_ms) <= {DRIVE_PAUSE_MS}, null, timestamp)"
     stretches = series.scan(fixes, track_start_ms=latest(opening)).selectExpr(
         *_KEPT, "track_start_ms AS stretch_ms", "false AS is_copy"

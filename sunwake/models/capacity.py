@@ -15,9 +15,9 @@ def pack_capacity(records: DataFrame, max_amperes: float = 100, min_soc_span: fl
     Nothing is known of the current during a logging gap, so each stretch between gaps has its own intercept.
     There is no estimate unless charge falls with use and some stretch spans ``min_soc_span`` percent.
     """
-    series = in_time_order(records)
     readings = record_readings(records, "soc", "pack_current", "adaptive_total_capacity")
-    usable = readings.where(f"soc >= 0 AND soc <= 100 AND abs(pack_current) <= {max_amperes}")
+    plausible = f"soc >= 0 AND soc <= 100 AND abs(pack_current) <= {max_amperes}"
+    series, usable = in_time_order(records).staged(readings.where(plausible))
     step_ms = "try_subtract(timestamp, before.timestamp)"
     step_ah = f"(double(pack_current) + before.pack_current) / 2 * {step_ms} / {HOUR_MS}"
     steps = series.scan(usable, before=previous("struct(timestamp, pack_current)")).selectExpr(

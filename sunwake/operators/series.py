@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sunwake.functions.sql import bind, literal, named, quoted
 from sunwake.session import task_count
+from sunwake.sources.scratch import checkpointed
 
 BUSY_KEY_ROWS_SETTING = "spark.sunwake.busyKeyRows"
 DEFAULT_BUSY_KEY_ROWS = 50_000
@@ -107,6 +108,7 @@ class Series:
     order: tuple[str, ...]
     cuts: tuple[tuple[int, ...], ...] = ()
     subkey: tuple[str, ...] = ()
+    is_staged: bool = False
 
     @classmethod
     def measure(
@@ -163,6 +165,17 @@ class Series:
         number = f"if({self._is_cut}, {bind('key_hash', self._key_hash, search)}, null)"
         return rows.selectExpr("*", f"coalesce({number}, -1) AS {SLICE}")
 
+    def staged(self, rows: DataFrame) -> tuple["Series", DataFrame]:
+        """Compute the rows of cut keys now and keep them. Returns a series for the result, and all the rows.
+
+        Every scan reads these rows once more for its summaries, so use this before a chain of scans over rows that
+        are costly to make. The other keys' rows stay lazy, and their constant slice prunes them from the summaries.
+        """
+        if not self.cuts:
+            return self, rows
+        ordinary = rows.where(f"NOT {self._is_cut}").withColumn(SLICE, F.lit(-1))
+        return replace(self, is_staged=True), ordinary.unionByName(checkpointed(self.cut_rows(rows)))
+
     def over(self, frame: str = "") -> str:
         """The window clause for one slice."""
         return _over(self.partition, self.order, frame)
@@ -205,7 +218,7 @@ class Series:
 
     def cut_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""
-        return self.sliced(rows).where(self._is_cut)
+        return self.sliced(rows).where(f"{SLICE} >= 0" if self.is_staged else self._is_cut)
 
     def join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Attach one row per slice. Without a subkey `MAX_SLICES` bounds these, so they are broadcast."""

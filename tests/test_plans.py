@@ -46,6 +46,13 @@ def test_drives_take_one_scan_and_two_full_size_shuffles_even_with_a_busy_device
     assert (plan.count("FileScan"), plan.count("Exchange"), on_readings.count("Exchange")) == (1, 4, 2)
 
 
+@pytest.mark.parametrize("name", ["stuck_sensors", "fault_lead_up", "pack_capacity_estimate", "simplify_tracks"])
+def test_the_summaries_of_chained_scans_do_not_make_the_readings_again(spark, datasets, small_slices, name):
+    plan = plan_of(all_queries()[name](spark, datasets["awkward"]))
+    assert "_summary" in plan
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning(timestamp")) == (1, 1)
+
+
 def test_copies_of_a_reading_collapse_before_the_only_shuffle(spark, datasets):
     plan = plan_of(history_readings(read_history(spark, datasets["sample"]), "soc"))
     _, before_shuffle = plan.split("Exchange")

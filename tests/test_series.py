@@ -30,7 +30,8 @@ def test_scans_equal_a_walk_through_each_key(spark, drawn, cuts):
             walked.append((serial, *nearest, sum(before), max(before, default=None), sum(every) if every else None))
         neighbourhoods += [(serials[place], serials[place - 2 : place + 3]) for place in range(2, len(serials) - 2)]
 
-    assert_same_rows(series.scan(table, **scans).select("serial", *scans), walked)
+    for scanner, scanned in ((series, table), series.staged(table)):
+        assert_same_rows(scanner.scan(scanned, **scans).select("serial", *scans), walked)
     assert_same_rows(series.neighbourhoods(table, "serial", 2).select("serial", "around"), neighbourhoods)
 
 
