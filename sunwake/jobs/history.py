@@ -43,14 +43,9 @@ def backfill(records: DataFrame, history: History) -> DataFrame:
     return history.table.read(commit).drop(EVENT_DATE)
 
 
-def compact(history: History, rows: DataFrame | None = None) -> DataFrame:
-    """Rewrite history, from its own rows or the given ones, with one row per reading.
-
-    Returns these rows with their ``copies`` and whether those were ``conflicting``.
-    """
-    readings = checkpointed(operators.compact(history.read() if rows is None else rows))
-    history.replace(readings.drop("copies", "conflicting"))
-    return readings
+def compact(history: History, rows: DataFrame | None = None) -> None:
+    """Rewrite history, from its own rows or the given ones, with the last row of each reading."""
+    history.replace(operators.compact(history.read() if rows is None else rows).drop("copies", "conflicting"))
 
 
 def add_signals(

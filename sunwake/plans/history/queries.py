@@ -49,7 +49,9 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store history with one row per reading, and say how many copies each had and whether they agreed."""
-    return jobs.compact(Store.scratch(spark).history, read_history(spark, data_dir))
+    rows = read_history(spark, data_dir)
+    jobs.compact(Store.scratch(spark).history, rows)
+    return history.compact(rows)
 
 
 def history_add_signals(spark: SparkSession, data_dir: str, names: Sequence[str] = ADDED_SIGNALS) -> DataFrame:
