@@ -56,9 +56,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stashed(rows: DataFrame) -> DataFrame:
+def stashed(rows: DataFrame, path: str | None = None) -> DataFrame:
     """As `checkpointed`, in Parquet. That takes far less space for long texts, but changes the partitioning."""
-    path = scratch_path(rows.sparkSession, "stash")
+    path = path or scratch_path(rows.sparkSession, "stash")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
