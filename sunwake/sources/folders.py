@@ -1,6 +1,9 @@
 """Folders on any file system that Spark can reach, with the session's Hadoop settings and credentials."""
 
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -53,6 +56,29 @@ class Folder:
         self._move(old_name, new_name)
         self._made.add(new_name)
 
+    @contextmanager
+    def filling(self, name: str) -> Iterator[str]:
+        """The name of a hidden entry to write to. It is renamed to ``name`` if the block succeeds, and else removed."""
+        pending = self.new_name("_pending")
+        try:
+            yield pending
+            self.rename(pending, name)
+        finally:
+            if self.made(pending):
+                self.discard(pending)
+
+    def change_suffixes(self, name: str, old: str, new: str) -> None:
+        """Rename the files, unless they are empty, in an entry that was named here."""
+        if not self.made(name):
+            raise ValueError(f"{self.child(name)} was not made by this run")
+
+        def change(file: str) -> None:
+            if self.size(f"{name}/{file}"):
+                self._move(f"{name}/{file}", f"{name}/{file.removesuffix(old)}{new}")
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(change, Folder(self.spark, self.child(name)).names(f"*{old}")))
+
     def shelve(self, name: str, shelf: str) -> None:
         """Keep any entry, whole, in a subfolder. That never makes it one that can be discarded."""
         self._files.mkdirs(self._at(shelf))
