@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sunwake.catalog import Catalog
+from sunwake.functions.times import DAY_MS, floor_div
 from sunwake.operators import history as operators
+from sunwake.sources.loads import LoadReport
 from sunwake.sources.scratch import checkpointed
-from sunwake.sources.store import EVENT_DATE, History, LoadReport, Store, on_days_of
+from sunwake.sources.store import EVENT_DATE, History, Store, on_days_of
 
 logger = logging.getLogger(__name__)
 
@@ -16,8 +18,10 @@ logger = logging.getLogger(__name__)
 def append_records(records: DataFrame, store: Store, label: str | None = None) -> LoadReport:
     """Append every record in ``seq`` order, repeats too. Those without a timestamp are set aside.
 
-    A load with the ``label`` of an earlier one writes nothing, so it can be retried safely.
+    A load with the ``label`` of an earlier one, however old, writes nothing and returns that one's counts.
     """
+    if done := store.history.load_log.repeated(label):
+        return done
     total, loaded = records.selectExpr("count(*)", "count(timestamp)").first()
     report = LoadReport(total, loaded, total - loaded)
     rows = _history_rows(records, store.history)
@@ -27,6 +31,18 @@ def append_records(records: DataFrame, store: Store, label: str | None = None) -
     return report
 
 
+def append_by_week(records: DataFrame, store: Store) -> None:
+    """Load an archive of records in one load per UTC week of arrival, labelled by its Monday.
+
+    Running this again, as after a failure, loads only the weeks that are missing.
+    """
+    day = floor_div("unix_micros(received_at)", 1_000 * DAY_MS)
+    mondays = records.selectExpr(f"trunc(date_from_unix_date(int({day})), 'week') AS monday").distinct()
+    for first_day, monday in sorted(mondays.selectExpr("unix_date(monday)", "string(monday)").collect()):
+        start, end = (f"timestamp_millis({(first_day + days) * DAY_MS})" for days in (0, 7))
+        append_records(records.where(f"received_at >= {start} AND received_at < {end}"), store, f"week-{monday}")
+
+
 def backfill(records: DataFrame, history: History) -> DataFrame:
     """Append the last record of each reading that history lacks, and return the new rows.
 

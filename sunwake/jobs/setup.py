@@ -1,4 +1,4 @@
-"""Creating a store's two tables. Running this again changes nothing."""
+"""Creating and naming a store's two tables, and looking at them. Running any of this again changes nothing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,6 +10,9 @@ from sunwake.layout import DEFAULT_DEVICE, HISTORY_SCHEMA, conformed, latest_sch
 from sunwake.operators.inspection import table_status
 from sunwake.sources.store import EVENT_DATE, Store
 
+LATEST_NAME = "telemetry_latest"
+HISTORY_NAME = "telemetry"
+
 # The row that apps show until the first record arrives: a full pack at rest.
 SEED_ROW = {"id": DEFAULT_DEVICE, "timestamp": 0, "speed": 0, "soc": 100, "pack_voltage": 105}
 
@@ -46,6 +49,27 @@ def create_latest(store: Store, catalog: Catalog, rows: DataFrame | None = None)
         store.latest.replace(no_rows(store.spark, schema) if rows is None else conformed(rows, schema))
 
 
+def name_tables(
+    store: Store, database: str | None = None, latest: str = LATEST_NAME, history: str = HISTORY_NAME
+) -> tuple[str, str]:
+    """Let SQL read both tables by name, now and after every later write. Returns the names with their database.
+
+    That is the current one unless another is given, which is created if need be. History has one more column there,
+    ``event_date``, and a filter on it keeps the other days from being read.
+    """
+    if database:
+        location = literal(f"{store.path}/database")
+        store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
+    prefix = f"{database}." if database else ""
+    return store.latest_names.add(prefix + latest), store.history.names.add(prefix + history)
+
+
+def loads(store: Store) -> DataFrame:
+    """Every load that the store has taken: its ``target`` table, its number there, its label, counts and time."""
+    into_history = store.history.load_log.read().selectExpr("'history' AS target", "*")
+    return into_history.union(store.latest_load_log.read().selectExpr("'latest' AS target", "*"))
+
+
 def describe(store: Store) -> DataFrame:
     """One row per stored column: its place, its type, whether it is required and how many rows fill it."""
     latest = _describe("latest", store.latest.read(), store.latest.schema())

@@ -19,9 +19,10 @@ from sunwake.layout import REQUIRED_TIMESTAMP, TIMESTAMP, UPDATED_AT, device_key
 from sunwake.operators.conform import LogFormat
 from sunwake.operators.log_audits import RECORD_COUNTS, dropped_columns, file_outcomes
 from sunwake.operators.state import boxed_changes, last_cells, upsert_cells
+from sunwake.sources.loads import LoadReport
 from sunwake.sources.logs import LogFolder
 from sunwake.sources.scratch import cached, checkpointed
-from sunwake.sources.store import LoadReport, Store
+from sunwake.sources.store import Store
 from sunwake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -44,7 +45,8 @@ def upload(
     An ``upload_mode`` in the manifest overrides ``mode`` for its log. Nothing is written unless the source
     exists and, where the latest state is a target, there is a catalog. The result has a row per listed log
     with its ``target``, its ``status`` (``done`` or ``missing``) and its record counts. An upload that failed
-    can be repeated with the same ``label``, and then makes only the writes that are missing.
+    can be repeated with the same ``label``, and then makes only the writes that are missing. One that succeeded is
+    never written again under its label.
     """
     if not source.folder.exists():
         raise FileNotFoundError(f"no logs at {source.folder.path}")
@@ -77,7 +79,7 @@ def load_history(
     with cached(_parsed(source.lines(log_format.columns), files, log_format)) as parsed:
         outcomes = checkpointed(file_outcomes(files, parsed))
         report, found = _totals(outcomes)
-        if found:
+        if found and not store.history.load_log.repeated(label):
             store.rejected_lines.append(log_format.rejected(parsed, *_PLACE), label)
             store.dropped_columns.append(dropped_columns(parsed, log_format.columns), label)
             defaults = (f"{device_key()} AS device_id", "uploaded_at AS created_at")
@@ -115,7 +117,7 @@ def merge_latest(
     with cached(_parsed(lines, files, log_format)) as parsed:
         outcomes = checkpointed(file_outcomes(files, parsed))
         report, found = _totals(outcomes)
-        if found:
+        if found and not store.latest_load_log.repeated(label):
             create_latest(store, catalog)
             store.rejected_lines.append(log_format.rejected(parsed, *_PLACE), label)
             clock_us = max(time.time_ns() // 1_000, store.latest.notes().get("clock_us", 0))
@@ -124,7 +126,8 @@ def merge_latest(
                 "*", f"coalesce(own_id, {device_key()}) AS id", "upload_no AS seq", f"{stamp} AS stamp_us"
             )
             changes = _after_each_record if store.publishes() else _after_all_records
-            save_changes(changes(stored_rows(store, records), records, catalog), store, "log", label, clock_us=clock_us)
+            notes = {"clock_us": clock_us, **store.latest_load_log.entering(label, report)}
+            save_changes(changes(stored_rows(store, records), records, catalog), store, "log", label, **notes)
     logger.info("%d logs sent to the latest state: %s", found, report)
     return outcomes
 

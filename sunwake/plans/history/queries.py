@@ -42,6 +42,13 @@ def history_append(spark: SparkSession, data_dir: str, second_load_ms: int = SEC
     return store.history.table.read()
 
 
+def history_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label and counts that a new history keeps of each load, once the records have been loaded week by week."""
+    store = Store.scratch(spark)
+    jobs.append_by_week(read_records(spark, data_dir), store)
+    return store.history.load_log.read().drop("loaded_at")
+
+
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the streamed readings that history lacks, and return the new rows."""
     return jobs.backfill(read_records(spark, data_dir), _store_with_history(spark, data_dir).history)

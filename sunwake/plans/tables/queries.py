@@ -1,12 +1,19 @@
 """Setting up and inspecting ``telemetry_latest`` and ``telemetry_history``."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunwake.jobs.setup import describe, set_up
+from sunwake.analytics.overview import fleet_overview
+from sunwake.functions.times import DAY_MS
+from sunwake.jobs.history import append_records
+from sunwake.jobs.setup import describe, name_tables, set_up
+from sunwake.jobs.state import merge_records
 from sunwake.operators import inspection
-from sunwake.sources.dataset import read_catalog, read_history, read_latest, read_table
+from sunwake.plans.history.queries import WEEK_START_MS
+from sunwake.sources.dataset import read_catalog, read_history, read_latest, read_records, read_spread, read_table
+from sunwake.sources.scratch import checkpointed
 from sunwake.sources.store import Store
 
 _TABLES = ("telemetry_latest", "telemetry_history")
@@ -19,6 +26,26 @@ def create_and_seed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(store)
 
 
+def tables_by_name(spark: SparkSession, data_dir: str, week_start_ms: int = WEEK_START_MS) -> DataFrame:
+    """A week's overview of the fleet, read by the tables' names ``before`` and ``after`` all records are written.
+
+    The names are in a new database, as the store is in a new folder.
+    """
+    store, database = Store.scratch(spark), f"sunwake_{uuid.uuid4().hex}"
+    store.latest.replace(read_latest(spark, data_dir))
+    store.history.replace(read_history(spark, data_dir))
+    name_tables(store, database)
+
+    def overview(stage: str) -> DataFrame:
+        rows = fleet_overview(spark, week_start_ms, week_start_ms + 7 * DAY_MS, database)
+        return rows.selectExpr(f"'{stage}' AS stage", "*")
+
+    before = checkpointed(overview("before"))
+    merge_records(read_spread(spark, data_dir, "sensor_records"), store)
+    append_records(read_records(spark, data_dir), store)
+    return before.union(overview("after"))
+
+
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and last write of both tables. One that is missing or unreadable is reported with nulls."""
     return inspection.table_status(spark, {name: partial(read_table, spark, data_dir, name) for name in _TABLES})

@@ -1,7 +1,7 @@
 """The store: a folder with the latest state, history, and the side tables of the jobs that write them."""
 
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructField, StructType
 from sunwake.functions.times import FIRST_DATED_MS, LAST_DATED_MS, utc_date
 from sunwake.layout import HISTORY_SCHEMA, conformed, no_rows, signal_fields
 from sunwake.operators.history import assign_ids
+from sunwake.sources.loads import LoadLog, LoadReport
+from sunwake.sources.names import TableNames
 from sunwake.sources.scratch import scratch_path
 from sunwake.sources.tables import Commit, KeyedTable, Table
 
@@ -19,17 +21,12 @@ DATED_ORDER = (EVENT_DATE, "device_id", "timestamp")
 _REQUIRED = [field.name for field in HISTORY_SCHEMA if not field.nullable]
 
 
-class LoadReport(NamedTuple):
-    total: int
-    loaded: int
-    failed: int
-
-
 class History:
     """The history table, partitioned by the UTC date of ``timestamp``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, partition_by=[EVENT_DATE], required=_REQUIRED, sort_by=DATED_ORDER)
+        self.names, self.load_log = TableNames(self.table), LoadLog(self.table)
 
     def schema(self) -> StructType:
         """The stored columns, or the standard ones for a table that is yet to be written."""
@@ -44,9 +41,8 @@ class History:
         return self.table.notes().get("last_id", 0)
 
     def loads(self) -> list[LoadReport]:
-        """The counts of the loads, oldest first; of small ones only until a while after they have been merged."""
-        commits = self.table.commits
-        return [LoadReport(**commits.notes(commit)["load"]) for commit in commits.all() if commit.mode == "append"]
+        """The counts of all loads, oldest first. For a long-running stream, read the ``load_log`` as a table."""
+        return [LoadReport(*row) for row in self.load_log.read().sort("load_no").select(*LoadReport._fields).collect()]
 
     def read(self, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
         """The rows with a timestamp in ``[start_ms, end_ms)``. Days outside the range are not read."""
@@ -68,7 +64,7 @@ class History:
         after = self.last_id()
         numbered = assign_ids(rows, order, after, row_count=load.loaded)
         stored = by_date(conformed(numbered, self.schema()))
-        notes = {"last_id": after + load.loaded, "load": load._asdict()}
+        notes = {"last_id": after + load.loaded, **self.load_log.entering(label, load)}
         return self.table.write(stored, "append", label, lambda: notes)
 
     def replace(self, rows: DataFrame) -> Commit:
@@ -113,6 +109,7 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.latest = KeyedTable(spark, f"{self.path}/latest")
+        self.latest_names, self.latest_load_log = TableNames(self.latest), LoadLog(self.latest)
         self.history = History(spark, f"{self.path}/history")
         self.changes = self.table("changes")
         self.rejected_lines = self.table("rejected_lines")

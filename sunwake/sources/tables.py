@@ -107,7 +107,9 @@ class Commits:
         finally:
             if self.folder.made(pending):
                 self.folder.discard(pending)
-        self._retire([*earlier, commit])
+        # The append that follows a merge may be reading what the merge has superseded.
+        if mode != "merge":
+            self._retire([*earlier, commit])
         return commit
 
     def _retire(self, commits: Sequence[Commit]) -> None:
@@ -127,7 +129,8 @@ class Commits:
 class Table:
     """A Parquet table made of `Commits`. Each commit notes the schema and any totals of its writer.
 
-    A null in a ``required`` column fails the write. Merged files are put in the order ``sort_by``.
+    A null in a ``required`` column fails the write, and so does an append that gives a column another type. Merged
+    files are put in the order ``sort_by``.
     """
 
     # Merging starts once this many of the newest commits together have no more than this many bytes.
@@ -148,6 +151,7 @@ class Table:
         self.partition_by = list(partition_by)
         self.required = list(required)
         self.sort_by = list(sort_by)
+        self.after_write: list[Callable[[], None]] = []
 
     def exists(self) -> bool:
         return bool(self.commits.all())
@@ -193,18 +197,27 @@ class Table:
         """Commit rows. ``notes`` is asked once they are written; it updates the notes so far, or calls it off."""
 
         def write_parquet(path: str) -> Notes | None:
+            if (earlier := self.notes()) and mode == "append":
+                _refuse_other_types(StructType.fromJson(earlier["schema"]), rows.schema)
             _refusing_nulls(rows, self.required).write.partitionBy(self.partition_by).parquet(path)
             schema = StructType()
             for field in rows.schema:
                 schema.add(field.name, field.dataType, nullable=field.name not in self.required)
-            return None if (new := notes()) is None else {**self.notes(), **new, "schema": schema.jsonValue()}
+            return None if (new := notes()) is None else {**earlier, **new, "schema": schema.jsonValue()}
 
         # Merging comes first, so the newest append keeps its own folder and label until the next one.
         if mode == "append" and (piled := self._piled_up()) and not self.commits.find(label):
             merged = self.read(*piled).hint("rebalance", *self.partition_by)
             merged = merged.sortWithinPartitions(self.sort_by) if self.sort_by else merged
             self.write(merged, "merge", f"{piled[0].first}-{piled[-1].number}")
-        return self.commits.publish(write_parquet, mode, label)
+        commit = self.commits.publish(write_parquet, mode, label)
+        self.announce()
+        return commit
+
+    def announce(self) -> None:
+        """Call those who follow the writes. The repeat of a write does so too, as it may have failed just here."""
+        for react in self.after_write:
+            react()
 
     def _piled_up(self) -> list[Commit]:
         """The commits to merge: from the oldest that those after it outweigh, so that a row is rewritten rarely."""
@@ -250,8 +263,16 @@ class KeyedTable(Table):
         if len(commits) <= 1:
             return scan(commits).drop("commit")
         age = "row_number() OVER (PARTITION BY id ORDER BY commit DESC)" if len(commits) > 2 else "1"
-        newer = scan(commits[1:]).selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age", "commit")
-        return scan(commits[:1]).drop("commit").join(self._scan(commits[1:]), "id", "anti").unionByName(newer)
+        later = scan(commits[1:])
+        newer = later.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age", "commit")
+        return scan(commits[:1]).drop("commit").join(later, "id", "anti").unionByName(newer)
+
+
+def _refuse_other_types(stored: StructType, given: StructType) -> None:
+    types = {field.name: field.dataType.simpleString() for field in stored}
+    for field in given:
+        if types.get(field.name, own := field.dataType.simpleString()) != own:
+            raise ValueError(f"{field.name} is stored as {types[field.name]}, and cannot be appended as {own}")
 
 
 def _refusing_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ _READING_HASH = f"xxhash64({', '.join(READING)})"
 
 
 def archive_records(records: DataFrame, run: Run, store: Store) -> StreamingQuery:
-    """Append every record to history exactly once. ``store.history.loads()`` has the counts of each batch."""
+    """Append every record to history exactly once. ``store.history.load_log`` has the counts of every batch."""
     narrow = project(records, [field.name for field in store.history.signals()])
     return run.start(narrow, lambda batch, label: append_records(batch, store, label))
 

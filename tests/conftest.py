@@ -1,12 +1,15 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.operators.series import BUSY_KEY_ROWS_SETTING
 from sunwake.session import build_session
+from sunwake.sources import loads, tables
+from sunwake.sources.store import Store
+from sunwake.streaming.runs import Run
 from tests.awkward import write_awkward_dataset, write_empty_dataset
 
 
@@ -59,3 +62,29 @@ def data_dir(request, datasets) -> str:
     if request.param == "awkward":
         request.getfixturevalue("small_slices")
     return datasets[request.param]
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, tmp_path / "a store")
+
+
+@pytest.fixture
+def early_merging(monkeypatch) -> None:
+    """For tables opened from now on, a few writes do what hours of streaming would."""
+    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
+    monkeypatch.setattr(tables.Table, "merge_commits", 3)
+    monkeypatch.setattr(tables.KeyedTable, "merge_commits", 3)
+    monkeypatch.setattr(loads.LoadLog, "page_entries", 2)
+
+
+@pytest.fixture
+def deliver(spark, store, tmp_path) -> Callable[[Callable, DataFrame], None]:
+    """Drop rows into an inbox, and run a job until it has caught up."""
+
+    def deliver_rows(job: Callable, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(f"{tmp_path}/inbox")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
+        job(stream, Run(tmp_path / "checkpoint"), store).awaitTermination()
+
+    return deliver_rows

@@ -2,7 +2,6 @@
 
 import re
 import time
-from collections.abc import Callable
 from functools import partial
 
 import pytest
@@ -22,23 +21,6 @@ from sunwake.streaming.runs import Run
 from tests.support import SMALL_CATALOG, assert_same_rows, assert_same_table, plan_of, records_of, run_sql, tuples
 
 
-@pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, tmp_path / "store")
-
-
-@pytest.fixture
-def deliver(spark, store, tmp_path) -> Callable[[Callable, DataFrame], None]:
-    """Drop rows into an inbox, and run a job until it has caught up."""
-
-    def deliver_rows(job: Callable, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{tmp_path}/inbox")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
-        job(stream, Run(tmp_path / "checkpoint"), store).awaitTermination()
-
-    return deliver_rows
-
-
 @pytest.mark.parametrize(
     "name, last_table",
     [

@@ -10,17 +10,13 @@ from sunwake.jobs import history as jobs
 from sunwake.jobs.setup import set_up, status
 from sunwake.layout import HISTORY_SCHEMA, conformed
 from sunwake.plans.tables.queries import peek, table_status
+from sunwake.sources.loads import LoadReport
 from sunwake.sources.scratch import scratch_path
-from sunwake.sources.store import LoadReport, Store
+from sunwake.sources.store import Store
 from sunwake.sources.tables import KeyedTable, Table
 from tests.support import SMALL_CATALOG, assert_same_rows, files_below, records_of, table_rows, tuples
 
 
-@pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, tmp_path / "a store")
-
-
 def test_readers_see_the_last_replacement_and_what_was_appended_since(spark, tmp_path):
     table = Table(spark, tmp_path)
     first = table.append(spark.range(2))
