@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -49,7 +50,7 @@ CHANGE_COLUMNS = {
 
 # The columns that records, the latest state, its changes and history have besides their signals.
 BOOKKEEPING_COLUMNS = frozenset(
-    {"id", "device_id", "timestamp", "received_at", "created_at", "updated_at", *CHANGE_COLUMNS}
+    {"id", "device_id", "timestamp", "received_at", "created_at", "updated_at", "_present", *CHANGE_COLUMNS}
 )
 
 MAX_SIGNALS = 10_000
@@ -121,6 +122,14 @@ class Signal:
         return any(word in self.column for word in ALIVE_WORDS) or self.nominal_min != 0
 
 
+class CatalogChanges(NamedTuple):
+    """The columns that a newer catalog adds, no longer has, and stores with another type."""
+
+    added: list[str]
+    retired: list[str]
+    retyped: list[str]
+
+
 class Catalog:
     """The signals in their catalog order. Lookups ignore case."""
 
@@ -156,6 +165,14 @@ class Catalog:
             raise ValueError(f"not in the catalog: {', '.join(unknown)}")
         return [self._by_column[name.lower()] for name in names]
 
+    def changes_to(self, newer: "Catalog") -> CatalogChanges:
+        old, new = self._by_column, newer._by_column
+        return CatalogChanges(
+            added=[column for column in new if column not in old],
+            retired=[column for column in old if column not in new],
+            retyped=[column for column in new if column in old and old[column].stored_type != new[column].stored_type],
+        )
+
     @property
     def fields(self) -> list[StructField]:
         return [signal.field for signal in self]

@@ -4,19 +4,22 @@ Once a store publishes, its ``changes`` table gets the whole new row for every w
 ``change_type``. A device's changes are in the order of `CHANGE_ORDER`.
 """
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sunwake.layout import CHANGE_SCHEMA, conformed, no_rows
-from sunwake.operators.state import as_updates, first_offers, last_changes, last_supplied, merged_changes
+from sunwake.layout import CHANGE_SCHEMA, PRESENT, conformed, device_key, no_rows
+from sunwake.operators.state import as_updates, change_rows, first_offers, last_changes, last_supplied, merged_changes
 from sunwake.sources.store import Store
 
 
-def start_publishing(store: Store, state_schema: StructType | None = None) -> None:
-    """Have every later write to the latest state published. The schema is needed only if there is no state yet."""
+def start_publishing(store: Store, records: DataFrame | None = None) -> None:
+    """Have every later write to the latest state published. Without a state yet, some ``records`` give its columns."""
     if not store.publishes():
-        columns = store.latest.schema() if store.latest.exists() or state_schema is None else state_schema
+        from_state = store.latest.exists() or records is None
+        columns = store.latest.schema() if from_state else as_updates(records).drop("seq", PRESENT).schema
         store.changes.append(no_rows(store.spark, StructType([*CHANGE_SCHEMA, *columns])), write_no=0)
 
 
@@ -25,29 +28,42 @@ def stored_rows(store: Store, writes: DataFrame) -> DataFrame:
     return store.latest.read(ids=writes) if store.latest.exists() else no_rows(store.spark, "id string")
 
 
-def save_changes(changes: DataFrame, store: Store, writer: str, label: str | None = None, **notes: int) -> None:
+def save_changes(changes: DataFrame, store: Store, writer: str, label: str | None = None, **notes: Any) -> None:
     """Store new state rows, and publish them first if the store does; otherwise there may be one per device only.
 
     After a failure, repeating this with the same ``label`` neither repeats nor loses a change.
     """
+    if retired := [name for name in store.latest.notes().get("retired", ()) if name in map(str.lower, changes.columns)]:
+        raise ValueError(f"the catalog in force has retired {', '.join(retired)}")
     if store.publishes():
         write_no = store.changes.notes()["write_no"] + 1
         stamped = changes.withColumns({"writer": F.lit(writer), "write_no": F.lit(write_no)})
         fields = [*CHANGE_SCHEMA, *(field for field in changes.schema if field.name not in CHANGE_SCHEMA.names)]
         changes = last_changes(store.changes.appended(conformed(stamped, fields), label, write_no=write_no))
+        notes["write_no"] = store.changes.notes()["write_no"]
     store.latest.write(changes.drop(*CHANGE_SCHEMA.names), "append", label, lambda: notes)
 
 
 def merge_records(records: DataFrame, store: Store, label: str | None = None) -> None:
     """Merge partial records into the state as one write per device. It gains any signals that it lacks."""
-    state = stored_rows(store, as_updates(records))
+    state = stored_rows(store, _devices(records))
     cells, fields = last_supplied(as_updates(records, state), with_seq=True)
     save_changes(merged_changes(state, cells, fields), store, "merge", label)
 
 
+def publish_records(records: DataFrame, store: Store, label: str | None = None) -> None:
+    """As `merge_records`, with every record as a write of its own. The store publishes from then on."""
+    start_publishing(store, records)
+    save_changes(change_rows(stored_rows(store, _devices(records)), records), store, "record", label)
+
+
 def seed(offers: DataFrame, store: Store, now: Column | None = None, label: str | None = None) -> DataFrame:
     """Add the first offer of each new id. Returns the stored state, with ``inserted`` true for these rows."""
     before = store.latest.read()
     save_changes(first_offers(before, offers, now), store, "seed", label)
     known = before.selectExpr("id", "false AS inserted")
     return store.latest.read().join(known, "id", "left").fillna({"inserted": True})
+
+
+def _devices(records: DataFrame) -> DataFrame:
+    return records.selectExpr(f"{device_key()} AS id")

@@ -1,8 +1,8 @@
 """The shapes of the tables, and the conventions that all jobs share.
 
 *Records* are what senders deliver: ``seq`` (arrival order), ``device_id``, ``timestamp`` (event time in
-epoch milliseconds), ``received_at`` and any subset of the signals. The *latest state* has one row per
-device. *History* has one row per loaded record. A *reading* is a pair of device and timestamp.
+epoch milliseconds), ``received_at``, any subset of the signals and, optionally, `PRESENT`. The *latest state* has
+one row per device. *History* has one row per loaded record. A *reading* is a pair of device and timestamp.
 """
 
 from collections.abc import Iterable
@@ -25,6 +25,11 @@ from sunwake.functions.sql import array, quoted
 # The key of a sender that gives no id.
 DEFAULT_DEVICE = "latest"
 
+# The column in which a record may list the fields that it supplies to the latest state, among ``timestamp`` and the
+# signals. A listed null clears the stored value, and an unlisted value is ignored. Without a list, a record supplies
+# the fields that are not null.
+PRESENT = "_present"
+
 # The signals that history keeps unless it is widened.
 HISTORY_SIGNALS = (
     "speed",
@@ -81,6 +86,12 @@ def signal_fields(fields: Iterable[StructField]) -> list[StructField]:
     return [field for field in fields if field.name not in BOOKKEEPING_COLUMNS]
 
 
+def in_catalog(records: DataFrame, catalog: Catalog) -> DataFrame:
+    """The records without the signals that the catalog lacks."""
+    known = {signal.column for signal in catalog}
+    return records.drop(*(field.name for field in signal_fields(records.schema) if field.name.lower() not in known))
+
+
 def pack_signals(rows: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, then all other signals as three arrays by kind, each in column order."""
     signals = [field for field in signal_fields(rows.schema) if field.name not in keep]

@@ -1,11 +1,12 @@
 """The latest state: per device, the last supplied value of every column.
 
-Arrival order decides, never event time, and a record changes only the columns that it supplies.
+Arrival order decides, never event time, and a record changes only the columns that it supplies: those that are
+not null or, if it has a `PRESENT` list, those that are listed there, in any case of letters.
 
 Updates are folded as *cells*: an ``id``, the ``slot`` of a field, and its value as a double in ``number`` or,
-where a double is too narrow, in ``whole`` (microseconds for a timestamp). A cell with neither clears the field,
-which a wide row cannot express. The fold is a small aggregation that stays within whole-stage code generation,
-and it reduces a busy device to one cell per slot and task before anything is shuffled.
+where a double is too narrow, in ``whole`` (microseconds for a timestamp). A cell with neither clears the field.
+The fold is a small aggregation that stays within whole-stage code generation, and it reduces a busy device to one
+cell per slot and task before anything is shuffled.
 """
 
 from collections.abc import Sequence
@@ -14,16 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
 
-from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, named, places_of, quoted
-from sunwake.layout import CHANGE_ORDER, CHANGE_SCHEMA, HISTORY_SIGNALS, conformed, device_key, signal_fields
+from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, literal, named, place_among, places_of, quoted
+from sunwake.layout import CHANGE_ORDER, CHANGE_SCHEMA, HISTORY_SIGNALS, PRESENT, conformed, device_key, signal_fields
 from sunwake.operators.series import POSITION, Series, latest, max_before
 
 
 def as_updates(records: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Records as ``seq`` and a state row. Given the ``state``, they have its signals and then any new ones."""
-    signals = (quoted(field.name) for field in signal_fields(records.schema))
-    updates = records.selectExpr("seq", f"{device_key()} AS id", "timestamp", "received_at AS updated_at", *signals)
-    if state is None or updates.dtypes[1:] == state.dtypes:
+    given = [*(quoted(field.name) for field in signal_fields(records.schema)), *{PRESENT} & {*records.columns}]
+    updates = records.selectExpr("seq", f"{device_key()} AS id", "timestamp", "received_at AS updated_at", *given)
+    if state is None or [column for column in updates.dtypes[1:] if column[0] != PRESENT] == state.dtypes:
         return updates
     known = {"seq", *(column.lower() for column in state.columns)}
     gained = [field for field in updates.schema if field.name.lower() not in known]
@@ -42,10 +43,24 @@ def upsert(state: DataFrame, records: DataFrame) -> DataFrame:
 
 def last_supplied(updates: DataFrame, *, with_seq: bool = False) -> tuple[DataFrame, list[StructField]]:
     """The `last_cells` of a table or stream of updates, and the fields that their slots stand for."""
-    fields = [field for field in updates.schema if field.name != "id" and (with_seq or field.name != "seq")]
+    fields = _written_fields(updates, with_seq=with_seq)
     return last_cells(_supplied_cells(updates, fields), ["seq"]), fields
 
 
+def remembered_cells(updates: DataFrame) -> tuple[DataFrame, list[StructField]]:
+    """As `last_supplied` with the ``seq``, for a stream that keeps the cells. Use `in_slots` on its batches.
+
+    A hash of the field's name takes the place of the slot, so the memory stays right when the fields change.
+    """
+    fields = _written_fields(updates, with_seq=True)
+    cells = _supplied_cells(updates, fields).withColumn("slot", F.expr(f"{_name_hashes(fields)}[slot]"))
+    return last_cells(cells, ["seq"]), fields
+
+
+def in_slots(remembered: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    return remembered.withColumn("slot", F.expr(f"int(array_position({_name_hashes(fields)}, slot)) - 1"))
+
+
 def last_cells(cells: DataFrame, order: Sequence[str]) -> DataFrame:
     """The last cell of each ``id`` and ``slot``.
 
@@ -71,8 +86,28 @@ def upsert_cells(state: DataFrame | None, cells: DataFrame, fields: Sequence[Str
     )
 
 
+def _written_fields(updates: DataFrame, *, with_seq: bool = False) -> list[StructField]:
+    left_out = ("id", PRESENT) if with_seq else ("id", PRESENT, "seq")
+    return [field for field in updates.schema if field.name not in left_out]
+
+
+def _name_hashes(fields: Sequence[StructField]) -> str:
+    return array(f"xxhash64({literal(field.name.lower())})" for field in fields)
+
+
+def _listed_slots(fields: Sequence[StructField]) -> str:
+    """``_slots``: those that an update lists and those that the server fills, or null if it has no list."""
+    slot = place_among("lower(name)", [field.name.lower() for field in fields])
+    return f"transform(concat({PRESENT}, array('seq', 'updated_at')), name -> {slot}) AS _slots"
+
+
+def _is_supplied(slot: int | str, value: str) -> str:
+    return f"coalesce(array_contains(_slots, {slot}), {value} IS NOT NULL)"
+
+
 def _supplied_cells(updates: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """The non-null values of wide updates as cells."""
+    """The supplied values of wide updates as cells."""
+    listed = [_listed_slots(fields)] if PRESENT in updates.columns else []
     values = [
         f"unix_micros({quoted(field.name)})" if field.dataType == TimestampType() else quoted(field.name)
         for field in fields
@@ -85,9 +120,10 @@ def _supplied_cells(updates: DataFrame, fields: Sequence[StructField]) -> DataFr
             "seq",
             f"{array(f'double({value})' for value in values)} AS numbers",
             *(f"{values[slot]} AS whole{slot}" for slot in wide),
+            *listed,
         )
         .selectExpr("*", "posexplode_outer(numbers) AS (slot, number)")
-        .where("number IS NOT NULL")
+        .where(_is_supplied("slot", "number") if listed else "number IS NOT NULL")
         .selectExpr("id", "seq", "slot", "number", f"{whole} AS whole")
     )
 
@@ -139,7 +175,15 @@ def merged_changes(state: DataFrame, cells: DataFrame, fields: Sequence[StructFi
 def change_rows(state: DataFrame, records: DataFrame) -> DataFrame:
     """For each record its ``seq``, its ``change_type`` and the device's whole state row just afterwards."""
     updates = as_updates(records, state)
-    return _after_each(state, updates, ["seq"], [column for column in updates.columns if column not in ("id", "seq")])
+    fields = _written_fields(updates)
+    if PRESENT not in updates.columns:
+        return _after_each(state, updates, ["seq"], [field.name for field in fields])
+    boxes = (
+        f"if({_is_supplied(slot, name)}, struct({name} AS value), null) AS {name}"
+        for slot, name in enumerate(quoted(field.name) for field in fields)
+    )
+    writes = updates.selectExpr("*", _listed_slots(fields)).selectExpr("seq", "id", *boxes)
+    return boxed_changes(state, writes, fields, ["seq"])
 
 
 def boxed(writes: DataFrame, fields: Sequence[StructField]) -> DataFrame:

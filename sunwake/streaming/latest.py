@@ -3,6 +3,9 @@
 A micro-batch reads and writes only the rows of its own devices. If the store publishes, so do all of them.
 """
 
+from collections.abc import Callable
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sunwake.catalog import Catalog
 from sunwake.functions.sql import literal
 from sunwake.jobs.setup import create_latest
-from sunwake.jobs.state import save_changes, start_publishing, stored_rows
+from sunwake.jobs.state import publish_records, save_changes, start_publishing, stored_rows
+from sunwake.jobs.upgrade import upgrade_catalog
 from sunwake.jobs.upload import merge_latest, state_columns
-from sunwake.layout import TIMESTAMP, UPDATED_AT
+from sunwake.layout import PRESENT, TIMESTAMP, UPDATED_AT, in_catalog
 from sunwake.operators import state as rules
 from sunwake.operators.messages import parse_requests, refused, still_current
 from sunwake.sources.logs import LogFolder, split_lines
@@ -22,30 +26,33 @@ from sunwake.sources.tables import Commits
 from sunwake.streaming.runs import BatchHandler, Run
 
 
-def follow_records(records: DataFrame, run: Run, store: Store, *, wall_clock: bool = False) -> StreamingQuery:
+def follow_records(
+    records: DataFrame, run: Run, store: Store, catalog: Catalog | None = None, *, wall_clock: bool = False
+) -> StreamingQuery:
     """Merge a stream of partial records into the latest state, as one write per device and batch.
 
     The stream itself remembers the ``seq`` of each device's last value of each signal, so its batches may
-    come in any order. That memory must never expire, and grows only with the fleet. With ``wall_clock``, the
-    time of the batch replaces each record's own times.
+    come in any order. That memory must never expire, grows only with the fleet, and outlasts a change of catalog.
+    Given a ``catalog``, other signals are not stored. With ``wall_clock``, the time of the batch replaces each
+    record's own times.
     """
-    updates = rules.as_updates(_at_batch_time(records) if wall_clock else records, store.latest.read_if_exists())
-    cells, fields = rules.last_supplied(updates, with_seq=True)
+    updates = rules.as_updates(_prepared(records, catalog, wall_clock), store.latest.read_if_exists())
+    cells, fields = rules.remembered_cells(updates)
 
     def handle(changed: DataFrame, label: str) -> None:
-        save_changes(rules.merged_changes(stored_rows(store, changed), changed, fields), store, "merge", label)
+        changes = rules.merged_changes(stored_rows(store, changed), rules.in_slots(changed, fields), fields)
+        save_changes(changes, store, "merge", label)
 
     return run.start_aggregation(cells, handle)
 
 
-def publish_changes(records: DataFrame, run: Run, store: Store, *, wall_clock: bool = False) -> StreamingQuery:
+def publish_changes(
+    records: DataFrame, run: Run, store: Store, catalog: Catalog | None = None, *, wall_clock: bool = False
+) -> StreamingQuery:
     """Merge a stream of records that come in ``seq`` order, and publish the new state row for every one of them."""
-    start_publishing(store, rules.as_updates(records).drop("seq").schema)
-
-    def handle(batch: DataFrame, label: str) -> None:
-        save_changes(rules.change_rows(stored_rows(store, rules.as_updates(batch)), batch), store, "record", label)
-
-    return run.start(_at_batch_time(records) if wall_clock else records, handle)
+    records = _prepared(records, catalog, wall_clock)
+    start_publishing(store, records)
+    return run.start(records, lambda batch, label: publish_records(batch, store, label))
 
 
 def follow_logs(
@@ -112,27 +119,45 @@ def follow_requests(messages: DataFrame, run: Run, store: Store, catalog: Catalo
 def subscribe(source: Store, run: Run, handle: BatchHandler) -> StreamingQuery:
     """Call ``handle`` with the changes that a store publishes, each once, going on where the last run stopped.
 
-    Changes that were merged while the subscriber was away are read from the merged table.
+    The stream only tells how far the feed has come. The rows are read from the table, so those that were merged or
+    converted to a new catalog while the subscriber was away come too, as they are now.
     """
-    position = Commits(source.spark, f"{run.checkpoint}/delivered")
+    position, commits = Commits(source.spark, f"{run.checkpoint}/delivered"), source.changes.commits
 
     def deliver(batch: DataFrame, label: str) -> None:
-        done = position.notes().get("write_no", 0)
-        fresh = batch.where(f"write_no > {done}")
-        writes, last = fresh.selectExpr("count(DISTINCT write_no)", "max(write_no)").first()
-        if writes:
-            missed = writes < last - done
-            handle(source.changes.read().where(f"write_no BETWEEN {done + 1} AND {last}") if missed else fresh, label)
+        done, last = position.notes().get("write_no", 0), batch.selectExpr("nvl(max(write_no), 0)").first()[0]
+        if done < last:
+            fresh = takewhile(lambda commit: commits.notes(commit)["write_no"] > done, reversed(commits.current()))
+            handle(source.changes.read(*fresh).where(f"write_no BETWEEN {done + 1} AND {last}"), label)
             position.publish(lambda _: {"write_no": last}, "replace", label)
 
-    return run.start(source.changes.read_stream(), deliver)
+    return run.start(source.changes.read_stream().select("write_no"), deliver)
 
 
 def follow_changes(source: Store, run: Run, store: Store) -> StreamingQuery:
-    """Keep a subscriber's own latest state equal to that of a store that publishes."""
+    """Keep a subscriber's own latest state equal to that of a store that publishes. Upgrade both stores alike."""
     return subscribe(source, run, lambda changes, label: store.latest.append(rules.last_changes(changes), label))
 
 
-def _at_batch_time(records: DataFrame) -> DataFrame:
+def switch_catalog(
+    query: StreamingQuery, start: Callable[..., StreamingQuery], run: Run, store: Store, old: Catalog, new: Catalog
+) -> StreamingQuery:
+    """Move a running stream and its store to a new catalog, and return the stream that takes its place.
+
+    ``query`` came from ``start(run, store, old)``, which is one of the jobs above with its source filled in. What has
+    arrived when it stops is still written under the old catalog. If the upgrade fails, no stream is left running,
+    and the old one can be started again.
+    """
+    query.stop()
+    start(Run(run.checkpoint), store, old).awaitTermination()
+    upgrade_catalog(store, old, new)
+    return start(run, store, new)
+
+
+def _prepared(records: DataFrame, catalog: Catalog | None, wall_clock: bool) -> DataFrame:
+    records = records if catalog is None else in_catalog(records, catalog)
+    if not wall_clock:
+        return records
     now = F.current_timestamp()
-    return records.withColumns({"timestamp": F.unix_millis(now), "received_at": now})
+    listed = {PRESENT: F.array_append(PRESENT, "timestamp")} if PRESENT in records.columns else {}
+    return records.withColumns({"timestamp": F.unix_millis(now), "received_at": now, **listed})

@@ -1,9 +1,11 @@
 """Playing a stored table through a streaming job, to rebuild its tables or to try it on past traffic."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sunwake.functions.sql import literal
@@ -12,6 +14,8 @@ from sunwake.sources.logs import LogFolder, archive_manifest, restore_archive
 from sunwake.sources.scratch import temporary_path
 from sunwake.streaming.runs import Run
 
+Job = Callable[[DataFrame, Run], StreamingQuery]
+
 DEFAULT_DELIVERIES = 2
 
 # By default Spark looks up each new file of a stream with a task of its own.
@@ -29,20 +33,30 @@ def deliveries_of(rows: DataFrame, order: str, deliveries: int) -> Iterator[Data
         yield part if high is None else part.where(f"{order} <= {high}")
 
 
-def replay(
-    rows: DataFrame,
-    order: str,
-    *jobs: Callable[[DataFrame, Run], StreamingQuery],
-    deliveries: int = DEFAULT_DELIVERIES,
-) -> None:
-    """Feed rows to jobs in ``order``. They stop after each delivery and restart from their checkpoints."""
-    spark = rows.sparkSession
-    with temporary_path(spark, "replay") as folder:
+class Inbox(NamedTuple):
+    """A folder that rows are delivered to, with the checkpoints of the jobs that follow it."""
+
+    folder: str
+
+    def play(self, rows: DataFrame, order: str, *jobs: Job, deliveries: int = DEFAULT_DELIVERIES) -> None:
+        """Feed rows to jobs in ``order``. They stop after each delivery and restart from their checkpoints."""
         for delivery in deliveries_of(rows, order, deliveries):
-            delivery.write.mode("append").parquet(f"{folder}/inbox")
-            stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")
+            delivery.write.mode("append").parquet(f"{self.folder}/inbox")
+            stream = rows.sparkSession.readStream.schema(rows.schema).parquet(f"{self.folder}/inbox")
             for number, start in enumerate(jobs):
-                start(stream, Run(f"{folder}/checkpoint-{number}")).awaitTermination()
+                start(stream, Run(f"{self.folder}/checkpoint-{number}")).awaitTermination()
+
+
+@contextmanager
+def inbox(spark: SparkSession) -> Iterator[Inbox]:
+    with temporary_path(spark, "replay") as folder:
+        yield Inbox(folder)
+
+
+def replay(rows: DataFrame, order: str, *jobs: Job, deliveries: int = DEFAULT_DELIVERIES) -> None:
+    """`Inbox.play` for jobs that have seen nothing before."""
+    with inbox(rows.sparkSession) as arrivals:
+        arrivals.play(rows, order, *jobs, deliveries=deliveries)
 
 
 def replay_logs(

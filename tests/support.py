@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from sunwake import Catalog, Signal
+from sunwake.layout import PRESENT
 from tests.awkward import TABLES
 
 SMALL_CATALOG = Catalog(
@@ -39,6 +40,8 @@ def write_catalog(folder: Path) -> Path:
 def records_of(spark: SparkSession, *supplied: dict) -> DataFrame:
     """Records with the signals of `SMALL_CATALOG` that arrive a second apart, each from its supplied fields."""
     schema = StructType([*StructType.fromDDL("seq long, device_id string, timestamp long"), *SMALL_CATALOG.fields])
+    if any(PRESENT in fields for fields in supplied):
+        schema.add(PRESENT, ArrayType(StringType()))
     records = spark.createDataFrame([{"seq": seq, **fields} for seq, fields in enumerate(supplied)], schema)
     return records.selectExpr("*", "timestamp_seconds(seq) AS received_at")
 
