@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunwake.analytics import coverage, delivery, faults, sensors
+from sunwake.analytics import consistency, coverage, delivery, faults, sensors, wear
 from sunwake.sources.dataset import read_catalog, read_history, read_records, read_spread
 from sunwake.sources.store import Store
 
@@ -27,6 +27,16 @@ def nominal_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.nominal_range_audit(read_records(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def signal_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each vehicle's powers are from voltage times current, and its pack voltage from the sum of its cells."""
+    return consistency.consistency_audit(read_records(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def battery_cycle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each battery's cycles of charge and discharge by depth, as a measure of its wear."""
+    return wear.cycle_counts(read_history(spark, data_dir))
+
+
 def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault and failsafe flags as episodes with a start, an end and a clearing time."""
     return faults.fault_episodes(read_records(spark, data_dir), read_catalog(spark, data_dir))
