@@ -5,12 +5,14 @@ import logging
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.functions.times import epoch_ms
 from sunwake.jobs import history
 from sunwake.jobs.export import export_csv, export_json, generate_logs
-from sunwake.jobs.setup import set_up, status
+from sunwake.jobs.setup import loads, name_tables, set_up, status
+from sunwake.jobs.state import merge_records
+from sunwake.jobs.upgrade import upgrade_catalog
 from sunwake.jobs.upload import upload
 from sunwake.layout import DEFAULT_DEVICE
 from sunwake.operators.synthetic import DEFAULT_RECORDS
@@ -25,6 +27,7 @@ from sunwake.streaming.runs import Run
 _HELP = {
     "store": "the folder with the latest state and history",
     "catalog": "the signal catalog, a JSON file",
+    "old_catalog": "the catalog that the store has now",
     "logs": "a CSV log or a folder of them",
     "records": "a Parquet table of typed records",
     "output": "the folder to write to",
@@ -42,6 +45,34 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     status(Store(spark, args.store)).show(truncate=False)
 
 
+def _loads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the label and the counts of the newest loads."""
+    loads(Store(spark, args.store)).sort("loaded_at", ascending=False).show(args.count, truncate=False)
+
+
+def _name(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enter both tables in Spark's catalog, which outlasts this command if it is a metastore."""
+    print(*name_tables(Store(spark, args.store), args.database), sep="\n")
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a query over the tables telemetry_latest and telemetry."""
+    name_tables(Store(spark, args.store))
+    _save_or_show(spark.sql(args.query), args.output)
+
+
+def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert the latest state to a new catalog. Stop its writers first."""
+    old, new = load_catalog(spark, args.old_catalog), load_catalog(spark, args.catalog)
+    for kind, columns in upgrade_catalog(Store(spark, args.store), old, new)._asdict().items():
+        print(f"{kind}: {', '.join(columns) or 'none'}")
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge typed records into the latest state. A null that a record lists in _present clears the field."""
+    merge_records(spark.read.parquet(args.records), Store(spark, args.store))
+
+
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upload logs to the latest state or, in batch mode, to history."""
     catalog = load_catalog(spark, args.catalog) if args.catalog else None
@@ -92,9 +123,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a dataset."""
-    result = all_queries()[args.name](spark, args.dataset)
-    if args.output:
-        result.write.parquet(args.output)
+    _save_or_show(all_queries()[args.name](spark, args.dataset), args.output)
+
+
+def _save_or_show(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -113,6 +147,11 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_setup, "store", "catalog")
     options.add_argument("--no-publish", action="store_true", help="keep no feed of changes for subscribers")
     command(_status, "store")
+    command(_loads, "store").add_argument("--count", type=int, default=20, help="how many loads to show")
+    command(_name, "store").add_argument("--database", help="by default the current one")
+    command(_sql, "store", "--output").add_argument("query", help="a Spark SQL query")
+    command(_upgrade, "store", "old_catalog", "catalog")
+    command(_merge, "records", "store")
 
     options = command(_upload, "logs", "store", "--catalog")
     options.add_argument("--mode", choices=["stream", "batch"], default="stream")

@@ -3,6 +3,7 @@
 import pytest
 
 from sunwake import cli
+from sunwake.layout import PRESENT
 from sunwake.sources.store import Store
 from tests.support import assert_same_rows, records_of, write_catalog
 
@@ -37,6 +38,25 @@ def test_records_can_be_exported_and_backfilled(spark, run, tmp_path):
     assert len(list(tmp_path.glob("logs/*/*/*.csv"))) == Store(spark, tmp_path / "store").history.last_id() == 1
 
 
+def test_a_field_is_cleared_the_catalog_upgraded_and_the_state_read_by_name(spark, run, tmp_path, capsys):
+    old, new, folder = write_catalog(tmp_path), tmp_path / "new.json", tmp_path / "store"
+    new.write_text(old.read_text().replace("fan_speed", "fan_level"))
+    records_of(spark, {"timestamp": 1, PRESENT: ["soc"]}).write.parquet(f"{tmp_path}/records")
+    run("setup", folder, old)
+    run("merge", tmp_path / "records", folder)
+    run("backfill", tmp_path / "records", folder)
+    capsys.readouterr()
+    run("upgrade", folder, old, new)
+    run("loads", folder)
+    run("name", folder)
+    query = "SELECT now.soc, now.speed, fan_level FROM telemetry_latest now JOIN telemetry ON now.id = device_id"
+    run("sql", folder, query, "--output", tmp_path / "result")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), [(None, 0.0, None)])
+    shown = capsys.readouterr().out
+    assert shown.startswith("added: fan_level\nretired: fan_speed\nretyped: none\n") and "|history|1 " in shown
+    assert shown.endswith("default.telemetry_latest\ndefault.telemetry\n")
+
+
 def test_a_query_result_can_be_saved(spark, run, datasets, tmp_path):
     run("query", "newest_k", datasets["sample"], "--output", tmp_path / "result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 100
