@@ -15,5 +15,10 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    template = Template(_FILES[name].read_text(encoding="utf-8"))
+    return expanded(_FILES[name])
+
+
+def expanded(file: Path) -> str:
+    """The text of a file, with the statements that it names filled in."""
+    template = Template(file.read_text(encoding="utf-8"))
     return template.safe_substitute({part: statement(part) for part in template.get_identifiers()})
