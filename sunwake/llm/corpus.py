@@ -1,18 +1,22 @@
 """Reading a corpus in one standard form, and bringing results back to its rows."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sunwake.functions.sql import named
 from sunwake.operators.joins import broadcast_if_few
 from sunwake.session import unless_set
-from sunwake.sources.scratch import scratch_path, temporary_path
+from sunwake.sources.scratch import stashed, temporary_path
 
 # What identifies a document in joins. The hash of the text keeps rows apart whose id is repeated or null.
 KEY = ("doc_id", "text_key")
 
+# Writes rows to the shared folder and returns them as read from there: `stored`, or the function of a `workspace`.
+Keep = Callable[[DataFrame], DataFrame]
+
 _TEXT = "coalesce(string(text), '')"
 _BATCH_BYTES = 4 << 20
 
@@ -47,7 +51,7 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them from there. The shuffle files that led to them are freed."""
-    return _written(rows, scratch_path(rows.sparkSession, "stash"))
+    return _written(rows, None)
 
 
 @contextmanager
@@ -57,24 +61,37 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, path)
 
 
+@contextmanager
+def workspace() -> Iterator[Keep]:
+    """A function like `stored` for the steps towards a result. What it has written goes when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(stored_briefly(rows))
+
+
+def measured(rows: DataFrame, keep: Keep = stored, /, **totals: str) -> tuple[DataFrame, dict[str, int]]:
+    """Store rows, and compute some aggregates while they are written. Those of no rows are 0."""
+    written = Observation()
+    rows = keep(rows.observe(written, *named(**totals)))
+    return rows, {name: written.get[name] or 0 for name in totals}
+
+
 def row_address(rows: DataFrame) -> Column:
     """A hash of where each row of a `stored` table lies. It tells equal rows apart, and a retry gives the same."""
     place = rows.metadataColumn("_metadata")
     return F.xxhash64(place["file_name"], place["row_index"]).alias("address")
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def as_lookup(rows: DataFrame, keep: Keep = stored) -> DataFrame:
     """Store and count narrow rows. If they are few they are broadcast, which spares the corpus a shuffle."""
-    rows = stored(rows)
-    return broadcast_if_few(rows, rows.count())
+    rows, totals = measured(rows, keep, rows="count(*)")
+    return broadcast_if_few(rows, totals["rows"])
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str | None) -> DataFrame:
     spark = rows.sparkSession
     with (
         unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
         unless_set(spark, "spark.sql.parquet.compression.codec", "zstd"),
         small_batches(spark),
     ):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        return stashed(rows, path)
