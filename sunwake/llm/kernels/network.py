@@ -1,17 +1,19 @@
 """A two-layer network for a yes-or-no label, with temperature scaling (Guo and others, 2017)."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 
 HIDDEN_UNITS = 32
 
-_STEPS = 2000
+_EPOCHS = 10
+_MIN_STEPS = 2000
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.01
 _PENALTY = 1e-3
 _FEATURE_LIMIT = 8
+_CALIBRATION_STRIDE = 8
 _TEMPERATURES = np.geomspace(1 / 4, 4, 81)
 
 
@@ -26,6 +28,15 @@ class Network:
     output_bias: np.ndarray
     temperature: float = 1.0
 
+    @classmethod
+    def from_lists(cls, lists: Mapping[str, Sequence[float]]) -> "Network":
+        flat = cls(**{name: np.array(values) for name, values in lists.items()})
+        weights = flat.hidden_weights.reshape(-1, HIDDEN_UNITS)
+        return replace(flat, hidden_weights=weights, temperature=lists["temperature"][0])
+
+    def to_lists(self) -> dict[str, list[float]]:
+        return {name: np.ravel(values).tolist() for name, values in asdict(self).items()}
+
     def inputs(self, features: np.ndarray) -> np.ndarray:
         return np.clip((features - self.centre) / self.scale, -_FEATURE_LIMIT, _FEATURE_LIMIT) * self.emphasis
 
@@ -39,10 +50,18 @@ class Network:
         return _sigmoid(self.logits(features) / self.temperature)
 
 
+def fit(features: np.ndarray, labels: np.ndarray, parts: Sequence[int] = ()) -> Network:
+    """`train` on seven of every eight examples, and `calibrate` on the others."""
+    calibrating = np.arange(len(labels)) % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
+    trained = train(features[~calibrating], labels[~calibrating], parts)
+    return calibrate(trained, features[calibrating], labels[calibrating])
+
+
 def train(features: np.ndarray, labels: np.ndarray, parts: Sequence[int] = (), seed: int = 0) -> Network:
-    """Minimise the penalised log loss with Adam. Without examples, every probability is one half.
+    """Minimise the penalised log loss with Adam, in ten epochs over all examples or more over a few.
 
-    If the features come in ``parts`` of the given sizes, each part starts with the same say, however wide it is.
+    Without examples, every probability is one half. If the features come in ``parts`` of the given sizes, each part
+    starts with the same say, however wide it is.
     """
     random, width = np.random.default_rng(seed), features.shape[1]
     spread = features.std(axis=0, dtype=np.float64) if len(labels) else np.zeros(width)
@@ -57,9 +76,9 @@ def train(features: np.ndarray, labels: np.ndarray, parts: Sequence[int] = (), s
     )
     parameters = (network.hidden_weights, network.hidden_biases, network.output_weights, network.output_bias)
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-    for step in range(1, _STEPS + 1 if len(labels) else 0):
-        rows = random.integers(len(labels), size=_BATCH_ROWS)
-        rate = _LEARNING_RATE * (1 - (step - 1) / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+    steps = max(_EPOCHS * -(-len(labels) // _BATCH_ROWS), _MIN_STEPS)
+    for step, rows in zip(range(1, steps + 1), _batches(len(labels), random)):
+        rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         gradients = _gradients(network, network.inputs(features[rows]), labels[rows])
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
@@ -81,6 +100,12 @@ def calibrate(network: Network, features: np.ndarray, labels: np.ndarray) -> Net
     return replace(network, temperature=float(_TEMPERATURES[losses.argmin()]))
 
 
+def _batches(count: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Epoch after epoch, each with every example once."""
+    while count:
+        yield from np.array_split(random.permutation(count), -(-count // _BATCH_ROWS))
+
+
 def _gradients(network: Network, inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
     hidden = network.hidden(inputs)
     errors = (_sigmoid(hidden @ network.output_weights + network.output_bias) - labels) / len(labels)

@@ -2,9 +2,10 @@
 
 Every term has a fixed, sparse index vector of a few +1 and -1. Its context vector is the sum of the index vectors
 of its neighbours throughout the corpus, rotated one way for a left neighbour and the other way for a right one.
-Terms are words and runs of punctuation with their case kept, hashed into a fixed vocabulary.
+Terms are words and runs of punctuation with their case kept, hashed into a vocabulary of a given size.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -13,15 +14,15 @@ import pyarrow as pa
 
 from sunwake.llm.kernels.arrays import changes, chunks, from_binary, mixed, row_numbers, to_binary
 
-TERMS = 1 << 15
 DIMENSIONS = 64
+SIGNS = np.array([1, -1, 1, -1])
 # The sizes of the parts of a document's features: three pooled vectors and six single numbers.
 FEATURE_PARTS = (DIMENSIONS,) * 3 + (1,) * 6
 FEATURES = sum(FEATURE_PARTS)
-SUM_ROWS = "part int, sums binary"
+# The vectors of a few consecutive terms.
+VECTOR_ROWS = "first_term int, vectors binary"
 
-_SIGNS = np.array([1, -1, 1, -1])
-_PARTS = 1024
+_TERMS_PER_ROW = 32
 _SPACE, _WORD, _MARK = range(3)
 
 
@@ -30,10 +31,10 @@ def _kind(byte: int) -> int:
 
 
 _KINDS = np.array([_kind(byte) for byte in range(256)], np.uint8)
-_PAIR_HASHES = mixed(np.arange(1 << 16)).astype(np.uint16)
+_PAIR_HASHES = mixed(np.arange(1 << 16)).astype(np.uint32)
 
 
-def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def terms_of(texts: pa.Array, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms of the texts and their offsets. A term's hash adds up those of its pairs of bytes."""
     data, offsets = from_binary(texts)
     kinds = _KINDS.take(data)
@@ -41,47 +42,59 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     opens[offsets[offsets < len(data)]] = True
     starts = np.flatnonzero(opens)
     pairs = (np.roll(data, 1) * ~opens).astype(np.uint16) << 8 | data
-    hashes = np.add.reduceat(_PAIR_HASHES.take(pairs), starts, dtype=np.uint16)
+    hashes = np.add.reduceat(_PAIR_HASHES.take(pairs), starts, dtype=np.uint32)
     visible = kinds[starts] != _SPACE
-    return (hashes[visible] % TERMS).astype(np.intp), np.searchsorted(starts[visible], offsets)
+    return (hashes[visible] % np.uint32(vocabulary_size)).astype(np.intp), np.searchsorted(starts[visible], offsets)
 
 
-def context_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def index_places(vocabulary_size: int) -> np.ndarray:
+    """For each of the `SIGNS`, where each term's index vector has it."""
+    draws = mixed(np.arange(len(SIGNS) * vocabulary_size))
+    return (draws % np.uint64(DIMENSIONS)).astype(np.int8).reshape(-1, vocabulary_size)
+
+
+def context_sums(batches: Iterable[pa.RecordBatch], vocabulary_size: int) -> Iterator[pa.RecordBatch]:
     """A task's share of the context vectors. They are whole numbers, so their total is exact in any order."""
-    places, sums = _index_places(), np.zeros(TERMS * DIMENSIONS, np.int64)
+    places, sums = index_places(vocabulary_size), np.zeros(vocabulary_size * DIMENSIONS, np.int64)
     for chunk in chunks(batches):
-        terms, offsets = terms_of(chunk["text"])
+        terms, offsets = terms_of(chunk["text"], vocabulary_size)
         follows = np.flatnonzero(~changes(row_numbers(np.diff(offsets))))
         left, right = terms[follows - 1], terms[follows]
         for own, neighbours, turn in ((right * DIMENSIONS, left, -1), (left * DIMENSIONS, right, 1)):
-            for sign, place in zip(_SIGNS, (places + turn) % DIMENSIONS):
+            for sign, place in zip(SIGNS, (places + turn) % DIMENSIONS):
                 np.add.at(sums, own + place.take(neighbours), sign)
-    yield _sum_rows(sums)
-
+    firsts = np.arange(0, vocabulary_size, _TERMS_PER_ROW)
+    vectors = to_binary(sums, np.append(firsts, vocabulary_size) * DIMENSIONS)
+    rows = pa.record_batch({"first_term": firsts.astype(np.int32), "vectors": vectors})
+    yield rows.filter(np.logical_or.reduceat(sums, firsts * DIMENSIONS))
 
-def added_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _sum_rows(total(batches))
 
-
-def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """The context vectors that some `SUM_ROWS` add up to."""
-    sums = np.zeros((_PARTS, TERMS * DIMENSIONS // _PARTS), np.int64)
+def unit_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up all the shares of some terms' vectors, and scale these to a length of 1."""
+    totals = defaultdict(int)
     for batch in batches:
-        shares = from_binary(batch["sums"], np.int64)[0].reshape(-1, sums.shape[1])
-        for part, share in zip(batch["part"].to_pylist(), shares):
-            sums[part] += share
-    return sums.reshape(TERMS, DIMENSIONS)
+        for first_term, share in zip(batch["first_term"].to_pylist(), batch["vectors"]):
+            totals[first_term] += np.frombuffer(share.as_buffer(), np.int64).reshape(-1, DIMENSIONS)
+    for first_term, sums in totals.items():
+        vectors = (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+        yield pa.record_batch({"first_term": np.array([first_term], np.int32), "vectors": [vectors.tobytes()]})
 
 
-def unit_vectors(sums: np.ndarray) -> np.ndarray:
-    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+def assembled(batches: Iterable[pa.RecordBatch], vocabulary_size: int) -> np.ndarray:
+    """The `unit_vectors` as one row per term."""
+    contexts = np.zeros((vocabulary_size, DIMENSIONS), np.float32)
+    for batch in batches:
+        for first_term, packed in zip(batch["first_term"].to_pylist(), batch["vectors"]):
+            vectors = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, DIMENSIONS)
+            contexts[first_term : first_term + len(vectors)] = vectors
+    return contexts
 
 
 def pooled(batches: Iterable[pa.RecordBatch], contexts: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of the batches with `FEATURES` numbers per text; zeros for one without terms."""
-    places = _index_places()
+    places = index_places(len(contexts))
     for chunk in chunks(batches):
-        terms, offsets = terms_of(chunk["text"])
+        terms, offsets = terms_of(chunk["text"], len(contexts))
         features = np.zeros((len(chunk), FEATURES), np.float32)
         for row, (start, end) in enumerate(pairwise(offsets.tolist())):
             if end > start:
@@ -98,20 +111,8 @@ def _pool(terms: np.ndarray, contexts: np.ndarray, places: np.ndarray) -> np.nda
     shares, vectors = counts.astype(np.float32) / len(terms), contexts.take(present, axis=0)
     mean = shares @ vectors
     variance = np.maximum(shares @ np.square(vectors, out=vectors) - mean * mean, 0)
-    identity = np.bincount(places[:, present].ravel(), np.outer(_SIGNS, shares).ravel(), DIMENSIONS)
+    identity = np.bincount(places[:, present].ravel(), np.outer(SIGNS, shares).ravel(), DIMENSIONS)
     size, variety = np.log1p(len(terms)), np.log1p(len(present))
     echoes = sum(np.count_nonzero(terms[lag:] == terms[:-lag]) for lag in (1, 2)) / len(terms)
     summary = [size, variety, variety / size, np.sqrt(identity @ identity), variance.sum(), echoes]
     return np.concatenate([mean, np.sqrt(variance), identity, summary])
-
-
-def _index_places() -> np.ndarray:
-    """For each of the `_SIGNS`, where each term's index vector has it."""
-    return (mixed(np.arange(len(_SIGNS) * TERMS)) % np.uint64(DIMENSIONS)).astype(np.int8).reshape(-1, TERMS)
-
-
-def _sum_rows(sums: np.ndarray) -> pa.RecordBatch:
-    shares = sums.reshape(_PARTS, -1)
-    parts = np.flatnonzero(shares.any(axis=1))
-    offsets = np.arange(len(parts) + 1) * shares.shape[1]
-    return pa.record_batch({"part": parts.astype(np.int32), "sums": to_binary(shares[parts].ravel(), offsets)})

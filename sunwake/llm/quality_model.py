@@ -1,10 +1,12 @@
 """A learned quality score: random-indexing word vectors, pooled per document and fed to a small network.
 
-The word vectors are counted over the whole corpus without labels, and have a fixed size of 8 MB. The network is
-fitted on a bounded sample of labelled documents. A score depends on the text alone.
+The word vectors are counted over the whole corpus without labels. The network is fitted on a bounded sample of
+labelled documents, in a task, so that only its weights come back. A score depends on the text alone.
 """
 
 from collections.abc import Iterator
+from dataclasses import fields
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +18,14 @@ from sunwake.functions.sql import named, quoted
 from sunwake.llm.corpus import KEY, small_batches, texts, without
 from sunwake.llm.kernels import network, random_indexing
 from sunwake.llm.kernels.arrays import from_binary, to_binary
+from sunwake.llm.kernels.random_indexing import FEATURE_PARTS, FEATURES, VECTOR_ROWS
+from sunwake.operators.joins import broadcast_if_few
 
 MAX_EXAMPLES = 30_000
+VOCABULARY_SIZE = 1 << 15
+MAX_VOCABULARY_SIZE = 1 << 21
 MIN_SCORE = 0.3
 
-_CALIBRATION_STRIDE = 8
-
 
 class QualityModel(NamedTuple):
     contexts: np.ndarray
@@ -29,25 +33,35 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    max_examples: int = MAX_EXAMPLES,
+    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> QualityModel:
     """Learn from ``labels``, which have a ``doc_id`` and a 0 or 1 in the column ``label``.
 
-    At most ``max_examples`` labelled documents are used, chosen by hash; an eighth of them only set the
-    temperature. Null labels and ids are ignored, and conflicting labels are averaged. With no label at all,
-    every score is 0.5.
+    At most ``max_examples`` labelled documents are drawn, by hash, and all of these are used; an eighth of them set
+    the temperature. Terms are hashed to ``vocabulary_size`` vectors. More of them keep more words apart, and each
+    takes 256 bytes in the model and twice that in a counting task.
+
+    Null labels and ids are ignored, and conflicting labels are averaged. A repeated row is one example, but counts
+    each time for the word vectors. With no label at all, every score is 0.5.
     """
+    if not 1 <= vocabulary_size <= MAX_VOCABULARY_SIZE:
+        raise ValueError(f"the vocabulary must have 1 to {MAX_VOCABULARY_SIZE} terms")
     rows = texts(docs)
     with small_batches(docs.sparkSession):
-        contexts = _context_vectors(rows)
-        features, targets = _examples(rows, labels, label, contexts, max_examples)
-    calibrating = np.arange(len(targets)) % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
-    trained = network.train(features[~calibrating], targets[~calibrating], random_indexing.FEATURE_PARTS)
-    return QualityModel(contexts, network.calibrate(trained, features[calibrating], targets[calibrating]))
+        contexts = _context_vectors(rows, vocabulary_size)
+        return QualityModel(contexts, _classifier(_sample(rows, labels, label, max_examples), contexts))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Per document: its key and ``score``, the probability of label 1. An empty text is scored as a zero vector."""
+    """Per row, repeated or not: its key and ``score``, the probability of label 1.
+
+    All of a text is pooled, however long. A null or empty one is scored as a zero vector, and other columns are
+    ignored.
+    """
     contexts, classifier = model
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,27 +76,36 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MI
     return without(docs, score_quality(docs, model).where(F.col("score") < min_score))
 
 
-def _context_vectors(rows: DataFrame) -> np.ndarray:
-    shares = rows.select("text").mapInArrow(random_indexing.context_sums, random_indexing.SUM_ROWS)
-    sums = shares.repartition("part").mapInArrow(random_indexing.added_sums, random_indexing.SUM_ROWS)
-    return random_indexing.unit_vectors(random_indexing.total(sums.toArrow().to_batches()))
+def _context_vectors(rows: DataFrame, vocabulary_size: int) -> np.ndarray:
+    count = partial(random_indexing.context_sums, vocabulary_size=vocabulary_size)
+    shares = rows.select("text").mapInArrow(count, VECTOR_ROWS).repartition("first_term")
+    vectors = shares.mapInArrow(random_indexing.unit_vectors, VECTOR_ROWS)
+    return random_indexing.assembled(vectors.toArrow().to_batches(), vocabulary_size)
 
 
-def _examples(
-    rows: DataFrame, labels: DataFrame, label: str, contexts: np.ndarray, max_examples: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of the sample, in an order that does not depend on partitioning."""
+def _sample(rows: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
+    """The ``text`` and ``target`` of the examples. Their ``draw`` is an order that does not depend on partitioning."""
+    targets = labels.groupBy(*named(doc_id="bigint(doc_id)")).agg(*named(target=f"avg(double({quoted(label)}))"))
+    labelled = rows.select(*KEY).distinct().join(targets.dropna(), "doc_id")
+    drawn = labelled.selectExpr("*", f"xxhash64({', '.join(KEY)}) AS draw").orderBy("draw").limit(max_examples)
+    return rows.join(broadcast_if_few(drawn, max_examples), list(KEY)).select("draw", "target", "text")
+
 
+def _classifier(sample: DataFrame, contexts: np.ndarray) -> network.Network:
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, features in random_indexing.pooled(batches, contexts):
-            packed = to_binary(features.ravel(), np.arange(len(chunk) + 1) * features.shape[1])
+            packed = to_binary(features.ravel(), np.arange(len(chunk) + 1) * FEATURES)
             yield chunk.drop_columns("text").append_column("features", packed)
 
-    targets = labels.groupBy(*named(doc_id="bigint(doc_id)")).agg(*named(target=f"avg(double({quoted(label)}))"))
-    labelled = rows.select(*KEY).distinct().join(targets.dropna(), "doc_id")
-    drawn = labelled.selectExpr("*", f"xxhash64({', '.join(KEY)}) AS draw").orderBy("draw").limit(max_examples)
-    sample = rows.join(F.broadcast(drawn), list(KEY)).select("draw", "target", "text")
-    featured = sample.mapInArrow(featurize, "draw long, target double, features binary")
-    examples = featured.dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    features, _ = from_binary(examples["features"].combine_chunks(), np.float32)
-    return features.reshape(-1, random_indexing.FEATURES), examples["target"].to_numpy()
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            examples = pa.concat_batches(batches).sort_by("draw")
+            features = from_binary(examples["features"], np.float32)[0].reshape(-1, FEATURES)
+            fitted = network.fit(features, examples["target"].to_numpy(), FEATURE_PARTS)
+            yield pa.RecordBatch.from_pylist([fitted.to_lists()])
+
+    examples = sample.mapInArrow(featurize, "draw long, target double, features binary").dropDuplicates(["draw"])
+    weights = ", ".join(f"{field.name} array<double>" for field in fields(network.Network))
+    if fitted := examples.repartition(1).mapInArrow(fit, weights).collect():
+        return network.Network.from_lists(fitted[0].asDict())
+    return network.train(np.zeros((0, FEATURES)), np.zeros(0))

@@ -1,27 +1,92 @@
+import math
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from sunwake.llm.kernels import network, random_indexing
-from sunwake.llm.quality_model import fit_quality_model, score_quality
+from sunwake.llm.quality_model import VOCABULARY_SIZE, fit_quality_model, score_quality
 from sunwake.llm.queries import quality_scores
-from tests.llm.corpora import UNRULY_DOCS, frame, read_pairs, write_corpus
+from tests.llm.corpora import UNRULY_DOCS, frame, prose, read_pairs, write_corpus
 
 
 def context_vectors(*batches: list[str]) -> np.ndarray:
-    shares = (random_indexing.context_sums([pa.record_batch({"text": texts})]) for texts in batches)
-    return random_indexing.total(batch for share in shares for batch in share)
+    shares = (random_indexing.context_sums([pa.record_batch({"text": texts})], VOCABULARY_SIZE) for texts in batches)
+    vectors = random_indexing.unit_vectors(batch for share in shares for batch in share)
+    return random_indexing.assembled(vectors, VOCABULARY_SIZE)
+
+
+def plain_terms(text: str | None, size: int) -> list[int]:
+    spelled = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^\x00- 0-9A-Za-z\x80-\xff]+", (text or "").encode())
+    return random_indexing.terms_of(pa.array(spelled, pa.binary()), size)[0].tolist()
+
+
+def plain_score(terms: list[int], contexts: np.ndarray, index: np.ndarray, weights: network.Network) -> float:
+    features = np.zeros(random_indexing.FEATURES)
+    if terms:
+        vectors, identity = contexts[terms], index[terms].mean(axis=0)
+        size, variety = math.log(1 + len(terms)), math.log(1 + len(set(terms)))
+        echoes = sum(a == b for lag in (1, 2) for a, b in zip(terms, terms[lag:])) / len(terms)
+        summary = [size, variety, variety / size, np.linalg.norm(identity), vectors.var(axis=0).sum(), echoes]
+        features = np.concatenate([vectors.mean(axis=0), vectors.std(axis=0), identity, summary])
+    inputs = np.clip((features - weights.centre) / weights.scale, -8, 8) * weights.emphasis
+    hidden = [max(inputs @ column + bias, 0) for column, bias in zip(weights.hidden_weights.T, weights.hidden_biases)]
+    return 1 / (1 + math.exp(-(hidden @ weights.output_weights + weights.output_bias[0]) / weights.temperature))
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector():
     texts = ["the cat sat", "", "the dog sat", "sat mat the", "alone"]
-    cat, dog, mat, alone = context_vectors(texts)[random_indexing.terms_of(pa.array(["cat dog mat alone"]))[0]]
+    cat, dog, mat, alone = context_vectors(texts)[plain_terms("cat dog mat alone", VOCABULARY_SIZE)]
     assert cat.any() and (cat == dog).all() and (cat != mat).any() and not alone.any()
     assert (context_vectors(texts) == context_vectors(texts[3:], [""], texts[:3])).all()
 
 
+def test_a_larger_vocabulary_keeps_more_words_apart():
+    words = " ".join(f"w{number:x}" for number in range(100_000))
+    assert len(set(plain_terms(words, 1 << 21))) > 90_000
+
+
+def test_vectors_and_scores_equal_plain_loops(spark):
+    size, docs = 1_001, frame(spark, UNRULY_DOCS)
+    labels = spark.createDataFrame([(key, int(key < 14)) for key in range(9, 20)], "doc_id long, quality int")
+    model = fit_quality_model(docs, labels, vocabulary_size=size)
+    index, contexts = np.zeros((2, size, random_indexing.DIMENSIONS))
+    for sign, places in zip(random_indexing.SIGNS, random_indexing.index_places(size)):
+        index[np.arange(size), places] += sign
+    terms = [plain_terms(text, size) for _, text in UNRULY_DOCS]
+    for (left, right), count in Counter(pair for own in terms for pair in pairwise(own)).items():
+        contexts[right] += count * np.roll(index[left], -1)
+        contexts[left] += count * np.roll(index[right], 1)
+    contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
+    assert np.allclose(model.contexts, contexts, atol=1e-6)
+    expected = sorted(plain_score(own, contexts, index, model.classifier) for own in terms)
+    assert expected[0] < 0.3 and expected[-1] > 0.7
+    assert sorted(row.score for row in score_quality(docs, model).collect()) == pytest.approx(expected, abs=1e-3)
+
+
+def test_the_sample_has_no_more_than_the_allowed_examples(spark):
+    docs = [(key, prose(key, 2**key)) for key in range(1, 8)]
+    labels = spark.createDataFrame([(key, 1) for key, _ in docs], "doc_id long, quality int")
+    centre = fit_quality_model(frame(spark, docs * 2), labels, max_examples=1).classifier.centre
+    assert any(math.expm1(centre[-6]) == pytest.approx(2**key, rel=1e-5) for key, _ in docs)
+
+
+def test_training_uses_every_example_in_every_epoch(monkeypatch):
+    seen, gradients = Counter(), network._gradients
+
+    def noting(weights, inputs, labels):
+        seen.update(labels.tolist())
+        return gradients(weights, inputs, labels)
+
+    monkeypatch.setattr(network, "_gradients", noting)
+    network.train(np.zeros((40_000, 1)), np.linspace(0, 1, 40_000))
+    assert len(seen) == 40_000 and set(seen.values()) == {10}
+
+
 def test_the_network_learns_what_no_line_separates_and_is_calibrated():
     random = np.random.default_rng(0)
     features = random.normal(size=(9_000, 2))
