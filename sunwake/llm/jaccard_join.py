@@ -7,11 +7,7 @@ The signatures are those of `kernels.pigeonhole`. The steps are:
    partner could differ in, which in most corpora is nearly all.
 3. The one-deletion neighbourhoods are counted among the remaining sets. These are indexed by their segments and
    neighbourhoods, and probe that index where the counts make it cheapest.
-4. Sets that find each other form groups, which are cut into parts of bounded size. A task gets the sets of two
-   parts that find one another, and compares them word for word. Candidate pairs are never shuffled.
-
-For components, the parts of a large group are first linked along a chain. What is then known to be connected is
-not compared again, so a huge group of near copies takes work in proportion to its size.
+4. The sets that find each other are compared word for word, by `verification`.
 """
 
 from fractions import Fraction
@@ -20,24 +16,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sunwake.functions.sql import named
-from sunwake.llm.corpus import KEY, as_lookup, join_documents, stored, stored_briefly, texts, with_rows, without
-from sunwake.llm.kernels.blocks import KEY_BLOCKS, listed_key_blocks
-from sunwake.llm.kernels.pigeonhole import TILE, Scheme
-from sunwake.llm.shared_keys import count_buckets, shared_keys
+from sunwake.llm.corpus import KEY, Keep, join_documents, measured, stored, texts, with_rows, workspace
+from sunwake.llm.kernels.blocks import KEY_BLOCKS, Route, listed_key_blocks
+from sunwake.llm.kernels.pigeonhole import Scheme
+from sunwake.llm.shared_keys import route_for, shared_keys
+from sunwake.llm.verification import PART_SHINGLES, Verifier
 from sunwake.operators.components import component_roots
 from sunwake.operators.joins import broadcast_if_few, join_lookup
 
 WIDTH = 5
 THRESHOLD = 0.8
-PART_SHINGLES = 250_000
 
 _SET = ["owner", "digest"]
 _DESCRIBED = "doc_id long, text_key long, n_shingles long, owner long, digest long"
-_COMPARED = ("id", "text", "probes", "held")
+_FIRST = "struct(doc_id IS NULL AS unnamed, doc_id, text_key)"
 _SHINGLES_PER_MEMBER = 100
-_KEYS_PER_SHINGLE = 3
-# A group that fills this share of a part is a hub, and takes in those that have this share of their keys in it.
-_HUB_SHARE = 1 / 8
+_KEYS_PER_BUCKET = 500_000
 
 
 def similarity_components(
@@ -46,24 +40,13 @@ def similarity_components(
     """Per document: its key, ``n_shingles``, ``set_id``, ``component_id`` and whether it ``leads`` the component.
 
     Two documents are linked if the similarity of their sets of ``width``-word shingles is at least ``threshold``.
-    A text with fewer words is one shingle, and one without words is linked with nothing. ``set_id`` is the least
-    ``doc_id`` with the same set, and ``component_id`` the least that links reach; null ids count only if there is
-    no other. ``part_shingles`` bounds the size of a task and does not change the result.
+    A text with fewer words is one shingle, and one that is null or without words is linked with nothing.
+    ``set_id`` is the least ``doc_id`` with the same set, and ``component_id`` the least that links reach; null ids
+    count only if there is no other. Repeated rows get equal results, texts of any length count whole, and other
+    columns are ignored. ``part_shingles`` bounds the size of a task and does not change the result.
     """
-    scheme = _scheme(width, threshold)
-    prints, members = _candidates(docs, scheme)
-    roots = component_roots(_connections(members, scheme, part_shingles)).toDF("id", "root")
-    rooted = members.join(roots, "id", "left").selectExpr(*_SET, "first", "coalesce(root, id) AS root")
-    leaders = join_lookup(rooted, rooted.groupBy("root").agg(*named(leader="min(first)")), ["root"])
-    sets = _distinct_sets(prints).select(*_SET, "first").join(leaders.select(*_SET, "leader"), _SET, "left")
-    placed = join_lookup(prints, sets.selectExpr(*_SET, "first", "coalesce(leader, first) AS leader"), _SET)
-    return placed.selectExpr(
-        *KEY,
-        "n_shingles",
-        "coalesce(first.doc_id, doc_id) AS set_id",
-        "coalesce(leader.doc_id, doc_id) AS component_id",
-        "leader IS NULL OR leader.doc_id <=> doc_id AND leader.text_key = text_key AS leads",
-    )
+    with workspace() as keep:
+        return stored(_components(docs, _scheme(width, threshold), part_shingles, keep))
 
 
 def similar_pairs(
@@ -75,24 +58,28 @@ def similar_pairs(
     links, so prefer components where they will do.
     """
     scheme = _scheme(width, threshold)
-    _, members = _candidates(docs, scheme)
-    links = _verified(_with_partners(members, part_shingles), scheme, every_link=True)
-    named_links = links.join(members.select("id", "first"), "id").join(
-        members.selectExpr("id AS other", "first AS second"), "other"
-    )
-    pairs = named_links.selectExpr("least(first, second) AS first", "greatest(first, second) AS second").distinct()
-    return pairs.selectExpr("first.doc_id AS set_id", "second.doc_id AS other_set_id")
+    with workspace() as keep:
+        _, members = _candidates(docs, scheme, keep)
+        links = Verifier(members, scheme, part_shingles, keep).links()
+        named_links = links.join(members.select("id", "first"), "id").join(
+            members.selectExpr("id AS other", "first AS second"), "other"
+        )
+        ends = ("least(first, second).doc_id AS set_id", "greatest(first, second).doc_id AS other_set_id")
+        return stored(named_links.selectExpr(*ends))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
     """The leading row of each component, with all its columns; just one of them if that row is repeated."""
-    components = similarity_components(docs, width, threshold)
-    affected = stored(components.groupBy(*KEY, "leads").count().where("NOT leads OR count > 1"))
-    singles, repeated = without(docs, affected), affected.where("leads").select(*KEY)
-    if repeated.isEmpty():
-        return singles
-    copies = join_documents(with_rows(docs), as_lookup(repeated), "left_semi")
-    return singles.union(copies.dropDuplicates(list(KEY)).select("row.*"))
+    with workspace() as keep:
+        components = _components(docs, _scheme(width, threshold), PART_SHINGLES, keep)
+        affected = components.groupBy(*KEY, "leads").count().where("NOT leads OR count > 1")
+        affected, totals = measured(affected, rows="count(*)", repeated="count_if(leads)")
+    singles = join_documents(with_rows(docs), broadcast_if_few(affected.select(*KEY), totals["rows"]), "left_anti")
+    if not totals["repeated"]:
+        return singles.select("row.*")
+    repeated = broadcast_if_few(affected.where("leads").select(*KEY), totals["repeated"])
+    copies = join_documents(with_rows(docs), repeated, "left_semi")
+    return singles.union(copies.dropDuplicates(list(KEY))).select("row.*")
 
 
 def _scheme(width: int, threshold: float) -> Scheme:
@@ -101,144 +88,84 @@ def _scheme(width: int, threshold: float) -> Scheme:
     return Scheme.of(width, Fraction(threshold).limit_denominator(10_000))
 
 
+def _components(docs: DataFrame, scheme: Scheme, part_shingles: int, keep: Keep) -> DataFrame:
+    prints, members = _candidates(docs, scheme, keep)
+    roots = component_roots(Verifier(members, scheme, part_shingles, keep).connections()).toDF("id", "root")
+    rooted = keep(members.join(roots, "id", "left").selectExpr(*_SET, "first", "coalesce(root, id) AS root"))
+    leaders = join_lookup(rooted, rooted.groupBy("root").agg(*named(leader="min(first)")), ["root"])
+    sets = _distinct_sets(prints).select(*_SET, "first").join(leaders.select(*_SET, "leader"), _SET, "left")
+    placed = join_lookup(prints, sets.selectExpr(*_SET, "first", "coalesce(leader, first) AS leader"), _SET)
+    return placed.selectExpr(
+        *KEY,
+        "n_shingles",
+        "coalesce(first.doc_id, doc_id) AS set_id",
+        "coalesce(leader.doc_id, doc_id) AS component_id",
+        "leader IS NULL OR leader.doc_id <=> doc_id AND leader.text_key = text_key AS leads",
+    )
+
+
 def _distinct_sets(prints: DataFrame) -> DataFrame:
     """Each non-empty set with its ``first`` document."""
-    first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_key))"
-    return prints.where("n_shingles > 0").groupBy(*_SET, "n_shingles", "needed").agg(*named(first=first))
+    return prints.where("n_shingles > 0").groupBy(*_SET, "n_shingles", "needed").agg(*named(first=f"min({_FIRST})"))
 
 
-def _candidates(docs: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame]:
+def _candidates(docs: DataFrame, scheme: Scheme, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The fingerprints of all documents, and the distinct sets that may have a partner."""
     rows = texts(docs)
-    prints = stored(rows.mapInArrow(scheme.fingerprints, f"{_DESCRIBED}, needed long"))
-    with (
-        stored_briefly(_suspects(rows, prints, scheme)) as suspects,
-        stored_briefly(_screened(rows, suspects, scheme)) as hopeful,
-        stored_briefly(_indexed(hopeful, scheme)) as index,
-    ):
-        return prints, _grouped(index)
+
+    def counted_for(owners: DataFrame, keys: str, store: Keep) -> tuple[DataFrame, Route]:
+        owners, totals = measured(owners, store, keys=f"sum({keys})")
+        return owners, route_for(docs.sparkSession, totals["keys"] // _KEYS_PER_BUCKET)
+
+    prints = rows.mapInArrow(scheme.fingerprints, f"{_DESCRIBED}, n_segments long, needed long")
+    prints, route = counted_for(prints, "n_segments", keep)
+    with workspace() as briefly:
+        suspects, totals = measured(_suspects(rows, prints, scheme, route), briefly, rows="count(*)")
+        hopeful, route = counted_for(_screened(rows, suspects, totals["rows"], scheme), "size(keys)", briefly)
+        return prints, keep(_grouped(briefly(_indexed(hopeful, scheme, route))))
 
 
-def _suspects(rows: DataFrame, prints: DataFrame, scheme: Scheme) -> DataFrame:
+def _suspects(rows: DataFrame, prints: DataFrame, scheme: Scheme, route: Route) -> DataFrame:
     """The distinct sets that share enough segments in their two bands together, each as its first document."""
-    bucket_count = count_buckets(rows)
-    blocks = rows.select("text").mapInArrow(partial(scheme.signature_blocks, bucket_count=bucket_count), KEY_BLOCKS)
-    sharing = _distinct_sets(prints).join(shared_keys(blocks, bucket_count), "owner")
+    blocks = rows.select("text").mapInArrow(partial(scheme.signature_blocks, route=route), KEY_BLOCKS)
+    sharing = _distinct_sets(prints).join(shared_keys(blocks, route), "owner")
     carried = ("n_shingles", *_SET, "shared_keys", "shared_counts")
     return sharing.where("size(shared_keys) >= needed").select("first.doc_id", "first.text_key", *carried)
 
 
-def _screened(rows: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
+def _screened(rows: DataFrame, suspects: DataFrame, suspect_count: int, scheme: Scheme) -> DataFrame:
     """Those that share enough in one band, with their text."""
-    wanted = join_documents(rows, broadcast_if_few(suspects.select(*KEY), suspects.count()), "left_semi")
+    wanted = join_documents(rows, broadcast_if_few(suspects.select(*KEY), suspect_count), "left_semi")
     with_texts = join_documents(wanted.dropDuplicates(list(KEY)), suspects).select(*suspects.columns, "text")
     return with_texts.mapInArrow(scheme.screened, f"{with_texts.schema.toDDL()}, keys array<long>")
 
 
-def _indexed(hopeful: DataFrame, scheme: Scheme) -> DataFrame:
+def _indexed(hopeful: DataFrame, scheme: Scheme, route: Route) -> DataFrame:
     """Give each set its ``postings``, its ``probes`` and a number as its ``id``."""
-    bucket_count = _KEYS_PER_SHINGLE * count_buckets(hopeful)
-    deal = partial(listed_key_blocks, bucket_count=bucket_count)
-    blocks = hopeful.select("owner", "keys").mapInArrow(deal, KEY_BLOCKS)
-    near = shared_keys(blocks, bucket_count).toDF("owner", "near_keys", "near_counts")
+    blocks = hopeful.select("owner", "keys").mapInArrow(partial(listed_key_blocks, route=route), KEY_BLOCKS)
+    near = shared_keys(blocks, route).toDF("owner", "near_keys", "near_counts")
     counted = hopeful.join(near, "owner", "left").select(*hopeful.drop("keys").columns, "near_keys", "near_counts")
     schema = f"{_DESCRIBED}, text string, postings array<long>, probes array<long>"
     return counted.mapInArrow(scheme.index_entries, schema).selectExpr("*", "monotonically_increasing_id() AS id")
 
 
 def _grouped(index: DataFrame) -> DataFrame:
-    """Keep the postings that another set probes, as ``held``. A set joins the ``group`` that probes it most.
+    """The members for a `Verifier`. Their ``keys`` are their probes and the postings that another set probes.
 
-    Each key votes for its least prober, so that a family of near copies agrees on few groups.
+    A set joins the ``group`` that probes it most. Each key votes for its least prober, so that a family of near
+    copies agrees on few groups.
     """
     probes = index.selectExpr("id", "explode(probes) AS key")
     probers = probes.groupBy("key").agg(*named(least="min(id)", greatest="max(id)"))
     hits = join_lookup(index.selectExpr("id", "explode(postings) AS key"), probers, ["key"], "inner")
     by_others = hits.where("id != least OR id != greatest")
-    votes = named(held="collect_list(key)", prober="mode(least, true)")
-    found = by_others.groupBy("id").agg(*votes)
-    members = index.join(found, "id", "left").selectExpr(
+    found = by_others.groupBy("id").agg(*named(held="collect_list(key & ~1L)", prober="mode(least, true)"))
+    return index.join(found, "id", "left").selectExpr(
         "id",
         *_SET,
-        "struct(doc_id IS NULL AS unnamed, doc_id, text_key) AS first",
+        f"{_FIRST} AS first",
         f"n_shingles + {_SHINGLES_PER_MEMBER} AS weight",
         "text",
-        "probes",
-        "coalesce(held, array()) AS held",
+        "concat(transform(probes, key -> key | 1L), coalesce(held, array())) AS keys",
         "least(id, prober) AS group",
     )
-    return stored(members)
-
-
-def _connections(members: DataFrame, scheme: Scheme, part_shingles: int) -> DataFrame:
-    """Pairs of sets with the same components as the links."""
-    weights = members.groupBy("group").agg(*named(weight="sum(weight)")).toDF("hub", "weight")
-    hubs = as_lookup(weights.where(f"weight > {part_shingles * _HUB_SHARE}"))
-    if hubs.isEmpty():
-        return _verified(_with_partners(members, part_shingles), scheme)
-    members = stored(_joined_to_hubs(members, hubs))
-    chained = stored(component_roots(_verified(_with_neighbours(members, part_shingles), scheme)))
-    regrouped = stored(_with_connected_groups(members, chained, part_shingles))
-    return _verified(_with_partners(regrouped, part_shingles), scheme).union(chained)
-
-
-def _joined_to_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Move each group into the heaviest hub that it is close to, which would otherwise be copied for each of them."""
-    offered = _keys(members).selectExpr("key", "NOT probing AS probing", "group AS hub").join(hubs, "hub").distinct()
-    ties = _keys(members).drop("weight").join(offered, ["key", "probing"]).groupBy("group", "hub", "weight").count()
-    key_counts = members.groupBy("group").agg(*named(keys="sum(size(probes) + size(held))"))
-    close = ties.join(key_counts, "group").where(f"count >= keys * {_HUB_SHARE}")
-    chosen = as_lookup(close.groupBy("group").agg(*named(hub="max(struct(weight, hub)).hub")))
-    return members.join(chosen, "group", "left").selectExpr(*_COMPARED, "weight", "nvl(hub, group) AS group")
-
-
-def _with_neighbours(members: DataFrame, part_shingles: int) -> DataFrame:
-    """A copy of each member for the part before and the part after its own."""
-    copies = _in_parts(members, part_shingles).selectExpr(
-        "*", "group AS other_group", "explode(array(part - 1, part + 1)) AS other_part"
-    )
-    return copies.where("other_part BETWEEN 0 AND parts - 1")
-
-
-def _with_connected_groups(members: DataFrame, roots: DataFrame, part_shingles: int) -> DataFrame:
-    """Make each component that fills several parts a group of its own, marked as connected by a negative number."""
-    named_roots = broadcast_if_few(roots.toDF("id", "root"), roots.count())
-    rooted = members.join(named_roots, "id", "left").selectExpr("*", "-1 - nvl(root, id) AS component")
-    large = rooted.groupBy("component").agg(*named(large=f"sum(weight) > {part_shingles}")).where("large")
-    weighed = rooted.join(as_lookup(large), "component", "left")
-    return weighed.selectExpr(*_COMPARED, "weight", "if(large, component, group) AS group")
-
-
-def _in_parts(members: DataFrame, part_shingles: int) -> DataFrame:
-    """Add how many ``parts`` each member's group has, and its own ``part``."""
-    counts = members.groupBy("group").agg(*named(parts=f"least(ceil(sum(weight) / {part_shingles}), count(*))"))
-    counted = members.join(as_lookup(counts.where("parts > 1")), "group", "left").fillna({"parts": 1})
-    return counted.selectExpr("*", "pmod(xxhash64(id), parts) AS part")
-
-
-def _keys(members: DataFrame) -> DataFrame:
-    """A row for each ``key`` that a member is ``probing`` or holds."""
-    probing = members.selectExpr("*", "true AS probing", "explode(probes) AS key")
-    return probing.union(members.selectExpr("*", "false AS probing", "explode(held) AS key"))
-
-
-def _with_partners(members: DataFrame, part_shingles: int) -> DataFrame:
-    """A copy of each member for every part in which it has a candidate.
-
-    A connected group offers its keys as a whole, so that its many parts are never matched with each other.
-    """
-    placed = _in_parts(members, part_shingles)
-    span = ("if(group < 0, 0, part) AS from_part", "if(group < 0, parts - 1, part) AS to_part")
-    offered = _keys(placed).selectExpr("key", "NOT probing AS probing", "group AS other_group", *span).distinct()
-    meetings = _keys(placed).join(offered, ["key", "probing"]).where("group != other_group OR group >= 0")
-    partners = meetings.select("id", "other_group", "from_part", "to_part").distinct()
-    return placed.join(partners, "id").selectExpr("*", "explode(sequence(from_part, to_part)) AS other_part")
-
-
-def _verified(copies: DataFrame, scheme: Scheme, every_link: bool = False) -> DataFrame:
-    """Bring the members of each two parts together as a tile, and compare them there."""
-    own, other = ("group", "part"), ("other_group", "other_part")
-    ordered = "group < other_group OR group = other_group AND part < other_part"
-    tile = [f"if({ordered}, {near}, {far}) AS {name}" for near, far, name in zip(own + other, other + own, TILE)]
-    tiles = copies.selectExpr(*tile, *_COMPARED).repartition(*TILE).sortWithinPartitions(*TILE)
-    return tiles.mapInArrow(partial(scheme.verified_links, every_link=every_link), "id long, other long")

@@ -1,24 +1,72 @@
 """Shuffling many tiny records as a few rows of lists, and finding the keys that several owners share.
 
 A Spark row per hash would cost far more than the hash. A block is one row with the records of a batch that are
-bound for one ``bucket``.
+bound for one ``bucket``. Batches have a fixed size while buckets grow with the corpus, so a batch is never cut into
+more than `MAX_FAN_OUT` blocks. Records reach one of more buckets than that in several hops, as in a butterfly
+network: each hop sets one digit of the bucket's number, and its records are regrouped and combined before the next.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 from sunwake.llm.kernels.arrays import changes, mixed, runs, to_lists
 
 KEY_BLOCKS = "bucket int, key array<long>, owner array<long>, count array<int>"
+MAX_FAN_OUT = 8192
 
+_KEY_COLUMNS = ("key", "owner", "count")
 _BATCH_BYTES = 8 << 20
 _POPULAR_OWNERS = 4
 _MAX_COUNT = np.iinfo(np.int32).max
 
 
+class Hop(NamedTuple):
+    """From the bucket ``source`` to those whose number differs from it at most in the digit worth ``stride``."""
+
+    fan_out: int
+    stride: int
+    source: int
+
+    def packed(self, routes: np.ndarray, columns: Mapping[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+        """Blocks of the records. Those with equal ``routes`` on every hop end in the same bucket."""
+        # Sixteen bits, because NumPy then sorts by radix.
+        digits = (mixed(routes) // np.uint64(self.stride) % np.uint64(self.fan_out)).astype(np.uint16)
+        digits, lists = _listed(digits, columns)
+        buckets = self.source + (digits.astype(np.int32) - self.source // self.stride % self.fan_out) * self.stride
+        return pa.record_batch({"bucket": buckets, **lists})
+
+
+class Route(NamedTuple):
+    fan_out: int
+    hops: int = 1
+
+    @classmethod
+    def to(cls, bucket_count: int) -> "Route":
+        """The fewest hops, and then the least fan-out, that reach at least so many buckets."""
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= bucket_count)
+        return cls(min(math.ceil(bucket_count ** (1 / hops)), MAX_FAN_OUT), hops)
+
+    @property
+    def bucket_count(self) -> int:
+        return self.fan_out**self.hops
+
+    def first_hops(self) -> Iterator[Hop]:
+        """One for each batch of this task. They start from different buckets, and from the same ones on a retry."""
+        task, stride = TaskContext.get(), self.bucket_count // self.fan_out
+        start = int(mixed(np.array([task.partitionId() if task else 0]))[0])
+        return (Hop(self.fan_out, stride, source % stride) for source in count(start))
+
+    def next_hop(self, blocks: pa.Table, hops_done: int) -> Hop:
+        return Hop(self.fan_out, self.fan_out ** (self.hops - hops_done - 1), blocks["bucket"][0].as_py())
+
+
 def gathered(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Small batches joined into a few megabytes each, so that blocks are long."""
     waiting, size = [], 0
@@ -32,54 +80,33 @@ def gathered(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def bucket_of(values: np.ndarray, bucket_count: int) -> np.ndarray:
-    """Sixteen bits where they will do, because NumPy then sorts by radix."""
-    return (mixed(values) % np.uint64(bucket_count)).astype(np.uint16 if bucket_count <= 1 << 16 else np.int32)
-
-
-def packed(buckets: np.ndarray, columns: Mapping[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
-    order = np.argsort(buckets, kind="stable")
-    starts, _ = runs(buckets[order])
-    lists = {name: to_lists(values.take(order), np.append(starts, len(order))) for name, values in columns.items()}
-    names = buckets[order[starts]].astype(np.promote_types(buckets.dtype, np.int32))
-    return pa.record_batch({"bucket": names, **lists})
-
-
 def unpacked(blocks: pa.Table, *names: str) -> list[np.ndarray]:
     return [blocks[name].combine_chunks().flatten().to_numpy() for name in names]
 
 
-def key_blocks(records: Iterable[pa.RecordBatch], bucket_count: int) -> Iterator[pa.RecordBatch]:
-    """Deal records of ``key`` and ``owner`` out by key.
+def key_blocks(records: Iterable[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
+    """Deal records of ``key`` and ``owner`` out by key."""
+    for batch, hop in zip(gathered(records), route.first_hops()):
+        yield _by_key(batch["key"].to_numpy(), batch["owner"].to_numpy(), np.ones(len(batch), np.int32), hop)
 
-    A key with several owners in one batch is known to be shared. Only one of its records goes to the key's
-    bucket, to say so; the others are spread by owner, so that no bucket gets all the records of a hot key.
-    Its count is estimated from this batch, as there are about as many batches as buckets.
-    """
-    for batch in gathered(records):
-        order = np.argsort(batch["key"].to_numpy(), kind="stable")
-        keys, owners = (batch[name].to_numpy()[order] for name in ("key", "owner"))
-        fresh = changes(keys, owners)
-        keys, owners = keys[fresh], owners[fresh]
-        _, sizes = runs(keys)
-        counts = np.repeat(np.where(sizes >= _POPULAR_OWNERS, _capped(sizes * bucket_count), 1), sizes)
-        routes = np.where((counts > 1) & ~changes(keys), owners, keys)
-        yield packed(bucket_of(routes, bucket_count), {"key": keys, "owner": owners, "count": counts})
-
-
-def listed_key_blocks(batches: Iterable[pa.RecordBatch], bucket_count: int) -> Iterator[pa.RecordBatch]:
+
+def listed_key_blocks(batches: Iterable[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
     """As `key_blocks`, from rows of an ``owner`` and a list of ``keys``."""
 
     def records(batch: pa.RecordBatch) -> pa.RecordBatch:
         owners = np.repeat(batch["owner"].to_numpy(), pc.list_value_length(batch["keys"]).to_numpy())
         return pa.record_batch({"key": batch["keys"].flatten(), "owner": owners})
 
-    return key_blocks(map(records, batches), bucket_count)
+    return key_blocks(map(records, batches), route)
+
 
+def relayed_by_key(blocks: pa.Table, hop: Hop) -> pa.RecordBatch:
+    return _by_key(*_distinct(*unpacked(blocks, *_KEY_COLUMNS)), hop)
 
-def shared_blocks(blocks: pa.Table, bucket_count: int) -> pa.Table:
+
+def shared_blocks(blocks: pa.Table, hop: Hop) -> pa.RecordBatch:
     """The records of one bucket whose key has another owner too, dealt out by owner."""
-    keys, owners, counts = unpacked(blocks, "key", "owner", "count")
+    keys, owners, counts = unpacked(blocks, *_KEY_COLUMNS)
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     starts, sizes = runs(keys)
@@ -87,14 +114,58 @@ def shared_blocks(blocks: pa.Table, bucket_count: int) -> pa.Table:
     shared = (np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)) | (reported > 1)
     kept = np.repeat(shared, sizes)
     counts = np.repeat(np.maximum(_capped(sizes), reported)[shared], sizes[shared])
-    columns = {"key": keys[kept], "owner": owners[kept], "count": counts}
-    return pa.table(packed(bucket_of(owners[kept], bucket_count), columns))
+    return _by_owner(keys[kept], owners[kept], counts, hop)
+
+
+def relayed_by_owner(blocks: pa.Table, hop: Hop) -> pa.RecordBatch:
+    return _by_owner(*unpacked(blocks, *_KEY_COLUMNS), hop)
 
 
 def keys_by_owner(blocks: pa.Table) -> pa.Table:
-    keys, owners, counts = unpacked(blocks, "key", "owner", "count")
-    listed = packed(owners, {"shared_keys": keys, "shared_counts": counts})
-    return pa.table(listed).rename_columns({"bucket": "owner"})
+    keys, owners, counts = _distinct(*unpacked(blocks, *_KEY_COLUMNS))
+    owners, lists = _listed(owners, {"shared_keys": keys, "shared_counts": counts})
+    return pa.table({"owner": owners, **lists})
+
+
+def _by_key(keys: np.ndarray, owners: np.ndarray, counts: np.ndarray, hop: Hop) -> pa.RecordBatch:
+    """A key with several owners here is known to be shared, which a count above 1 says from then on.
+
+    Only one of its records goes on towards the key's bucket, to say so; the others are spread by owner. On each
+    hop a bucket therefore gets only a few records of a key from each of its sources, however many have the key.
+    The count is estimated from these records, since as many other sources hold the key's remaining ones.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    fresh = changes(keys, owners)
+    keys, owners = keys[fresh], owners[fresh]
+    starts, sizes = runs(keys)
+    estimates = np.where(sizes >= _POPULAR_OWNERS, _capped(sizes * hop.fan_out * hop.stride), 1)
+    if counts.max() > 1:
+        estimates = np.maximum(estimates, np.maximum.reduceat(counts[order[fresh]], starts))
+    counts = np.repeat(estimates, sizes)
+    routes = np.where((counts > 1) & ~changes(keys), owners, keys)
+    return hop.packed(routes, dict(zip(_KEY_COLUMNS, (keys, owners, counts))))
+
+
+def _by_owner(keys: np.ndarray, owners: np.ndarray, counts: np.ndarray, hop: Hop) -> pa.RecordBatch:
+    columns = dict(zip(_KEY_COLUMNS, _distinct(keys, owners, counts)))
+    return hop.packed(columns["owner"], columns)
+
+
+def _distinct(keys: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each record once, with its greatest count, in an order that does not depend on how they arrived."""
+    order = np.argsort(mixed(owners).view(np.int64) ^ keys)
+    keys, owners = keys[order], owners[order]
+    starts, _ = runs(keys, owners)
+    return keys[starts], owners[starts], np.maximum.reduceat(counts[order], starts)
+
+
+def _listed(labels: np.ndarray, columns: Mapping[str, np.ndarray | pa.Array]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The distinct labels, and the values of each as lists."""
+    order = np.argsort(labels, kind="stable")
+    starts, _ = runs(labels[order])
+    lists = {name: to_lists(values.take(order), np.append(starts, len(order))) for name, values in columns.items()}
+    return labels[order[starts]], lists
 
 
 def _capped(counts: np.ndarray) -> np.ndarray:

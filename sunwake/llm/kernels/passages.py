@@ -27,10 +27,12 @@ from sunwake.llm.kernels.arrays import (
     to_binary,
     to_lists,
 )
-from sunwake.llm.kernels.blocks import bucket_of, gathered, key_blocks, packed, unpacked
+from sunwake.llm.kernels.blocks import Hop, Route, gathered, key_blocks, unpacked
 
 SPAN_BLOCKS = "bucket int, doc_id array<long>, text_key array<long>, start array<int>, length array<int>"
 PASSAGE_BLOCKS = f"{SPAN_BLOCKS}, size array<int>, text binary"
+# Crowded anchors are marked in a bitmap of this many 64-bit words, so that any number of them takes bounded space.
+MARK_WORDS = 1 << 21
 
 _SPAN_COLUMNS = ("doc_id", "text_key", "start", "length")
 _BYTE_HASHES = mixed(np.arange(256))
@@ -41,29 +43,33 @@ _MERGE_BYTES = 1 << 16
 
 
 class Passages(NamedTuple):
-    """Each passage's text (``rows``), where it begins among the bytes of all texts, its length and its anchor."""
+    """Each passage's text (``rows``), its start among the bytes of all texts, its length, anchor and own hash."""
 
     rows: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     anchors: np.ndarray
+    hashes: np.ndarray
 
 
 @dataclass(frozen=True)
 class Cutter:
-    """``crowded`` anchors have too many different passages for a bucket; their windows are their own anchors."""
+    """An anchor with too many different passages for a bucket is crowded; its windows are their own anchors.
+
+    ``crowded`` has the rising numbers of the words in which such anchors are marked, and below them these words.
+    """
 
     window: int
-    bucket_count: int
-    crowded: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    route: Route
+    crowded: np.ndarray = field(default_factory=lambda: np.zeros((2, 0), np.int64))
 
     def passages(self, data: np.ndarray, offsets: np.ndarray) -> Passages:
         half = (self.window + 1) // 2
         hashes = _sliding(_BYTE_HASHES.take(data), half, _chained)
         anchors = _sliding(hashes, self.window - half + 1, lambda left, right, _: np.minimum(left, right))
-        if len(self.crowded):
+        if self.crowded.size:
             starts, sizes = runs(anchors)
-            busy = np.isin(anchors[starts].view(np.int64), self.crowded)
+            busy = self._is_crowded(anchors[starts])
             places = ranges(starts[busy], sizes[busy])
             anchors[places] = _chained(hashes[places], hashes[places + self.window - half], self.window)
         opens = changes(anchors)
@@ -76,54 +82,37 @@ class Cutter:
         run = row_numbers(counts)
         starts = starts[run] + _MAX_WINDOWS * ranges(0, counts)
         lengths = np.minimum(ends[run] - starts, _MAX_WINDOWS) + self.window - 1
-        return Passages(rows[run], starts, lengths, anchors[starts].view(np.int64))
-
-    def variety(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The anchors whose passages differ within a batch, judged by their outer bytes, and in how many ways."""
-
-        def outlines(chunk: pa.RecordBatch) -> pa.RecordBatch:
-            data, offsets = from_binary(chunk["text"])
-            _, starts, lengths, anchors = self.passages(data, offsets)
-            outline = lengths.copy()
-            for step in range(min(3, self.window)):
-                outline = (outline << 8 | data[starts + step]) << 8 | data[starts + lengths - 1 - step]
-            return pa.record_batch({"anchor": anchors, "outline": outline})
+        outlines = _chained(hashes[starts], hashes[starts + lengths - half], self.window)
+        return Passages(rows[run], starts, lengths, anchors[starts].view(np.int64), outlines.view(np.int64))
 
-        for batch in gathered(map(outlines, self._slices(batches))):
-            ordered = np.sort(batch["anchor"].to_numpy())
-            repeated = pa.table(batch.filter(pc.is_in(batch["anchor"], pa.array(ordered[~changes(ordered)]))))
-            ways = repeated.group_by("anchor", use_threads=False).aggregate([("outline", "count_distinct")])
-            yield from ways.rename_columns(["anchor", "ways"]).filter(pc.field("ways") > 1).to_batches()
+    def variety(self, batches: Iterable[pa.RecordBatch], one_in: int) -> Iterator[pa.RecordBatch]:
+        """The passages whose hash is one of every ``one_in``, with their anchor and its place in the bitmap."""
+        for chunk in self._slices(batches):
+            found = self.passages(*from_binary(chunk["text"]))
+            drawn = mixed(found.hashes) % np.uint64(one_in) == 0
+            number, word = _marks(found.anchors[drawn])
+            drawn = {"anchor": found.anchors[drawn], "passage": found.hashes[drawn]}
+            yield pa.record_batch({**drawn, "number": number, "word": word})
 
     def anchor_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def anchors(chunk: pa.RecordBatch) -> pa.RecordBatch:
             found = self.passages(*from_binary(chunk["text"]))
             return pa.record_batch({"key": found.anchors, "owner": chunk["doc_id"].take(found.rows)})
 
-        return key_blocks(map(anchors, self._slices(batches)), self.bucket_count)
+        return key_blocks(map(anchors, self._slices(batches)), self.route)
 
     def passage_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Deal out, by anchor, the passages whose anchor is among the ``shared_keys``.
+        """Deal out, by anchor, the passages whose anchor is among the ``shared_keys``."""
+        return map(_by_anchor, gathered(map(self._shared_passages, self._slices(batches))), self.route.first_hops())
 
-        Of equal passages in a batch only the earliest document's travel with their text. The others are
-        repeated anyway, and are spread by document so that a passage in a third of the corpus swamps no bucket.
-        A block's texts are joined and compressed, as Spark's own codec gains little on short pieces of prose.
-        """
-        for batch in gathered(map(self._shared_passages, self._slices(batches))):
-            doc_ids = batch["doc_id"].to_numpy()
-            _, entries, earliest = _distinct(batch["text"], doc_ids)
-            later = earliest[entries] < doc_ids
-            sent = pc.if_else(later, b"", batch["text"])
-            columns = {name: batch[name] for name in _SPAN_COLUMNS} | {"size": pc.binary_length(sent), "text": sent}
-            blocks = packed(bucket_of(np.where(later, doc_ids, batch["anchor"].to_numpy()), self.bucket_count), columns)
-            joined = [zstandard.compress(from_binary(texts.values)[0], 1) for texts in blocks["text"]]
-            yield blocks.drop_columns("text").append_column("text", pa.array(joined))
-
-    def repeated_spans(self, blocks: pa.Table) -> pa.Table:
+    def relayed_passages(self, blocks: pa.Table, hop: Hop) -> pa.RecordBatch:
+        spans, texts = dict(zip(_SPAN_COLUMNS, unpacked(blocks, *_SPAN_COLUMNS))), _texts(blocks)
+        return _by_anchor(pa.record_batch({**spans, "anchor": self._anchors(texts), "text": texts}), hop)
+
+    def repeated_spans(self, blocks: pa.Table, hop: Hop) -> pa.RecordBatch:
         """The spans of one bucket's passages that an earlier document has too, dealt out by document."""
         doc_ids, text_keys, starts, lengths, sent = unpacked(blocks, *_SPAN_COLUMNS, "size")
-        data = np.frombuffer(b"".join(map(zstandard.decompress, blocks["text"].to_pylist())), np.uint8)
-        strings, entries, earliest = _distinct(to_binary(data, offsets_of(sent)), doc_ids)
+        strings, entries, earliest = _distinct(_texts(blocks), doc_ids)
         least, first_bytes = self._least_owners(strings, earliest)
         # A passage that came without its text is repeated as a whole, and is looked at as one window.
         counts = np.where(sent > 0, lengths - self.window + 1, 1)
@@ -139,7 +128,20 @@ class Cutter:
             "start": (starts[found] + steps[firsts]).astype(np.int32),
             "length": (sizes + (lengths - counts)[found]).astype(np.int32),
         }
-        return pa.table(packed(bucket_of(spans["doc_id"], self.bucket_count), spans))
+        return hop.packed(spans["doc_id"], spans)
+
+    def _is_crowded(self, anchors: np.ndarray) -> np.ndarray:
+        (numbers, words), (own_numbers, own_bits) = self.crowded, _marks(anchors)
+        places = np.minimum(np.searchsorted(numbers, own_numbers), len(numbers) - 1)
+        return (numbers[places] == own_numbers) & (words[places] & own_bits != 0)
+
+    def _anchors(self, strings: pa.Array) -> np.ndarray:
+        """The anchor of each passage; 0 for one that came without its text."""
+        anchors = np.zeros(len(strings), np.int64)
+        for first, last in stretches(pc.binary_length(strings).to_numpy(), _HASHING_BYTES):
+            found = self.passages(*from_binary(strings[first:last]))
+            anchors[first + found.rows] = found.anchors
+        return anchors
 
     def _slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Chunks of bounded size. A very long text comes in slices from a ``base``, with each window whole in one."""
@@ -155,7 +157,7 @@ class Cutter:
         data, offsets = from_binary(chunk["text"])
         found = self.passages(data, offsets)
         shared = pc.is_in(found.anchors, chunk["shared_keys"].flatten()).to_numpy(zero_copy_only=False)
-        rows, starts, lengths, anchors = (column[shared] for column in found)
+        rows, starts, lengths, anchors, _ = (column[shared] for column in found)
         return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(rows),
@@ -175,10 +177,7 @@ class Cutter:
         """
         data, offsets = from_binary(strings)
         sizes = np.diff(offsets)
-        anchors = np.zeros(len(strings), np.int64)
-        for first, last in stretches(sizes, _HASHING_BYTES):
-            found = self.passages(*from_binary(strings[first:last]))
-            anchors[first + found.rows] = found.anchors
+        anchors = self._anchors(strings)
         order = np.argsort(anchors)
         order = order[sizes[order] > 0]
         _, counts = runs(anchors[order])
@@ -192,6 +191,11 @@ class Cutter:
         return least, offsets
 
 
+def relayed_spans(blocks: pa.Table, hop: Hop) -> pa.RecordBatch:
+    spans = dict(zip(_SPAN_COLUMNS, unpacked(blocks, *_SPAN_COLUMNS)))
+    return hop.packed(spans["doc_id"], spans)
+
+
 def spans_by_document(blocks: pa.Table) -> pa.Table:
     """One row per document, with its spans in order and those that overlap or touch made one."""
     doc_ids, text_keys, starts, lengths = unpacked(blocks, *_SPAN_COLUMNS)
@@ -217,6 +221,34 @@ def without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield chunk.drop_columns("text").append_column("kept", to_binary(kept, offsets - removed_before))
 
 
+def _marks(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each anchor's word among the `MARK_WORDS`, and its bit there."""
+    places = (mixed(anchors) % np.uint64(64 * MARK_WORDS)).view(np.int64)
+    return places // 64, 1 << places % 64
+
+
+def _by_anchor(passages: pa.RecordBatch, hop: Hop) -> pa.RecordBatch:
+    """Of equal passages, only the earliest document's travel on with their text.
+
+    The others are repeated anyway, and are spread by document so that a passage in a third of the corpus swamps no
+    bucket. A block's texts are joined and compressed, as Spark's own codec gains little on short pieces of prose.
+    """
+    doc_ids = passages["doc_id"].to_numpy()
+    _, entries, earliest = _distinct(passages["text"], doc_ids)
+    later = (earliest[entries] < doc_ids) | (pc.binary_length(passages["text"]).to_numpy() == 0)
+    sent = pc.if_else(later, b"", passages["text"])
+    columns = {name: passages[name] for name in _SPAN_COLUMNS} | {"size": pc.binary_length(sent), "text": sent}
+    blocks = hop.packed(np.where(later, doc_ids, passages["anchor"].to_numpy()), columns)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    joined = [compress(from_binary(texts.values)[0]) for texts in blocks["text"]]
+    return blocks.drop_columns("text").append_column("text", pa.array(joined))
+
+
+def _texts(blocks: pa.Table) -> pa.Array:
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, blocks["text"].to_pylist()))
+    return to_binary(np.frombuffer(data, np.uint8), offsets_of(*unpacked(blocks, "size")))
+
+
 def _distinct(strings: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct strings, the entry of each given one among them, and each entry's earliest document."""
     coded = strings.dictionary_encode()

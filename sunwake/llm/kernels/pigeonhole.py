@@ -1,4 +1,4 @@
-"""Signatures that any two similar sets must share, and their exact comparison (Deng, Li, Wen and Feng, 2015).
+"""Signatures that any two similar sets must share (Deng, Li, Wen and Feng, 2015).
 
 Sets are put in bands by size, and each band hashes the universe of shingles into its own number of segments. Two
 similar sets differ in at most some number of shingles. A set gives each segment an allowance of 0, 1 or 2, in all
@@ -15,12 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sunwake.kernels.batches import groups
 from sunwake.llm.kernels.arrays import chunks, mixed, offsets_of, ranges, row_numbers, to_lists
-from sunwake.llm.kernels.blocks import key_blocks
-from sunwake.llm.kernels.shingles import digests, hashed_sets, numbered_sets
-
-TILE = ("first_group", "first_part", "second_group", "second_part")
+from sunwake.llm.kernels.blocks import Route, key_blocks
+from sunwake.llm.kernels.shingles import digests, hashed_sets
 
 _MAX_SET_SIZE = 1 << 31
 _AFTER_DELETION = np.int64(1 << 62)
@@ -59,15 +56,17 @@ class Scheme:
         return cls(width, threshold, np.array(tops))
 
     def fingerprints(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each set's size and digest, and how many of its segments a similar set has too, at least."""
+        """Each set's size and digest, its number of segments, and how many of them a similar set must have too."""
         for chunk in chunks(batches):
             hashes, offsets = hashed_sets(chunk["text"], self.width)
             sizes, digest = np.diff(offsets), digests(hashes, offsets)
-            needed = [self._segment_counts(bands) - reach for bands, _, reach in self._placements(sizes)]
-            found = {"n_shingles": sizes, "owner": digest[:, 0], "digest": digest[:, 1], "needed": np.minimum(*needed)}
+            bands, _, reach = map(np.array, zip(*self._placements(sizes)))
+            counts = self._segment_counts(bands)
+            found = {"n_shingles": sizes, "owner": digest[:, 0], "digest": digest[:, 1]}
+            found |= {"n_segments": counts.sum(axis=0), "needed": (counts - reach).min(axis=0)}
             yield pa.record_batch({"doc_id": chunk["doc_id"], "text_key": chunk["text_key"], **found})
 
-    def signature_blocks(self, batches: Iterable[pa.RecordBatch], bucket_count: int) -> Iterator[pa.RecordBatch]:
+    def signature_blocks(self, batches: Iterable[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
         """The signatures of all segments. Their owner is half of the set's digest, so that copies count as one."""
 
         def signatures() -> Iterator[pa.RecordBatch]:
@@ -78,7 +77,7 @@ class Scheme:
                     segments = self._segments(hashes, sizes, bands)
                     yield pa.record_batch({"key": segments.signatures, "owner": np.repeat(owners, segments.counts)})
 
-        return key_blocks(signatures(), bucket_count)
+        return key_blocks(signatures(), route)
 
     def screened(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Drop the sets with more segments of their own than a partner could differ in.
@@ -117,47 +116,6 @@ class Scheme:
             entries = entries.append_column("postings", _by_row(postings, len(chunk)))
             yield entries.append_column("probes", _by_row(probes, len(chunk)))
 
-    def verified_links(self, batches: Iterable[pa.RecordBatch], every_link: bool) -> Iterator[pa.RecordBatch]:
-        """Compare the candidates within each tile of a partition that is sorted by `TILE`.
-
-        Without ``every_link``, sets already known to be connected are not compared, and each is only tied to
-        the least set that it is connected with.
-        """
-        for _, pieces in groups(batches, TILE):
-            members = pa.concat_batches(list(pieces)).sort_by("id")
-            ids, components = members["id"].to_numpy(), np.arange(len(members))
-            for member, similar in self._similar(members, components):
-                if every_link:
-                    yield pa.record_batch({"id": np.full(len(similar), ids[member]), "other": ids[similar]})
-                else:
-                    joined = components[[member, *similar]]
-                    components[np.isin(components, joined, kind="table")] = joined.min()
-            if (tied := ids != ids[components]).any():
-                yield pa.record_batch({"id": ids[tied], "other": ids[components[tied]]})
-
-    def _similar(self, members: pa.RecordBatch, components: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each member with the similar ones that its probes find in components other than its current one."""
-        shingles, offsets = numbered_sets(members["text"], self.width)
-        sizes, marked = np.diff(offsets), np.zeros(shingles.max() + 1, bool)
-        held, probes = (members[name].flatten().to_numpy() for name in ("held", "probes"))
-        by_key = np.argsort(held)
-        holders = row_numbers(pc.list_value_length(members["held"]).to_numpy())[by_key]
-        firsts, lasts = (np.searchsorted(held, probes, side, by_key) for side in ("left", "right"))
-        probe_offsets = offsets_of(pc.list_value_length(members["probes"]).to_numpy())
-        for member, size in enumerate(sizes):
-            if not components.any():
-                return
-            own = slice(probe_offsets[member], probe_offsets[member + 1])
-            found = np.flatnonzero(np.bincount(holders[ranges(firsts[own], lasts[own] - firsts[own])]))
-            found = found[components[found] != components[member]]
-            if len(found):
-                marked[shingles[offsets[member] : offsets[member + 1]]] = True
-                hits = marked[shingles[ranges(offsets[found], sizes[found])]]
-                marked[shingles[offsets[member] : offsets[member + 1]]] = False
-                common = np.add.reduceat(hits, offsets_of(sizes[found])[:-1], dtype=np.int64)
-                union = size + sizes[found] - common
-                yield member, found[self.threshold.denominator * common >= self.threshold.numerator * union]
-
     def _placements(self, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For a set's own band and the one below: the band, and how far a smaller and any partner there can be."""
         shared, whole = self.threshold.as_integer_ratio()

@@ -25,7 +25,8 @@ def numbered_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words, columns, counts = _windows(texts, width)
     numbers = columns[0].astype(np.int64)
     for column in columns[1:]:
-        numbers = np.unique(numbers * (len(words) + 1) + column, return_inverse=True)[1]
+        coded = pa.array(numbers * (len(words) + 1) + column).dictionary_encode()
+        numbers = coded.indices.to_numpy().astype(np.int64)
     return _as_sets(numbers, counts)
 
 

@@ -11,21 +11,30 @@ anchors are (`kernels.passages`), so the work is:
 """
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sunwake.llm.corpus import KEY, stored, texts
+from sunwake.functions.sql import named
+from sunwake.llm.corpus import KEY, small_batches, stored, stored_briefly, texts
 from sunwake.llm.kernels.blocks import KEY_BLOCKS
-from sunwake.llm.kernels.passages import PASSAGE_BLOCKS, SPAN_BLOCKS, Cutter, spans_by_document, without_spans
-from sunwake.llm.shared_keys import count_buckets, per_bucket, shared_keys
+from sunwake.llm.kernels.passages import (
+    PASSAGE_BLOCKS,
+    SPAN_BLOCKS,
+    Cutter,
+    relayed_spans,
+    spans_by_document,
+    without_spans,
+)
+from sunwake.llm.shared_keys import dealt_on, delivered, per_bucket, route_for, shared_keys
 
 WINDOW = 50
 MAX_WINDOW = 100_000
 CROWDED_PASSAGES = 10_000
-MAX_CROWDED_ANCHORS = 1 << 16
 
+_TEXT_BYTES_PER_BUCKET = 8 << 20
+_DRAWS_WHEN_CROWDED = 32
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -37,7 +46,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, crowded_passages: int
     each other, and a row without an id neither loses nor takes anything.
     """
     rows = texts(docs)
-    spans = stored(repeated_spans(docs, window, crowded_passages))
+    spans = repeated_spans(docs, window, crowded_passages)
     marked = rows.join(spans, list(KEY), "left").selectExpr(
         "doc_id", "bigint(octet_length(text)) AS n_bytes", "coalesce(spans, array()) AS spans", "binary(text) AS text"
     )
@@ -53,16 +62,24 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, crowded_passages: int
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"the window must have 1 to {MAX_WINDOW} bytes")
     rows = texts(docs).where("doc_id IS NOT NULL").selectExpr(*KEY, "binary(text) AS text")
-    plain = Cutter(window, count_buckets(rows))
+    text_bytes = rows.selectExpr("sum(length(text))").first()[0] or 0
+    route = route_for(docs.sparkSession, text_bytes // _TEXT_BYTES_PER_BUCKET)
+    plain = Cutter(window, route)
     cutter = replace(plain, crowded=_crowded_anchors(rows, plain, crowded_passages))
     anchors = rows.drop("text_key").mapInArrow(cutter.anchor_blocks, KEY_BLOCKS)
-    shared = stored(shared_keys(anchors, cutter.bucket_count).selectExpr("owner AS doc_id", "shared_keys"))
-    passages = rows.join(shared, "doc_id").mapInArrow(cutter.passage_blocks, PASSAGE_BLOCKS)
-    spans = per_bucket(passages, cutter.bucket_count, cutter.repeated_spans, SPAN_BLOCKS)
-    return per_bucket(spans, cutter.bucket_count, spans_by_document, f"doc_id long, text_key long, spans {_SPANS}")
+    with stored_briefly(shared_keys(anchors, route).selectExpr("owner AS doc_id", "shared_keys")) as shared:
+        passages = rows.join(shared, "doc_id").mapInArrow(cutter.passage_blocks, PASSAGE_BLOCKS)
+        spans = dealt_on(delivered(passages, route, cutter.relayed_passages), route, cutter.repeated_spans, SPAN_BLOCKS)
+        listed = f"doc_id long, text_key long, spans {_SPANS}"
+        return stored(per_bucket(delivered(spans, route, relayed_spans), route, spans_by_document, listed))
 
 
 def _crowded_anchors(rows: DataFrame, cutter: Cutter, crowded_passages: int) -> np.ndarray:
-    per_batch = rows.select("text").mapInArrow(cutter.variety, "anchor long, ways long")
-    crowded = per_batch.groupBy("anchor").agg(F.sum("ways").alias("ways")).where(F.col("ways") > crowded_passages)
-    return np.array([row.anchor for row in crowded.orderBy(F.desc("ways")).take(MAX_CROWDED_ANCHORS)], np.int64)
+    """The marks of all anchors that seem crowded. Passages are drawn by their hash, so equal ones count once."""
+    one_in = max(crowded_passages // _DRAWS_WHEN_CROWDED, 1)
+    draw = partial(cutter.variety, one_in=one_in)
+    drawn = rows.select("text").mapInArrow(draw, "anchor long, passage long, number long, word long").distinct()
+    crowded = drawn.groupBy("anchor", "number", "word").count().where(f"count * {one_in} > {crowded_passages}")
+    with small_batches(rows.sparkSession):
+        marks = crowded.groupBy("number").agg(*named(word="bit_or(word)")).toArrow().sort_by("number")
+    return np.array([column.to_numpy() for column in marks.columns], np.int64)

@@ -1,34 +1,51 @@
-"""Which of the many hashes of each document also occur in another one."""
+"""Carrying blocks of tiny records to their buckets, and finding which hashes of a document another one has too."""
 
 from collections.abc import Callable
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from sunwake.llm.kernels.blocks import KEY_BLOCKS, keys_by_owner, shared_blocks
+from sunwake.llm.kernels.blocks import Hop, Route, keys_by_owner, relayed_by_key, relayed_by_owner, shared_blocks
 from sunwake.session import task_count
 
-TEXT_BYTES_PER_BUCKET = 8 << 20
+Deal = Callable[[pa.Table, Hop], pa.RecordBatch]
 
 
-def count_buckets(rows: DataFrame) -> int:
-    """So many buckets that the records made from the ``text`` of these rows fit in memory a bucket at a time."""
-    size = rows.selectExpr("sum(octet_length(text))").first()[0] or 0
-    return max(rows.sparkSession.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_BUCKET)
+def route_for(spark: SparkSession, bucket_count: int) -> Route:
+    """A route to at least so many buckets, and to one per core."""
+    return Route.to(max(spark.sparkContext.defaultParallelism, bucket_count))
 
 
-def per_bucket(blocks: DataFrame, bucket_count: int, reduce: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def per_bucket(
+    blocks: DataFrame, route: Route, reduce: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
     """Reduce each bucket's blocks. Buckets are dealt to the tasks in turn, as hashing would load them unevenly."""
-    buckets = blocks.repartitionById(task_count(blocks.sparkSession, at_most=bucket_count), "bucket").groupBy("bucket")
-    return buckets.applyInArrow(lambda bucket: reduce(bucket), schema)
+    tasks = task_count(blocks.sparkSession, at_most=route.bucket_count)
+    return blocks.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(lambda own: reduce(own), schema)
 
 
-def shared_keys(blocks: DataFrame, bucket_count: int) -> DataFrame:
+def dealt_on(blocks: DataFrame, route: Route, deal: Deal, schema: str | None = None, hops_done: int = 0) -> DataFrame:
+    """Have each bucket ``deal`` out new blocks, by default for the first hop of another journey."""
+
+    def reduce(own: pa.Table) -> pa.Table:
+        return pa.table(deal(own, route.next_hop(own, hops_done)))
+
+    return per_bucket(blocks, route, reduce, schema or blocks.schema)
+
+
+def delivered(blocks: DataFrame, route: Route, relay: Deal) -> DataFrame:
+    """From the blocks of a first hop, those of the last."""
+    for hops_done in range(1, route.hops):
+        blocks = dealt_on(blocks, route, relay, hops_done=hops_done)
+    return blocks
+
+
+def shared_keys(blocks: DataFrame, route: Route) -> DataFrame:
     """From `key_blocks`, each ``owner`` that shares keys, with all those ``shared_keys`` and their ``shared_counts``.
 
     Whether a key is shared is exact. Its count is only a guide to how popular it is.
     """
-    shared = per_bucket(blocks, bucket_count, partial(shared_blocks, bucket_count=bucket_count), KEY_BLOCKS)
+    shared = dealt_on(delivered(blocks, route, relayed_by_key), route, shared_blocks)
     listed = "owner long, shared_keys array<long>, shared_counts array<int>"
-    return per_bucket(shared, bucket_count, keys_by_owner, listed)
+    return per_bucket(delivered(shared, route, relayed_by_owner), route, keys_by_owner, listed)

@@ -1,12 +1,16 @@
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from sunwake.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
+from sunwake.llm.kernels.arrays import offsets_of
 from sunwake.llm.kernels.pigeonhole import allowances
+from sunwake.llm.kernels.tiles import differences
 from sunwake.llm.queries import near_duplicate_components
 from tests.llm.corpora import UNRULY_DOCS, edited, frame, lowered, prose, read_pairs, spaced_words, windows
 from tests.support import assert_same_rows
@@ -67,6 +71,24 @@ def test_pairs_are_all_the_links_between_different_sets(spark, width, threshold)
     assert_same_rows(similar_pairs(frame(spark, families()), width, threshold, part_shingles=10_000), expected)
 
 
+def test_a_family_just_below_the_threshold_keeps_its_few_links_over_several_hops(spark, monkeypatch):
+    monkeypatch.setattr("sunwake.llm.kernels.blocks.MAX_FAN_OUT", 3)
+    monkeypatch.setattr("sunwake.llm.jaccard_join._KEYS_PER_BUCKET", 2_000)
+    docs = [(seed, edited(prose(1, 150), seed, 5)) for seed in range(400)]
+    expected = brute_force_components(docs, 3, 0.9)
+    assert len({component for *_, component in expected}) == 350
+    found = similarity_components(frame(spark, docs), 3, 0.9)
+    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
+
+
+@given(st.lists(st.frozensets(st.integers(0, 12), min_size=1), min_size=1, max_size=8))
+def test_differences_from_the_pivot_are_as_far_apart_as_the_sets(sets):
+    differing, offsets = differences(np.array([*chain(*sets)]), offsets_of([*map(len, sets)]))
+    reduced = [set(own) for own in np.split(differing, offsets[1:-1])]
+    assert [a ^ b for a, b in combinations(reduced, 2)] == [a ^ b for a, b in combinations(sets, 2)]
+    assert all(2 * count <= len(sets) for count in np.bincount(differing))
+
+
 def test_allowances_avoid_popular_segments():
     costs, extra = np.array([500, 0, 0, 2]), np.array([1, 4, 10, 4])
     assert allowances(np.array([4]), costs, extra, totals=np.array([4])).tolist() == [0, 2, 1, 1]

@@ -2,6 +2,8 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sunwake.llm.kernels import bwt
-from sunwake.llm.kernels.blocks import key_blocks
+from sunwake.llm.kernels.arrays import from_binary
+from sunwake.llm.kernels.blocks import Route
+from sunwake.llm.kernels.passages import Cutter
 from sunwake.llm.queries import removed_repeats
-from sunwake.llm.repeats import remove_repeats
+from sunwake.llm.repeats import _crowded_anchors, remove_repeats
 from tests.llm.corpora import PASSAGE, edited, frame, prose, read_pairs
 from tests.support import assert_same_rows
 
@@ -76,6 +80,23 @@ def test_texts_that_are_hashed_in_slices_lose_no_window(spark, monkeypatch):
     assert removed(spark, docs) == brute_force(docs, 50)
 
 
-def test_a_key_of_every_document_is_spread_over_all_buckets():
-    (blocks,) = key_blocks([pa.record_batch({"key": np.full(8_000, 7), "owner": np.arange(8_000)})], 16)
-    assert max(map(len, blocks["key"])) < 600
+def test_passages_that_travel_in_several_hops_give_the_same_spans(spark, monkeypatch):
+    monkeypatch.setattr("sunwake.llm.kernels.blocks.MAX_FAN_OUT", 3)
+    monkeypatch.setattr("sunwake.llm.kernels.blocks._BATCH_BYTES", 1)
+    monkeypatch.setattr("sunwake.llm.kernels.passages._HASHING_BYTES", 1_000)
+    monkeypatch.setattr("sunwake.llm.repeats._TEXT_BYTES_PER_BUCKET", 2_500)
+    docs = [(seed, f"{prose(seed, 9)} {edited(PASSAGE, seed, seed % 3)}") for seed in range(120)]
+    assert removed(spark, docs) == brute_force(docs, 50)
+
+
+def test_an_anchor_is_found_crowded_even_if_no_batch_has_it_twice(spark, monkeypatch):
+    monkeypatch.setattr("sunwake.llm.kernels.passages._HASHING_BYTES", 1)
+    texts = [f"{prose(seed, 8)} {PASSAGE[:45]} {prose(seed + 999, 8)}".encode() for seed in range(600)]
+    plain = Cutter(50, Route(8))
+    cutter = replace(plain, crowded=_crowded_anchors(spark.createDataFrame(pa.table({"text": texts})), plain, 100))
+
+    def most_passages(cutter: Cutter) -> int:
+        found = cutter.passages(*from_binary(pa.array(texts)))
+        return max(Counter(anchor for anchor, _ in set(zip(found.anchors, found.hashes))).values())
+
+    assert most_passages(cutter) <= 150 < 400 <= most_passages(plain)
