@@ -3,6 +3,9 @@
 The corpus is split into words once, and its postings are stored. Each phrase starts from the list of its rarest
 word, shifted by that word's offset, and intersects it with the list of the next rarest. Only the few places that
 survive are checked against the long lists of its common words.
+
+Benchmarks repeat one prompt in thousands of items. A phrase is therefore searched for once, whatever items have it,
+and these are looked up last, once for each document and set of items.
 """
 
 import string
@@ -10,7 +13,7 @@ import string
 from pyspark.sql import DataFrame
 
 from sunwake.functions.sql import literal, named
-from sunwake.llm.corpus import KEY, as_lookup, join_documents, stored, texts, without
+from sunwake.llm.corpus import KEY, Keep, as_lookup, join_documents, measured, stored, texts, without, workspace
 from sunwake.operators.joins import broadcast_if_few, join_lookup
 
 WINDOW = 13
@@ -23,7 +26,7 @@ _END = "xxhash64('')"
 _MATCH = (*KEY, "phrase", "start")
 
 
-def build_index(docs: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
+def build_index(docs: DataFrame, phrases: DataFrame | None = None, keep: Keep = stored) -> DataFrame:
     """Store the postings of a corpus: the document's key, a ``term`` and its ``position`` from 0.
 
     A word is a run of ASCII letters and digits and of other scripts' characters, with A to Z in lower case; its
@@ -33,11 +36,11 @@ def build_index(docs: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
     if phrases is not None:
         end = docs.sparkSession.range(1).selectExpr(_END)
         vocabulary = phrases.selectExpr("explode(terms) AS term").union(end).distinct()
-        postings = postings.join(as_lookup(vocabulary), "term", "left_semi")
-    return stored(postings)
+        postings = postings.join(as_lookup(vocabulary, keep), "term", "left_semi")
+    return keep(postings)
 
 
-def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW, keep: Keep = stored) -> DataFrame:
     """The distinct rows of ``item_id``, as text, a ``phrase`` number and its ``terms``.
 
     A phrase is ``window`` consecutive words of an item's ``text``, or all words of a shorter item that has any.
@@ -48,57 +51,95 @@ def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     items = benchmark.selectExpr("string(item_id) AS item_id", f"transform({words}, word -> {_term('word')}) AS terms")
     slices = f"transform(sequence(1, greatest(size(terms) - {window - 1}, 1)), start -> slice(terms, start, {window}))"
     windows = items.where("size(terms) > 0").selectExpr("item_id", f"explode({slices}) AS terms")
-    return stored(windows.distinct().selectExpr("item_id", "xxhash64(terms) AS phrase", "terms"))
+    return keep(windows.distinct().selectExpr("item_id", "xxhash64(terms) AS phrase", "terms"))
 
 
-def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def search(index: DataFrame, phrases: DataFrame, slop: int = 0, keep: Keep = stored) -> DataFrame:
     """Every occurrence: the document's key, ``phrase``, its ``first`` and ``last`` word, and if it is ``exact``.
 
     With a ``slop``, proximity matches come too: each word of the phrase stands at most that many places from
-    where the rarest word (the earliest, on ties) puts it.
+    where the rarest word (the earliest, on ties) puts it. Such a match spans all the words that do.
     """
-    slots = stored(_slots_by_rarity(index, phrases))
-    total = slots.count()
-
-    def rarest(count: int) -> DataFrame:
-        due = f"least(size, {count}) AS due"
-        return broadcast_if_few(slots.where(slots.rarity <= count).selectExpr("phrase", "offset", "term", due), total)
-
-    seeds = index.join(rarest(1), "term").selectExpr(*KEY, "phrase", "position - offset AS start")
-    short_lists = index.join(rarest(2), "term", "left_semi")
-    survivors = stored(_intersect(seeds, rarest(2), short_lists, slop).select(*_MATCH))
-    all_lists = join_documents(index, as_lookup(survivors.select(*KEY).distinct()), "left_semi")
-    return _intersect(survivors, rarest(MAX_WINDOW), all_lists, slop).drop("start")
+    slots, totals = measured(_slots_by_rarity(index, phrases), keep, slots="count(*)", phrases="count_if(rarity = 1)")
+    rarest = broadcast_if_few(slots.where("rarity = 1").drop("rarity", "size"), totals["phrases"])
+    seeds = index.join(rarest, "term").selectExpr(*KEY, "phrase", "position - offset AS start", "next.*")
+    next_lists = index.join(rarest.select("next.term"), "term", "left_semi")
+    survivors = keep(_with_postings(seeds, next_lists, slop).select(*_MATCH).distinct())
+    all_lists = join_documents(index, as_lookup(survivors.select(*KEY).distinct(), keep), "left_semi")
+    words = broadcast_if_few(slots.select("phrase", "size", "offset", "term"), totals["slots"])
+    tallies = named(
+        complete="bit_count(bit_or(shiftleft(1L, offset))) = size",
+        exact="bit_count(bit_or(shiftleft(bigint(position = start + offset), offset))) = size",
+        first="min(position)",
+        last="max(position)",
+    )
+    found = _with_postings(survivors.join(words, "phrase"), all_lists, slop).groupBy(*_MATCH, "size").agg(*tallies)
+    extent = ("if(exact, start, first) AS first", "if(exact, start + size - 1, last) AS last")
+    return found.where("complete").selectExpr(*KEY, "phrase", *extent, "exact")
 
 
 def contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0, min_hit_percent: int = MIN_HIT_PERCENT
 ) -> DataFrame:
-    """Per document: its key, ``n_words``, ``n_hit``, the sorted ``item_ids`` found in it, and ``contaminated``.
+    """Per row, repeated or not: its key, ``n_words``, ``n_hit``, the sorted ``item_ids`` found, and ``contaminated``.
 
-    A word inside an occurrence is hit, and a document is contaminated if it has hits and they are at least
-    ``min_hit_percent`` of its words. An item without an id causes hits but is not listed.
+    A word inside an exact occurrence is hit, and a document is contaminated if it has hits and they are at least
+    ``min_hit_percent`` of its words. ``n_near``, ``near_item_ids`` and ``suspect`` say the same when the proximity
+    matches count too. Texts of any length are searched whole, and a null one has no words. An item without an id
+    causes hits but is not listed. Other columns of both tables are ignored.
     """
-    phrases = benchmark_phrases(benchmark, window)
-    index = build_index(docs, phrases)
-    matches = search(index, phrases, slop).join(phrases.select("phrase", "item_id"), "phrase")
+    with workspace() as keep:
+        phrases, index, matches = _searched(docs, benchmark, window, slop, keep)
+        listed = join_documents(_hits(index, matches, min_hit_percent), _items(matches, phrases, keep), "left")
+        exact = ("n_hit", "coalesce(item_ids, array()) AS item_ids", "contaminated")
+        near = ("n_near", "coalesce(near_item_ids, array()) AS near_item_ids", "suspect")
+        return stored(listed.selectExpr(*KEY, "n_words", *exact, *near))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
+    """The rows of ``docs`` that are neither contaminated nor, with a ``slop``, suspect; with all their columns."""
+    with workspace() as keep:
+        _, index, matches = _searched(docs, benchmark, window, slop, keep)
+        return without(docs, _hits(index, matches, MIN_HIT_PERCENT).where("suspect"))
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, slop: int, keep: Keep) -> tuple[DataFrame, ...]:
+    phrases = benchmark_phrases(benchmark, window, keep)
+    index = build_index(docs, phrases, keep)
+    return phrases, index, keep(search(index, phrases, slop, keep))
+
+
+def _hits(index: DataFrame, matches: DataFrame, min_hit_percent: int) -> DataFrame:
+    """Each document's words, how many of them its matches cover, and whether these are too many."""
     earlier = f"PARTITION BY {', '.join(KEY)} ORDER BY first, last ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    fresh = f"greatest(last - greatest(first - 1, max(last) OVER ({earlier})), 0) AS fresh"
-    totals = named(n_hit="sum(fresh)", item_ids="sort_array(collect_set(item_id))")
-    hits = matches.selectExpr(*KEY, "item_id", fresh).groupBy(*KEY).agg(*totals)
+
+    def fresh(counts: str) -> str:
+        covered = f"greatest(first - 1, max(if({counts}, last, null)) OVER ({earlier}))"
+        return f"if({counts}, greatest(last - {covered}, 0), 0)"
+
+    added = matches.selectExpr(*KEY, f"{fresh('exact')} AS hit", f"{fresh('true')} AS near")
+    hits = added.groupBy(*KEY).agg(*named(hit="nullif(sum(hit), 0)", near="sum(near)"))
     lengths = index.where(f"term = {_END}").selectExpr(*KEY, "bigint(position) AS n_words")
     return join_documents(lengths, hits, "left").selectExpr(
         *KEY,
         "n_words",
-        "coalesce(n_hit, 0) AS n_hit",
-        "coalesce(item_ids, array()) AS item_ids",
-        f"(100 * n_hit >= {min_hit_percent} * n_words) IS TRUE AS contaminated",
+        "coalesce(hit, 0) AS n_hit",
+        "coalesce(near, 0) AS n_near",
+        f"(100 * hit >= {min_hit_percent} * n_words) IS TRUE AS contaminated",
+        f"(100 * near >= {min_hit_percent} * n_words) IS TRUE AS suspect",
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with all their columns."""
-    return without(docs, contamination(docs, benchmark, window, slop).where("contaminated"))
+def _items(matches: DataFrame, phrases: DataFrame, keep: Keep) -> DataFrame:
+    """The items of each document's matches. Phrases with the same items have the same ``source``."""
+    sources = as_lookup(phrases.groupBy("phrase").agg(*named(source="bit_xor(xxhash64(item_id))")), keep)
+    items = phrases.join(sources, "phrase").select("source", "item_id").distinct()
+    quoted = matches.join(sources, "phrase").groupBy(*KEY, "source").agg(*named(exact="any(exact)"))
+    lists = named(
+        item_ids="sort_array(collect_set(item_id) FILTER (WHERE exact))",
+        near_item_ids="sort_array(collect_set(item_id))",
+    )
+    return quoted.join(items, "source").groupBy(*KEY).agg(*lists)
 
 
 def _term(word: str) -> str:
@@ -114,24 +155,16 @@ def _terms(rows: DataFrame, *carried: str) -> DataFrame:
 
 
 def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Each word of each phrase, with its ``rarity`` there: 1 for the one with the shortest list."""
+    """Each word of each phrase, with its ``rarity`` there, from 1, and the ``next`` rarest word or else itself."""
     distinct = phrases.select("phrase", "terms").distinct()
     slots = distinct.selectExpr("phrase", "size(terms) AS size", "posexplode(terms) AS (offset, term)")
     counted = join_lookup(slots, index.groupBy("term").count(), ["term"])
-    rarity = "row_number() OVER (PARTITION BY phrase ORDER BY count NULLS FIRST, offset) AS rarity"
-    return counted.selectExpr("phrase", "size", "offset", "term", rarity)
+    by_rarity = "OVER (PARTITION BY phrase ORDER BY count NULLS FIRST, offset)"
+    following = f"nvl(lead(struct(offset, term)) {by_rarity}, struct(offset, term)) AS next"
+    return counted.selectExpr("phrase", "size", "offset", "term", f"row_number() {by_rarity} AS rarity", following)
 
 
-def _intersect(candidates: DataFrame, slots: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """The candidate starts at which every slot that is ``due`` has a posting."""
-    places = f"explode(sequence(start + offset - {slop}, start + offset + {slop})) AS position"
-    wanted = candidates.join(slots, "phrase").selectExpr("*", places)
-    found = join_documents(wanted, postings, "left_semi", also=["term", "position"])
-    tallies = named(
-        near="bit_count(bit_or(shiftleft(1L, offset)))",
-        in_place="bit_count(bit_or(shiftleft(bigint(position = start + offset), offset)))",
-        first="min(position)",
-        last="max(position)",
-    )
-    complete = found.groupBy(*_MATCH, "due").agg(*tallies).where("near = due")
-    return complete.selectExpr(*_MATCH, "first", "last", "in_place = due AS exact")
+def _with_postings(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """For words that are wanted at ``start + offset``, each ``position`` within the slop at which they stand."""
+    places = wanted.selectExpr("*", f"explode(sequence(start + offset - {slop}, start + offset + {slop})) AS position")
+    return join_documents(places, postings, "left_semi", also=["term", "position"])

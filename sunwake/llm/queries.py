@@ -66,15 +66,21 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
-    found = decontamination.contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
+    """How many words of each document lie in 13-word windows of the benchmark, and of which items.
+
+    The last three columns also count the windows whose words have moved by up to two places.
+    """
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.contamination(_documents(spark, data_dir), benchmark, slop=2).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
+        "n_near",
+        "bigint(size(near_item_ids)) AS n_near_items",
+        "suspect",
     )
 
 

@@ -1,9 +1,11 @@
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import pytest
 
 from sunwake.llm.decontamination import benchmark_phrases, build_index, contamination, drop_contaminated, search
 from sunwake.llm.queries import benchmark_overlap
-from tests.llm.corpora import ITEMS, UNRULY_DOCS, frame, plain_words, prose, read_pairs, windows
+from tests.llm.corpora import ITEMS, UNRULY_DOCS, edited, frame, plain_words, prose, read_pairs, windows
 from tests.support import assert_same_rows
 
 
@@ -25,12 +27,77 @@ def brute_force(docs, items, window: int = 13) -> list[tuple]:
     return results
 
 
+def brute_force_near(docs, items, window: int, slop: int) -> list[tuple]:
+    """Each document's id, the words and items of its matches within the slop, and whether that makes it suspect."""
+    counts, by_rarest = Counter(word for _, text in docs for word in plain_words(text)), defaultdict(list)
+    for item_id, text in items:
+        for phrase in windows(plain_words(text), min(window, len(plain_words(text)))):
+            _, lead = min((counts[word], offset) for offset, word in enumerate(phrase))
+            by_rarest[phrase[lead]].append((item_id, phrase, lead))
+    results = []
+    for doc_id, text in docs:
+        words, hit, found = dict(enumerate(plain_words(text))), set(), set()
+        for position, rarest in words.items():
+            for item_id, phrase, lead in by_rarest[rarest]:
+                places = [
+                    [place for place in range(due - slop, due + slop + 1) if words.get(place) == word]
+                    for due, word in enumerate(phrase, position - lead)
+                ]
+                if all(places):
+                    exact = [due for due, own in enumerate(places, position - lead) if due in own]
+                    extent = exact if len(exact) == len(phrase) else sum(places, [])
+                    hit.update(range(min(extent), max(extent) + 1))
+                    found.add(item_id)
+        results.append((doc_id, len(hit), len(found), bool(hit) and 20 * len(hit) >= len(words)))
+    return results
+
+
+def shuffled_rows(spark, action) -> int:
+    """How many rows the jobs of an action write to shuffles."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def written() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        nothing, no_quantiles = jvm.java.util.ArrayList(), spark.sparkContext._gateway.new_array(jvm.double, 0)
+        stages = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing).take(200)
+        return {s.stageId(): s.shuffleWriteRecords() for s in jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)}
+
+    before = max(written(), default=-1)
+    action()
+    return sum(rows for stage, rows in written().items() if stage > before)
+
+
 def benchmark_of(spark, items):
     return frame(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
 def test_overlap_equals_brute_force(spark, corpus):
-    assert_same_rows(benchmark_overlap(spark, corpus), brute_force(read_pairs(corpus), read_pairs(corpus, "benchmark")))
+    rows, docs, items = benchmark_overlap(spark, corpus).collect(), read_pairs(corpus), read_pairs(corpus, "benchmark")
+    assert_same_rows([row[:6] for row in rows], brute_force(docs, items))
+    assert_same_rows([(row.doc_id, *row[6:]) for row in rows], brute_force_near(docs, items, 13, 2))
+
+
+@pytest.mark.parametrize("window, slop", [(13, 2), (4, 1)])
+def test_proximity_hits_in_reworded_quotations_equal_brute_force(spark, window, slop):
+    items = [(number, prose(number, 25)) for number in range(6)] + [(6, "ka lo"), (7, "zu")]
+    docs = [(seed, f"{prose(-seed, 30)} {edited(items[seed % 6][1], seed, seed % 7)}") for seed in range(7, 200)]
+    rows = contamination(frame(spark, docs), benchmark_of(spark, items), window, slop).collect()
+    near = [(row.doc_id, row.n_near, len(row.near_item_ids), row.suspect) for row in rows]
+    assert_same_rows(near, brute_force_near(docs, items, window, slop))
+    assert_same_rows([(row.doc_id, row.n_hit) for row in rows], [row[:3:2] for row in brute_force(docs, items, window)])
+    assert any(row.n_near > row.n_hit for row in rows)
+
+
+def test_a_prompt_of_many_items_is_matched_once(spark):
+    prompt = prose(1, 20)
+    docs = frame(spark, [(number, f"{prompt} word{number}") for number in range(1_000)])
+
+    def shuffled_for(item_count: int) -> int:
+        items = benchmark_of(spark, [(number, prompt) for number in range(item_count)])
+        return shuffled_rows(spark, lambda: drop_contaminated(docs, items).collect())
+
+    item_windows = 500 * 8
+    assert 1_000 < shuffled_for(500) < shuffled_for(1) + 3 * item_windows
 
 
 def test_the_limits_of_a_window_and_of_contamination(spark):
@@ -45,7 +112,7 @@ def test_the_limits_of_a_window_and_of_contamination(spark):
     ]
     items = [(7, item), (None, "HA " * 15), (8, "É ÉTé")]
     found = contamination(frame(spark, docs), benchmark_of(spark, items)).drop("text_key")
-    assert sorted(map(tuple, found.collect())) == [
+    assert sorted(row[:5] for row in found.collect()) == [
         (1, 260, 13, ["7"], True),
         (2, 261, 13, ["7"], False),
         (3, 12, 0, [], False),
