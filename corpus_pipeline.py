@@ -2,12 +2,15 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder with ``labels`` and
 ``benchmark``. All but the last return the columns of ``docs``, whatever these are. Rows with a null text or id
-are judged like any others, and an empty table stays empty.
+are judged like any others, texts of any length are judged whole, and an empty table stays empty. The copies of a
+repeated row share one fate, except that the second stage keeps just one of them.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sunwake.llm.corpus import stored
+from sunwake.llm.corpus import stored, stored_briefly
 from sunwake.llm.decontamination import drop_contaminated
 from sunwake.llm.jaccard_join import drop_near_duplicates
 from sunwake.llm.packing import cut_pieces, pack
@@ -55,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's ``documents``. Each result is stored as Parquet before the next reads it."""
+    """Apply the stages to the dataset's ``documents``.
+
+    Each result is stored as Parquet for the next stage to read, and is removed once that stage's own is written.
+    """
     docs = read_spread(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with ExitStack() as current:
+        for _, stage in filters:
+            with current.pop_all():
+                docs = current.enter_context(stored_briefly(stage(spark, docs, sf_dir)))
+        return stored(last(spark, docs, sf_dir))
