@@ -1,128 +1,140 @@
 """Training examples from dialogues with any number of parties, one from the view of each participant.
 
 In a participant's view their own turns are the assistant's and carry the loss; everyone else is a user with a
-name, and system turns stay as they are. A dialogue is numbered by `Series` and cut into parts of bounded size at
-turn boundaries, so that even one with a third of all turns is never gathered in one task.
+name, and system turns stay as they are. Each turn is tokenized once, before the rotation. A view is stored in parts
+of bounded size, and a part is rendered for only a few participants in one task, so neither a dialogue with a third
+of all turns nor one with thousands of speakers is ever gathered in one place.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructType
 
-from sunwake.functions.sql import literal, named, quoted
-from sunwake.llm.kernels.arrays import chunks, offsets_of, ranges, to_binary
+from sunwake.functions.sql import MAX_BIGINT, literal, named, quoted
+from sunwake.llm.corpus import as_lookup, measured, stored
+from sunwake.llm.kernels.dialogue import RENDERED, Renderer, Template, digested
 from sunwake.llm.kernels.encoder import Encoder
 from sunwake.operators.joins import join_lookup
-from sunwake.operators.series import Series, sum_before
+from sunwake.operators.series import Series, following, sum_before
+from sunwake.session import task_count
 
+CHATML = Template()
 PART_CHARS = 1 << 18
-UNKNOWN_SPEAKER = "unknown"
+UNKNOWN_SPEAKER = "?"
 
 _CHARS_PER_TURN = 128
-_ENCODING_BYTES = 16 << 20
-
-
-class Template(NamedTuple):
-    """A turn is a header, its text and the footer. ``%s`` in the ``user`` header stands for the speaker's name."""
-
-    system: str = "<|im_start|>system\n"
-    user: str = "<|im_start|>user name=%s\n"
-    assistant: str = "<|im_start|>assistant\n"
-    footer: str = "<|im_end|>\n"
-
-
-CHATML = Template()
+_PARTICIPANTS_PER_LANE = 8
+_ID_BYTES = 4
+_LANE = ["conversation", "part", "lane"]
 
 
 def rotate_perspectives(
     turns: DataFrame,
+    encoder: Encoder,
     speaker: str = "role",
     template: Template = CHATML,
     system_speakers: Sequence[str] = ("system",),
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``text`` and a speaker, one row per conversation, participant and part.
+    """From rows of ``conv_id``, ``turn``, ``text`` and a speaker, each participant's view of each whole conversation.
 
-    The columns are ``conv_id``, ``participant``, ``part``, ``n_turns``, the rendered ``text`` and its
-    ``loss_spans``: each own turn's text and footer, in code points with exclusive ends. A new part begins about
-    every ``part_chars`` characters; its number rises but may skip.
+    A row has ``conv_id``, ``participant``, ``n_turns``, the rendered ``text`` with ``loss_spans`` in its code points,
+    and its ``ids`` as little-endian uint32 with a byte each in ``loss_mask``. The loss is on each own turn from its
+    text on. The encoder's end id closes a view and carries none.
 
-    Equal rows are one turn. Different rows with one turn number all stay, in the order of a hash, and those
-    without a number come last. A null text is empty, a null or blank speaker is `UNKNOWN_SPEAKER`, and null ids
-    form one conversation. A conversation of system turns alone has no view. Other columns are ignored.
+    A view of more than about ``part_chars`` characters takes several rows, cut between turns. Each has its
+    ``char_start`` and ``token_start`` in the view, and joined in that order they are exactly the uncut view.
+
+    Speakers are told apart by their exact value, null included. In a shown name, white space, ``%`` and ``?`` are
+    percent-encoded, and null is `UNKNOWN_SPEAKER`. A marker that a text or name spells out gets a backslash after its
+    first character, and never gets the marker's id. Equal rows are one turn. Different rows with one turn number all
+    stay, in the order of a hash, and those without a number come last. A null text is empty, a long one stays whole,
+    and null ids form one conversation. One of system turns alone has no view. Other columns are ignored.
     """
-    name = rf"nullif(regexp_replace(trim(string({quoted(speaker)})), '\\s+', '_'), '')"
+    if min(len(template.opening), len(template.closing)) < 2:
+        raise ValueError("a marker needs at least two characters")
+    renderer = Renderer.of(encoder, template)
+    said = _tokenized(_in_parts(turns, speaker, part_chars), renderer, system_speakers)
+    participants = said.where("NOT is_system").select("conversation", "speaker").distinct()
+    lanes = participants.groupBy("conversation").agg(*named(lanes=f"ceil(count(*) / {_PARTICIPANTS_PER_LANE})"))
+    crowds = as_lookup(lanes.where("lanes > 1"))
+
+    views = _placed_views(said, participants, renderer).join(crowds, "conversation", "left")
+    views = views.selectExpr("*", "pmod(xxhash64(speaker), nvl(lanes, 1)) AS lane")
+    every_lane = "explode(sequence(0, nvl(lanes, 1) - 1)) AS lane"
+    copies = said.join(crowds, "conversation", "left").selectExpr("*", every_lane)
+    listed = named(turns="sort_array(collect_list(struct(place, speaker, header, body, header_ids, body_ids)))")
+    # The sizes of the two sides hide how much the join makes of them, so the number of tasks is fixed.
+    copies, views = (side.repartition(task_count(turns.sparkSession), *_LANE) for side in (copies, views))
+    rotated = copies.groupBy(_LANE).agg(*listed).join(views, _LANE)
+    place = ("conversation.conv_id", "speaker.name AS participant", "char_start", "token_start")
+    own = "transform(turns, said -> said.speaker = speaker) AS own"
+    schema = f"{rotated.selectExpr(*place).schema.toDDL()}, {RENDERED}"
+    return rotated.selectExpr(*place, "turns", "size", own, "is_last").mapInArrow(renderer.rendered, schema)
+
+
+def view_digests(views: DataFrame) -> DataFrame:
+    """One row per whole view, with its counts and a ``digest`` of its ids and mask. How it was cut does not matter."""
+    carried = ("conv_id", "participant", "n_turns", "length(text) AS n_chars")
+    schema = f"{views.selectExpr(*carried).schema.toDDL()}, n_tokens long, n_loss_tokens long, digest long"
+    parts = views.selectExpr(*carried, "token_start", "ids", "loss_mask").mapInArrow(digested, schema)
+    counts = {name: f"sum({name})" for name in ("n_turns", "n_chars", "n_tokens", "n_loss_tokens")}
+    digest = "lower(lpad(hex(bit_xor(digest)), 16, '0'))"
+    return parts.groupBy("conv_id", "participant").agg(*named(**counts, digest=digest))
+
+
+def _in_parts(turns: DataFrame, speaker: str, part_chars: int) -> DataFrame:
+    """Each distinct turn with its ``place`` in the conversation and its ``part``. Structs let null keys match."""
     said = turns.selectExpr(
         "struct(conv_id) AS conversation",
-        f"coalesce(bigint(turn), {2**63 - 1}) AS turn",
-        f"coalesce({name}, {literal(UNKNOWN_SPEAKER)}) AS speaker",
+        f"coalesce(bigint(turn), {MAX_BIGINT}) AS turn",
+        f"struct(string({quoted(speaker)}) AS name) AS speaker",
         "coalesce(string(text), '') AS text",
     )
-    system = f"cast({literal(list(system_speakers))} AS array<string>)"
-    speakers = said.selectExpr("conversation", "speaker AS participant").distinct()
-    participants = speakers.where(f"NOT array_contains({system}, participant)")
-    views = join_lookup(_parts(said, part_chars), participants, ["conversation"], "inner")
-
-    header = (
-        f"CASE WHEN said.speaker = participant THEN {literal(template.assistant)} "
-        f"WHEN array_contains({system}, said.speaker) THEN {literal(template.system)} "
-        f"ELSE replace({literal(template.user)}, '%s', said.speaker) END"
+    keyed = said.selectExpr("*", "xxhash64(speaker.name IS NULL, speaker, text) AS tie")
+    series = Series.measure(keyed, ["conversation"], ["turn", "tie"])
+    placed = series.scan(keyed.distinct(), place=sum_before(f"length(text) + {_CHARS_PER_TURN}"))
+    return placed.selectExpr("conversation", f"place DIV {part_chars} AS part", "place", "speaker", "text")
+
+
+def _tokenized(said: DataFrame, renderer: Renderer, system_speakers: Sequence[str]) -> DataFrame:
+    """Store each turn as those who did not say it see it, with its sizes."""
+    template, name = renderer.template, "speaker.name"
+    for character in f"%{UNKNOWN_SPEAKER} \t\r\n":
+        name = f"replace({name}, {literal(character)}, '%{ord(character):02X}')"
+    shown = _without_markers(f"coalesce({name}, {literal(UNKNOWN_SPEAKER)})", template)
+    is_system = f"array_contains(cast({literal(list(system_speakers))} AS array<string>), speaker.name) IS TRUE"
+    role = f"if({is_system}, {literal(template.system)}, replace({literal(template.user)}, '%s', {shown}))"
+    text = _without_markers("text", template)
+    plain = said.selectExpr("* EXCEPT (text)", f"{is_system} AS is_system", f"{role} AS role", f"{text} AS text")
+    added = "body string, body_ids binary, header string, header_ids binary"
+    tokenized = plain.mapInArrow(renderer.tokenized, f"{plain.drop('role', 'text').schema.toDDL()}, {added}")
+    sizes = {f"{piece}_chars": f"length({piece})" for piece in ("header", "body")}
+    sizes |= {f"{piece}_tokens": f"length({piece}_ids) DIV {_ID_BYTES}" for piece in ("header", "body")}
+    return stored(tokenized.select("*", *named(**sizes)))
+
+
+def _without_markers(text: str, template: Template) -> str:
+    """Markers that already have backslashes there get one more, so that different texts stay different."""
+    beginnings = (rf"\Q{marker[0]}\E(?=\\*\Q{marker[1:]}\E)" for marker in (template.opening, template.closing))
+    with_backslash = literal(r"$0\\")
+    return f"regexp_replace({text}, {literal('|'.join(beginnings))}, {with_backslash})"
+
+
+def _placed_views(said: DataFrame, participants: DataFrame, renderer: Renderer) -> DataFrame:
+    """For each part and participant, where the part begins in their view, from the sizes of the turns alone."""
+    whole = named(size="sum(header_chars + body_chars)", tokens="sum(header_tokens + body_tokens)")
+    gained = named(
+        own_chars=f"sum({len(renderer.own_header)} - header_chars)",
+        own_tokens=f"sum({len(renderer.own_header_ids) // _ID_BYTES} - header_tokens)",
     )
-    body = f"concat(said.text, {literal(template.footer)}) AS body"
-    rendered = f"transform(turns, said -> struct({header} AS header, {body}, said.speaker = participant AS own))"
-    return views.selectExpr("conversation.conv_id", "participant", "part", f"{rendered} AS turns").selectExpr(
-        "conv_id",
-        "participant",
-        "part",
-        "size(turns) AS n_turns",
-        "array_join(transform(turns, said -> concat(said.header, said.body)), '') AS text",
-        f"{_loss_spans('turns')} AS loss_spans",
+    view = ["conversation", "part", "speaker"]
+    seen = join_lookup(said.groupBy("conversation", "part").agg(*whole), participants, ["conversation"], "inner")
+    views, totals = measured(seen.join(said.groupBy(view).agg(*gained), view, "left"), rows="count(*)")
+    placed = Series.measure(views, ["conversation", "speaker"], ["part"], row_count=totals["rows"]).scan(
+        views,
+        char_start=sum_before("size + nvl(own_chars, 0)"),
+        token_start=sum_before("tokens + nvl(own_tokens, 0)"),
+        next_part=following("part"),
     )
-
-
-def with_token_masks(views: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add ``ids`` as little-endian uint32 and a ``loss_mask`` with a byte per id, 1 inside the loss spans.
-
-    The stretches between span boundaries are encoded apart, so no token is half masked. The encoder's end id
-    closes each row and carries no loss.
-    """
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, max_bytes=_ENCODING_BYTES):
-            stretches = []
-            for text, spans in zip(chunk["text"].to_pylist(), chunk["loss_spans"].to_pylist()):
-                cuts = [0, *(bound for span in spans for bound in span.values()), len(text)]
-                stretches += [text[start:end] for start, end in zip(cuts, cuts[1:])]
-            _, ids, offsets = zip(*encoder.encode([pa.record_batch({"text": stretches})]))
-            lengths = np.concatenate([np.diff(part) for part in offsets])
-            counts = 2 * pc.list_value_length(chunk["loss_spans"]).to_numpy() + 1
-            inner = ranges(0, counts) < np.repeat(counts - 1, counts)
-            ids = np.delete(np.concatenate(ids), np.cumsum(lengths)[inner] - 1).astype("<u4")
-            mask = np.repeat((ranges(0, counts) % 2).astype(np.uint8), lengths - inner)
-            rows = offsets_of(lengths - inner)[offsets_of(counts)]
-            yield chunk.append_column("ids", to_binary(ids, rows)).append_column("loss_mask", to_binary(mask, rows))
-
-    views = views.drop("ids", "loss_mask")
-    schema = StructType(list(views.schema)).add("ids", BinaryType()).add("loss_mask", BinaryType())
-    return views.mapInArrow(tokenize, schema)
-
-
-def _parts(said: DataFrame, part_chars: int) -> DataFrame:
-    """Each ``part`` of each conversation with its ``turns`` in order."""
-    keyed = said.selectExpr("*", "xxhash64(speaker, text) AS tie")
-    series = Series.measure(keyed, ["conversation"], ["turn", "tie"])
-    placed = series.scan(keyed.distinct(), chars_before=sum_before(f"length(text) + {_CHARS_PER_TURN}"))
-    grouped = placed.groupBy("conversation", *named(part=f"chars_before DIV {part_chars}"))
-    return grouped.agg(*named(turns="sort_array(collect_list(struct(chars_before, speaker, text)))"))
-
-
-def _loss_spans(turns: str) -> str:
-    start, end = "done.chars + length(said.header)", "done.chars + length(said.header) + length(said.body)"
-    spans = f"if(said.own, array_append(done.spans, struct({start} AS start, {end} AS end)), done.spans)"
-    nothing = "struct(0 AS chars, cast(array() AS array<struct<start: int, end: int>>) AS spans)"
-    return f"aggregate({turns}, {nothing}, (done, said) -> struct({end} AS chars, {spans} AS spans)).spans"
+    return placed.selectExpr(*view, "size", "char_start", "token_start", "next_part IS NULL AS is_last")

@@ -19,6 +19,7 @@ QUERIES = {
         queries.license_labels,
         queries.rule_verdicts,
         queries.secret_spans,
+        queries.rendered_dialogues,
         queries.dialogue_views,
     )
 }

@@ -126,10 +126,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dialogue_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def rendered_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation from the view of each participant, as text with loss spans and as ids with a mask."""
-    views = chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
-    return chat.with_token_masks(views, load_encoder("byte_bpe_50k.json", end_id=50_256, specials_as_text=True))
+    encoder = load_encoder("byte_bpe_50k.json", end_id=50_256, specials_as_text=True)
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"), encoder)
+
+
+def dialogue_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and a digest of each participant's view of each whole conversation."""
+    return chat.view_digests(rendered_dialogues(spark, data_dir))
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
