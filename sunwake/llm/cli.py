@@ -18,6 +18,7 @@ QUERIES = {
         queries.benchmark_overlap,
         queries.license_labels,
         queries.rule_verdicts,
+        queries.rule_ablations,
         queries.secret_spans,
         queries.rendered_dialogues,
         queries.dialogue_views,

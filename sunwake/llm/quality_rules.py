@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from sunwake.functions.sql import array, bind, literal, named
 from sunwake.llm.corpus import texts
+from sunwake.operators.joins import broadcast_if_few
 
 REPEAT_WINDOW = 5
 
@@ -65,10 +66,10 @@ STANDARD = Policy(
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, the measurements that `RULES` use, and ``failures`` with a bit per failed rule.
+    """Per row, repeated or not: ``doc_id``, the measurements that `RULES` use, and ``failures``, a bit per rule.
 
-    Words are separated by ASCII white space, and only lines with a word count. An empty text measures 0
-    throughout and fails ``too_short`` alone.
+    Words are separated by ASCII white space, and only lines with a word count. A text of any length is measured
+    whole; a null or empty one measures 0 throughout and fails ``too_short`` alone. Other columns are ignored.
     """
     parts = texts(docs).selectExpr(
         "doc_id",
@@ -121,6 +122,19 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
+def explain_rejections(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """As `apply_policy` on a stored ledger, with the rule that a document is lost to and what that rule costs.
+
+    ``decisive_rule`` is the first rule without which the policy would keep the document, and ``regained`` is the
+    number of documents in the whole ledger that would come back with it. Both are null if there is no such rule.
+    """
+    cases = (f"WHEN {policy.keeps(f'failures & ~{bit}L')} THEN {literal(name)}" for name, bit in BITS.items())
+    judged = apply_policy(ledger.drop("decisive_rule", "regained"), policy)
+    decided = judged.selectExpr("*", f"CASE WHEN kept THEN null {' '.join(cases)} END AS decisive_rule")
+    costs = broadcast_if_few(ablations(ledger, policy).selectExpr("rule AS decisive_rule", "regained"), len(RULES))
+    return decided.join(costs, "decisive_rule", "left").select(*decided.columns, "regained")
+
+
 def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     """The ``count`` of documents by ``kept_before`` and ``kept_after`` a change of policy."""
     return ledger.groupBy(*named(kept_before=old.keeps(), kept_after=new.keeps())).count()

@@ -19,6 +19,7 @@ from sunwake.llm import (
     secrets,
     token_files,
 )
+from sunwake.llm.corpus import stored
 from sunwake.llm.tokenizing import load_encoder
 from sunwake.sources.dataset import read_spread, read_table
 from sunwake.sources.scratch import scratch_path
@@ -103,13 +104,18 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measurements, whether the minimal policy fails it and whether the standard one keeps it."""
-    judged = quality_rules.apply_policy(quality_rules.build_ledger(_documents(spark, data_dir)))
+    """Each document's measurements, whether the minimal policy fails it, and the standard one's verdict and reason."""
+    judged = quality_rules.explain_rejections(_stored_ledger(spark, data_dir))
     leading = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = f"NOT {quality_rules.MINIMAL.keeps()} AS base_failed"
     return judged.selectExpr(*leading, base_failed, "kept", f"* EXCEPT ({', '.join(leading)}, kept)")
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, how many documents fail it and how many the standard policy loses to it alone."""
+    return quality_rules.ablations(_stored_ledger(spark, data_dir))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's findings as ``kind:start:end``, with counts and a checksum of those of the basic detectors."""
 
@@ -144,3 +150,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "documents")
+
+
+def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored(quality_rules.build_ledger(_documents(spark, data_dir)))

@@ -1,9 +1,10 @@
+import random
 import re
 from collections import Counter
 from dataclasses import replace
 
 from sunwake.llm.quality_rules import BITS, MINIMAL, STANDARD, ablations, apply_policy, build_ledger, compare_policies
-from sunwake.llm.queries import rule_verdicts
+from sunwake.llm.queries import rule_ablations, rule_verdicts
 from tests.llm.corpora import frame, prose, read_pairs, spaced_words, windows
 from tests.support import assert_same_rows, plan_of
 
@@ -19,6 +20,8 @@ SPOILT = {
     "bullet_lines": "".join(f"- {prose(seed, 9)}\n" for seed in range(9)),
     "trailing_ellipses": "".join(f"{prose(seed, 9)}...\n" for seed in range(9)),
     "broken_encoding": prose(1, 40).replace("é", "\N{REPLACEMENT CHARACTER}"),
+    "few_distinct_words": " ".join(f"word{draw}" for draw in random.Random(0).choices(range(12), k=150)),
+    "menu_separators": " | ".join(f"{prose(seed, 1)}-section {prose(-seed, 1)}-page" for seed in range(1, 12)),
 }
 
 
@@ -32,6 +35,11 @@ def brute_force(doc_id, text) -> tuple:
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered), failed
 
 
+def keeps(failures: int) -> bool:
+    failed = {name for name, bit in BITS.items() if failures & bit}
+    return failed.isdisjoint(STANDARD.required) and len(failed & {*STANDARD.advisory}) <= 1
+
+
 def test_measurements_equal_brute_force(spark, corpus):
     rows = rule_verdicts(spark, corpus).collect()
     assert_same_rows([row[:7] for row in rows], [brute_force(*doc) for doc in read_pairs(corpus)])
@@ -45,7 +53,26 @@ def test_the_further_rules_agree_with_the_labels(spark, corpora):
     assert outcomes[1, False] < 0.02 * outcomes[1, True] and outcomes[0, False] > outcomes[0, True]
 
 
+def test_verdicts_and_ablations_follow_from_the_stored_ledger(spark, corpus):
+    verdicts = rule_verdicts(spark, corpus)
+    assert "regexp_extract_all" not in plan_of(verdicts)
+    rows = verdicts.collect()
+    saving = [[name for name, bit in BITS.items() if keeps(row.failures & ~bit) and not row.kept] for row in rows]
+    regained = Counter(name for names in saving for name in names)
+    assert [row.kept for row in rows] == [keeps(row.failures) for row in rows]
+    assert [row[-2:] for row in rows] == [(names[0], regained[names[0]]) if names else (None, None) for names in saving]
+    expected = [(name, sum(bool(row.failures & bit) for row in rows), regained[name]) for name, bit in BITS.items()]
+    assert_same_rows(rule_ablations(spark, corpus).select("rule", "failed", "regained"), expected if rows else [])
+
+
+def test_always_with_names_the_rules_that_never_fail_apart(spark):
+    ledger = spark.createDataFrame(zip([0, 0b0011, 0b0111, 0b0110, 0b1000]), ["failures"])
+    found = {row.rule: row.always_with for row in ablations(ledger).collect()}
+    assert [found[name] for name in BITS] == [0b0010, 0, 0b0010, 0, *[None] * 8]
+
+
 def test_each_rule_sets_its_own_bit(spark):
+    assert SPOILT.keys() == BITS.keys()
     docs = [(0, prose(1, 40)), (BITS["too_short"], None), *((BITS[name], text) for name, text in SPOILT.items())]
     assert_same_rows(build_ledger(frame(spark, docs)).select("doc_id", "failures"), [(bit, bit) for bit, _ in docs])
 
