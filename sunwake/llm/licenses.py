@@ -26,7 +26,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 
     A detection has the number of its ``rule`` and spans the words from ``start`` to before ``end``. It is
     ``suppressed`` inside another of at least its priority, as "General Public License" is inside "Lesser General
-    Public License". The score is the highest priority divided by 100; an empty text has no labels and scores 0.
+    Public License". The score is the highest priority divided by 100; a null or empty text has no labels and
+    scores 0. Texts of any length are scanned whole, repeated rows each get their result, and other columns are ignored.
     """
     schema = f"doc_id long, n_words long, detections array<{from_arrow_type(DETECTION).simpleString()}>"
     match = partial(scan, rules=load_rules() if rules is None else list(rules))

@@ -1,3 +1,5 @@
+import re
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -53,6 +55,20 @@ def test_every_match_of_a_rule_has_one_of_its_keywords(data, rule):
     assert set(data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" ")) & set(rule.keywords)
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.data(), st.lists(st.sampled_from(RULES), max_size=4))
+def test_what_stands_equals_trying_every_rule_against_every_other(data, rules):
+    text = " ".join(data.draw(st.from_regex(rule.pattern, fullmatch=True)) for rule in rules)
+    line = f" {' '.join(plain_words(text))} "
+    hits = sorted(
+        (line.count(" ", 0, match.start()), -line.count(" ", 0, match.end()), -rule.priority, number)
+        for number, rule in enumerate(RULES)
+        for match in re.finditer(f" (?:{rule.pattern})(?= )", line, re.ASCII)
+    )
+    free = [hit for hit in hits if not any(other < hit and other[1] <= hit[1] and other[2] <= hit[2] for other in hits)]
+    assert standing(text) == [(RULES[number].label, start, -end) for start, end, _, number in free]
+
+
 def test_base_phrases_equal_brute_force(spark, corpus):
     expected = []
     for doc_id, text in read_pairs(corpus):

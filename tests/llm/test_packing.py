@@ -51,6 +51,21 @@ def test_a_plan_has_one_place_for_every_piece(data, capacity):
     assert placed == histogram
 
 
+def fewest_sequences(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    """Try every sequence for every piece."""
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    added = {(*loads[:place], load + first, *loads[place + 1 :]) for place, load in enumerate((*loads, 0))}
+    return min(fewest_sequences(rest, capacity, own) for own in added if max(own) <= capacity)
+
+
+def test_tiny_inputs_take_at_most_one_sequence_more_than_the_best_packing_and_mostly_none():
+    draws = [np.random.default_rng(seed).integers(1, 17, 8).tolist() for seed in range(200)]
+    spare = Counter(sequence_count(plan_layouts(Counter(own), 16)) - fewest_sequences(own, 16) for own in draws)
+    assert spare.keys() <= {0, 1} and spare[1] <= 4
+
+
 def test_patterns_beat_best_fit_where_it_is_short_sighted():
     histogram = {4: 600, 3: 1200}
     assert sequence_count(best_fit([], Counter(histogram), 10)) == 700

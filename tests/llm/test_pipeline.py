@@ -1,6 +1,8 @@
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 
 import corpus_pipeline
 from sunwake.llm.corpus import stored
@@ -8,9 +10,10 @@ from sunwake.llm.queries import quality_scores
 from sunwake.llm.tokenizing import load_encoder
 from sunwake.sources.dataset import read_table
 from tests.llm import test_decontamination
-from tests.llm.corpora import UNRULY_DOCS, frame, read_pairs
+from tests.llm.corpora import ITEMS, UNRULY_DOCS, frame, read_pairs
 from tests.llm.test_jaccard_join import brute_force_components
 from tests.llm.test_packing import assert_packed
+from tests.support import assert_same_rows, files_below
 
 
 def run_stages(spark, docs, data_dir) -> list[list]:
@@ -47,5 +50,28 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, corpora):
     assert len(masked) == sum(piece.piece == 0 for piece in pieces) > 0
 
 
+def test_each_stage_keeps_the_right_odd_rows(spark, corpora):
+    docs, odd = frame(spark, UNRULY_DOCS), corpora["odd"]
+    good, distinct, clean, masked, pieces = (stage(spark, docs, odd).collect() for _, stage in corpus_pipeline.STAGES)
+    assert all(set(row[2:]) == {"extra"} for row in (*good, *distinct, *clean, *masked))
+    predicted = [row[:1] for row in quality_scores(spark, odd).collect() if row.predicted]
+    assert 0 < len(predicted) < len(UNRULY_DOCS)
+    assert_same_rows([row[:1] for row in good], predicted)
+    assert_same_rows([row[:2] for row in distinct], {doc for doc in UNRULY_DOCS if doc[0] not in (5, 11, 12, 15)})
+    quoting = [doc for doc in UNRULY_DOCS if doc[0] == 16 or doc[1] == ITEMS[0][1]]
+    assert_same_rows([*(row[:2] for row in clean), *quoting], UNRULY_DOCS)
+    assert_same_rows([row[:2] for row in masked if row.doc_id != 18], [doc for doc in UNRULY_DOCS if doc[0] != 18])
+    assert ["ab12" in row.text for row in masked if row.doc_id == 18] == [False, False]
+    assert_same_rows([row[:1] for row in pieces if row.piece == 0], [doc[:1] for doc in UNRULY_DOCS])
+
+
+def test_a_run_leaves_no_copy_of_the_texts_behind(spark, corpora):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = files_below(shared)
+    assert corpus_pipeline.run(spark, corpora["odd"]).count()
+    left = [path for path in files_below(shared) - before if path.suffix == ".parquet"]
+    assert left and not any("text" in pq.read_schema(path).names for path in left)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, corpora):
     assert corpus_pipeline.run(spark, corpora["empty"]).collect() == []

@@ -3,7 +3,7 @@ import random
 import re
 
 from sunwake.llm.queries import secret_spans
-from sunwake.llm.secrets import find_secrets, redact_secrets
+from sunwake.llm.secrets import DETECTORS, find_secrets, redact_secrets
 from tests.llm.corpora import frame, read_pairs, write_corpus
 from tests.support import assert_same_rows
 
@@ -48,6 +48,33 @@ def test_positions_hold_among_overlaps_failed_matches_and_wide_characters(spark,
     assert_basic_findings(spark, write_corpus(tmp_path, [*docs, (-1, f"{HEX} user=ann " * 3_000)], {}))
 
 
+def brute_force_findings(text: str, reach: int) -> list[tuple]:
+    """Every part is held against every other one."""
+    breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*(?:\n\s*|(?=\[[\w .-]+\]))", text)]
+    parts = [
+        (detector, *match.span(detector.group), sum(place <= match.start(detector.group) for place in breaks))
+        for detector in DETECTORS
+        for match in re.finditer(detector.pattern, text, re.ASCII)
+        if len(match[detector.group]) >= detector.min_length
+    ]
+    findings = []
+    for own, start, end, scope in parts:
+        others = [(other, first, last) for other, first, last, its_scope in parts if its_scope == scope]
+        gaps = [max(a - end, start - b) for other, a, b in others if (own.role == "secret") != (other.role == "secret")]
+        linked = any(0 <= gap <= reach for gap in gaps)
+        if own.strong or linked and not any(other.strong and a <= start and end <= b for other, a, b in others):
+            findings.append((own.kind, start, end, linked))
+    return findings
+
+
+def test_linking_equals_a_comparison_of_all_parts(spark):
+    parts = [ACCESS, OPAQUE, HEX, "user=ann", "pwd=h!2x", "token=abc123", "host: db.example", "db://bo:s3@h.example:5"]
+    fillers, draw = [" ", ";", "\n", "\n \n", "\n[next]\n", " 😀 ", " " * 39, " " * 41], random.Random(1)
+    texts = ["".join(draw.choice(parts) + draw.choice(fillers) for _ in range(number % 9)) for number in range(400)]
+    expected = [(doc_id, *found) for doc_id, text in enumerate(texts) for found in brute_force_findings(text, 40)]
+    assert_same_rows(find_secrets(frame(spark, [*enumerate(texts)]), reach=40).drop("text_key", "rank"), expected)
+
+
 def test_weak_parts_are_reported_only_beside_their_complement(spark):
     cases = {
         f"blob {OPAQUE}": [],
