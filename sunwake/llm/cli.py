@@ -22,6 +22,7 @@ QUERIES = {
         queries.secret_spans,
         queries.rendered_dialogues,
         queries.dialogue_views,
+        queries.archived_pages,
     )
 }
 

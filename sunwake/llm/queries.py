@@ -1,7 +1,7 @@
 """Each operator with production settings on a dataset folder, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations``. Bulky outputs such as ids and
-texts are reduced to counts and checksums, so that two runs are easy to compare.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``conversations``, ``pages`` and ``embeddings``. Bulky
+outputs such as ids and texts are reduced to counts and checksums, so that two runs are easy to compare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from sunwake.llm import (
     repeats,
     secrets,
     token_files,
+    warc,
 )
 from sunwake.llm.corpus import stored
 from sunwake.llm.tokenizing import load_encoder
@@ -143,6 +144,16 @@ def dialogue_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.view_digests(rendered_dialogues(spark, data_dir))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, read them back, and give each one's kind of record and payload digest."""
+    path = scratch_path(spark, "crawl")
+    warc.write_warc(read_table(spark, data_dir, "pages"), path)
+    digests = ("bigint(length(payload)) AS payload_bytes", "sha2(payload, 256) AS payload_digest")
+    records = warc.read_warc(spark, path).selectExpr("page_id", "record_type", "record_id", "original_id", *digests)
+    resolved = warc.resolve_revisits(stored(records), "payload_bytes", "payload_digest")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that a model may learn from."""
     return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
