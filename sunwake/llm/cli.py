@@ -23,6 +23,7 @@ QUERIES = {
         queries.rendered_dialogues,
         queries.dialogue_views,
         queries.archived_pages,
+        queries.token_alignments,
     )
 }
 

@@ -75,6 +75,12 @@ class Encoder:
         tokenizer.encode_special_tokens = self.specials_as_text
         return tokenizer
 
+    def spellings(self) -> pa.Array:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        tokenizer, byte_of = self.tokenizer(), {ord(letter): byte for byte, letter in enumerate(_ALPHABET)}
+        entries = (tokenizer.id_to_token(token_id) or "" for token_id in range(self.vocabulary_size))
+        return pa.array((entry.translate(byte_of).encode("latin-1", "replace") for entry in entries), pa.binary())
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The parts of the texts, at least one each, and where those of each text begin.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunwake.functions.sql import literal
 from sunwake.llm import (
+    alignment,
     chat,
     decontamination,
     jaccard_join,
@@ -20,7 +21,7 @@ from sunwake.llm import (
     token_files,
     warc,
 )
-from sunwake.llm.corpus import stored
+from sunwake.llm.corpus import stored, workspace
 from sunwake.llm.tokenizing import load_encoder
 from sunwake.sources.dataset import read_spread, read_table
 from sunwake.sources.scratch import scratch_path
@@ -154,6 +155,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the whole corpus."""
+    aligner = alignment.load_aligner("byte_bpe_50k.json", "piece_bpe_32k.model")
+    with workspace() as keep:
+        aligned = alignment.align(_documents(spark, data_dir), aligner, keep)
+        bitmaps = keep(alignment.pair_bitmaps(aligned))
+        scores = alignment.link_scores(bitmaps, alignment.pair_counts(bitmaps), keep)
+        counts = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+        digest = "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+        scored = alignment.with_groups(aligned).selectExpr("serial", *counts, digest).join(scores, "serial", "left")
+        return stored(scored.select(*counts, "n_best", "count_sum", "groups_sha256").fillna(0, ["n_best", "count_sum"]))
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that a model may learn from."""
     return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
