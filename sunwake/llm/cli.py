@@ -24,6 +24,7 @@ QUERIES = {
         queries.dialogue_views,
         queries.archived_pages,
         queries.token_alignments,
+        queries.whitened_embeddings,
     )
 }
 

@@ -20,6 +20,7 @@ from sunwake.llm import (
     secrets,
     token_files,
     warc,
+    whitening,
 )
 from sunwake.llm.corpus import stored, workspace
 from sunwake.llm.tokenizing import load_encoder
@@ -168,6 +169,22 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
         return stored(scored.select(*counts, "n_best", "count_sum", "groups_sha256").fillna(0, ["n_best", "count_sum"]))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's coordinate on each of the 16 principal axes of the distinct ones, scaled to a variance of 1."""
+    vectors = whitening.quantize(read_table(spark, data_dir, "embeddings"))
+    fitted = whitening.fit_whitening(vectors)
+    coordinates = whitening.whiten(vectors, fitted).selectExpr("*", "posexplode(whitened) AS (place, coordinate)")
+    return coordinates.selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{fitted.centre.count}L AS n",
+        "deviation",
+        "coordinate AS whitened",
+        f"double({literal(fitted.explained.tolist())}[place]) AS explained",
+        f"{literal(fitted.identity_error)} AS identity_error",
+    )
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that a model may learn from."""
     return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
