@@ -12,7 +12,7 @@ from sunwake.jobs.upgrade import upgrade_catalog
 from sunwake.layout import STATE_COLUMNS, pack_signals
 from sunwake.sources.scratch import checkpointed
 from sunwake.sources.store import Store
-from sunwake.streaming.latest import follow_records, publish_changes
+from sunwake.streaming.latest import merge_batches, publish_changes
 from sunwake.streaming.replay import inbox, replay
 
 HANDOVER_MS = epoch_ms("2025-06-16T00:00:00Z")
@@ -50,9 +50,9 @@ def stream_across_upgrade(
     early, late = _split(records, handover_ms)
     create_latest(store, old, latest)
     with inbox(store.spark) as arrivals:
-        arrivals.play(early, "seq", partial(follow_records, store=store, catalog=old), deliveries=deliveries)
+        arrivals.play(early, "seq", partial(merge_batches, store=store, catalog=old), deliveries=deliveries)
         upgrade_catalog(store, old, new)
-        arrivals.play(late, "seq", partial(follow_records, store=store, catalog=new), deliveries=deliveries)
+        arrivals.play(late, "seq", partial(merge_batches, store=store, catalog=new), deliveries=deliveries)
     return pack_signals(store.latest.read(), *STATE_COLUMNS)
 
 

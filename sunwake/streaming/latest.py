@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sunwake.catalog import Catalog
 from sunwake.functions.sql import literal
 from sunwake.jobs.setup import create_latest
-from sunwake.jobs.state import publish_records, save_changes, start_publishing, stored_rows
+from sunwake.jobs.state import merge_records, publish_records, save_changes, start_publishing, stored_rows
 from sunwake.jobs.upgrade import upgrade_catalog
 from sunwake.jobs.upload import merge_latest, state_columns
 from sunwake.layout import PRESENT, TIMESTAMP, UPDATED_AT, in_catalog
@@ -46,6 +46,13 @@ def follow_records(
     return run.start_aggregation(cells, handle)
 
 
+def merge_batches(
+    records: DataFrame, run: Run, store: Store, catalog: Catalog | None = None, *, wall_clock: bool = False
+) -> StreamingQuery:
+    """As `follow_records`, without a memory: ``seq`` orders the records of a batch, and a later batch always wins."""
+    return run.start(_prepared(records, catalog, wall_clock), lambda batch, label: merge_records(batch, store, label))
+
+
 def publish_changes(
     records: DataFrame, run: Run, store: Store, catalog: Catalog | None = None, *, wall_clock: bool = False
 ) -> StreamingQuery:

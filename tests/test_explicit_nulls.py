@@ -7,9 +7,10 @@ from functools import partial
 import pytest
 
 from sunwake.jobs.setup import create_latest
-from sunwake.jobs.state import merge_records, publish_records, start_publishing
-from sunwake.layout import PRESENT
+from sunwake.jobs.state import merge_records, start_publishing
+from sunwake.layout import PRESENT, latest_schema, no_rows
 from sunwake.operators.state import change_rows, last_changes, latest_state, upsert
+from sunwake.plans.streams.handovers import batch_then_stream
 from sunwake.streaming.latest import follow_records, publish_changes
 from tests.support import SMALL_CATALOG, assert_same_rows, records_of, tuples
 
@@ -65,12 +66,12 @@ def test_merging_equals_a_fold_of_dictionaries_even_with_a_busy_device(spark, sm
     assert_same_rows(shown(change_rows(first, rest), "change_type"), changes[2:])
 
 
-def test_a_batch_and_a_restarted_stream_publish_every_record(spark, store, deliver):
+def test_a_batch_and_a_restarted_stream_publish_every_record(spark, store):
     changes, state = dictionary_fold(random_log(60))
     records = records_of(spark, *random_log(60))
-    publish_records(records.where("seq < 20"), store)
-    for delivery in ("seq BETWEEN 20 AND 39", "seq >= 40"):
-        deliver(publish_changes, records.where(delivery))
+    stages = batch_then_stream(store, no_rows(spark, latest_schema(SMALL_CATALOG)), records, 20_000, deliveries=2)
+    after_batch = stages.where("stage = 'batch'").selectExpr("id", "unix_seconds(updated_at)", "timestamp")
+    assert_same_rows(after_batch, [row[:3] for row in dictionary_fold(random_log(60)[:20])[1]])
     assert store.latest.read().dtypes[3:] == [(f.name, f.dataType.simpleString()) for f in SMALL_CATALOG.fields]
     assert_same_rows(shown(store.changes.read(), "change_type"), changes)
     assert_same_rows(shown(store.latest.read()), state)

@@ -11,6 +11,8 @@ from sunwake.jobs.setup import set_up
 from sunwake.jobs.state import merge_records
 from sunwake.jobs.upgrade import converted, upgrade_catalog
 from sunwake.layout import in_catalog, latest_schema
+from sunwake.operators.state import latest_state
+from sunwake.plans.streams.handovers import stream_across_upgrade
 from sunwake.sources.store import Store
 from sunwake.sources.tables import Table
 from sunwake.streaming.latest import follow_changes, follow_records, publish_changes, switch_catalog
@@ -109,6 +111,14 @@ def test_a_stream_remembers_which_values_are_newest_across_an_upgrade(spark, sto
     assert tuples(state) == [(1, 1, 2, 1, 2)]
 
 
+def test_after_the_handover_later_arrivals_win_and_added_signals_are_stored(spark, store):
+    latest = latest_state(records_of(spark, FULL))
+    records = records_of(spark, {"soc": 1.0}, {"device_id": "b", "speed": 2.0}, {"speed": 3.0, "soc": 3.0})
+    stream_across_upgrade(store, latest, records.withColumn("seq", -records.seq), OLD, NEW, handover_ms=2_000)
+    expected = [("a", None, 2.5, 4.0), ("b", None, None, None), ("latest", 3.0, 3.0, None)]
+    assert_same_rows(store.latest.read().select("id", "speed", "soc", "fan_speed"), expected)
+
+
 def test_a_running_stream_and_its_subscriber_go_on_under_the_new_catalog(spark, filled, tmp_path):
     mirror, subscriber = Store(spark, tmp_path / "mirror"), Run(tmp_path / "subscriber")
     follow_changes(filled, subscriber, mirror).awaitTermination()
