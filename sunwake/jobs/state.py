@@ -14,6 +14,8 @@ from sunwake.layout import CHANGE_SCHEMA, PRESENT, conformed, device_key, no_row
 from sunwake.operators.state import as_updates, change_rows, first_offers, last_changes, last_supplied, merged_changes
 from sunwake.sources.store import Store
 
+_ONE_CHANGE_PER_DEVICE = ("seed", "merge")
+
 
 def start_publishing(store: Store, records: DataFrame | None = None) -> None:
     """Have every later write to the latest state published. Without a state yet, some ``records`` give its columns."""
@@ -39,7 +41,8 @@ def save_changes(changes: DataFrame, store: Store, writer: str, label: str | Non
         write_no = store.changes.notes()["write_no"] + 1
         stamped = changes.withColumns({"writer": F.lit(writer), "write_no": F.lit(write_no)})
         fields = [*CHANGE_SCHEMA, *(field for field in changes.schema if field.name not in CHANGE_SCHEMA.names)]
-        changes = last_changes(store.changes.appended(conformed(stamped, fields), label, write_no=write_no))
+        changes = store.changes.appended(conformed(stamped, fields), label, write_no=write_no)
+        changes = changes if writer in _ONE_CHANGE_PER_DEVICE else last_changes(changes)
         notes["write_no"] = store.changes.notes()["write_no"]
     store.latest.write(changes.drop(*CHANGE_SCHEMA.names), "append", label, lambda: notes)
 

@@ -4,8 +4,9 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -111,4 +112,9 @@ class Folder:
         return self._hadoop_path(self.child(name))
 
     def _java(self, name: str) -> JavaClass:
-        return getattr(self.spark._jvm, f"org.apache.{name}")
+        return _apache_class(self.spark._jvm, name)
+
+
+@cache
+def _apache_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, f"org.apache.{name}")
