@@ -2,8 +2,9 @@
 
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -38,6 +39,23 @@ def task_count(spark: SparkSession, at_most: int = sys.maxsize) -> int:
     return max(spark.sparkContext.defaultParallelism, min(configured, at_most))
 
 
+def release_native_memory(spark: SparkSession) -> None:
+    """Have the driver's JVM hand the native memory that it has freed back to the system, if it can.
+
+    Compiling the code for many plans leaves hundreds of megabytes with the C allocator, outside the heap, and these
+    count against a container's limit. ``-XX:TrimNativeHeapInterval`` does the same for those who set JVM options.
+    """
+    java = spark._jvm.java.lang
+    with suppress(Py4JError):
+        arguments = spark.sparkContext._gateway.new_array(java.Object, 4)
+        arguments[0] = spark._jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        arguments[1] = "systemTrimNativeHeap"
+        # The bean server's own class is not public, so the method is taken from its interface.
+        methods = java.Class.forName("javax.management.MBeanServerConnection").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        invoke.invoke(java.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 @contextmanager
 def unless_set(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Use a setting for a while if the session has none of its own."""
