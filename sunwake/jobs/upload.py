@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from sunwake.catalog import Catalog
 from sunwake.functions.parsing import trimmed
-from sunwake.functions.sql import finite, literal, named, quoted
+from sunwake.functions.sql import finite, literal, named
 from sunwake.functions.times import floor_div
 from sunwake.jobs.setup import create_latest
 from sunwake.jobs.state import save_changes, stored_rows
 from sunwake.layout import REQUIRED_TIMESTAMP, TIMESTAMP, UPDATED_AT, device_key
 from sunwake.operators.conform import LogFormat
 from sunwake.operators.log_audits import RECORD_COUNTS, dropped_columns, file_outcomes
-from sunwake.operators.state import boxed_changes, last_cells, upsert_cells
+from sunwake.operators.state import box, boxed_changes, last_cells, upsert_cells
 from sunwake.sources.loads import LoadReport
 from sunwake.sources.logs import LogFolder
 from sunwake.sources.scratch import cached, checkpointed
@@ -164,13 +164,9 @@ def _totals(outcomes: DataFrame) -> tuple[LoadReport, int]:
 
 def _after_each_record(state: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
     """One change per record."""
-    boxes = (
-        f"if(numbers[{slot}] IS NULL, null, struct(cast({finite(f'numbers[{slot}]')} AS "
-        f"{field.dataType.simpleString()}) AS value)) AS {quoted(field.name)}"
-        for slot, field in enumerate(catalog.fields)
-    )
-    timestamp = f"struct({floor_div('stamp_us', 1_000)} AS value) AS timestamp"
-    updated_at = "struct(timestamp_micros(stamp_us) AS value) AS updated_at"
+    numbers = [f"numbers[{slot}]" for slot in range(len(catalog))]
+    boxes = (box(field, finite(number), f"{number} IS NOT NULL") for field, number in zip(catalog.fields, numbers))
+    timestamp, updated_at = box(TIMESTAMP, floor_div("stamp_us", 1_000)), box(UPDATED_AT, "timestamp_micros(stamp_us)")
     writes = records.selectExpr("id", "seq", "file_id", "line_no", timestamp, updated_at, *boxes)
     return boxed_changes(state, writes, [TIMESTAMP, UPDATED_AT, *catalog.fields], ["seq", "line_no"])
 

@@ -19,6 +19,10 @@ from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, literal, named,
 from sunwake.layout import CHANGE_ORDER, CHANGE_SCHEMA, HISTORY_SIGNALS, PRESENT, conformed, device_key, signal_fields
 from sunwake.operators.series import POSITION, Series, latest, max_before
 
+# The types that a double cannot hold.
+_WIDE = (LongType(), TimestampType())
+_CLEARED = "1e300D"
+
 
 def as_updates(records: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Records as ``seq`` and a state row. Given the ``state``, they have its signals and then any new ones."""
@@ -112,7 +116,7 @@ def _supplied_cells(updates: DataFrame, fields: Sequence[StructField]) -> DataFr
         f"unix_micros({quoted(field.name)})" if field.dataType == TimestampType() else quoted(field.name)
         for field in fields
     ]
-    wide = [slot for slot, field in enumerate(fields) if field.dataType in (LongType(), TimestampType())]
+    wide = [slot for slot, field in enumerate(fields) if field.dataType in _WIDE]
     whole = f"CASE slot {' '.join(f'WHEN {slot} THEN whole{slot}' for slot in wide)} END"
     return (
         updates.selectExpr(
@@ -178,33 +182,43 @@ def change_rows(state: DataFrame, records: DataFrame) -> DataFrame:
     fields = _written_fields(updates)
     if PRESENT not in updates.columns:
         return _after_each(state, updates, ["seq"], [field.name for field in fields])
-    boxes = (
-        f"if({_is_supplied(slot, name)}, struct({name} AS value), null) AS {name}"
-        for slot, name in enumerate(quoted(field.name) for field in fields)
-    )
+    names = [quoted(field.name) for field in fields]
+    boxes = (box(field, names[slot], _is_supplied(slot, names[slot])) for slot, field in enumerate(fields))
     writes = updates.selectExpr("*", _listed_slots(fields)).selectExpr("seq", "id", *boxes)
     return boxed_changes(state, writes, fields, ["seq"])
 
 
+def box(field: StructField, value: str, supplied: str = "true") -> str:
+    """A field's column in the form that `boxed_changes` takes: null only where it is not supplied.
+
+    A supplied null is a double that no narrower type holds. Only 64-bit values need a struct, which is far slower.
+    """
+    in_struct = f"struct(cast({value} AS {field.dataType.simpleString()}) AS value)"
+    boxed_value = in_struct if field.dataType in _WIDE else f"coalesce(double({value}), {_CLEARED})"
+    return f"if({supplied}, {boxed_value}, null) AS {quoted(field.name)}"
+
+
 def boxed(writes: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """Replace each write's list of ``cells`` with a column per field, in the form that `boxed_changes` takes."""
-    boxes = (
-        f"if(_places[{slot}] < 0, null, struct({_new_value(slot, field)} AS value)) AS {quoted(field.name)}"
-        for slot, field in enumerate(fields)
-    )
+    """Replace each write's list of ``cells`` with a `box` per field."""
+    boxes = (box(field, _new_value(slot, field), f"_places[{slot}] >= 0") for slot, field in enumerate(fields))
     return _placed(writes, fields).selectExpr(*(column for column in writes.columns if column != "cells"), *boxes)
 
 
 def boxed_changes(
     state: DataFrame, writes: DataFrame, fields: Sequence[StructField], order: Sequence[str]
 ) -> DataFrame:
-    """As `change_rows`, for writes that can clear a field: each is null if not supplied, or else ``struct(value)``."""
-    names = {field.name: quoted(field.name) for field in fields}
-    boxes = {column: f"struct({names[column]} AS value)" for column in state.columns if column in names}
-    stored = state.selectExpr(*(f"{boxes.get(column, quoted(column))} AS {quoted(column)}" for column in state.columns))
-    rows = _after_each(stored, writes, order, list(dict.fromkeys([*state.drop("id").columns, *names])))
-    unboxed = (f"{names[name]}.value AS {names[name]}" if name in names else quoted(name) for name in rows.columns)
-    return rows.selectExpr(*unboxed)
+    """As `change_rows`, for writes that can clear a field and have a `box` for each."""
+    by_name = {field.name: field for field in fields}
+    boxes = (box(by_name[name], quoted(name)) if name in by_name else quoted(name) for name in state.columns)
+    columns = list(dict.fromkeys(name for name in (*state.columns, *by_name) if name != "id"))
+    rows = _after_each(state.selectExpr(*boxes), writes, order, columns)
+    return rows.selectExpr(*(_unboxed(by_name[name]) if name in by_name else quoted(name) for name in rows.columns))
+
+
+def _unboxed(field: StructField) -> str:
+    name = quoted(field.name)
+    narrowed = f"if({name} = {_CLEARED}, null, cast({name} AS {field.dataType.simpleString()}))"
+    return f"{f'{name}.value' if field.dataType in _WIDE else narrowed} AS {name}"
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
