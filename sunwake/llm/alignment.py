@@ -7,6 +7,7 @@ too if there are more pairs than can be broadcast.
 """
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -88,11 +89,17 @@ def pair_postings(bitmaps: DataFrame) -> DataFrame:
 
 
 def link_scores(bitmaps: DataFrame, counts: DataFrame, keep: Keep = stored) -> DataFrame:
-    """Per ``serial`` with links: how many are of a best pair, ``n_best``, and the ``count_sum`` of their pairs."""
-    counts, totals = measured(counts.select("a", "b", "n_links", "is_best"), keep, pairs="count(*)")
+    """For each ``serial`` with links, what the `pair_counts` say about these.
+
+    ``n_best`` of them are of a best pair, ``count_sum`` adds up their pairs' links in the corpus, and ``n_unshared``
+    are of a pair that no other document has.
+    """
+    per_link = {"n_best": "bigint(is_best)", "count_sum": "n_links", "n_unshared": "bigint(n_documents = 1)"}
+    weights, totals = measured(counts.select("a", "b", *named(**per_link)), keep, pairs="count(*)")
     if totals["pairs"] <= MAX_BROADCAST_ROWS:
-        weighted = bitmaps.join(F.broadcast(counts), ["a", "b"])
+        weighted = bitmaps.join(F.broadcast(weights), ["a", "b"])
     else:
-        weighted = bitmaps.join(counts, ["a", "b"]).repartition("segment").sortWithinPartitions("segment")
-    shares = weighted.mapInArrow(index.scores, "serial long, n_best long, count_sum long")
-    return shares.groupBy("serial").agg(*named(n_best="sum(n_best)", count_sum="sum(count_sum)"))
+        weighted = bitmaps.join(weights, ["a", "b"]).repartition("segment").sortWithinPartitions("segment")
+    schema = ", ".join(f"{name} long" for name in ("serial", *per_link))
+    shares = weighted.mapInArrow(partial(index.scores, names=[*per_link]), schema)
+    return shares.groupBy("serial").agg(*named(**{name: f"sum({name})" for name in per_link}))

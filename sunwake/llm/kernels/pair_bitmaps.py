@@ -5,7 +5,7 @@ the bit of every document whose number of such links has bit *k* set. A plane is
 not zero, each in the low half of a uint32 whose high half is the word's number.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -74,18 +74,16 @@ def popcounts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": chunk["a"], "b": chunk["b"], "n_documents": documents, "n_links": links})
 
 
-def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows with their pair's ``n_links`` and ``is_best``, what these add up to over each document's links."""
+def scores(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """From rows with these numbers about their pair, the sum of each over the links of every ``serial``."""
     for (segment,), pieces in groups(batches, ["segment"]):
-        totals = {name: np.zeros(1 << SEGMENT_BITS, np.int64) for name in ("is_best", "n_links")}
+        totals = np.zeros((len(names), 1 << SEGMENT_BITS), np.int64)
         for chunk, words in _words(pieces):
             word, documents = words.postings()
-            for name, total in totals.items():
-                weights = chunk[name].cast(pa.int64()).to_numpy().take(words.row) << words.plane
-                np.add.at(total, documents, weights.take(word))
-        linked = np.flatnonzero(totals["n_links"])
-        n_best, count_sum = (total[linked] for total in totals.values())
-        yield pa.record_batch({"serial": segment << SEGMENT_BITS | linked, "n_best": n_best, "count_sum": count_sum})
+            for name, total in zip(names, totals):
+                np.add.at(total, documents, (chunk[name].to_numpy().take(words.row) << words.plane).take(word))
+        scored = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch({"serial": segment << SEGMENT_BITS | scored, **dict(zip(names, totals[:, scored]))})
 
 
 def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

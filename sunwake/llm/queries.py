@@ -166,7 +166,8 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
         digest = "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
         scored = alignment.with_groups(aligned).selectExpr("serial", *counts, digest).join(scores, "serial", "left")
-        return stored(scored.select(*counts, "n_best", "count_sum", "groups_sha256").fillna(0, ["n_best", "count_sum"]))
+        filled = scored.fillna(0, scores.columns)
+        return stored(filled.select(*counts, "n_best", "count_sum", "groups_sha256", "n_unshared"))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

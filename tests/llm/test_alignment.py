@@ -69,6 +69,7 @@ def plain_alignment(text: str | None) -> tuple[list, list, list[str], list[tuple
 def brute_force(docs) -> list[tuple]:
     aligned, highest = [plain_alignment(text) for _, text in docs], defaultdict(int)
     counts = Counter(link for *_, links in aligned for link in links)
+    holders = Counter(link for *_, links in aligned for link in set(links))
     for (_, b_id), count in counts.items():
         highest[b_id] = max(highest[b_id], count)
     return [
@@ -78,6 +79,7 @@ def brute_force(docs) -> list[tuple]:
             sum(counts[link] == highest[link[1]] for link in links),
             sum(counts[link] for link in links),
             hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "",
+            sum(holders[link] == 1 for link in links),
         )
         for (doc_id, _), (a_ids, b_ids, groups, links) in zip(docs, aligned)
     ]
@@ -112,7 +114,7 @@ def test_the_bitmaps_hold_every_link_across_flushes_and_without_a_broadcast(spar
         links[tuple(pair)] += count
     assert_same_rows(pair_counts(bitmaps).drop("is_best"), [(*pair, documents[pair], links[pair]) for pair in links])
     scores = link_scores(bitmaps, pair_counts(bitmaps)).drop("serial")
-    assert_same_rows(scores, [row[5:7] for row in brute_force(docs) if row[4]])
+    assert_same_rows(scores, [(*row[5:7], row[8]) for row in brute_force(docs) if row[4]])
 
 
 def test_a_text_in_more_documents_than_a_segment_holds_is_counted_exactly(spark, aligner):
