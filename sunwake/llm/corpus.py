@@ -1,5 +1,6 @@
 """Reading a corpus in one standard form, and bringing results back to its rows."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sunwake.functions.sql import named
 from sunwake.operators.joins import broadcast_if_few
-from sunwake.session import unless_set
+from sunwake.session import release_native_memory, unless_set
 from sunwake.sources.scratch import stashed, temporary_path
 
 # What identifies a document in joins. The hash of the text keeps rows apart whose id is repeated or null.
@@ -19,6 +20,8 @@ Keep = Callable[[DataFrame], DataFrame]
 
 _TEXT = "coalesce(string(text), '')"
 _BATCH_BYTES = 4 << 20
+# After a step that took this long, the time to tidy up the driver does not matter.
+_LONG_STEP_SECONDS = 1
 
 
 def texts(docs: DataFrame, *carried: Column) -> DataFrame:
@@ -88,10 +91,13 @@ def as_lookup(rows: DataFrame, keep: Keep = stored) -> DataFrame:
 
 
 def _written(rows: DataFrame, path: str | None) -> DataFrame:
-    spark = rows.sparkSession
+    spark, started = rows.sparkSession, time.monotonic()
     with (
         unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
         unless_set(spark, "spark.sql.parquet.compression.codec", "zstd"),
         small_batches(spark),
     ):
-        return stashed(rows, path)
+        rows = stashed(rows, path)
+    if time.monotonic() - started > _LONG_STEP_SECONDS:
+        release_native_memory(spark)
+    return rows
