@@ -1,7 +1,7 @@
 """Comparing the sets that an index has matched, without ever listing the candidate pairs.
 
 Sets that find each other form groups, which are cut into parts of bounded size. A task gets a *tile*: the sets of
-two parts that find one another. For components, the parts of a large group are first linked along a chain. What is
+two parts that find one another. For components, the parts of a large group are first linked along a tree. What is
 then known to be connected is not compared again, so a huge group of near copies takes work in proportion to its size.
 
 Only the table of members has texts. Everything that decides where they go works on narrow rows.
@@ -26,13 +26,13 @@ from sunwake.session import task_count
 PART_SHINGLES = 500_000
 
 _MIN_PART_SHINGLES = 10_000
-# Up to this many parts, comparing each with each is cheaper than a chain and a second pass.
+# Up to this many parts, comparing each with each is cheaper than a tree and a second pass.
 _FEW_PARTS = 3
+# A shallow tree, as finding the components takes the more passes the longer their paths are.
+_TREE_FAN_OUT = 64
 # A group with this many members is a hub, and takes in the groups that have this share of their keys in it.
 _HUB_MEMBERS = 32
 _HUB_SHARE = 1 / 8
-# Consecutive tiles of a row or of a chain go to different tasks, as the step along a chain is a prime.
-_TILE_NUMBER = "hash(first_group, second_group) + 7918 * first_part + second_part"
 
 
 class _Groups(NamedTuple):
@@ -70,8 +70,8 @@ class Verifier:
         part_weight = self._bounded(groups.weight / self._task_count)
         if groups.heaviest <= _FEW_PARTS * part_weight:
             return self._compared(self._partners(groups))
-        chained = component_roots(self._compared(_neighbours(_in_parts(groups, part_weight))))
-        return self._compared(self._partners(self._with_connected(groups, chained, part_weight))).union(chained)
+        roots = component_roots(self._compared(_neighbours(_in_parts(groups, part_weight))))
+        return self._compared(self._partners(self._with_connected(groups, roots, part_weight))).union(roots)
 
     @property
     def _task_count(self) -> int:
@@ -132,8 +132,9 @@ class Verifier:
         is_first = "group < other_group OR group = other_group AND part <= other_part"
         tile = [f"if({is_first}, {near}, {far}) AS {name}" for near, far, name in zip(own + other, other + own, TILE)]
         seats = as_lookup(copies.selectExpr("id", *tile, f"{is_first} AS is_first"), self.keep)
-        task = F.expr(f"int(pmod({_TILE_NUMBER}, {self._task_count}))")
-        tiles = self.members.select("id", "text").join(seats, "id").repartitionById(self._task_count, task)
+        tiles = self.members.select("id", "text").join(seats, "id")
+        # Ranges give the tasks equally many rows, where hashing would give them equally many tiles of any size.
+        tiles = tiles.repartitionByRange(self._task_count, F.xxhash64(*TILE))
         compare = partial(verified_links, scheme=self.scheme, every_link=every_link)
         return self.keep(tiles.sortWithinPartitions(*TILE).mapInArrow(compare, "id long, other long"))
 
@@ -147,6 +148,8 @@ def _in_parts(groups: _Groups, part_weight: int) -> DataFrame:
 
 
 def _neighbours(placed: DataFrame) -> DataFrame:
-    """A row for each member and the parts before and after its own."""
-    copies = placed.selectExpr("*", "group AS other_group", "explode(array(part - 1, part + 1)) AS other_part")
-    return copies.where("other_part BETWEEN 0 AND parts - 1")
+    """A row for each member and the parent and each child of its part, in a tree over its group's parts."""
+    children = f"sequence({_TREE_FAN_OUT} * part + 1, {_TREE_FAN_OUT} * (part + 1))"
+    relatives = f"explode(array_append({children}, (part - 1) DIV {_TREE_FAN_OUT})) AS other_part"
+    copies = placed.where("parts > 1").selectExpr("*", "group AS other_group", relatives)
+    return copies.where("other_part != part AND other_part < parts")
