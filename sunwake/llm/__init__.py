@@ -1,6 +1,6 @@
 """Operators that turn a text corpus into training data for language models.
 
-They take a table with an integer ``doc_id`` and a ``text`` and, unless they say otherwise, agree on odd rows:
+Most take a table with an integer ``doc_id`` and a ``text`` and, unless they say otherwise, agree on odd rows:
 
 - A null text is an empty one, and every text is processed whole, however long.
 - Every input row gets its own result, also if its ``doc_id`` is null or repeated. Equal rows get equal results.
