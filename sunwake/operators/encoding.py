@@ -10,8 +10,9 @@ from sunwake.functions.formatting import DEFAULT_DECIMALS, cell_text
 from sunwake.functions.signals import name_at
 from sunwake.functions.sql import array, is_finite, literal, named, quoted
 from sunwake.functions.times import iso_time
-from sunwake.layout import device_key
+from sunwake.layout import PRESENT, TIMESTAMP, device_key
 from sunwake.operators.slots import for_every_slot
+from sunwake.operators.supplied import CLEARED, with_cleared
 
 _NON_FINITE_VALUE = r':"(?:NaN|-?Infinity)"'
 
@@ -41,9 +42,21 @@ def _cell_texts(rows: DataFrame, columns: Sequence[str], decimals: Mapping[str,
 def json_payloads(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Each record's ``seq`` and its upsert request as ``payload``, with ``field_count`` and ``null_count``.
 
-    What the record doesn't supply is left out. JSON has no NaN or infinity, so these become null. The
-    signals are encoded apart from the id, whose text must not be touched by that replacement.
+    What the record doesn't supply is left out, and what it clears is null. JSON has no NaN or infinity, so these
+    become null too. The signals are encoded apart from the id, whose text must not be touched by that replacement.
     """
+    if PRESENT not in records.columns:
+        return _payloads(records, catalog)
+    entries = literal([f',"{name}":null' for name in ("timestamp", *(signal.name for signal in catalog))])
+    nulls = f"array_join(transform({CLEARED}, slot -> {entries}[slot]), '')"
+    return _payloads(with_cleared(records, [TIMESTAMP, *catalog.fields]), catalog, CLEARED).selectExpr(
+        "seq",
+        f"concat(rtrim('}}', payload), {nulls}, '}}') AS payload",
+        *(f"{count} + size({CLEARED}) AS {count}" for count in ("field_count", "null_count")),
+    )
+
+
+def _payloads(records: DataFrame, catalog: Catalog, *carried: str) -> DataFrame:
     signals = [signal for signal in catalog if signal.column in records.columns]
     sender = f"to_json(struct({device_key()} AS id, {iso_time('unix_millis(received_at)')} AS updated_at))"
     fields = ", ".join(
@@ -59,7 +72,8 @@ def json_payloads(records: DataFrame, catalog: Catalog) -> DataFrame:
         f"to_json(struct({fields}), map('ignoreNullFields', 'true')) AS encoded",
         f"2 + {' + '.join(f'bit_count({word})' for word in supplied)} AS field_count",
         f"{' + '.join(f'bit_count({word})' for word in nulls)} AS null_count",
-    ).selectExpr("seq", f"{payload} AS payload", "field_count", "null_count")
+        *carried,
+    ).selectExpr("seq", f"{payload} AS payload", "field_count", "null_count", *carried)
 
 
 def precision_loss(before: DataFrame, after: DataFrame, signals: Sequence[Signal]) -> DataFrame:

@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
 
-from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, literal, named, place_among, places_of, quoted
+from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, literal, named, places_of, quoted
 from sunwake.layout import CHANGE_ORDER, CHANGE_SCHEMA, HISTORY_SIGNALS, PRESENT, conformed, device_key, signal_fields
 from sunwake.operators.series import POSITION, Series, latest, max_before
+from sunwake.operators.supplied import CLEARED, is_supplied, listed_slots, with_cleared
 
+# Every update supplies these, whatever its record lists.
+_SERVER_FIELDS = ("seq", "updated_at")
 # The types that a double cannot hold.
 _WIDE = (LongType(), TimestampType())
-_CLEARED = "1e300D"
+_BOXED_NULL = "1e300D"
 
 
 def as_updates(records: DataFrame, state: DataFrame | None = None) -> DataFrame:
@@ -99,19 +102,9 @@ def _name_hashes(fields: Sequence[StructField]) -> str:
     return array(f"xxhash64({literal(field.name.lower())})" for field in fields)
 
 
-def _listed_slots(fields: Sequence[StructField]) -> str:
-    """``_slots``: those that an update lists and those that the server fills, or null if it has no list."""
-    slot = place_among("lower(name)", [field.name.lower() for field in fields])
-    return f"transform(concat({PRESENT}, array('seq', 'updated_at')), name -> {slot}) AS _slots"
-
-
-def _is_supplied(slot: int | str, value: str) -> str:
-    return f"coalesce(array_contains(_slots, {slot}), {value} IS NOT NULL)"
-
-
 def _supplied_cells(updates: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """The supplied values of wide updates as cells."""
-    listed = [_listed_slots(fields)] if PRESENT in updates.columns else []
+    listed = [listed_slots(fields, _SERVER_FIELDS)] if PRESENT in updates.columns else []
     values = [
         f"unix_micros({quoted(field.name)})" if field.dataType == TimestampType() else quoted(field.name)
         for field in fields
@@ -127,7 +120,7 @@ def _supplied_cells(updates: DataFrame, fields: Sequence[StructField]) -> DataFr
             *listed,
         )
         .selectExpr("*", "posexplode_outer(numbers) AS (slot, number)")
-        .where(_is_supplied("slot", "number") if listed else "number IS NOT NULL")
+        .where(is_supplied("slot", "number") if listed else "number IS NOT NULL")
         .selectExpr("id", "seq", "slot", "number", f"{whole} AS whole")
     )
 
@@ -183,8 +176,8 @@ def change_rows(state: DataFrame, records: DataFrame) -> DataFrame:
     if PRESENT not in updates.columns:
         return _after_each(state, updates, ["seq"], [field.name for field in fields])
     names = [quoted(field.name) for field in fields]
-    boxes = (box(field, names[slot], _is_supplied(slot, names[slot])) for slot, field in enumerate(fields))
-    writes = updates.selectExpr("*", _listed_slots(fields)).selectExpr("seq", "id", *boxes)
+    boxes = (box(field, names[slot], is_supplied(slot, names[slot])) for slot, field in enumerate(fields))
+    writes = updates.selectExpr("*", listed_slots(fields, _SERVER_FIELDS)).selectExpr("seq", "id", *boxes)
     return boxed_changes(state, writes, fields, ["seq"])
 
 
@@ -194,7 +187,7 @@ def box(field: StructField, value: str, supplied: str = "true") -> str:
     A supplied null is a double that no narrower type holds. Only 64-bit values need a struct, which is far slower.
     """
     in_struct = f"struct(cast({value} AS {field.dataType.simpleString()}) AS value)"
-    boxed_value = in_struct if field.dataType in _WIDE else f"coalesce(double({value}), {_CLEARED})"
+    boxed_value = in_struct if field.dataType in _WIDE else f"coalesce(double({value}), {_BOXED_NULL})"
     return f"if({supplied}, {boxed_value}, null) AS {quoted(field.name)}"
 
 
@@ -217,7 +210,7 @@ def boxed_changes(
 
 def _unboxed(field: StructField) -> str:
     name = quoted(field.name)
-    narrowed = f"if({name} = {_CLEARED}, null, cast({name} AS {field.dataType.simpleString()}))"
+    narrowed = f"if({name} = {_BOXED_NULL}, null, cast({name} AS {field.dataType.simpleString()}))"
     return f"{f'{name}.value' if field.dataType in _WIDE else narrowed} AS {name}"
 
 
@@ -248,12 +241,14 @@ def state_as_of(requests: DataFrame, records: DataFrame, signals: Sequence[str]
     Requests are sorted in among the records by arrival time, so each row is handled once however many
     requests look at it. The running maximum is by ``seq``, which need not rise with the arrival clock.
     """
+    if clears := PRESENT in records.columns:
+        records = with_cleared(records, [records.schema[signal] for signal in signals])
     arrivals = records.selectExpr(
         f"{device_key()} AS device_id",
         "unix_millis(received_at) AS at_ms",
         "1 AS is_record",
         "seq AS serial",
-        *map(quoted, signals),
+        *map(quoted, [*signals, CLEARED] if clears else signals),
     )
     lookups = requests.selectExpr(
         f"{device_key()} AS device_id",
@@ -262,10 +257,10 @@ def state_as_of(requests: DataFrame, records: DataFrame, signals: Sequence[str]
         "request_id AS serial",
     )
     timeline = arrivals.unionByName(lookups, allowMissingColumns=True)
-    newest = {
-        signal: max_before(f"if({quoted(signal)} IS NULL, null, struct(serial, {quoted(signal)} AS value))")
-        for signal in signals
-    }
+    newest = {}
+    for slot, signal in enumerate(signals):
+        written = f"{quoted(signal)} IS NOT NULL" + (f" OR array_contains({CLEARED}, {slot})" if clears else "")
+        newest[signal] = max_before(f"if({written}, struct(serial, {quoted(signal)} AS value), null)")
     return (
         Series.measure(timeline, ["device_id"], ["at_ms", "is_record", "serial"])
         .scan(timeline, last_seq=max_before("if(is_record = 1, serial, null)"), **newest)

@@ -1,5 +1,6 @@
 """Typed records that list the fields they supply, so that a null can clear a stored value."""
 
+import json
 import math
 import random
 from functools import partial
@@ -9,9 +10,10 @@ import pytest
 from sunwake.jobs.setup import create_latest
 from sunwake.jobs.state import merge_records, start_publishing
 from sunwake.layout import PRESENT, latest_schema, no_rows
-from sunwake.operators.state import change_rows, last_changes, latest_state, upsert
+from sunwake.operators.encoding import json_payloads
+from sunwake.operators.state import change_rows, last_changes, latest_state, state_as_of, upsert
 from sunwake.plans.streams.handovers import batch_then_stream
-from sunwake.streaming.latest import follow_records, publish_changes
+from sunwake.streaming.latest import follow_records, follow_requests, publish_changes
 from tests.support import SMALL_CATALOG, assert_same_rows, records_of, tuples
 
 VALUES = {
@@ -89,6 +91,25 @@ def test_a_late_value_does_not_bring_back_a_field_that_was_cleared_since(spark,
     assert_same_rows(shown(last_changes(store.changes.read())), state)
 
 
+def test_the_state_at_a_past_instant_shows_what_was_cleared_by_then(spark):
+    changes, _ = dictionary_fold(random_log(80))
+    asked = [(seq, device, 1_000 * seq + 1) for _, device, seq, *_ in changes]
+    requests = spark.createDataFrame(asked, "request_id long, device_id string, end_ms long")
+    past = state_as_of(requests, records_of(spark, *random_log(80)), [*VALUES])
+    assert_same_rows(past.drop("request_id"), [change[2:] for change in changes])
+
+
+def test_exported_requests_clear_the_same_fields(spark, store, deliver):
+    log = [record | {"speed": record["speed"] and 1.5} for record in random_log(50)]
+    records = records_of(spark, *log)
+    payloads = json_payloads(records, SMALL_CATALOG)
+    for _, payload, field_count, null_count in payloads.collect():
+        assert (field_count, null_count) == (len(body := json.loads(payload)), [*body.values()].count(None))
+    messages = payloads.join(records, "seq").selectExpr("seq", "received_at", "payload AS body")
+    deliver(partial(follow_requests, catalog=SMALL_CATALOG), messages)
+    assert_same_rows(shown(store.latest.read()), dictionary_fold(log)[1])
+
+
 @pytest.mark.parametrize("job", [follow_records, publish_changes])
 def test_the_wall_clock_stamps_a_record_that_does_not_list_its_timestamp(spark, store, deliver, job):
     deliver(partial(job, wall_clock=True), records_of(spark, {"soc": 1.0, PRESENT: ["speed"]}))
