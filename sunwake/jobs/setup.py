@@ -8,6 +8,7 @@ from sunwake.functions.sql import array, literal, quoted
 from sunwake.jobs.state import save_changes, start_publishing
 from sunwake.layout import DEFAULT_DEVICE, HISTORY_SCHEMA, conformed, latest_schema, no_rows
 from sunwake.operators.inspection import table_status
+from sunwake.session import side_by_side
 from sunwake.sources.store import EVENT_DATE, Store
 
 LATEST_NAME = "telemetry_latest"
@@ -29,17 +30,14 @@ def set_up(
 
     With ``publish``, that row and every later write to the latest state go to subscribers.
     """
-    create_latest(store, catalog, latest)
-    if publish:
-        start_publishing(store)
-    if not store.history.table.exists():
-        rows = no_rows(store.spark, HISTORY_SCHEMA) if history is None else history
-        store.history.replace(conformed(rows, HISTORY_SCHEMA))
-    if store.latest.read().where(f"id = {literal(DEFAULT_DEVICE)}").isEmpty():
-        values = (f"{literal(value)} AS {name}" for name, value in SEED_ROW.items())
-        seed = store.spark.range(0, 1, numPartitions=1).selectExpr(*values, "current_timestamp() AS updated_at")
-        change = conformed(seed, store.latest.schema()).selectExpr("*", "0L AS seq", "'INSERT' AS change_type")
-        save_changes(change, store, "seed", "seed-row")
+
+    def prepare_state() -> None:
+        create_latest(store, catalog, latest)
+        if publish:
+            start_publishing(store)
+        _add_seed_row(store)
+
+    side_by_side(store.spark, prepare_state, lambda: create_history(store, history))
 
 
 def create_latest(store: Store, catalog: Catalog, rows: DataFrame | None = None) -> None:
@@ -49,6 +47,20 @@ def create_latest(store: Store, catalog: Catalog, rows: DataFrame | None = None)
         store.latest.replace(no_rows(store.spark, schema) if rows is None else conformed(rows, schema))
 
 
+def create_history(store: Store, rows: DataFrame | None = None) -> None:
+    """Create history with the standard columns, unless it exists."""
+    if not store.history.table.exists():
+        store.history.replace(conformed(no_rows(store.spark, HISTORY_SCHEMA) if rows is None else rows, HISTORY_SCHEMA))
+
+
+def _add_seed_row(store: Store) -> None:
+    if store.latest.read().where(f"id = {literal(DEFAULT_DEVICE)}").isEmpty():
+        values = (f"{literal(value)} AS {name}" for name, value in SEED_ROW.items())
+        seed = store.spark.range(0, 1, numPartitions=1).selectExpr(*values, "current_timestamp() AS updated_at")
+        change = conformed(seed, store.latest.schema()).selectExpr("*", "0L AS seq", "'INSERT' AS change_type")
+        save_changes(change, store, "seed", "seed-row")
+
+
 def name_tables(
     store: Store, database: str | None = None, latest: str = LATEST_NAME, history: str = HISTORY_NAME
 ) -> tuple[str, str]:

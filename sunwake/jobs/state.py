@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from sunwake.layout import CHANGE_SCHEMA, PRESENT, conformed, device_key, no_rows
 from sunwake.operators.state import as_updates, change_rows, first_offers, last_changes, last_supplied, merged_changes
+from sunwake.operators.series import Series
+from sunwake.sources.scratch import cached
 from sunwake.sources.store import Store
 
 _ONE_CHANGE_PER_DEVICE = ("seed", "merge")
@@ -49,7 +51,7 @@ def save_changes(changes: DataFrame, store: Store, writer: str, label: str | Non
 
 def merge_records(records: DataFrame, store: Store, label: str | None = None) -> None:
     """Merge partial records into the state as one write per device. It gains any signals that it lacks."""
-    state = stored_rows(store, _devices(records))
+    state = stored_rows(store, _keys(records))
     cells, fields = last_supplied(as_updates(records, state), with_seq=True)
     save_changes(merged_changes(state, cells, fields), store, "merge", label)
 
@@ -57,7 +59,10 @@ def merge_records(records: DataFrame, store: Store, label: str | None = None) ->
 def publish_records(records: DataFrame, store: Store, label: str | None = None) -> None:
     """As `merge_records`, with every record as a write of its own. The store publishes from then on."""
     start_publishing(store, records)
-    save_changes(change_rows(stored_rows(store, _devices(records)), records), store, "record", label)
+    # Spark reads every column of a micro-batch whatever is selected, so its keys are taken only once.
+    with cached(_keys(records)) as keys:
+        series = Series.measure(keys, ["id"], ["seq"])
+        save_changes(change_rows(stored_rows(store, keys), records, series), store, "record", label)
 
 
 def seed(offers: DataFrame, store: Store, now: Column | None = None, label: str | None = None) -> DataFrame:
@@ -68,5 +73,5 @@ def seed(offers: DataFrame, store: Store, now: Column | None = None, label: str
     return store.latest.read().join(known, "id", "left").fillna({"inserted": True})
 
 
-def _devices(records: DataFrame) -> DataFrame:
-    return records.selectExpr(f"{device_key()} AS id")
+def _keys(records: DataFrame) -> DataFrame:
+    return records.selectExpr(f"{device_key()} AS id", "seq")

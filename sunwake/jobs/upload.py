@@ -18,7 +18,9 @@ from sunwake.jobs.state import save_changes, stored_rows
 from sunwake.layout import REQUIRED_TIMESTAMP, TIMESTAMP, UPDATED_AT, device_key
 from sunwake.operators.conform import LogFormat
 from sunwake.operators.log_audits import RECORD_COUNTS, dropped_columns, file_outcomes
+from sunwake.operators.series import Series
 from sunwake.operators.state import box, boxed_changes, last_cells, upsert_cells
+from sunwake.session import side_by_side
 from sunwake.sources.loads import LoadReport
 from sunwake.sources.logs import LogFolder
 from sunwake.sources.scratch import cached, checkpointed
@@ -80,8 +82,11 @@ def load_history(
         outcomes = checkpointed(file_outcomes(files, parsed))
         report, found = _totals(outcomes)
         if found and not store.history.load_log.repeated(label):
-            store.rejected_lines.append(log_format.rejected(parsed, *_PLACE), label)
-            store.dropped_columns.append(dropped_columns(parsed, log_format.columns), label)
+            side_by_side(
+                store.spark,
+                lambda: store.rejected_lines.append(log_format.rejected(parsed, *_PLACE), label),
+                lambda: store.dropped_columns.append(dropped_columns(parsed, log_format.columns), label),
+            )
             defaults = (f"{device_key()} AS device_id", "uploaded_at AS created_at")
             records = log_format.accepted(parsed, "upload_no", "line_no", *defaults)
             store.history.append(records, ["upload_no", "line_no"], report, label)
@@ -168,7 +173,8 @@ def _after_each_record(state: DataFrame, records: DataFrame, catalog: Catalog) -
     boxes = (box(field, finite(number), f"{number} IS NOT NULL") for field, number in zip(catalog.fields, numbers))
     timestamp, updated_at = box(TIMESTAMP, floor_div("stamp_us", 1_000)), box(UPDATED_AT, "timestamp_micros(stamp_us)")
     writes = records.selectExpr("id", "seq", "file_id", "line_no", timestamp, updated_at, *boxes)
-    return boxed_changes(state, writes, [TIMESTAMP, UPDATED_AT, *catalog.fields], ["seq", "line_no"])
+    series = Series.measure(records, ["id"], ["seq", "line_no"])
+    return boxed_changes(state, writes, [TIMESTAMP, UPDATED_AT, *catalog.fields], series)
 
 
 def _after_all_records(state: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:

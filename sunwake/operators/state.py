@@ -169,16 +169,19 @@ def merged_changes(state: DataFrame, cells: DataFrame, fields: Sequence[StructFi
     return upsert_cells(known, cells, fields).fillna({"change_type": "INSERT"})
 
 
-def change_rows(state: DataFrame, records: DataFrame) -> DataFrame:
-    """For each record its ``seq``, its ``change_type`` and the device's whole state row just afterwards."""
+def change_rows(state: DataFrame, records: DataFrame, series: Series | None = None) -> DataFrame:
+    """For each record its ``seq``, its ``change_type`` and the device's whole state row just afterwards.
+
+    ``series`` is that of the records by ``id`` and ``seq``, if the caller has measured it already.
+    """
     updates = as_updates(records, state)
-    fields = _written_fields(updates)
+    fields, series = _written_fields(updates), series or Series.measure(updates, ["id"], ["seq"])
     if PRESENT not in updates.columns:
-        return _after_each(state, updates, ["seq"], [field.name for field in fields])
+        return _after_each(state, updates, series, [field.name for field in fields])
     names = [quoted(field.name) for field in fields]
     boxes = (box(field, names[slot], is_supplied(slot, names[slot])) for slot, field in enumerate(fields))
     writes = updates.selectExpr("*", listed_slots(fields, _SERVER_FIELDS)).selectExpr("seq", "id", *boxes)
-    return boxed_changes(state, writes, fields, ["seq"])
+    return boxed_changes(state, writes, fields, series)
 
 
 def box(field: StructField, value: str, supplied: str = "true") -> str:
@@ -197,14 +200,12 @@ def boxed(writes: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     return _placed(writes, fields).selectExpr(*(column for column in writes.columns if column != "cells"), *boxes)
 
 
-def boxed_changes(
-    state: DataFrame, writes: DataFrame, fields: Sequence[StructField], order: Sequence[str]
-) -> DataFrame:
+def boxed_changes(state: DataFrame, writes: DataFrame, fields: Sequence[StructField], series: Series) -> DataFrame:
     """As `change_rows`, for writes that can clear a field and have a `box` for each."""
     by_name = {field.name: field for field in fields}
     boxes = (box(by_name[name], quoted(name)) if name in by_name else quoted(name) for name in state.columns)
     columns = list(dict.fromkeys(name for name in (*state.columns, *by_name) if name != "id"))
-    rows = _after_each(state.selectExpr(*boxes), writes, order, columns)
+    rows = _after_each(state.selectExpr(*boxes), writes, series, columns)
     return rows.selectExpr(*(_unboxed(by_name[name]) if name in by_name else quoted(name) for name in rows.columns))
 
 
@@ -222,15 +223,14 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return placed.join(newest, ["id", "_place"], "semi").drop("_place", *CHANGE_SCHEMA.names)
 
 
-def _after_each(state: DataFrame, updates: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _after_each(state: DataFrame, updates: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Fill the null ``columns`` of each update from the device's earlier updates, and then from its stored row."""
-    stored = state.selectExpr(*(f"{MIN_BIGINT} AS {column}" for column in order), "*")
+    stored = state.selectExpr(*(f"{MIN_BIGINT} AS {column}" for column in series.order), "*")
     others = [column for column in updates.columns if column != "id" and column not in columns]
     running = {column: latest(quoted(column)) for column in columns}
     return (
-        Series.measure(updates, ["id"], order)
-        .scan(updates.unionByName(stored, allowMissingColumns=True), _position=POSITION, **running)
-        .where(f"{order[0]} > {MIN_BIGINT}")
+        series.scan(updates.unionByName(stored, allowMissingColumns=True), _position=POSITION, **running)
+        .where(f"{series.order[0]} > {MIN_BIGINT}")
         .selectExpr(*others, "if(_position = 0, 'INSERT', 'UPDATE') AS change_type", "id", *map(quoted, columns))
     )
 

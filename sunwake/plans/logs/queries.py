@@ -7,6 +7,7 @@ from sunwake.layout import HISTORY_SCHEMA, REQUIRED_TIMESTAMP, TIMESTAMP, pack_s
 from sunwake.operators import log_audits
 from sunwake.operators.cells import archived_lines, log_columns, parse_numbers, text_records
 from sunwake.operators.conform import LogFormat
+from sunwake.session import side_by_side
 from sunwake.sources.dataset import read_catalog, read_history, read_spread, read_table
 from sunwake.sources.logs import ARCHIVE_FILE_ID, LogFolder, archive_manifest, restore_archive
 from sunwake.sources.scratch import scratch_path
@@ -69,9 +70,9 @@ def duplicate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_upload_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after all the log files have been appended to it."""
-    store = Store.scratch(spark)
-    store.history.replace(read_history(spark, data_dir))
-    load_history(_log_folder(spark, data_dir), store)
+    store, history = Store.scratch(spark), read_history(spark, data_dir)
+    logs, _ = side_by_side(spark, lambda: _log_folder(spark, data_dir), lambda: store.history.replace(history))
+    load_history(logs, store)
     return store.history.read()
 
 

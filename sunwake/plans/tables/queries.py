@@ -12,6 +12,7 @@ from sunwake.jobs.setup import describe, name_tables, set_up
 from sunwake.jobs.state import merge_records
 from sunwake.operators import inspection
 from sunwake.plans.history.queries import WEEK_START_MS
+from sunwake.session import side_by_side
 from sunwake.sources.dataset import read_catalog, read_history, read_latest, read_records, read_spread, read_table
 from sunwake.sources.scratch import checkpointed
 from sunwake.sources.store import Store
@@ -32,8 +33,11 @@ def tables_by_name(spark: SparkSession, data_dir: str, week_start_ms: int = WEEK
     The names are in a new database, as the store is in a new folder.
     """
     store, database = Store.scratch(spark), f"sunwake_{uuid.uuid4().hex}"
-    store.latest.replace(read_latest(spark, data_dir))
-    store.history.replace(read_history(spark, data_dir))
+    side_by_side(
+        spark,
+        lambda: store.latest.replace(read_latest(spark, data_dir)),
+        lambda: store.history.replace(read_history(spark, data_dir)),
+    )
     name_tables(store, database)
 
     def overview(stage: str) -> DataFrame:
@@ -41,8 +45,11 @@ def tables_by_name(spark: SparkSession, data_dir: str, week_start_ms: int = WEEK
         return rows.selectExpr(f"'{stage}' AS stage", "*")
 
     before = checkpointed(overview("before"))
-    merge_records(read_spread(spark, data_dir, "sensor_records"), store)
-    append_records(read_records(spark, data_dir), store)
+    side_by_side(
+        spark,
+        lambda: merge_records(read_spread(spark, data_dir, "sensor_records"), store),
+        lambda: append_records(read_records(spark, data_dir), store),
+    )
     return before.union(overview("after"))
 
 

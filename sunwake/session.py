@@ -1,10 +1,12 @@
 """A Spark session with settings that suit the jobs. They give the same results in any other session."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -39,6 +41,16 @@ def task_count(spark: SparkSession, at_most: int = sys.maxsize) -> int:
     return max(spark.sparkContext.defaultParallelism, min(configured, at_most))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one uses the cores that another leaves idle. Returns their results.
+
+    Their jobs belong to the caller's job group or stream, and all steps have ended before an error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def release_native_memory(spark: SparkSession) -> None:
     """Have the driver's JVM hand the native memory that it has freed back to the system, if it can.
 

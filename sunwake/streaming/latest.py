@@ -19,6 +19,7 @@ from sunwake.jobs.upload import merge_latest, state_columns
 from sunwake.layout import PRESENT, TIMESTAMP, UPDATED_AT, in_catalog
 from sunwake.operators import state as rules
 from sunwake.operators.messages import parse_requests, refused, still_current
+from sunwake.operators.series import Series
 from sunwake.sources.logs import LogFolder, split_lines
 from sunwake.sources.scratch import cached
 from sunwake.sources.store import Store
@@ -114,7 +115,8 @@ def follow_requests(messages: DataFrame, run: Run, store: Store, catalog: Catalo
             if earlier is not None:
                 writes = still_current(writes, earlier, fields)
             if store.publishes():
-                changes = rules.boxed_changes(state, rules.boxed(writes.distinct(), fields), fields, ["seq"])
+                series = Series.measure(writes, ["id"], ["seq"])
+                changes = rules.boxed_changes(state, rules.boxed(writes.distinct(), fields), fields, series)
             else:
                 cells = rules.last_cells(writes.selectExpr("id", "seq", "inline(cells)"), ["seq"])
                 changes = rules.upsert_cells(state, cells, fields)
