@@ -34,11 +34,15 @@ def append_records(records: DataFrame, store: Store, label: str | None = None) -
 def append_by_week(records: DataFrame, store: Store) -> None:
     """Load an archive of records in one load per UTC week of arrival, labelled by its Monday.
 
-    Running this again, as after a failure, loads only the weeks that are missing.
+    Running this again, as after a failure, loads only the weeks that are missing, so each week must be complete.
+    A record without ``received_at`` is an error, and then nothing is loaded.
     """
     day = floor_div("unix_micros(received_at)", 1_000 * DAY_MS)
     mondays = records.selectExpr(f"trunc(date_from_unix_date(int({day})), 'week') AS monday").distinct()
-    for first_day, monday in sorted(mondays.selectExpr("unix_date(monday)", "string(monday)").collect()):
+    weeks = dict(mondays.selectExpr("unix_date(monday)", "string(monday)").collect())
+    if None in weeks:
+        raise ValueError("a record has no received_at, and so no week")
+    for first_day, monday in sorted(weeks.items()):
         start, end = (f"timestamp_millis({(first_day + days) * DAY_MS})" for days in (0, 7))
         append_records(records.where(f"received_at >= {start} AND received_at < {end}"), store, f"week-{monday}")
 

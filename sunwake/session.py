@@ -51,8 +51,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
-def release_native_memory(spark: SparkSession) -> None:
-    """Have the driver's JVM hand the native memory that it has freed back to the system, if it can.
+def release_native_memory(spark: SparkSession) -> bool:
+    """Have the driver's JVM hand the native memory that it has freed back to the system. Returns whether it could.
 
     Compiling the code for many plans leaves hundreds of megabytes with the C allocator, outside the heap, and these
     count against a container's limit. ``-XX:TrimNativeHeapInterval`` does the same for those who set JVM options.
@@ -66,6 +66,8 @@ def release_native_memory(spark: SparkSession) -> None:
         methods = java.Class.forName("javax.management.MBeanServerConnection").getMethods()
         invoke = next(method for method in methods if method.getName() == "invoke")
         invoke.invoke(java.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+        return True
+    return False
 
 
 @contextmanager

@@ -70,6 +70,8 @@ def test_loading_by_week_again_adds_only_the_missing_weeks(spark, store):
     first_monday = 4 * DAY_MS
     arrivals = f"timestamp_micros({first_monday}000 - 1 + seq) AS received_at"
     records = load_of(spark, 3).selectExpr("* EXCEPT (received_at)", arrivals)
+    with pytest.raises(ValueError, match="no week"):
+        jobs.append_by_week(records.unionByName(records.drop("received_at"), allowMissingColumns=True), store)
     jobs.append_by_week(records.where("seq = 0"), store)
     jobs.append_by_week(records, store)
     logged = store.history.load_log.read().select("load_no", "label", "loaded")

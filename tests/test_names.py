@@ -2,16 +2,20 @@
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pytest
 
+from sunwake import Catalog
 from sunwake.analytics.overview import fleet_overview
 from sunwake.functions.times import DAY_MS, LAST_DATED_MS
 from sunwake.jobs import history as jobs
 from sunwake.jobs.setup import name_tables, set_up
 from sunwake.jobs.state import merge_records
+from sunwake.jobs.upgrade import upgrade_catalog
 from sunwake.sources.names import TableNames
 from sunwake.sources.store import Store
+from sunwake.streaming.latest import merge_batches
 from tests.support import SMALL_CATALOG, assert_same_rows, records_of, tuples
 
 
@@ -48,6 +52,15 @@ def test_another_session_follows_appends_merges_and_new_columns(spark, early_mer
     assert reader.sql("SHOW TABLES").count() == 4
 
 
+def test_a_name_follows_a_stream_and_a_catalog_upgrade(spark, store, database, deliver):
+    deliver(merge_batches, records_of(spark, {"soc": 7.0, "fan_speed": 3}))
+    assert tuples(spark.sql(f"SELECT soc, fan_speed FROM {database}.telemetry_latest")) == [(7, 3)]
+    (fan_speed,) = SMALL_CATALOG.pick(["fan_speed"])
+    upgrade_catalog(store, SMALL_CATALOG, Catalog([replace(fan_speed, data_type="float")]))
+    state = spark.table(f"{database}.telemetry_latest")
+    assert state.dtypes[3:] == [("fan_speed", "float")] and state.first().fan_speed == 3
+
+
 def test_days_outside_a_filter_are_not_read(spark, store, database, tmp_path):
     times = [DAY_MS - 1, DAY_MS, 2 * DAY_MS - 1, 2 * DAY_MS, LAST_DATED_MS + 1]
     jobs.append_records(records_of(spark, *({"timestamp": ms, "speed": float(ms % 7)} for ms in times)), store)
