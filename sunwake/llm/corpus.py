@@ -35,11 +35,13 @@ def with_rows(docs: DataFrame) -> DataFrame:
     return texts(docs, F.struct("*").alias("row")).drop("text")
 
 
-def join_documents(rows: DataFrame, other: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
-    """Join on `KEY` and the columns ``also``. A null ``doc_id`` matches a null one."""
+def join_documents(
+    rows: DataFrame, other: DataFrame, how: str = "inner", also: Sequence[str] = (), where: str = "true"
+) -> DataFrame:
+    """Join on `KEY`, the columns ``also`` and a further condition. A null ``doc_id`` matches a null one."""
     renamed = {name: f"_other_{name}" for name in (*KEY, *also)}
     same = [F.expr(f"{name} {'<=>' if name == 'doc_id' else '='} {alias}") for name, alias in renamed.items()]
-    return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    return rows.join(other.withColumnsRenamed(renamed), [*same, F.expr(where)], how).drop(*renamed.values())
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ MIN_HIT_PERCENT = 5
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # The term of the empty word, which closes every text, so that its position is the number of words.
 _END = "xxhash64('')"
-_MATCH = (*KEY, "phrase", "start")
+_MATCH = (*KEY, "phrase", "size", "start")
+_CELL_WORDS = 32
 
 
 def build_index(docs: DataFrame, phrases: DataFrame | None = None, keep: Keep = stored) -> DataFrame:
@@ -61,19 +62,22 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0, keep: Keep = sto
     where the rarest word (the earliest, on ties) puts it. Such a match spans all the words that do.
     """
     slots, totals = measured(_slots_by_rarity(index, phrases), keep, slots="count(*)", phrases="count_if(rarity = 1)")
-    rarest = broadcast_if_few(slots.where("rarity = 1").drop("rarity", "size"), totals["phrases"])
-    seeds = index.join(rarest, "term").selectExpr(*KEY, "phrase", "position - offset AS start", "next.*")
+    rarest = broadcast_if_few(slots.where("rarity = 1").drop("rarity"), totals["phrases"])
+    seeds = index.join(rarest, "term").selectExpr(*KEY, "phrase", "size", "position - offset AS start", "next.*")
     next_lists = index.join(rarest.select("next.term"), "term", "left_semi")
-    survivors = keep(_with_postings(seeds, next_lists, slop).select(*_MATCH).distinct())
+    confirmed = _within(seeds, next_lists, f"start + offset - {slop}", f"start + offset + {slop}", "left_semi", "term")
+    survivors = keep(confirmed.select(*_MATCH).distinct())
     all_lists = join_documents(index, as_lookup(survivors.select(*KEY).distinct(), keep), "left_semi")
-    words = broadcast_if_few(slots.select("phrase", "size", "offset", "term"), totals["slots"])
+    words = broadcast_if_few(slots.select("phrase", "offset", "term"), totals["slots"])
     tallies = named(
         complete="bit_count(bit_or(shiftleft(1L, offset))) = size",
         exact="bit_count(bit_or(shiftleft(bigint(position = start + offset), offset))) = size",
         first="min(position)",
         last="max(position)",
     )
-    found = _with_postings(survivors.join(words, "phrase"), all_lists, slop).groupBy(*_MATCH, "size").agg(*tallies)
+    around = _within(survivors, all_lists, f"start - {slop}", f"start + size - 1 + {slop}", "inner")
+    near = around.join(words, ["phrase", "term"]).where(f"abs(position - start - offset) <= {slop}")
+    found = near.groupBy(*_MATCH).agg(*tallies)
     extent = ("if(exact, start, first) AS first", "if(exact, start + size - 1, last) AS last")
     return found.where("complete").selectExpr(*KEY, "phrase", *extent, "exact")
 
@@ -164,7 +168,12 @@ def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     return counted.selectExpr("phrase", "size", "offset", "term", f"row_number() {by_rarity} AS rarity", following)
 
 
-def _with_postings(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """For words that are wanted at ``start + offset``, each ``position`` within the slop at which they stand."""
-    places = wanted.selectExpr("*", f"explode(sequence(start + offset - {slop}, start + offset + {slop})) AS position")
-    return join_documents(places, postings, "left_semi", also=["term", "position"])
+def _within(candidates: DataFrame, postings: DataFrame, low: str, high: str, how: str, *also: str) -> DataFrame:
+    """Join with the same document's postings from position ``low`` to ``high``, by the few cells that these span."""
+    wanted = candidates.selectExpr("*", f"explode(sequence({_cell(low)}, {_cell(high)})) AS cell")
+    placed = postings.selectExpr("*", f"{_cell('position')} AS cell")
+    return join_documents(wanted, placed, how, [*also, "cell"], f"position >= {low} AND position <= {high}")
+
+
+def _cell(position: str) -> str:
+    return f"({position}) DIV {_CELL_WORDS}"
