@@ -254,18 +254,20 @@ class KeyedTable(Table):
 
     def read(self, *commits: Commit, ids: DataFrame | None = None) -> DataFrame:
         """The newest rows of the table or of the given commits; only those with an ``id`` in ``ids``, if given."""
-
-        def scan(chosen: Sequence[Commit]) -> DataFrame:
-            return self._scan(chosen) if ids is None else self._scan(chosen).join(wanted, "id", "semi")
-
         commits = commits or self.commits.current()
-        wanted = None if ids is None else ids.select("id").distinct()
-        if len(commits) <= 1:
-            return scan(commits).drop("commit")
-        age = "row_number() OVER (PARTITION BY id ORDER BY commit DESC)" if len(commits) > 2 else "1"
-        later = scan(commits[1:])
-        newer = later.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age", "commit")
-        return scan(commits[:1]).drop("commit").join(later, "id", "anti").unionByName(newer)
+        if ids is not None:
+            return _newest(self._scan(commits).join(ids.select("id").distinct(), "id", "semi"), len(commits))
+        base, later = self._scan(commits[:1]).drop("commit"), commits[1:]
+        if not later:
+            return base
+        return base.join(self._scan(later), "id", "anti").unionByName(_newest(self._scan(later), len(later)))
+
+
+def _newest(rows: DataFrame, commit_count: int) -> DataFrame:
+    if commit_count > 1:
+        age = "row_number() OVER (PARTITION BY id ORDER BY commit DESC) AS _age"
+        rows = rows.selectExpr("*", age).where("_age = 1")
+    return rows.drop("_age", "commit")
 
 
 def _refuse_other_types(stored: StructType, given: StructType) -> None:
