@@ -30,7 +30,7 @@ def create_and_seed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def tables_by_name(spark: SparkSession, data_dir: str, week_start_ms: int = WEEK_START_MS) -> DataFrame:
     """A week's overview of the fleet, read by the tables' names ``before`` and ``after`` all records are written.
 
-    The names are in a new database, as the store is in a new folder.
+    The writers find the tables by name too. The names are in a new database, as the store is in a new folder.
     """
     store, database = Store.scratch(spark), f"sunwake_{uuid.uuid4().hex}"
     side_by_side(
@@ -38,7 +38,7 @@ def tables_by_name(spark: SparkSession, data_dir: str, week_start_ms: int = WEEK
         lambda: store.latest.replace(read_latest(spark, data_dir)),
         lambda: store.history.replace(read_history(spark, data_dir)),
     )
-    name_tables(store, database)
+    latest, history = name_tables(store, database)
 
     def overview(stage: str) -> DataFrame:
         rows = fleet_overview(spark, week_start_ms, week_start_ms + 7 * DAY_MS, database)
@@ -47,8 +47,8 @@ def tables_by_name(spark: SparkSession, data_dir: str, week_start_ms: int = WEEK
     before = checkpointed(overview("before"))
     side_by_side(
         spark,
-        lambda: merge_records(read_spread(spark, data_dir, "sensor_records"), store),
-        lambda: append_records(read_records(spark, data_dir), store),
+        lambda: merge_records(read_spread(spark, data_dir, "sensor_records"), Store.named(spark, latest)),
+        lambda: append_records(read_records(spark, data_dir), Store.named(spark, history)),
     )
     return before.union(overview("after"))
 

@@ -10,6 +10,8 @@ import re
 import zlib
 from collections.abc import Iterable, Sequence
 
+from pyspark.sql import SparkSession
+
 from sunwake.functions.sql import literal, quoted
 from sunwake.sources.folders import Folder
 from sunwake.sources.tables import Commit, KeyedTable, Table
@@ -19,6 +21,13 @@ _PATH_PROPERTY, _FILES_PROPERTY = "sunwake.path", "sunwake.files"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def path_of(spark: SparkSession, name: str) -> str:
+    """The folder of the stored table that has this name, by default in the current database."""
+    if not (path := _properties(spark, _full_name(spark, name)).get(_PATH_PROPERTY)):
+        raise ValueError(f"{name} is not the name of a stored table")
+    return path
+
+
 class TableNames:
     def __init__(self, table: Table) -> None:
         self._table, self._folder, self._spark = table, table.commits.folder, table.spark
@@ -29,9 +38,7 @@ class TableNames:
 
         Doing so again changes nothing. The name of any other table or view is refused.
         """
-        if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
-            raise ValueError(f"{name!r} cannot be the name of a table")
-        name = (name if "." in name else f"{self._spark.catalog.currentDatabase()}.{name}").lower()
+        name = _full_name(self._spark, name)
         files = self._files_behind(name)
         if not files and self._spark.catalog.tableExists(name):
             raise ValueError(f"{name} is the name of another table")
@@ -48,9 +55,7 @@ class TableNames:
 
     def _files_behind(self, name: str) -> str | None:
         """The external table that a name reads, if it is a name of this table."""
-        if not self._spark.catalog.tableExists(name):
-            return None
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        properties = _properties(self._spark, name)
         return properties[_FILES_PROPERTY] if properties.get(_PATH_PROPERTY) == self._table.path else None
 
     def _define(self, name: str, files_before: str | None) -> None:
@@ -70,7 +75,7 @@ class TableNames:
         if files == files_before:
             sql(f"ALTER VIEW {name} AS {rows}")
         else:
-            properties = f"'{_PATH_PROPERTY}' = {path}, '{_FILES_PROPERTY}' = '{files}'"
+            properties = f"{_property(_PATH_PROPERTY, self._table.path)}, {_property(_FILES_PROPERTY, files)}"
             sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({properties}) AS {rows}")
 
         present = {commit.name for commit in self._table.commits.all()}
@@ -102,6 +107,23 @@ class TableNames:
         return f"{untouched} UNION ALL SELECT {columns} FROM {aged} WHERE _age = 1"
 
 
+def _full_name(spark: SparkSession, name: str) -> str:
+    if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
+        raise ValueError(f"{name!r} cannot be the name of a table")
+    return (name if "." in name else f"{spark.catalog.currentDatabase()}.{name}").lower()
+
+
+def _property(key: str, value: str) -> str:
+    """The value is in hex, because Spark shows none that has "url" or "token" in it, as a folder "hourly" does."""
+    return f"'{key}' = '{value.encode().hex()}'"
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """Each `_property` of a view; none if the name is free or belongs to anything else."""
+    shown = spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if spark.catalog.tableExists(name) else []
+    return {key: bytes.fromhex(value).decode() for key, value in shown if key in (_PATH_PROPERTY, _FILES_PROPERTY)}
+
+
 def _commit_of(partition: str) -> str:
     return partition.partition("/")[0]
 

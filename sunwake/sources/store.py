@@ -11,7 +11,7 @@ from sunwake.functions.times import FIRST_DATED_MS, LAST_DATED_MS, utc_date
 from sunwake.layout import HISTORY_SCHEMA, conformed, no_rows, signal_fields
 from sunwake.operators.history import assign_ids
 from sunwake.sources.loads import LoadLog, LoadReport
-from sunwake.sources.names import TableNames
+from sunwake.sources.names import TableNames, path_of
 from sunwake.sources.scratch import scratch_path
 from sunwake.sources.tables import Commit, KeyedTable, Table
 
@@ -122,6 +122,11 @@ class Store:
         """A new, empty store in the session's shared folder."""
         return cls(spark, scratch_path(spark, "store"))
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "Store":
+        """The store whose latest state or history has this name in Spark's catalog, so that a writer needs no path."""
+        return cls(spark, path_of(spark, name).rpartition("/")[0])
+
     def publishes(self) -> bool:
         """Whether the writes to the latest state go to ``changes`` too."""
         return self.changes.exists()

@@ -96,3 +96,29 @@ def test_names_are_not_taken_from_others_and_can_be_given_up(spark, store, datab
     name_tables(other, database)
     merge_records(records_of(spark, {"device_id": "b"}), store)
     assert (store.latest.read().count(), spark.table(f"{database}.telemetry_latest").count()) == (3, 1)
+
+
+def test_a_name_follows_writes_whatever_words_its_path_and_database_hold(spark, tmp_path):
+    # Spark hides shown properties that seem to hold a URL, and "hourly" has those letters.
+    store, database = Store(spark, tmp_path / "hourly"), f"hourly_{uuid.uuid4().hex}"
+    set_up(store, SMALL_CATALOG, publish=False)
+    latest, _ = name_tables(store, database)
+    merge_records(records_of(spark, {"soc": 7.0}), store)
+    assert tuples(spark.table(latest).select("soc")) == [(7,)]
+    assert name_tables(store, database)[0] == latest
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def test_a_writer_needs_only_a_name_to_reach_the_store(spark, store, database):
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(database)
+    records = records_of(session, {"device_id": "a", "timestamp": 1, "soc": 7.0})
+    merge_records(records, Store.named(session, "telemetry_latest"))
+    jobs.append_records(records, Store.named(session, f"{database}.TELEMETRY"))
+    assert (store.latest.read().count(), store.history.read().count()) == (2, 1)
+    assert_names_show_the_store(session, store)
+
+    session.sql("CREATE VIEW other AS SELECT 1 AS one")
+    for name in ("other", "unknown", "two words"):
+        with pytest.raises(ValueError, match="name of"):
+            Store.named(session, name)
