@@ -12,6 +12,7 @@ from sunwake.functions.sql import array, finite, is_finite, literal, named, vari
 from sunwake.operators.readings import in_arrival_order, keyed
 from sunwake.operators.series import POSITION
 from sunwake.operators.slots import for_every_slot, per_member, slot_values
+from sunwake.operators.supplied import supplied_conditions
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -67,7 +68,7 @@ def subsystem_coverage(records: DataFrame, catalog: Catalog) -> DataFrame:
     filled = array(bitsets.count_among("supplied", slots) for slots in members.values())
     signals = f"{literal([len(slots) for slots in members.values()])}[part]"
     return (
-        keyed(records, _supplied(catalog))
+        _with_supplied(records, catalog)
         .selectExpr("device_id", f"posexplode({filled}) AS (part, filled)")
         .groupBy("device_id", "part")
         .agg(
@@ -86,8 +87,11 @@ def subsystem_coverage(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def signal_staleness(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """For each device and signal, when its value in the latest state was supplied and how much came since."""
-    numbered = in_arrival_order(records).scan(keyed(records, "received_at", _supplied(catalog)), position=POSITION)
+    """For each device and signal, when its value in the latest state was supplied and how much came since.
+
+    A record that lists its fields supplies just those, so a signal that was cleared is as old as its clearing.
+    """
+    numbered = in_arrival_order(records).scan(_with_supplied(records, catalog, "received_at"), position=POSITION)
     newest = {"seq": "max(seq)", "position": "max(position)", "received_at": "max_by(received_at, seq)"}
     supplied_at = "max_by(received_at, if(supplied, seq, null))"
     return (
@@ -129,5 +133,7 @@ def nominal_range_audit(records: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _supplied(catalog: Catalog) -> str:
-    return f"{bitsets.pack([f'{signal.sql} IS NOT NULL' for signal in catalog])} AS supplied"
+def _with_supplied(records: DataFrame, catalog: Catalog, *columns: str) -> DataFrame:
+    """As `keyed`, with the set of the signals that each record has ``supplied``."""
+    records, conditions = supplied_conditions(records, catalog.fields)
+    return keyed(records, *columns, f"{bitsets.pack(conditions)} AS supplied")

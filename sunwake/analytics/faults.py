@@ -7,12 +7,13 @@ from sunwake.catalog import Catalog
 from sunwake.functions import bitsets
 from sunwake.functions.signals import name_at
 from sunwake.functions.sql import array, named
-from sunwake.layout import LOGGING_GAP_MS, no_rows
+from sunwake.layout import LOGGING_GAP_MS, PRESENT, no_rows
 from sunwake.operators.blocks import trailing
-from sunwake.operators.flags import flag_changes, flag_events, packed_flags
+from sunwake.operators.flags import clearable_changes, flag_changes, flag_events, packed_clearable, packed_flags
 from sunwake.operators.measures import ROWS, Measure, mean, mean_parts
 from sunwake.operators.readings import in_arrival_order, in_time_order, keyed, record_readings, timed
 from sunwake.operators.series import following, previous
+from sunwake.operators.supplied import supplied_conditions
 from sunwake.sources.scratch import checkpointed
 
 LEAD_UP_MS = 30_000
@@ -21,11 +22,19 @@ _UPTIMES = "device_id string, signal_name string, up_ms bigint, down_ms bigint,
 
 
 def flag_change_log(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each value that a flag has had in a device's latest state, and the period in which it was in force."""
+    """Each value that a flag has had in a device's latest state, and the period in which it was in force.
+
+    A record that lists its fields can clear a flag. That ends the flag's value and starts a period in which it is null.
+    """
     flags = catalog.flags
-    series = in_arrival_order(records)
-    packed = keyed(records, "received_at AS valid_from", *packed_flags([flag.sql for flag in flags]))
-    versions = flag_changes(series, flag_events(series, packed, len(flags)))
+    series, values = in_arrival_order(records), [flag.sql for flag in flags]
+    if PRESENT in records.columns:
+        records, supplied = supplied_conditions(records, [flag.field for flag in flags])
+        packed = keyed(records, "received_at AS valid_from", *packed_clearable(values, supplied))
+        versions = clearable_changes(series, packed, len(flags))
+    else:
+        packed = keyed(records, "received_at AS valid_from", *packed_flags(values))
+        versions = flag_changes(series, flag_events(series, packed, len(flags)))
     return (
         series.per("slot")
         .scan(versions, valid_to=following("valid_from"))

@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sunwake.functions import bitsets
-from sunwake.functions.sql import array
+from sunwake.functions.sql import array, named
 from sunwake.operators.series import BEFORE, Series, previous
 from sunwake.sources.scratch import checkpointed
 
+_SIDES = ("TRUE", "FALSE")
+
 
 def packed_flags(conditions: Sequence[str]) -> list[str]:
     """The columns that `flag_events` reads. A condition that is null says nothing about its flag."""
@@ -54,3 +56,17 @@ def flag_events(series: Series, packed: DataFrame, flags: int, *, every_true: bo
 def flag_changes(series: Series, events: DataFrame) -> DataFrame:
     """Of `flag_events`, each flag's first value, whose ``was`` is null, and those that differ from the last."""
     return series.per("slot").scan(events, was=previous("flag")).where("NOT flag <=> was")
+
+
+def packed_clearable(values: Sequence[str], supplied: Sequence[str]) -> list[str]:
+    """As `packed_flags`, where a supplied null clears a flag. Each is followed as two: "is true" and "is false"."""
+    pairs = zip(values, supplied, strict=True)
+    return packed_flags([f"if({given}, {value} IS {side}, null)" for value, given in pairs for side in _SIDES])
+
+
+def clearable_changes(series: Series, packed: DataFrame, flags: int) -> DataFrame:
+    """From `packed_clearable` rows, one with ``slot`` and ``flag`` for every change. A flag starts as null."""
+    halves = flag_changes(series, flag_events(series, packed, len(_SIDES) * flags)).where("flag OR was")
+    record = halves.drop("slot", "flag", "was").columns
+    by_flag = halves.selectExpr(*record, "int(slot DIV 2) AS slot", "if(flag, slot % 2 = 0, null) AS became")
+    return by_flag.groupBy(*record, "slot").agg(*named(flag="max(became)"))

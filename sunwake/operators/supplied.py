@@ -24,13 +24,23 @@ def is_supplied(slot: int | str, value: str) -> str:
     return f"coalesce(array_contains(_slots, {slot}), {value} IS NOT NULL)"
 
 
-def with_cleared(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """Make these fields null where they are not supplied, and add the slots of the supplied nulls as `CLEARED`."""
+def supplied_conditions(records: DataFrame, fields: Sequence[StructField]) -> tuple[DataFrame, list[str]]:
+    """The records, with or without a list, and for each field the condition on them that it is supplied."""
+    names = [quoted(field.name) for field in fields]
+    if PRESENT not in records.columns:
+        return records, [f"{name} IS NOT NULL" for name in names]
     others = records.drop(*(field.name for field in fields)).schema
     slotted = conformed(records, [*others, *fields]).selectExpr("*", listed_slots(fields))
+    return slotted, [is_supplied(slot, name) for slot, name in enumerate(names)]
+
+
+def with_cleared(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Make these fields null where they are not supplied, and add the slots of the supplied nulls as `CLEARED`."""
+    others = records.drop(*(field.name for field in fields)).columns
+    slotted, supplied = supplied_conditions(records, fields)
     values, cleared = {}, []
     for slot, field in enumerate(fields):
         name = quoted(field.name)
-        values[field.name] = f"if({is_supplied(slot, name)}, {name}, null)"
-        cleared.append(f"if({name} IS NULL AND {is_supplied(slot, name)}, {slot}, null)")
-    return slotted.select(*map(quoted, others.names), *named(**values, **{CLEARED: f"array_compact({array(cleared)})"}))
+        values[field.name] = f"if({supplied[slot]}, {name}, null)"
+        cleared.append(f"if({name} IS NULL AND {supplied[slot]}, {slot}, null)")
+    return slotted.select(*map(quoted, others), *named(**values, **{CLEARED: f"array_compact({array(cleared)})"}))

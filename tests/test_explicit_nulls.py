@@ -4,9 +4,13 @@ import json
 import math
 import random
 from functools import partial
+from itertools import pairwise
 
 import pytest
 
+from sunwake import Catalog, Signal
+from sunwake.analytics.coverage import signal_staleness, subsystem_coverage
+from sunwake.analytics.faults import flag_change_log
 from sunwake.jobs.setup import create_latest
 from sunwake.jobs.state import merge_records, start_publishing
 from sunwake.layout import PRESENT, latest_schema, no_rows
@@ -99,6 +103,42 @@ def test_the_state_at_a_past_instant_shows_what_was_cleared_by_then(spark):
     assert_same_rows(past.drop("request_id"), [change[2:] for change in changes])
 
 
+def test_staleness_and_coverage_count_a_cleared_field_as_supplied_and_an_unlisted_one_not(spark):
+    def filled(record: dict) -> dict:
+        listed = record[PRESENT]
+        names = [name for name in VALUES if record[name] is not None] if listed is None else map(str, listed)
+        supplied = {name: VALUES[name][0] for name in map(str.lower, names) if name in VALUES}
+        return {"device_id": record["device_id"], **supplied}
+
+    log = random_log(70)
+    records, plain = records_of(spark, *log).drop("soc"), records_of(spark, *map(filled, log))
+    for report in (signal_staleness, subsystem_coverage):
+        assert_same_rows(report(records, SMALL_CATALOG), report(plain, SMALL_CATALOG))
+
+
+def test_the_versions_of_flags_equal_a_fold_in_which_they_can_be_cleared(spark, small_slices):
+    draw, names = random.Random(5), [f"flag_{number}" for number in range(34)]
+    log, versions = [], {}
+    for seq in range(150):
+        device, values = draw.choice("aaaab"), draw.choices([True, True, True, False, None], k=len(names))
+        listed = draw.choice([None, [], names, draw.sample(names, 9)])
+        log.append((seq, device, listed, *values))
+        for name, value in zip(names, values):
+            own = versions.setdefault((name, device), [(None, None)])
+            if (value is not None if listed is None else name in listed) and value != own[-1][1]:
+                own.append((seq, value))
+    expected = [
+        (seq, *flag, value, seq, end)
+        for flag, (_, *own) in versions.items()
+        for (seq, value), (end, _) in pairwise([*own, (None, None)])
+    ]
+    schema = ", ".join([f"seq long, device_id string, {PRESENT} array<string>", *(f"{name} boolean" for name in names)])
+    records = spark.createDataFrame(log, schema).selectExpr("*", "timestamp_seconds(seq) AS received_at")
+    found = flag_change_log(records, Catalog([Signal(name, 1, "bool", "", 0, 1, "Cockpit") for name in names]))
+    periods = ("unix_seconds(valid_from)", "unix_seconds(valid_to)")
+    assert_same_rows(found.selectExpr("* EXCEPT (valid_from, valid_to)", *periods), expected)
+
+
 def test_exported_requests_clear_the_same_fields(spark, store, deliver):
     log = [record | {"speed": record["speed"] and 1.5} for record in random_log(50)]
     records = records_of(spark, *log)
