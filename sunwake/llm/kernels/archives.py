@@ -24,6 +24,7 @@ _HOLDS_HTTP = re.compile(rb"\r\ncontent-type:\s*application/http", re.IGNORECASE
 _MIN_DICTIONARY_BYTES = 1 << 10
 _RECORD_BYTES_PER_DICTIONARY_BYTE = 100
 _MIN_SAMPLES = 8
+_SAMPLE_BYTES = 128 << 10
 _BATCH_BYTES = 4 << 20
 
 
@@ -55,9 +56,13 @@ def unarchived(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compress(records: Sequence[bytes], dictionary_bytes: int, level: int) -> bytes:
-    """An archive whose dictionary is built from all of its own records, and is at most a hundredth of their size."""
+    """An archive whose dictionary is built from all of its own records, and is at most a hundredth of their size.
+
+    The trainer wants several samples. Long records are cut into these, so that only short ones have to be repeated.
+    """
     size = min(dictionary_bytes, sum(map(len, records)) // _RECORD_BYTES_PER_DICTIONARY_BYTE)
-    samples = list(records) * -(-_MIN_SAMPLES // len(records))
+    samples = [record[at : at + _SAMPLE_BYTES] for record in records for at in range(0, len(record), _SAMPLE_BYTES)]
+    samples *= -(-_MIN_SAMPLES // len(samples))
     dictionary = zstandard.train_dictionary(
         max(size, _MIN_DICTIONARY_BYTES), samples, k=_MIN_DICTIONARY_BYTES // 2, d=8, split_point=1.0, level=level
     )
@@ -72,11 +77,12 @@ def split(archive: memoryview) -> Iterator[tuple[int, int, bytes, bytes]]:
     for magic, offset, end in _frames(archive):
         if magic == _DICTIONARY:
             embedded = bytes(archive[offset + _SKIPPABLE_HEADER_BYTES : end])
-            plain = zstandard.decompress(embedded) if embedded.startswith(zstandard.FRAME_HEADER) else embedded
-            decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(plain))
+            if embedded.startswith(zstandard.FRAME_HEADER):
+                embedded = _content(embedded, zstandard.ZstdDecompressor())
+            decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(embedded))
         elif magic not in _SKIPPABLE:
             start = start if pending else offset
-            pending += decompressor.decompress(archive[offset:end])
+            pending += _content(archive[offset:end], decompressor)
             head, _, rest = pending.partition(_BLANK_LINE)
             if (length := _CONTENT_LENGTH.search(head)) and rest[int(length[1]) :] == _BLANK_LINE:
                 yield start, end, head, rest[: int(length[1])]
@@ -85,6 +91,12 @@ def split(archive: memoryview) -> Iterator[tuple[int, int, bytes, bytes]]:
         raise ValueError(f"the WARC record at byte {start} does not have the length that it states")
 
 
+def _content(frame: bytes | memoryview, decompressor: zstandard.ZstdDecompressor) -> bytes:
+    """A writer that streams states no size in its frames, and the faster one-step call refuses those."""
+    sized = zstandard.frame_content_size(frame) >= 0
+    return (decompressor if sized else decompressor.decompressobj()).decompress(frame)
+
+
 def _frames(archive: memoryview) -> Iterator[tuple[int, int, int]]:
     """Each frame's magic number, start and end, from its headers alone."""
 

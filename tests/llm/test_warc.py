@@ -4,6 +4,7 @@ import hashlib
 import random
 import struct
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -133,6 +134,30 @@ def test_records_of_other_writers_may_span_frames_and_need_no_dictionary():
     assert (start, end, block) == (0, sum(map(len, frames)), b"one\r\n\r\ntwo")
 
 
+def test_frames_of_a_streaming_writer_need_not_state_their_size():
+    blocks = [b"", b"short", prose(3, 60_000).encode()]
+    dictionary = dictionary_of(archives.compress([*map(record_of, blocks)], 4_096, 3))
+    streaming = partial(zstandard.ZstdCompressor, write_content_size=False, write_checksum=True)
+    archive = archives.skippable_frame(streaming().compress(dictionary.as_bytes()), 0x184D2A5D)
+    archive += b"".join(streaming(dict_data=dictionary).compress(record_of(block)) for block in blocks)
+    assert [block for *_, block in archives.split(memoryview(archive))] == blocks
+    with pytest.raises(zstandard.ZstdError, match="checksum"):
+        list(archives.split(memoryview(archive[:-1] + bytes([archive[-1] ^ 1]))))
+
+
+def test_a_lone_long_record_is_learned_from_whole_and_only_once(monkeypatch):
+    block, train, learned = prose(4, 400_000).encode(), zstandard.train_dictionary, []
+
+    def noting(size: int, samples: list[bytes], **options) -> zstandard.ZstdCompressionDict:
+        learned.extend(samples)
+        return train(size, samples, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", noting)
+    archive = archives.compress([record_of(block)], 4_096, 3)
+    assert sum(map(len, learned)) == len(record_of(block)) and b"".join(learned) == record_of(block)
+    assert [own for *_, own in archives.split(memoryview(archive))] == [block]
+
+
 def test_damage_is_an_error():
     archive = archives.compress([record_of(random.Random(seed).randbytes(900)) for seed in range(9)], 4_096, 3)
     flipped = archive[:-50] + bytes([archive[-50] ^ 1]) + archive[-49:]
