@@ -22,7 +22,7 @@ def assert_basic_findings(spark, corpus) -> None:
     expected = []
     for doc_id, text in read_pairs(corpus):
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end()}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, least) in enumerate(KINDS)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -48,6 +48,11 @@ def test_positions_hold_among_overlaps_failed_matches_and_wide_characters(spark,
     assert_basic_findings(spark, write_corpus(tmp_path, [*docs, (-1, f"{HEX} user=ann " * 3_000)], {}))
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    corpus = write_corpus(tmp_path, [(1, f'😀 Token = "{HEX}" secret=short')], {})
+    assert secret_spans(spark, corpus).first().spans == "assign:2:43,hex:11:43"
+
+
 def brute_force_findings(text: str, reach: int) -> list[tuple]:
     """Every part is held against every other one."""
     breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*(?:\n\s*|(?=\[[\w .-]+\]))", text)]
