@@ -79,9 +79,10 @@ def _payloads(records: DataFrame, catalog: Catalog, *carried: str) -> DataFrame:
 def precision_loss(before: DataFrame, after: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     """Per float signal, how its finite values changed between two versions of the records with that ``seq``."""
     values = f"cast({array(signal.sql for signal in signals)} AS array<float>)"
+    # Spark sizes an array as one element, and without the hint would broadcast a side many times too large for that.
     pairs = (
         before.selectExpr("seq", f"{values} AS olds")
-        .join(after.selectExpr("seq", f"{values} AS news"), "seq")
+        .join(after.selectExpr("seq", f"{values} AS news").hint("merge"), "seq")
         .selectExpr("posexplode_outer(olds) AS (slot, old)", "news")
         .where(is_finite("old"))
         .groupBy("slot", "old", *named(new="news[slot]"))

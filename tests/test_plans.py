@@ -78,3 +78,8 @@ def test_a_lookup_with_a_frequent_key_is_split_at_run_time(spark):
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_round_trip_through_csv_broadcasts_neither_version_of_the_records(spark, datasets):
+    plan = plan_of(all_queries()["export_precision_loss"](spark, datasets["awkward"]))
+    assert re.findall(r"(\w+Join) \[seq#", plan) == ["SortMergeJoin"]
