@@ -42,13 +42,15 @@ def range_alerts(records: DataFrame, signals: Sequence[Signal], outside: DataFra
     is_outside = [f"if({has_value(s)}, {below_range(s)} OR {above_range(s)}, null)" for s in signals]
     series = in_arrival_order(records)
     events = flag_events(series, keyed(records, *packed_flags(is_outside)), len(signals))
+    # Spark sizes an array as one element, and without the hint would broadcast the readings of a whole batch.
+    readings = records.selectExpr("seq", f"{as_doubles(signals)} AS readings").hint("merge")
     return (
         flag_changes(series, events)
         .selectExpr("*", f"{name_at(signals)} AS signal_name")
         .join(outside.selectExpr(*_WATCHED, "true AS was_open"), _WATCHED, "left")
         .where("flag != coalesce(was, was_open, false)")
         # Only the few alerts need a value, so the readings stay out of the window's shuffle.
-        .join(records.selectExpr("seq", f"{as_doubles(signals)} AS readings"), "seq")
+        .join(readings, "seq")
         .selectExpr("*", "if(flag, 'raised', 'cleared') AS alert", "readings[slot] AS signal_value")
         .select("seq", "signal_name", "device_id", "alert", "signal_value")
     )

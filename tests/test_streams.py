@@ -179,6 +179,13 @@ def test_an_alert_is_raised_beyond_the_range_and_cleared_at_its_edge(spark, stor
     assert_same_rows(store.table("range_alerts").read(), expected)
 
 
+def test_alerts_get_their_values_without_a_broadcast_of_the_readings(spark, tmp_path):
+    records_of(spark, {"speed": 100.5}, {"speed": 3.0}).write.parquet(f"{tmp_path}/records")
+    found = alerts.range_alerts(spark.read.parquet(f"{tmp_path}/records"), SMALL_CATALOG.pick(["speed"]))
+    assert re.findall(r"(\w+Join) \[seq#", plan_of(found)) == ["SortMergeJoin"]
+    assert_same_rows(found.select("alert", "signal_value"), [("raised", 100.5), ("cleared", 3.0)])
+
+
 def test_a_request_delivered_again_later_has_no_second_effect(spark, store, deliver):
     # The second body is cut off on purpose.
     bodies = ['{"soc": 1, "speed": 5}', '{"so', '{"soc": 2, "speed": null, "tstamp_unix": 9007199254740993}']
