@@ -70,6 +70,16 @@ def release_native_memory(spark: SparkSession) -> bool:
     return False
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like this one but for some settings. Its scans of files keep them, wherever and whenever they run."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
 @contextmanager
 def unless_set(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Use a setting for a while if the session has none of its own."""

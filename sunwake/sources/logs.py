@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunwake.functions.sql import literal, named
+from sunwake.layout import no_rows
 from sunwake.operators.cells import header_layout, with_header
-from sunwake.session import task_count
+from sunwake.session import session_with, task_count
 from sunwake.sources.folders import Folder
 from sunwake.sources.scratch import checkpointed
 from sunwake.sources.tables import Commits
@@ -21,6 +22,10 @@ from sunwake.sources.text_files import write_files
 WHOLE_FILE_BYTES = 16 * 2**20
 PART_LINES = 4_096
 
+# By default Spark counts every file as at least 4 MB, which makes far too many tasks of short logs.
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+OPEN_COST_BYTES = 4 * 2**10
+
 # Beside exported logs: a table from the ``stem`` of each file name to its ``device_id``.
 DEVICES_TABLE = "_export/devices"
 # The ``file_id`` of a restored log, from its name.
@@ -89,10 +94,7 @@ class LogFolder:
         inflation = f"if(_metadata.file_name RLIKE {literal(_COMPRESSED)}, {_INFLATION}, 1)"
         is_small = f"_metadata.file_size * {inflation} <= {WHOLE_FILE_BYTES}"
         size = self.folder.size()
-        whole = self.spark.read.text(self.folder.path, wholetext=True, recursiveFileLookup=True)
-        # Spark counts every file as at least 4 MB, which makes far too many tasks of short logs.
-        tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-        lines = _whole_file_lines(whole.where(is_small).selectExpr(*_FILE, "value").coalesce(tasks), columns)
+        lines = _whole_file_lines(self._whole_files(is_small, size), columns)
         if size * _INFLATION <= WHOLE_FILE_BYTES:
             return lines
         splits = self.spark.read.text(self.folder.path, lineSep="\n", recursiveFileLookup=True)
@@ -109,6 +111,18 @@ class LogFolder:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.text(self.folder.path, lineSep="\n", recursiveFileLookup=True).selectExpr(*_SPLIT_LINES)
 
+    def _whole_files(self, condition: str, size: int) -> DataFrame:
+        """A row per file, with about as many bytes in each task.
+
+        Spark lines files up by size, so coalescing its many default tasks would give one of them all the largest.
+        """
+        tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+        packing = {OPEN_COST_SETTING: OPEN_COST_BYTES, "spark.sql.files.minPartitionNum": tasks}
+        whole = session_with(self.spark, packing).read.text(self.folder.path, wholetext=True, recursiveFileLookup=True)
+        files = whole.where(condition).selectExpr(*_FILE, "value")
+        # A union belongs to the session of its first part, so all later steps run in the caller's.
+        return no_rows(self.spark, files.schema).union(files)
+
 
 def _whole_file_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     header = r"substring_index(value, '\n', 1)"
