@@ -15,13 +15,18 @@ def groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tu
         yield value, map(itemgetter(1), pieces)
 
 
+def openings(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    """For each row of a batch that has some, whether it is the first there with its ``key``."""
+    opens = np.zeros(len(batch), bool)
+    opens[0] = True
+    for name in key:
+        opens[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+    return opens
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in filter(len, batches):
-        opens = np.zeros(len(batch), bool)
-        opens[0] = True
-        for name in key:
-            opens[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(opens)
+        starts = np.flatnonzero(openings(batch, key))
         values = zip(*(batch[name].take(starts).to_pylist() for name in key))
         for value, (start, end) in zip(values, pairwise([*starts.tolist(), len(batch)])):
             yield value, batch.slice(start, end - start)

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
 
 from sunwake.functions.sql import MAX_BIGINT, MIN_BIGINT, array, literal, named, places_of, quoted
+from sunwake.kernels.filling import OPENS, SLOTS
 from sunwake.layout import CHANGE_ORDER, CHANGE_SCHEMA, HISTORY_SIGNALS, PRESENT, conformed, device_key, signal_fields
-from sunwake.operators.series import POSITION, Series, latest, max_before
+from sunwake.operators.filling import fill_forward
+from sunwake.operators.series import Series, max_before
 from sunwake.operators.supplied import CLEARED, is_supplied, listed_slots, with_cleared
 
 # Every update supplies these, whatever its record lists.
@@ -224,14 +226,10 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 
 def _after_each(state: DataFrame, updates: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
-    """Fill the null ``columns`` of each update from the device's earlier updates, and then from its stored row."""
-    stored = state.selectExpr(*(f"{MIN_BIGINT} AS {column}" for column in series.order), "*")
-    others = [column for column in updates.columns if column != "id" and column not in columns]
-    running = {column: latest(quoted(column)) for column in columns}
-    return (
-        series.scan(updates.unionByName(stored, allowMissingColumns=True), _position=POSITION, **running)
-        .where(f"{series.order[0]} > {MIN_BIGINT}")
-        .selectExpr(*others, "if(_position = 0, 'INSERT', 'UPDATE') AS change_type", "id", *map(quoted, columns))
+    """Fill the ``columns`` that an update doesn't supply from the device's earlier ones, and then its stored row."""
+    others = [column for column in updates.columns if column not in ("id", SLOTS, *columns)]
+    return fill_forward(state, updates, series, columns).selectExpr(
+        *others, f"if({OPENS}, 'INSERT', 'UPDATE') AS change_type", "id", *map(quoted, columns)
     )
 
 
