@@ -96,9 +96,7 @@ class Verifier:
         if not groups.hubs:
             return groups
         hubs = broadcast_if_few(groups.sizes.where(f"size >= {_HUB_MEMBERS}").select("group", "size"), groups.hubs)
-        keys = self.members.selectExpr("group", "explode(keys) AS key")
-        offered = keys.join(hubs, "group").selectExpr("key ^ 1 AS key", "group AS hub", "size").distinct()
-        ties = keys.join(offered, "key").groupBy("group", "hub", "size").count()
+        ties = hub_ties(self.members, hubs).groupBy("group", "hub", "size").agg(*named(count="sum(count)"))
         key_counts = self.members.groupBy("group").agg(*named(keys="sum(size(keys))"))
         close = ties.join(key_counts, "group").where(f"count >= keys * {_HUB_SHARE}")
         moved = groups.members.join(close.groupBy("group").agg(*named(hub="max((size, hub)).hub")), "group", "left")
@@ -139,6 +137,18 @@ class Verifier:
         return self.keep(tiles.sortWithinPartitions(*TILE).mapInArrow(compare, "id long, other long"))
 
 
+def hub_ties(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """For each ``group`` and ``key`` that finds hubs, the ``count`` of its holders and the largest ``hub``'s ``size``.
+
+    A large family of near copies has many hubs that share their keys. Both sides are therefore reduced before they
+    meet, and there are never more ties than keys. Ties decide only where sets are compared, and so lose no link.
+    """
+    keys = members.selectExpr("group", "explode(keys) AS key").groupBy("group", "key").count()
+    offered = keys.join(hubs, "group").selectExpr("key ^ 1 AS key", "struct(size, group AS hub) AS offer")
+    largest = offered.groupBy("key").agg(*named(offer="max(offer)")).select("key", "offer.*")
+    return join_lookup(keys, largest, ["key"], "inner")
+
+
 def _in_parts(groups: _Groups, part_weight: int) -> DataFrame:
     """Each member's ``id`` and ``group``, how many ``parts`` that has, and its own ``part``."""
     heavy = groups.sizes.where(f"weight > {part_weight}")

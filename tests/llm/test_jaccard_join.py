@@ -12,6 +12,7 @@ from sunwake.llm.kernels.arrays import offsets_of
 from sunwake.llm.kernels.pigeonhole import allowances
 from sunwake.llm.kernels.tiles import differences
 from sunwake.llm.queries import near_duplicate_components
+from sunwake.llm.verification import hub_ties
 from tests.llm.corpora import UNRULY_DOCS, edited, frame, lowered, prose, read_pairs, spaced_words, windows
 from tests.support import assert_same_rows
 
@@ -81,6 +82,13 @@ def test_a_family_just_below_the_threshold_keeps_its_few_links_over_several_hops
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+def test_hubs_that_share_their_keys_make_one_tie_per_group_and_key(spark):
+    members = spark.range(1_001).selectExpr("id % 50 AS group", "array(6L, 7L, 100 + 2 * id) AS keys")
+    hubs = members.groupBy("group").count().toDF("group", "size")
+    expected = [(group, key, 20 + (group == 0), 0, 21) for group in range(50) for key in (6, 7)]
+    assert_same_rows(hub_ties(members, hubs).select("group", "key", "count", "hub", "size"), expected)
+
+
 @given(st.lists(st.frozensets(st.integers(0, 12), min_size=1), min_size=1, max_size=8))
 def test_differences_from_the_pivot_are_as_far_apart_as_the_sets(sets):
     differing, offsets = differences(np.array([*chain(*sets)]), offsets_of([*map(len, sets)]))
