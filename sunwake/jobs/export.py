@@ -5,6 +5,7 @@ and a failed export changes nothing. Earlier versions are not deleted but kept i
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -66,13 +67,16 @@ def write_logs(lines: DataFrame, catalog: Catalog, path: str) -> None:
     _overwrite(lines.sparkSession, path, write)
 
 
-def export_json(records: DataFrame, catalog: Catalog, path: str) -> None:
-    """Write each record as an upsert request, one per line."""
-    write_payloads(json_payloads(records, catalog), path)
+def export_json(records: DataFrame, catalog: Catalog, path: str, compression: str | None = None) -> None:
+    """Write each record as an upsert request, one per line.
+
+    Every line repeats its field names, so a ``compression`` such as ``gzip`` saves most of the space.
+    """
+    write_payloads(json_payloads(records, catalog), path, compression)
 
 
-def write_payloads(payloads: DataFrame, path: str) -> None:
-    _overwrite(payloads.sparkSession, path, payloads.select("payload").write.text)
+def write_payloads(payloads: DataFrame, path: str, compression: str | None = None) -> None:
+    _overwrite(payloads.sparkSession, path, partial(payloads.select("payload").write.text, compression=compression))
 
 
 def _overwrite(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:

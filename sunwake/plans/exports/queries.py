@@ -9,17 +9,20 @@ from sunwake.operators.encoding import format_columns, json_payloads
 from sunwake.operators.synthetic import DEFAULT_RECORDS
 from sunwake.plans.records.queries import TEST_DRIVE_MS
 from sunwake.sources.dataset import read_catalog, read_fleet, read_history, read_records, read_spread
-from sunwake.sources.scratch import checkpointed, scratch_path, stashed
+from sunwake.sources.scratch import checkpointed, scratch_path
 
 # Two decimals of a degree are a kilometre; six are ten centimetres.
 POSITION_DECIMALS = {"lat": 6, "lon": 6}
 
 
 def json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each record as the body of an upsert request, and return the bodies."""
+    """Write each record as the body of an upsert request, and return the bodies.
+
+    They are many times the size of the records, so the files are compressed and no second copy is stored.
+    """
     records = read_spread(spark, data_dir, "sensor_records")
-    payloads = stashed(json_payloads(records, read_catalog(spark, data_dir)))
-    write_payloads(payloads, scratch_path(spark, "requests"))
+    payloads = json_payloads(records, read_catalog(spark, data_dir))
+    write_payloads(payloads, scratch_path(spark, "requests"), "gzip")
     return payloads
 
 

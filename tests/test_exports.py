@@ -1,5 +1,6 @@
 """Writing records as CSV and JSON, and generating them."""
 
+import gzip
 import json
 import math
 from pathlib import Path
@@ -46,6 +47,15 @@ def test_payloads_are_written_one_per_line(spark, tmp_path):
     ]
 
 
+def test_payloads_are_stored_once_and_compressed(spark, datasets, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunwake.sources.scratch.shared_root", lambda _: str(tmp_path))
+    payloads = [payload for payload, in tuples(json_payload(spark, datasets["awkward"]).select("payload"))]
+    files = list(tmp_path.rglob("part-*"))
+    assert {file.suffix for file in files} == {".gz"}
+    lines = [line.decode() for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert sorted(lines) == sorted(payloads)
+
+
 @pytest.mark.parametrize("export, file_format", [(export_csv, "csv"), (export_json, "json")])
 def test_any_reader_sees_only_the_last_export_that_succeeded(spark, tmp_path, export, file_format):
     for timestamp in (1, 2):
