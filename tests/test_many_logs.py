@@ -28,3 +28,12 @@ def test_the_longest_logs_are_not_all_read_by_one_task(spark, tmp_path):
     assert sum(per_task.values()) == 2 * cores * (101 + 10 * 2)
     assert max(per_task.values()) <= 400 and len(per_task) <= 2 * cores
     assert lines.sparkSession is spark
+
+
+def test_an_upload_checks_the_longest_logs_in_different_tasks(spark, store, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    write_uneven_logs(tmp_path / "logs", 2 * cores)
+    upload(LogFolder(spark, tmp_path / "logs"), store, "batch")
+    per_task = dict(tuples(store.rejected_lines.read().selectExpr("input_file_name() AS part").groupBy("part").count()))
+    assert sum(per_task.values()) == 2 * cores * (100 + 10)
+    assert max(per_task.values()) <= 400
