@@ -27,6 +27,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def create(self) -> None:
+        self._files.mkdirs(self._at(""))
+
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, or None if only Hadoop's clients can reach the folder."""
+        location = self._hadoop_path(self.path).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
         if not self.exists():

@@ -17,7 +17,7 @@ from sunwake.session import session_with, task_count
 from sunwake.sources.folders import Folder
 from sunwake.sources.scratch import checkpointed
 from sunwake.sources.tables import Commits
-from sunwake.sources.text_files import write_files
+from sunwake.sources.text_files import write_small_files
 
 WHOLE_FILE_BYTES = 16 * 2**20
 PART_LINES = 4_096
@@ -181,7 +181,7 @@ def restore_archive(archive: DataFrame, path: str) -> None:
             rf"concat_ws('\n', if({needs_header}, header, null), line_text) AS text",
         )
     )
-    write_files(files, "line_no", path)
+    write_small_files(files, "line_no", path)
 
 
 def archive_manifest(files: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
 """Writing one text file per name, in parallel."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from sunwake.kernels.files import write_pieces
+from sunwake.sources.folders import Folder
+
 
 def write_files(lines: DataFrame, order: str, path: str, header: str | None = None) -> None:
     """Write each row's ``text``, in ``order``, as a line of the one part in the folder ``file=<its file>``.
@@ -15,3 +20,18 @@ def write_files(lines: DataFrame, order: str, path: str, header: str | None = No
         # The header is the name of a single CSV column that is never quoted.
         writer = ordered.toDF("file", header).write.mode("append").partitionBy("file")
         writer.csv(path, header=True, sep="\x1f", quote="")
+
+
+def write_small_files(lines: DataFrame, order: str, path: str) -> None:
+    """As `write_files`, for very many short files. In a mounted folder, each is a plain file named by ``file``.
+
+    There, Spark's writer makes a folder and a checksum for each file, starts a process for each of the three to set
+    its permissions, and has the driver move them one by one. That takes far longer than writing the text.
+    """
+    folder = Folder(lines.sparkSession, path)
+    if (mounted := folder.mounted_path()) is None:
+        write_files(lines, order, path)
+        return
+    folder.create()
+    pieces = lines.sortWithinPartitions("file", order).selectExpr("file", r"binary(concat(text, '\n')) AS piece")
+    pieces.mapInArrow(partial(write_pieces, folder=mounted), "files long").write.save(format="noop", mode="append")

@@ -37,3 +37,15 @@ def test_an_upload_checks_the_longest_logs_in_different_tasks(spark, store, tmp_
     per_task = dict(tuples(store.rejected_lines.read().selectExpr("input_file_name() AS part").groupBy("part").count()))
     assert sum(per_task.values()) == 2 * cores * (100 + 10)
     assert max(per_task.values()) <= 400
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_restored_logs_read_back_and_are_plain_files_in_a_mounted_folder(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
+    archive, folder = [(1, 0, "soc\r"), (1, 1, "試\r"), (1, 2, ""), (-2, 5, "speed")], tmp_path / "old logs"
+    restore_archive(spark.createDataFrame(archive, ARCHIVE), str(folder))
+    assert_same_rows(LogFolder(spark, folder).lines([]).selectExpr(ARCHIVE_FILE_ID, "line_no", "line_text"), archive)
+    if is_mounted:
+        files = {file.name: file.read_bytes().decode() for file in folder.iterdir()}
+        assert files == {"log-1.from-0.csv": "soc\r\n試\r\n\n", "log--2.from-5.csv": "speed\n"}
