@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunwake.functions.sql import literal
 from sunwake.session import task_count, unless_set
-from sunwake.sources.logs import LogFolder, archive_manifest, restore_archive
+from sunwake.sources.logs import OPEN_COST_BYTES, OPEN_COST_SETTING, LogFolder, archive_manifest, restore_archive
 from sunwake.sources.scratch import temporary_path
 from sunwake.streaming.runs import Run
 
@@ -71,4 +71,5 @@ def replay_logs(
         inbox = LogFolder(spark, f"{folder}/inbox", archive_manifest(files))
         for delivery in deliveries_of(archive, "file_id", deliveries):
             restore_archive(delivery, inbox.folder.path)
-            start(inbox, Run(f"{folder}/checkpoint")).awaitTermination()
+            with unless_set(spark, OPEN_COST_SETTING, OPEN_COST_BYTES):
+                start(inbox, Run(f"{folder}/checkpoint")).awaitTermination()

@@ -49,3 +49,15 @@ def test_restored_logs_read_back_and_are_plain_files_in_a_mounted_folder(spark,
     if is_mounted:
         files = {file.name: file.read_bytes().decode() for file in folder.iterdir()}
         assert files == {"log-1.from-0.csv": "soc\r\n試\r\n\n", "log--2.from-5.csv": "speed\n"}
+
+
+def test_replayed_logs_are_dealt_to_tasks_by_their_bytes_and_not_their_number(spark):
+    cores, batches = spark.sparkContext.defaultParallelism, []
+    archive = spark.range(100 * cores).selectExpr("id AS file_id", "0L AS line_no", "'soc' AS line_text")
+
+    def start(logs: LogFolder, run):
+        return run.start(logs.stream(), lambda batch, _: batches.append((batch.count(), batch.rdd.getNumPartitions())))
+
+    replay_logs(archive.select("file_id"), archive, start, deliveries=1)
+    [(lines, tasks)] = batches
+    assert lines == 100 * cores and tasks <= cores + 1
