@@ -38,8 +38,8 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def place_among(name: str, names: Sequence[str]) -> str:
-    """The position of a text among constant names, or -1.
+def place_among(name: str, names: Sequence[str], otherwise: str = "-1") -> str:
+    """The position of a text among constant names, or ``otherwise``.
 
     Spark searches arrays and maps from end to end, so the names are dealt out to small maps by checksum.
     """
@@ -47,7 +47,7 @@ def place_among(name: str, names: Sequence[str]) -> str:
     for place, known in enumerate(names):
         maps[zlib.crc32(known.encode()) % len(maps)][known] = place
     table = f"from_json({literal(json.dumps(maps))}, 'array<map<string,int>>')"
-    return f"nvl({table}[int(crc32({name}) % {len(maps)})][{name}], -1)"
+    return f"nvl({table}[int(crc32({name}) % {len(maps)})][{name}], {otherwise})"
 
 
 def places_of(slots: str, size: int) -> str:

@@ -178,12 +178,9 @@ def change_rows(state: DataFrame, records: DataFrame, series: Series | None = No
     """
     updates = as_updates(records, state)
     fields, series = _written_fields(updates), series or Series.measure(updates, ["id"], ["seq"])
-    if PRESENT not in updates.columns:
-        return _after_each(state, updates, series, [field.name for field in fields])
-    names = [quoted(field.name) for field in fields]
-    boxes = (box(field, names[slot], is_supplied(slot, names[slot])) for slot, field in enumerate(fields))
-    writes = updates.selectExpr("*", listed_slots(fields, _SERVER_FIELDS)).selectExpr("seq", "id", *boxes)
-    return boxed_changes(state, writes, fields, series)
+    if PRESENT in updates.columns:
+        updates = updates.selectExpr(f"* EXCEPT ({PRESENT})", listed_slots(fields, _SERVER_FIELDS))
+    return _after_each(state, updates, series, [field.name for field in fields])
 
 
 def box(field: StructField, value: str, supplied: str = "true") -> str:

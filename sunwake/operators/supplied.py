@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from sunwake.functions.sql import array, literal, named, place_among, quoted
+from sunwake.kernels.filling import SLOTS
 from sunwake.layout import PRESENT, conformed
 
 CLEARED = "_cleared"
@@ -16,12 +17,14 @@ CLEARED = "_cleared"
 
 def listed_slots(fields: Sequence[StructField], always: Sequence[str] = ()) -> str:
     """The column that `is_supplied` reads. Names match in any case of letters, and unknown ones are ignored."""
-    slot = place_among("lower(name)", [field.name.lower() for field in fields])
-    return f"transform(concat({PRESENT}, {literal(list(always))}), name -> {slot}) AS _slots"
+    names = [field.name.lower() for field in fields]
+    # Changing the case costs more than the search, so a name is first tried as it is.
+    slot = place_among("name", names, otherwise=place_among("lower(name)", names))
+    return f"transform(concat({PRESENT}, {literal(list(always))}), name -> {slot}) AS {SLOTS}"
 
 
 def is_supplied(slot: int | str, value: str) -> str:
-    return f"coalesce(array_contains(_slots, {slot}), {value} IS NOT NULL)"
+    return f"coalesce(array_contains({SLOTS}, {slot}), {value} IS NOT NULL)"
 
 
 def supplied_conditions(records: DataFrame, fields: Sequence[StructField]) -> tuple[DataFrame, list[str]]:

@@ -51,3 +51,9 @@ def assert_applied_one_by_one(spark, log: list[dict]) -> str:
 
 def test_records_are_filled_without_a_running_aggregate_per_signal(spark):
     assert "last(" not in assert_applied_one_by_one(spark, partial_records(random.Random(0)))
+
+
+def test_listed_fields_are_filled_without_a_search_of_the_list_per_signal(spark):
+    draw, lists = random.Random(1), [None, [], [], ["speed"], ["SPEED", None, "unknown"], [*VALUES]]
+    log = [{**record, PRESENT: draw.choice(lists)} for record in partial_records(draw)]
+    assert "array_contains" not in assert_applied_one_by_one(spark, log)
