@@ -57,3 +57,20 @@ def test_listed_fields_are_filled_without_a_search_of_the_list_per_signal(spark)
     draw, lists = random.Random(1), [None, [], [], ["speed"], ["SPEED", None, "unknown"], [*VALUES]]
     log = [{**record, PRESENT: draw.choice(lists)} for record in partial_records(draw)]
     assert "array_contains" not in assert_applied_one_by_one(spark, log)
+
+
+def test_log_records_are_published_without_a_running_aggregate_per_signal(spark, store, tmp_path, monkeypatch):
+    # A log made up for the test: a value, a kept one, a cleared one, and one that stays cleared.
+    (tmp_path / "a.csv").write_text("soc\n" + "".join(f"{number}\n\nInfinity\n\n" for number in range(25)))
+    append, plans = Table.append, []
+
+    def explaining_append(table: Table, rows, *label, **notes):
+        plans.append(plan_of(rows))
+        return append(table, rows, *label, **notes)
+
+    set_up(store, SMALL_CATALOG)
+    monkeypatch.setattr(Table, "append", explaining_append)
+    upload(LogFolder(spark, tmp_path / "a.csv", device_id="car"), store, catalog=SMALL_CATALOG)
+    expected = [(line + 1, line // 4 if line % 4 < 2 else None) for line in range(100)]
+    assert_same_rows(store.changes.read().where("id = 'car'").selectExpr("line_no", "int(soc)"), expected)
+    assert plans and not any("last(" in plan for plan in plans)
