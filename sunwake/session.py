@@ -7,6 +7,7 @@ from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -76,7 +77,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Spar
     inherited = other.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(name) != value:
-            other.conf.set(name, value)
+            # Spark refuses the settings that belong to the whole application, which both sessions share anyway.
+            with suppress(AnalysisException):
+                other.conf.set(name, value)
     return other
 
 

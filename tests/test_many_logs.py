@@ -61,3 +61,11 @@ def test_replayed_logs_are_dealt_to_tasks_by_their_bytes_and_not_their_number(sp
     replay_logs(archive.select("file_id"), archive, start, deliveries=1)
     [(lines, tasks)] = batches
     assert lines == 100 * cores and tasks <= cores + 1
+
+
+def test_logs_are_read_in_a_session_whose_builder_named_an_application_setting_too_late(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("soc\n1\n")
+    session = spark.newSession()
+    # This is what a builder does to a session that is already running.
+    session._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "7g")
+    assert LogFolder(session, tmp_path).lines(["soc"]).count() == 2
