@@ -22,11 +22,15 @@ def fill_forward(starts: DataFrame, rows: DataFrame, series: Series, columns: Se
     A row supplies those at the positions in its `SLOTS`, nulls too; without that list, those that are not null.
     `OPENS` is added, and is true for the first row of a key that ``starts`` lacks.
     """
-    timeline = series.sliced(rows.unionByName(_leading(starts, series), allowMissingColumns=True))
+    timeline = rows.unionByName(_leading(starts, series), allowMissingColumns=True)
+    filled = series.scan(timeline, **{OPENS: partial(_across_slices, columns=columns)})
+    return filled.where(f"{series.order[0]} > {MIN_BIGINT}").drop(SLICE)
+
+
+def _across_slices(series: Series, timeline: DataFrame, opens: str, columns: Sequence[str]) -> DataFrame:
     if series.cuts:
         timeline = timeline.unionByName(_leading(_slice_starts(timeline, series, columns), series))
-    filled = _filled(timeline, series.partition, series.order, columns)
-    return filled.where(f"{series.order[0]} > {MIN_BIGINT}").drop(SLICE)
+    return _filled(timeline, series.partition, series.order, columns).withColumnRenamed(OPENS, opens)
 
 
 def _leading(rows: DataFrame, series: Series) -> DataFrame:

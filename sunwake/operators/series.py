@@ -9,7 +9,7 @@ the plain window is all that runs.
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,9 @@ class Scan:
         return BEFORE if self.frame == SO_FAR else self.frame
 
 
+# A running calculation over whole rows, too wide for a window. It gets the series, its sliced rows and a column name.
+WideScan = Callable[["Series", DataFrame, str], DataFrame]
+
 _LAST = "max_by({value}, if(({value}) IS NULL, null, {order}))"
 _FIRST = "min_by({value}, if(({value}) IS NULL, null, {order}))"
 
@@ -180,9 +183,17 @@ class Series:
         """The window clause for one slice."""
         return _over(self.partition, self.order, frame)
 
-    def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
+    def scan(self, rows: DataFrame, /, **scans: Scan | WideScan) -> DataFrame:
         """Add one column per running calculation."""
-        rows = self.sliced(rows)
+        rows, windows = self.sliced(rows), {}
+        for name, scan in scans.items():
+            if isinstance(scan, Scan):
+                windows[name] = scan
+            else:
+                rows = scan(self, rows, name)
+        return self._windowed(rows, windows) if windows else rows
+
+    def _windowed(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         kept = [quoted(column) for column in rows.columns if column not in scans]
         local = [
             f"{scan.window.format(value=scan.value)} {self.over(scan.frame)} AS _local{index}"
