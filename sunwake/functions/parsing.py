@@ -9,7 +9,10 @@ BLANKS = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000\ufeff"
 )
-NUMBER_PREFIX = rf"^[{BLANKS}]*([+-]?(?:Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))"
+_NUMBER = r"[+-]?(?:Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+NUMBER_PREFIX = f"^[{BLANKS}]*({_NUMBER})"
+# In Arrow's syntax: a cell with a leading number, or one that is a boolean's word or blank.
+READABLE_CELL = f"^[{BLANKS}]*(?:(?P<number>{_NUMBER})|(?P<word>true|false|)[{BLANKS}]*$)"
 # Casts also take hexadecimal numbers, any spelling of inf and nan, and control characters as padding.
 _MISLEADS_CAST = "[xXnN" + "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in BLANKS) + "]"
 

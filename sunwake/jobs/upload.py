@@ -5,6 +5,7 @@ A bad record never stops an upload: it goes to the store's ``rejected_lines`` wi
 
 import logging
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from sunwake.functions.sql import finite, literal, named
 from sunwake.functions.times import floor_div
 from sunwake.jobs.setup import create_latest
 from sunwake.jobs.state import save_changes, stored_rows
+from sunwake.kernels.filling import SLOTS
 from sunwake.layout import REQUIRED_TIMESTAMP, TIMESTAMP, UPDATED_AT, device_key
 from sunwake.operators.conform import LogFormat
 from sunwake.operators.log_audits import RECORD_COUNTS, dropped_columns, file_outcomes
 from sunwake.operators.series import Series
-from sunwake.operators.state import box, boxed_changes, last_cells, upsert_cells
+from sunwake.operators.state import last_cells, listed_changes, upsert_cells
 from sunwake.session import side_by_side
 from sunwake.sources.loads import LoadReport
 from sunwake.sources.logs import LogFolder
@@ -78,7 +80,7 @@ def load_history(
     """
     files = source.manifest() if files is None else files
     log_format = LogFormat([REQUIRED_TIMESTAMP, *store.history.signals()])
-    with cached(_parsed(source.lines(log_format.columns), files, log_format)) as parsed:
+    with cached(_parsed(source.lines(log_format.columns), files, log_format.parse)) as parsed:
         outcomes = checkpointed(file_outcomes(files, parsed))
         report, found = _totals(outcomes)
         if found and not store.history.load_log.repeated(label):
@@ -115,11 +117,11 @@ def merge_latest(
     its log is played at a record a second from its upload time or, with ``wall_clock``, it gets the time of this
     write, which never falls. With ``own_ids``, a record's ``id`` cell beats the device of its log.
     """
-    log_format = LogFormat(catalog.fields)
-    id_cell = trimmed(f"get(split(line_text, ','), layout.places[{len(catalog)}])") if own_ids else "''"
-    layout = f"struct(layout.width, slice(layout.places, 1, {len(catalog)}) AS places) AS layout"
-    lines = lines.selectExpr("* EXCEPT (layout)", f"nullif({id_cell}, '') AS own_id", layout)
-    with cached(_parsed(lines, files, log_format)) as parsed:
+    log_format, publishes = LogFormat(catalog.fields), store.publishes()
+    id_place = f"layout.places[{len(catalog)}]"
+    id_cell = trimmed(f"if({id_place} IS NULL, null, split_part(line_text, ',', {id_place} + 1))") if own_ids else "''"
+    lines = lines.selectExpr("*", f"nullif({id_cell}, '') AS own_id")
+    with cached(_parsed(lines, files, log_format.parse_columns if publishes else log_format.parse)) as parsed:
         outcomes = checkpointed(file_outcomes(files, parsed))
         report, found = _totals(outcomes)
         if found and not store.latest_load_log.repeated(label):
@@ -130,9 +132,13 @@ def merge_latest(
             records = parsed.where("bad_cells = 0").selectExpr(
                 "*", f"coalesce(own_id, {device_key()}) AS id", "upload_no AS seq", f"{stamp} AS stamp_us"
             )
-            changes = _after_each_record if store.publishes() else _after_all_records
+            state = stored_rows(store, records)
+            if publishes:
+                changes = _after_each_record(state, records, log_format, report.loaded)
+            else:
+                changes = _after_all_records(state, records, catalog)
             notes = {"clock_us": clock_us, **store.latest_load_log.entering(label, report)}
-            save_changes(changes(stored_rows(store, records), records, catalog), store, "log", label, **notes)
+            save_changes(changes, store, "log", label, **notes)
     logger.info("%d logs sent to the latest state: %s", found, report)
     return outcomes
 
@@ -146,7 +152,7 @@ def split_records(lines: DataFrame, catalog: Catalog, accepted: Table, rejected:
         rejected.append(log_format.rejected(parsed, *place))
 
 
-def _parsed(lines: DataFrame, files: DataFrame, log_format: LogFormat) -> DataFrame:
+def _parsed(lines: DataFrame, files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The lines of the listed logs, parsed and with their manifest entry.
 
     A short manifest is broadcast, which spares parsing the other logs. With a long one the join shuffles, so
@@ -156,8 +162,8 @@ def _parsed(lines: DataFrame, files: DataFrame, log_format: LogFormat) -> DataFr
     listed = files.selectExpr("log_name", "file_id", order, "device_id", "uploaded_at")
     size = listed.selectExpr(f"sum(octet_length(concat_ws('', log_name, device_id)) + {_ENTRY_BYTES})").first()[0]
     if (size or 0) <= MAX_BROADCAST_BYTES:
-        return log_format.parse(lines.join(F.broadcast(listed), "log_name"))
-    return log_format.parse(lines).join(listed, "log_name")
+        return parse(lines.join(F.broadcast(listed), "log_name"))
+    return parse(lines).join(listed, "log_name")
 
 
 def _totals(outcomes: DataFrame) -> tuple[LoadReport, int]:
@@ -167,14 +173,14 @@ def _totals(outcomes: DataFrame) -> tuple[LoadReport, int]:
     return LoadReport(*counts), found
 
 
-def _after_each_record(state: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
-    """One change per record."""
-    numbers = [f"numbers[{slot}]" for slot in range(len(catalog))]
-    boxes = (box(field, finite(number), f"{number} IS NOT NULL") for field, number in zip(catalog.fields, numbers))
-    timestamp, updated_at = box(TIMESTAMP, floor_div("stamp_us", 1_000)), box(UPDATED_AT, "timestamp_micros(stamp_us)")
-    writes = records.selectExpr("id", "seq", "file_id", "line_no", timestamp, updated_at, *boxes)
-    series = Series.measure(records, ["id"], ["seq", "line_no"])
-    return boxed_changes(state, writes, [TIMESTAMP, UPDATED_AT, *catalog.fields], series)
+def _after_each_record(state: DataFrame, records: DataFrame, log_format: LogFormat, count: int) -> DataFrame:
+    """One change for each of the ``count`` records."""
+    fields = [*log_format.fields, TIMESTAMP, UPDATED_AT]
+    stamps = (f"{floor_div('stamp_us', 1_000)} AS timestamp", "timestamp_micros(stamp_us) AS updated_at")
+    slots = f"concat({SLOTS}, array({len(fields) - 2}, {len(fields) - 1})) AS {SLOTS}"
+    writes = records.selectExpr("id", "seq", "file_id", "line_no", *log_format.values, *stamps, slots)
+    series = Series.measure(writes, ["id"], ["seq", "line_no"], row_count=count)
+    return listed_changes(state, writes, fields, series)
 
 
 def _after_all_records(state: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:

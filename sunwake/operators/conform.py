@@ -1,18 +1,24 @@
 """Typing the cells of log lines, and telling good records from bad ones.
 
-Cells are parsed and checked as one array per line, and become columns only at the end. The plan then stays
-small however many signals there are, and jobs that only count or fold never build the wide row.
+Cells are parsed and checked an Arrow batch at a time, as Spark would interpret a lambda for every single one. The plan
+then stays small however many signals there are, and jobs that only count or fold never build the wide row.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from sunwake.functions.parsing import integer_bits, is_castable, leading_number, misfit, trimmed
-from sunwake.functions.sql import INFINITY, NAN, bind, literal, quoted
+from sunwake.functions.parsing import READABLE_CELL, integer_bits, misfit, trimmed
+from sunwake.functions.sql import INFINITY, bind, literal, quoted
+from sunwake.kernels.cells import Form, as_columns, parsed_lines, value_column
+from sunwake.kernels.filling import SLOTS
 from sunwake.operators.cells import wanted_cells
 
+_PARSED = (StructField("numbers", ArrayType(DoubleType())), StructField("bad_cells", IntegerType()))
+_SLOTS = StructField(SLOTS, ArrayType(IntegerType()))
+
 
 class LogFormat:
     """The typed columns that a job takes from logs. One that is not nullable must be in every record."""
@@ -29,28 +35,20 @@ class LogFormat:
         A number is null where the line supplies nothing, infinite where it supplies an explicit null, and
         NaN where its text has no number. Nominal ranges play no part. Good records shed their text.
         """
-        word = f"""CASE
-            WHEN word = '' THEN null
-            WHEN {self._bits}[slot] = 1 AND word IN ('true', 'false') THEN double(word = 'true')
-            ELSE {NAN}
-        END"""
-        cell = "get(cells, place)"
-        number = f"coalesce({leading_number(cell, 'castable')}, {bind('word', trimmed(cell), word)})"
-        numbers = f"transform(layout.places, (place, slot) -> if(place IS NOT NULL AND {cell} != '', {number}, null))"
-        numbers = bind("cells", "split(line_text, ',')", bind("castable", is_castable("line_text"), numbers))
-        plainly_good = f"if({self._bits}[slot] = 0, abs(number) < 1e38, number = 0 OR number = 1)"
-        is_bad = f"number IS NOT NULL AND NOT {plainly_good} AND {self._reason} IS NOT NULL"
-        absent = (f"int(numbers[{slot}] IS NULL)" for slot, field in enumerate(self.fields) if not field.nullable)
-        bad_cells = " + ".join([f"array_size(filter(numbers, (number, slot) -> {is_bad}))", *absent])
-        return (
-            lines.selectExpr("*", f"if(is_header, null, {numbers}) AS numbers")
-            .selectExpr("*", f"{bad_cells} AS bad_cells")
-            .selectExpr(
-                "* EXCEPT (line_text, layout)",
-                "if(bad_cells = 0, null, line_text) AS line_text",
-                "if(bad_cells > 0, layout, null) AS layout",
-            )
-        )
+        return self._parse(lines)
+
+    def parse_columns(self, lines: DataFrame) -> DataFrame:
+        """As `parse`, but a good record has its `values` in place of ``numbers``.
+
+        If it supplies an explicit null, its `SLOTS` list the positions of all that it supplies; else they are null.
+        """
+        values = (StructField(value_column(slot), field.dataType) for slot, field in enumerate(self.fields))
+        return self._parse(lines, as_columns, _SLOTS, *values)
+
+    @property
+    def values(self) -> list[str]:
+        """Expressions for the typed columns of `parse_columns`, under the names of their fields."""
+        return [f"{value_column(slot)} AS {quoted(column)}" for slot, column in enumerate(self.columns)]
 
     def typed(self, parsed: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` expressions and one typed column per field, in which bad cells are null."""
@@ -84,6 +82,12 @@ class LogFormat:
             *keep, "line_text", f"{bind('cells', wanted_cells(), faults)} AS faults"
         )
 
+    def _parse(self, lines: DataFrame, form: Form | None = None, *added: StructField) -> DataFrame:
+        bits = [integer_bits(field.dataType) for field in self.fields]
+        required = [not field.nullable for field in self.fields]
+        step = partial(parsed_lines, pattern=READABLE_CELL, bits=bits, required=required, form=form)
+        return lines.mapInArrow(step, StructType([*lines.schema, *_PARSED, *added]).toNullable())
+
     @property
     def _reason(self) -> str:
         """What is wrong with the ``number`` at position ``slot``, or null."""

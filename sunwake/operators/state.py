@@ -183,6 +183,16 @@ def change_rows(state: DataFrame, records: DataFrame, series: Series | None = No
     return _after_each(state, updates, series, [field.name for field in fields])
 
 
+def listed_changes(state: DataFrame, writes: DataFrame, fields: Sequence[StructField], series: Series) -> DataFrame:
+    """As `change_rows`, for writes with a column per field, whose `SLOTS` are null or the positions they supply."""
+    by_name = {field.name: field for field in fields}
+    stored = conformed(state, (by_name.get(field.name, field) for field in state.schema))
+    unwritten = [name for name in state.columns if name not in ("id", *by_name)]
+    rows = _after_each(stored, writes, series, [*by_name, *unwritten])
+    columns = dict.fromkeys(["id", *state.columns, *by_name])
+    return rows.selectExpr(*(name for name in rows.columns if name not in columns), *map(quoted, columns))
+
+
 def box(field: StructField, value: str, supplied: str = "true") -> str:
     """A field's column in the form that `boxed_changes` takes: null only where it is not supplied.
 

@@ -140,6 +140,8 @@ def _whole_file_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def split_lines(splits: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Log lines from the text of whole files that was read in splits, each still in its file's order."""
     text = splits.selectExpr("path", "split_start", "value AS line_text", "monotonically_increasing_id() AS tick")
+    # Counting and numbering both start from this one shuffle, so the files are opened only once.
+    text = text.repartition("path", "split_start")
     in_file = "OVER (PARTITION BY path ORDER BY split_start)"
     per_split = (
         text.groupBy("path", "split_start")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunwake.functions.sql import literal
 from sunwake.session import task_count, unless_set
-from sunwake.sources.logs import OPEN_COST_BYTES, OPEN_COST_SETTING, LogFolder, archive_manifest, restore_archive
+from sunwake.sources.logs import OPEN_COST_SETTING, LogFolder, archive_manifest, restore_archive
 from sunwake.sources.scratch import temporary_path
 from sunwake.streaming.runs import Run
 
@@ -20,6 +20,8 @@ DEFAULT_DELIVERIES = 2
 
 # By default Spark looks up each new file of a stream with a task of its own.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Opening a file for its lines takes about as long as reading this much of them.
+_OPEN_COST_BYTES = 24 * 2**10
 
 
 def deliveries_of(rows: DataFrame, order: str, deliveries: int) -> Iterator[DataFrame]:
@@ -71,5 +73,5 @@ def replay_logs(
         inbox = LogFolder(spark, f"{folder}/inbox", archive_manifest(files))
         for delivery in deliveries_of(archive, "file_id", deliveries):
             restore_archive(delivery, inbox.folder.path)
-            with unless_set(spark, OPEN_COST_SETTING, OPEN_COST_BYTES):
+            with unless_set(spark, OPEN_COST_SETTING, _OPEN_COST_BYTES):
                 start(inbox, Run(f"{folder}/checkpoint")).awaitTermination()
