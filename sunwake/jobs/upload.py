@@ -16,6 +16,7 @@ from sunwake.functions.sql import finite, literal, named
 from sunwake.functions.times import floor_div
 from sunwake.jobs.setup import create_latest
 from sunwake.jobs.state import save_changes, stored_rows
+from sunwake.kernels.cells import SUPPLIED
 from sunwake.kernels.filling import SLOTS
 from sunwake.layout import REQUIRED_TIMESTAMP, TIMESTAMP, UPDATED_AT, device_key
 from sunwake.operators.conform import LogFormat
@@ -121,7 +122,7 @@ def merge_latest(
     id_place = f"layout.places[{len(catalog)}]"
     id_cell = trimmed(f"if({id_place} IS NULL, null, split_part(line_text, ',', {id_place} + 1))") if own_ids else "''"
     lines = lines.selectExpr("*", f"nullif({id_cell}, '') AS own_id")
-    with cached(_parsed(lines, files, log_format.parse_columns if publishes else log_format.parse)) as parsed:
+    with cached(_parsed(lines, files, log_format.parse_columns if publishes else log_format.parse_supplied)) as parsed:
         outcomes = checkpointed(file_outcomes(files, parsed))
         report, found = _totals(outcomes)
         if found and not store.latest_load_log.repeated(label):
@@ -186,10 +187,11 @@ def _after_each_record(state: DataFrame, records: DataFrame, log_format: LogForm
 def _after_all_records(state: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per device. Without subscribers, an aggregation can take the place of the far dearer window."""
     stamps = f"CASE slot - {len(catalog)} WHEN 0 THEN {floor_div('stamp_us', 1_000)} WHEN 1 THEN stamp_us END"
-    slots = "posexplode(concat(numbers, array(0D, 0D))) AS (slot, number)"
+    slots = f"concat({SLOTS}, array({len(catalog)}, {len(catalog) + 1})) AS slots"
     cells = (
-        records.selectExpr("id", "seq", "line_no", "stamp_us", slots)
-        .where("number IS NOT NULL")
+        records.selectExpr("id", "seq", "line_no", "stamp_us", slots, f"concat({SUPPLIED}, array(0D, 0D)) AS numbers")
+        .selectExpr("* EXCEPT (numbers)", "posexplode_outer(numbers) AS (place, number)")
+        .selectExpr("*", "slots[place] AS slot")
         .selectExpr("id", "seq", "line_no", "slot", f"{finite('number')} AS number", f"{stamps} AS whole")
     )
     return upsert_cells(state, last_cells(cells, ["seq", "line_no"]), [*catalog.fields, TIMESTAMP, UPDATED_AT])

@@ -11,6 +11,8 @@ from sunwake.kernels.filling import SLOTS
 # Makes further columns from the numbers, whether a good record supplies each, and the bits of each slot's type.
 Form = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, pa.Array]]
 
+SUPPLIED = "_supplied"
+
 _TABLE_CELLS = 2**19
 _TYPES = {0: np.float32, 1: np.bool_, 16: np.int16, 32: np.int32, 64: np.int64}
 
@@ -38,6 +40,15 @@ def parsed_lines(
         yield pa.record_batch(columns | (form(numbers, supplied & is_good[:, None], bits) if form else {}))
 
 
+def as_lists(numbers: np.ndarray, supplied: np.ndarray, _: np.ndarray) -> dict[str, pa.Array]:
+    """The `SLOTS` that a record supplies, and the `SUPPLIED` number for each of them."""
+    sizes, every_line = supplied.sum(axis=1), np.ones(len(supplied), bool)
+    return {
+        SLOTS: _lists(pa.array(supplied.nonzero()[1], pa.int32()), sizes, every_line),
+        SUPPLIED: _lists(pa.array(numbers[supplied]), sizes, every_line),
+    }
+
+
 def value_column(slot: int) -> str:
     return f"_value{slot}"
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from sunwake.functions.parsing import READABLE_CELL, integer_bits, misfit, trimmed
 from sunwake.functions.sql import INFINITY, bind, literal, quoted
-from sunwake.kernels.cells import Form, as_columns, parsed_lines, value_column
+from sunwake.kernels.cells import SUPPLIED, Form, as_columns, as_lists, parsed_lines, value_column
 from sunwake.kernels.filling import SLOTS
 from sunwake.operators.cells import wanted_cells
 
@@ -37,6 +37,13 @@ class LogFormat:
         """
         return self._parse(lines)
 
+    def parse_supplied(self, lines: DataFrame) -> DataFrame:
+        """As `parse`, but a good record has only its `SUPPLIED` numbers and their `SLOTS` in place of ``numbers``.
+
+        Its size then follows the length of its line, however many columns the log lacks.
+        """
+        return self._parse(lines, as_lists, _SLOTS, StructField(SUPPLIED, ArrayType(DoubleType())))
+
     def parse_columns(self, lines: DataFrame) -> DataFrame:
         """As `parse`, but a good record has its `values` in place of ``numbers``.
 

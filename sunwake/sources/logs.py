@@ -31,7 +31,8 @@ DEVICES_TABLE = "_export/devices"
 # The ``file_id`` of a restored log, from its name.
 ARCHIVE_FILE_ID = "bigint(substr(log_name, length('log-') + 1))"
 
-_TASK_BYTES = 64 * 2**20
+# A task keeps its parsed lines as one block, which has several times the bytes of their text.
+_TASK_BYTES = 16 * 2**20
 # A compressed log is taken to hold this many times its size.
 _INFLATION = 64
 _COMPRESSED = r"\.(gz|bz2|zst|zstd|lz4|snappy|deflate)$"

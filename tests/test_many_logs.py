@@ -1,10 +1,12 @@
 """Folders of very many short logs. Their lines are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from sunwake.jobs.upload import upload
+from sunwake.sources.dataset import read_catalog
 from sunwake.sources.folders import Folder
 from sunwake.sources.logs import ARCHIVE_FILE_ID, LogFolder, restore_archive
 from sunwake.streaming.replay import replay_logs
@@ -39,6 +41,26 @@ def test_an_upload_checks_the_longest_logs_in_different_tasks(spark, store, tmp_
     assert max(per_task.values()) <= 400
 
 
+def test_there_is_a_task_for_every_sixteen_megabytes_of_logs(spark, tmp_path):
+    megabytes = 48 * spark.sparkContext.defaultParallelism
+    for number in range(megabytes):
+        (tmp_path / f"{number}.csv").touch()
+        os.truncate(tmp_path / f"{number}.csv", 2**20)
+    assert LogFolder(spark, tmp_path).lines(["soc"]).rdd.getNumPartitions() >= megabytes / 16
+
+
+def test_an_upload_keeps_no_room_for_the_signals_that_a_log_lacks(spark, store, sample_dir, tmp_path):
+    def cached_bytes() -> dict[int, int]:
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in spark._jsc.sc().getRDDStorageInfo()}
+
+    catalog, records, before, during = read_catalog(spark, sample_dir), 20_000, cached_bytes(), {}
+    (tmp_path / "a.csv").write_text("soc\n" + "".join(f"{number}\n" for number in range(records)))
+    store.rejected_lines.after_write.append(lambda: during.update(cached_bytes()))
+    upload(LogFolder(spark, tmp_path / "a.csv"), store, catalog=catalog)
+    assert tuples(store.latest.read().select("soc")) == [(records - 1,)]
+    assert 0 < sum(size for rdd, size in during.items() if rdd not in before) < 2 * len(catalog) * records
+
+
 @pytest.mark.parametrize("is_mounted", [True, False])
 def test_restored_logs_read_back_and_are_plain_files_in_a_mounted_folder(spark, tmp_path, monkeypatch, is_mounted):
     if not is_mounted:
