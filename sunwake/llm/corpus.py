@@ -3,11 +3,13 @@
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sunwake.functions.sql import named
+from sunwake.llm.kernels.memory import BATCH_BYTES, Kernel, run_frugally
 from sunwake.operators.joins import broadcast_if_few
 from sunwake.session import release_native_memory, unless_set
 from sunwake.sources.scratch import stashed, temporary_path
@@ -19,7 +21,6 @@ KEY = ("doc_id", "text_key")
 Keep = Callable[[DataFrame], DataFrame]
 
 _TEXT = "coalesce(string(text), '')"
-_BATCH_BYTES = 4 << 20
 # After a step that took this long, the time to tidy up the driver does not matter.
 _LONG_STEP_SECONDS = 1
 
@@ -50,8 +51,13 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager:
-    """Hand texts to Python a few megabytes at a time. Both sides hold a batch outside the heap, more than once."""
-    return unless_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    """Hand texts to Python a megabyte at a time. Both sides hold a batch outside the heap, more than once."""
+    return unless_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def mapped(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """As ``mapInArrow``, but results return in small batches and the worker keeps none of the kernel's memory."""
+    return rows.mapInArrow(partial(run_frugally, kernel=kernel), schema)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sunwake.functions.sql import named
-from sunwake.llm.corpus import KEY, Keep, join_documents, measured, stored, texts, with_rows, workspace
+from sunwake.llm.corpus import KEY, Keep, join_documents, mapped, measured, stored, texts, with_rows, workspace
 from sunwake.llm.kernels.blocks import KEY_BLOCKS, Route, listed_key_blocks
 from sunwake.llm.kernels.pigeonhole import Scheme
 from sunwake.llm.shared_keys import route_for, shared_keys
@@ -117,7 +117,7 @@ def _candidates(docs: DataFrame, scheme: Scheme, keep: Keep) -> tuple[DataFrame,
         owners, totals = measured(owners, store, keys=f"sum({keys})")
         return owners, route_for(docs.sparkSession, totals["keys"] // _KEYS_PER_BUCKET)
 
-    prints = rows.mapInArrow(scheme.fingerprints, f"{_DESCRIBED}, n_segments long, needed long")
+    prints = mapped(rows, scheme.fingerprints, f"{_DESCRIBED}, n_segments long, needed long")
     prints, route = counted_for(prints, "n_segments", keep)
     with workspace() as briefly:
         suspects, totals = measured(_suspects(rows, prints, scheme, route), briefly, rows="count(*)")
@@ -127,7 +127,7 @@ def _candidates(docs: DataFrame, scheme: Scheme, keep: Keep) -> tuple[DataFrame,
 
 def _suspects(rows: DataFrame, prints: DataFrame, scheme: Scheme, route: Route) -> DataFrame:
     """The distinct sets that share enough segments in their two bands together, each as its first document."""
-    blocks = rows.select("text").mapInArrow(partial(scheme.signature_blocks, route=route), KEY_BLOCKS)
+    blocks = mapped(rows.select("text"), partial(scheme.signature_blocks, route=route), KEY_BLOCKS)
     sharing = _distinct_sets(prints).join(shared_keys(blocks, route), "owner")
     carried = ("n_shingles", *_SET, "shared_keys", "shared_counts")
     return sharing.where("size(shared_keys) >= needed").select("first.doc_id", "first.text_key", *carried)
@@ -137,16 +137,16 @@ def _screened(rows: DataFrame, suspects: DataFrame, suspect_count: int, scheme:
     """Those that share enough in one band, with their text."""
     wanted = join_documents(rows, broadcast_if_few(suspects.select(*KEY), suspect_count), "left_semi")
     with_texts = join_documents(wanted.dropDuplicates(list(KEY)), suspects).select(*suspects.columns, "text")
-    return with_texts.mapInArrow(scheme.screened, f"{with_texts.schema.toDDL()}, keys array<long>")
+    return mapped(with_texts, scheme.screened, f"{with_texts.schema.toDDL()}, keys array<long>")
 
 
 def _indexed(hopeful: DataFrame, scheme: Scheme, route: Route) -> DataFrame:
     """Give each set its ``postings``, its ``probes`` and a number as its ``id``."""
-    blocks = hopeful.select("owner", "keys").mapInArrow(partial(listed_key_blocks, route=route), KEY_BLOCKS)
+    blocks = mapped(hopeful.select("owner", "keys"), partial(listed_key_blocks, route=route), KEY_BLOCKS)
     near = shared_keys(blocks, route).toDF("owner", "near_keys", "near_counts")
     counted = hopeful.join(near, "owner", "left").select(*hopeful.drop("keys").columns, "near_keys", "near_counts")
     schema = f"{_DESCRIBED}, text string, postings array<long>, probes array<long>"
-    return counted.mapInArrow(scheme.index_entries, schema).selectExpr("*", "monotonically_increasing_id() AS id")
+    return mapped(counted, scheme.index_entries, schema).selectExpr("*", "monotonically_increasing_id() AS id")
 
 
 def _grouped(index: DataFrame) -> DataFrame:

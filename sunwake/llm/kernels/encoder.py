@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from sunwake.llm.kernels.arrays import chunks, from_binary, offsets_of, ranges, to_binary
 
@@ -68,8 +69,11 @@ class Encoder:
                 yield chunk, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def tokenizer(self) -> Tokenizer:
+        """A new one without BPE's cache of words, which outlives its model: a worker would keep one for every task."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
+        if isinstance(tokenizer.model, BPE):
+            tokenizer.model._resize_cache(0)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self.specials_as_text

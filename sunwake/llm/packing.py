@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunwake.functions.sql import named
-from sunwake.llm.corpus import as_lookup, row_address, stored, texts
+from sunwake.llm.corpus import as_lookup, mapped, row_address, stored, texts
 from sunwake.llm.kernels.arrays import offsets_of, ranges, row_numbers, to_binary
 from sunwake.llm.kernels.encoder import Encoder
 from sunwake.llm.packing_plan import Layout, plan_layouts
@@ -50,7 +50,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> D
                 }
             )
 
-    return texts(docs).drop("text_key").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return mapped(texts(docs).drop("text_key"), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_salt: int = PIECES_PER_SALT) -> DataFrame:

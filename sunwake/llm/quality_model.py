@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.functions.sql import named, quoted
-from sunwake.llm.corpus import KEY, small_batches, texts, without
+from sunwake.llm.corpus import KEY, mapped, small_batches, texts, without
 from sunwake.llm.kernels import network, random_indexing
 from sunwake.llm.kernels.arrays import from_binary, to_binary
 from sunwake.llm.kernels.random_indexing import FEATURE_PARTS, FEATURES, VECTOR_ROWS
@@ -68,7 +68,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         for chunk, features in random_indexing.pooled(batches, contexts):
             yield chunk.drop_columns("text").append_column("score", pa.array(classifier.probabilities(features)))
 
-    return texts(docs).mapInArrow(score, "doc_id long, text_key long, score double")
+    return mapped(texts(docs), score, "doc_id long, text_key long, score double")
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -78,8 +78,8 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MI
 
 def _context_vectors(rows: DataFrame, vocabulary_size: int) -> np.ndarray:
     count = partial(random_indexing.context_sums, vocabulary_size=vocabulary_size)
-    shares = rows.select("text").mapInArrow(count, VECTOR_ROWS).repartition("first_term")
-    vectors = shares.mapInArrow(random_indexing.unit_vectors, VECTOR_ROWS)
+    shares = mapped(rows.select("text"), count, VECTOR_ROWS).repartition("first_term")
+    vectors = mapped(shares, random_indexing.unit_vectors, VECTOR_ROWS)
     return random_indexing.assembled(vectors.toArrow().to_batches(), vocabulary_size)
 
 
@@ -104,8 +104,8 @@ def _classifier(sample: DataFrame, contexts: np.ndarray) -> network.Network:
             fitted = network.fit(features, examples["target"].to_numpy(), FEATURE_PARTS)
             yield pa.RecordBatch.from_pylist([fitted.to_lists()])
 
-    examples = sample.mapInArrow(featurize, "draw long, target double, features binary").dropDuplicates(["draw"])
+    examples = mapped(sample, featurize, "draw long, target double, features binary").dropDuplicates(["draw"])
     weights = ", ".join(f"{field.name} array<double>" for field in fields(network.Network))
-    if fitted := examples.repartition(1).mapInArrow(fit, weights).collect():
+    if fitted := mapped(examples.repartition(1), fit, weights).collect():
         return network.Network.from_lists(fitted[0].asDict())
     return network.train(np.zeros((0, FEATURES)), np.zeros(0))

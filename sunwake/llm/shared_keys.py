@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sunwake.llm.kernels.blocks import Hop, Route, keys_by_owner, relayed_by_key, relayed_by_owner, shared_blocks
+from sunwake.llm.kernels.memory import reduce_frugally
 from sunwake.session import task_count
 
 Deal = Callable[[pa.Table, Hop], pa.RecordBatch]
@@ -22,7 +23,8 @@ def per_bucket(
 ) -> DataFrame:
     """Reduce each bucket's blocks. Buckets are dealt to the tasks in turn, as hashing would load them unevenly."""
     tasks = task_count(blocks.sparkSession, at_most=route.bucket_count)
-    return blocks.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(lambda own: reduce(own), schema)
+    buckets = blocks.repartitionById(tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(lambda own: reduce_frugally(own, reduce), schema)
 
 
 def dealt_on(blocks: DataFrame, route: Route, deal: Deal, schema: str | None = None, hops_done: int = 0) -> DataFrame:

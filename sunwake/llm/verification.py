@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunwake.functions.sql import named
-from sunwake.llm.corpus import Keep, as_lookup, measured
+from sunwake.llm.corpus import Keep, as_lookup, mapped, measured
 from sunwake.llm.kernels.pigeonhole import Scheme
 from sunwake.llm.kernels.tiles import TILE, verified_links
 from sunwake.operators.components import component_roots
@@ -134,7 +134,7 @@ class Verifier:
         # Ranges give the tasks equally many rows, where hashing would give them equally many tiles of any size.
         tiles = tiles.repartitionByRange(self._task_count, F.xxhash64(*TILE))
         compare = partial(verified_links, scheme=self.scheme, every_link=every_link)
-        return self.keep(tiles.sortWithinPartitions(*TILE).mapInArrow(compare, "id long, other long"))
+        return self.keep(mapped(tiles.sortWithinPartitions(*TILE), compare, "id long, other long"))
 
 
 def hub_ties(members: DataFrame, hubs: DataFrame) -> DataFrame:
